@@ -1,0 +1,76 @@
+"""Topic records from Kafka, and results back to it.
+
+Reading and writing need the `spark-sql-kafka` package and Avro values need `spark-avro`. The
+conversions of JSON values are plain Spark.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro
+
+# The four fields of an event on the wire, as Avro and as Spark types.
+EVENT_AVRO_SCHEMA = {
+    "type": "record",
+    "name": "Event",
+    "fields": [
+        {"name": "event_id", "type": "string"},
+        {"name": "event_type", "type": "string"},
+        {"name": "occurred_at", "type": "long"},
+        {"name": "payload", "type": "string"},
+    ],
+}
+_JSON_VALUE = """schema_version INT, event_id STRING, event_type STRING, occurred_at BIGINT, payload STRING,
+    source_dc STRING, source_region STRING"""
+
+
+def read_topic(
+    spark: SparkSession, servers: str, topic: str, value_format: str = "avro", options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A stream of topic records. `options` go to the connector, such as `startingOffsets`."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **(options or {})}
+    return decode_records(spark.readStream.format("kafka").options(includeHeaders=True, **settings).load(), value_format)
+
+
+def decode_records(messages: DataFrame, value_format: str = "avro") -> DataFrame:
+    """The connector's rows as topic records. A value that can't be decoded leaves the event's fields null.
+
+    An Avro value follows a magic byte and a four-byte schema id, which becomes the `schema_version`.
+    """
+    if value_format == "json":
+        decoded = messages.withColumn("event", F.from_json(F.col("value").cast("string"), _JSON_VALUE))
+        event_columns = ["event.*"]
+    elif value_format == "avro":
+        event = from_avro(F.expr("substring(value, 6)"), json.dumps(EVENT_AVRO_SCHEMA), {"mode": "PERMISSIVE"})
+        decoded = messages.withColumn("event", event)
+        event_columns = [
+            "try_cast(conv(hex(substring(value, 2, 4)), 16, 10) AS INT) AS schema_version",
+            "event.*",
+            "string(NULL) AS source_dc",
+            "string(NULL) AS source_region",
+        ]
+    else:
+        raise ValueError(f"values are 'avro' or 'json', not {value_format!r}")
+    return decoded.selectExpr(
+        "bigint(partition) AS partition_id",
+        "offset AS record_offset",
+        "timestamp AS appended_at",
+        "transform(headers, header -> named_struct('name', header.key, 'value', string(header.value))) AS headers",
+        *event_columns,
+    )
+
+
+def with_key_and_value(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Add the `key` and JSON `value` that Spark's Kafka sink sends, and `headers` if rows have a `traceparent`.
+
+    The sink routes each row by its `topic` column, if there is one.
+    """
+    columns = [f"string({key}) AS key", f"to_json(struct({', '.join(fields)})) AS value"]
+    if "traceparent" in rows.columns:
+        header = "named_struct('key', 'traceparent', 'value', binary(traceparent))"
+        columns.append(f"IF(traceparent IS NULL, NULL, array({header})) AS headers")
+    return rows.selectExpr("*", *columns)
