@@ -30,7 +30,8 @@ def floor_div(number: str, step: int) -> str:
 
 def floor_to(number: str, step: int) -> str:
     """The greatest multiple of `step` at or below `number`. An absurd time saturates rather than fails."""
-    return f"coalesce(try_subtract({number}, pmod({number}, {step})), least({number}, {_SMALLEST_BIGINT}))"
+    lowest_multiple = _SMALLEST_BIGINT + -_SMALLEST_BIGINT % step
+    return f"IF({number} < {lowest_multiple}, {_SMALLEST_BIGINT}, ({number}) - pmod({number}, {step}))"
 
 
 def ceil_to(number: str, step: int) -> str:
@@ -40,7 +41,7 @@ def ceil_to(number: str, step: int) -> str:
 
 def period_start(instant: str, length_us: int) -> str:
     """The start of the epoch-aligned period that holds a timestamp."""
-    return f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {length_us}))"
+    return f"timestamp_micros({floor_to(f'unix_micros({instant})', length_us)})"
 
 
 def day_of_micros(micros: str) -> str:

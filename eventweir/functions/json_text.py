@@ -8,13 +8,24 @@ counts. The parser's own limits apply: 1,000 levels of nesting and 1,000 digits
 
 from __future__ import annotations
 
-from eventweir.functions.literals import quoted
+from eventweir.functions.literals import constant, quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _STRING = f'"{_STRING_BODY}"'
 _BETWEEN_TOKENS = r'(?>[^"\[\]{}]+)'
 _VERBATIM_DEPTH = 16
+# The JSON kind of each VARIANT type, by the first five letters of its name.
+_KINDS = {
+    "STRIN": "string",
+    "BIGIN": "number",
+    "DECIM": "number",
+    "DOUBL": "number",
+    "BOOLE": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJEC": "object",
+}
 
 
 def _sealed(text: str) -> str:
@@ -45,12 +56,17 @@ def is_object(text: str) -> str:
     return rf"({text} RLIKE r'\A\s*+\{{' AND {is_well_formed(text)})"
 
 
-def members(text: str) -> str:
+def parse(text: str) -> str:
+    """The costly half of reading `members`, to be computed once as a column of its own."""
+    return f"try_parse_json({_sealed(text)})"
+
+
+def members(text: str, parsed: str) -> str:
     """The top-level members of a JSON object as MAP<STRING, VARIANT>; null for any other text."""
-    parsed = f"""transform(array(try_parse_json({_sealed(text)})), sealed ->
-        IF(try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text}),
-           try_variant_get(sealed, '$[0]', 'map<string,variant>'), NULL))[0]"""
-    return f"coalesce({parsed}, IF({is_object(text)}, {_members_despite_repeated_keys(text)}, NULL))"
+    return f"""CASE
+        WHEN try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})
+            THEN try_variant_get({parsed}, '$[0]', 'map<string,variant>')
+        WHEN {is_object(text)} THEN {_members_despite_repeated_keys(text)} END"""
 
 
 def _members_despite_repeated_keys(text: str) -> str:
@@ -67,11 +83,8 @@ def _members_despite_repeated_keys(text: str) -> str:
 
 def kind(member: str) -> str:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for an absent member."""
-    return f"""CASE left(schema_of_variant({member}), 4)
-        WHEN 'STRI' THEN 'string' WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array'
-        WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'BINA' THEN IF(startswith(CAST({member} AS STRING), '['), 'array', 'object')
-        ELSE IF({member} IS NULL, NULL, 'number') END"""
+    carried_as_text = f"CASE left(string({member}), 1) WHEN '[' THEN 'array' WHEN '{{' THEN 'object' END"
+    return f"coalesce({constant(_KINDS, 'map<string,string>')}[left(schema_of_variant({member}), 5)], {carried_as_text})"
 
 
 def as_string(member: str) -> str:
@@ -92,12 +105,12 @@ def as_text(member: str) -> str:
 def verbatim(text: str, key: str) -> str:
     """A top-level member of a well-formed object exactly as it was written.
 
-    Null for strings and for objects nested more than 16 levels deep, which `as_text` can render.
+    Empty for strings and for objects nested more than 16 levels deep, which `as_text` can render.
     """
     container, name = _container_pattern(_VERBATIM_DEPTH), _key_pattern(key)
     skipped = rf"(?:{_BETWEEN_TOKENS}|(?!{name}\s*+:){_STRING}|{container})*+"
     pattern = rf'\A\s*+\{{{skipped}{name}\s*+:\s*+({container}|[^"\[\]{{}},\s]++)'
-    return f"nullif(regexp_extract({text}, r'{pattern}', 1), '')"
+    return f"regexp_extract({text}, r'{pattern}', 1)"
 
 
 def encode_string(value: str) -> str:

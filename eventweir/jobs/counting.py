@@ -12,32 +12,34 @@ from eventweir.operators.payloads import with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.plans.processors import first_sighting
 from eventweir.plans.topology import DEDUPLICATED_COUNTS, Step, StepRegistry, Topology
-from eventweir.sources.inputs import RECORD_ORDER, Inputs, read_table
+from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, Inputs, read_table
 from eventweir.sources.kafka import with_key_and_value
 from eventweir.sources.scratch import output_folder
 from eventweir.sources.table import IntegrityError, Table, save
 from eventweir.streaming import counts
 from eventweir.streaming.runner import replay_into
 
+_ARRIVAL = RECORD_ORDER[0]
 _RECORD_ID = ("partition_id", "record_offset")
 
 
-def _events(spark: SparkSession, data: Inputs) -> DataFrame:
-    return windows.as_events(read_table(spark, data, "topic_records"))
+def _records(spark: SparkSession, data: Inputs) -> DataFrame:
+    return read_table(spark, data, "topic_records").select(*RECORD_POSITION, *EVENT_FIELDS)
 
 
-def _replay_topic(spark: SparkSession, data: Inputs, output: str | None, job, **options) -> str:
-    return replay_into(read_table(spark, data, "topic_records"), "unix_micros(appended_at)", output, job, **options)
+def _times(spark: SparkSession, data: Inputs) -> DataFrame:
+    """All that counting by type needs of the topic."""
+    return _records(spark, data).select(*RECORD_POSITION, "event_type", "occurred_at")
 
 
 def window_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """Count the whole topic as the stream processor would: repeats dropped, per type and minute, no grace."""
-    return DEDUPLICATED_COUNTS.count(read_table(spark, data, "topic_records"))
+    return DEDUPLICATED_COUNTS.count(_records(spark, data))
 
 
 def stream_window_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic through the stream processor and return the count table that it keeps."""
-    sink = _replay_topic(spark, data, output, counts.topology_counts)
+    sink = replay_into(_records(spark, data).drop("payload"), _ARRIVAL, output, counts.topology_counts)
     return counts.count_table(spark, sink).read().drop("updated_at")
 
 
@@ -49,7 +51,7 @@ def configured_topology_counts(
     definitions = [Topology.from_document(document) for document in documents]
     for topology in definitions:
         topology.resolve()
-    records, folder = read_table(spark, data, "topic_records"), output_folder(spark, output)
+    records, folder = _records(spark, data), output_folder(spark, output)
     return stack(
         save(topology.count(records), f"{folder}/{topology.name}").selectExpr(
             f"{quoted(topology.name)} AS definition", f"{topology.group} AS group_value", "window_start", "event_count"
@@ -74,53 +76,56 @@ def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | No
         ],
         window_minutes=DAY_MS // MINUTE_MS,
     )
-    sink = _replay_topic(spark, data, output, counts.topology_counts, topology=daily_users, steps=steps)
-    return counts.count_table(spark, sink).read().selectExpr("event_type", "window_start", "event_count AS active_users")
+    records = _records(spark, data)
+    sink = replay_into(records, _ARRIVAL, output, counts.topology_counts, topology=daily_users, steps=steps)
+    daily_counts = counts.count_table(spark, sink).read()
+    return daily_counts.selectExpr("event_type", "window_start", "event_count AS active_users")
 
 
 def stream_dedup_events(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic into a log without the repeats of an event id within 24 hours of event time."""
-    log = Table(spark, _replay_topic(spark, data, output, counts.deduplicated_log))
+    log = Table(spark, replay_into(_records(spark, data), _ARRIVAL, output, counts.deduplicated_log))
     return log.read().select(*_RECORD_ID, "event_id", "event_type", "occurred_at")
 
 
 def stream_closed_windows(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic and emit each minute's count once, on closing, for consumers that can't take updates."""
-    return Table(spark, _replay_topic(spark, data, output, counts.closed_window_counts)).read()
+    return Table(spark, replay_into(_times(spark, data), _ARRIVAL, output, counts.closed_window_counts)).read()
 
 
 def stream_watermarked_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic and count per type and minute under one watermark, which may lose late events."""
-    return counts.count_table(spark, _replay_topic(spark, data, output, counts.watermarked_counts)).read()
+    sink = replay_into(_times(spark, data), _ARRIVAL, output, counts.watermarked_counts)
+    return counts.count_table(spark, sink).read()
 
 
 def edge_dedup_with_expiry(spark: SparkSession, data: Inputs) -> DataFrame:
     """Mark the records that a dedup key with a lifetime of 24 hours from arrival would refuse."""
-    return dedup.mark_duplicates(read_table(spark, data, "topic_records"))
+    return dedup.mark_duplicates(_records(spark, data))
 
 
 def duplicate_event_ids(spark: SparkSession, data: Inputs) -> DataFrame:
     """List repeated event ids and tell plain replays from ids that were reused for other content."""
-    return dedup.repeated_ids(read_table(spark, data, "topic_records"))
+    return dedup.repeated_ids(_records(spark, data))
 
 
 def approx_distinct_events(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimate distinct event ids per day and overall, to size dedup state and watch the duplicate rate."""
-    return dedup.estimate_distinct_ids(read_table(spark, data, "topic_records"))
+    return dedup.estimate_distinct_ids(_records(spark, data))
 
 
 def window_count_changelog(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Write the count topic: for each on-time event, a record keyed by type with its window's new count."""
-    events = _events(spark, data).drop("event_id", "payload")
     columns = [*_RECORD_ID, "event_type", "window_start", "running_count"]
-    updates = with_key_and_value(windows.running_counts(events, RECORD_ORDER).select(*columns), "event_type", columns[2:])
+    running = windows.running_counts(windows.as_events(_times(spark, data)), RECORD_ORDER).select(*columns)
+    updates = with_key_and_value(running, "event_type", ["event_type", "window_start", "running_count"])
     return save(updates, f"{output_folder(spark, output)}/count_updates").select(*columns)
 
 
 def late_arrivals(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """List the events that arrived after their window had closed, and write their number per type."""
     folder = output_folder(spark, output)
-    late = windows.late_events(_events(spark, data), RECORD_ORDER)
+    late = windows.late_events(windows.as_events(_times(spark, data)), RECORD_ORDER)
     stored = save(late.select(*_RECORD_ID, "event_type", "window_start", "stream_time", "late_by_ms"), f"{folder}/late")
     save(summarize(stored, ["event_type"], "count(*) AS late_records"), f"{folder}/late_per_type")
     return stored
@@ -146,6 +151,6 @@ def regional_counter_merge(spark: SparkSession, data: Inputs) -> DataFrame:
 def traffic_forecast(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Forecast the last week's hourly volume per type from the weeks before, and write how far off it was."""
     folder = output_folder(spark, output)
-    backtest = save(forecast.backtest_last_week(read_table(spark, data, "topic_records")), f"{folder}/forecast")
+    backtest = save(forecast.backtest_last_week(_records(spark, data)), f"{folder}/forecast")
     save(forecast.held_out_errors(backtest), f"{folder}/errors")
     return backtest.drop("week_before")

@@ -11,7 +11,7 @@ from eventweir.operators.claim_check import LARGE_PAYLOAD_BYTES
 from eventweir.plans.registry import Registry
 from eventweir.plans.rules import Rule, RuleChain
 from eventweir.sources.files import read_document
-from eventweir.sources.inputs import Inputs, read_table
+from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
 
 STORED_EVENT_RULES = (
     Rule("too_large", 30, f"octet_length(payload) >= {LARGE_PAYLOAD_BYTES}"),
@@ -28,7 +28,7 @@ def load_event_registry(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def revalidate_stored_events(spark: SparkSession, data: Inputs) -> DataFrame:
     """List every rule of today's registry that a stored event breaks."""
-    return payloads.broken_rules(read_table(spark, data, "raw_events"), Registry.load(spark, data))
+    return payloads.broken_rules(read_for_parsing(spark, data, "raw_events"), Registry.load(spark, data))
 
 
 def enrich_purchases(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -57,4 +57,4 @@ def registry_drift(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data: Inputs) -> DataFrame:
     """Profile the payload fields that each type really sends, to catch renamed, retyped and undeclared ones."""
-    return governance.profile_fields(read_table(spark, data, "topic_records"), Registry.load(spark, data))
+    return governance.profile_fields(read_for_parsing(spark, data, "topic_records"), Registry.load(spark, data))

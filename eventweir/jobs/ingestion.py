@@ -9,12 +9,12 @@ from eventweir.operators.payloads import UNREGISTERED
 from eventweir.operators.relational import first_per_key
 from eventweir.plans.registry import Registry
 from eventweir.sources.inputs import REQUEST_ORDER, Inputs, read_requests, read_table
-from eventweir.sources.publisher import Publisher
+from eventweir.sources.publisher import REQUEST_KEY, Publisher
 from eventweir.sources.scratch import materialize, output_folder
 from eventweir.sources.table import seeded
 from eventweir.streaming import ingestion
 from eventweir.streaming.counts import count_table
-from eventweir.streaming.runner import replay
+from eventweir.streaming.runner import replay_into
 
 
 def parse_envelopes(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -55,9 +55,10 @@ def dead_letter_redrive(spark: SparkSession, data: Inputs, output: str | None =
     quarantined = publisher.quarantine.read()
     waiting = quarantined.where(f"error = '{UNREGISTERED}'").drop("status", "error")
     rechecked = materialize(ingest.check_requests(waiting, registry.extended(read_table(spark, data, "event_owners"))))
-    recovered = publisher.publish(rechecked).selectExpr("request_id", "'published' AS recovery")
-    publisher.quarantine.replace(quarantined.join(rechecked.where("error IS NULL"), "request_id", "left_anti"))
-    return rechecked.join(recovered, "request_id", "left").selectExpr(
+    publisher.publish(rechecked)
+    recovered = publisher.topics.lookup(rechecked, REQUEST_KEY).selectExpr(*REQUEST_KEY, "'published' AS recovery")
+    publisher.quarantine.replace(quarantined.join(rechecked.where("error IS NULL"), REQUEST_KEY, "left_anti"))
+    return rechecked.join(recovered, REQUEST_KEY, "left").selectExpr(
         "request_id",
         "event_id",
         "event_type",
@@ -76,24 +77,15 @@ def stream_ingest_events(
     spark: SparkSession, data: Inputs, output: str | None = None, deduplicate: bool = True
 ) -> DataFrame:
     """Stream the backlog through continuous ingestion and report published and duplicate events per type."""
-    registry, folder = Registry.load(spark, data), output_folder(spark, output)
-    replay(
-        read_requests(spark, data),
-        "unix_micros(received_at)",
-        f"{folder}/feed",
-        lambda requests: ingestion.ingest_requests(requests, registry, folder, f"{folder}/state", deduplicate),
-    )
-    return ingestion.tally_table(spark, folder).read()
+    options = {"registry": Registry.load(spark, data), "deduplicate": deduplicate}
+    sink = replay_into(read_requests(spark, data), REQUEST_ORDER[0], output, ingestion.ingest_requests, **options)
+    return ingestion.tally_table(spark, sink).read()
 
 
 def stream_requests_to_tables(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the backlog all the way into a copy of the event table and a count table, and return the counts."""
     registry, folder = Registry.load(spark, data), output_folder(spark, output)
-    seeded(read_table(spark, data, "raw_events"), f"{folder}/events")
-    replay(
-        read_requests(spark, data),
-        "unix_micros(received_at)",
-        f"{folder}/feed",
-        lambda requests: ingestion.requests_to_tables(requests, registry, folder, f"{folder}/state"),
-    )
-    return count_table(spark, f"{folder}/counts").read()
+    seeded(read_table(spark, data, "raw_events"), f"{folder}/sink/events")
+    requests = read_requests(spark, data)
+    sink = replay_into(requests, REQUEST_ORDER[0], folder, ingestion.requests_to_tables, registry=registry)
+    return count_table(spark, f"{sink}/counts").read()

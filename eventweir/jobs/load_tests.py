@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.config import load_config
 from eventweir.operators import load_runs, log_text
-from eventweir.sources.inputs import Inputs, read_table
+from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
 from eventweir.sources.scratch import output_folder
 from eventweir.sources.table import Table, save
 
@@ -38,7 +38,7 @@ def latency_cost_model(spark: SparkSession, data: Inputs) -> DataFrame:
 def benchmark_history(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Add the load tool's text reports that are new to the history table, and return the history."""
     history = Table(spark, f"{output_folder(spark, output)}/history")
-    history.append(log_text.parse_reports(history.unseen(read_table(spark, data, "log_lines"), ["file_id"])))
+    history.append(history.unseen(log_text.parse_reports(read_table(spark, data, "log_lines")), ["file_id"]))
     return history.read()
 
 
@@ -49,6 +49,6 @@ def container_resource_peaks(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def parse_access_log_lines(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Turn JSON log lines into a typed table and quarantine those that can't be read."""
-    lines, folder = read_table(spark, data, "log_lines"), output_folder(spark, output)
+    lines, folder = read_for_parsing(spark, data, "log_lines"), output_folder(spark, output)
     save(log_text.unreadable_access_lines(lines), f"{folder}/quarantine")
     return save(log_text.parse_access_lines(lines), f"{folder}/access_log")

@@ -1,7 +1,7 @@
 """Loading, checking and maintaining the event and count tables.
 
-Jobs that change the event table work on `events` under their output folder, which starts as a
-copy of the input table `raw_events`.
+Jobs that change the event table work on a copy of the input table `raw_events` under their output
+folder, which their first run creates.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from eventweir.functions.clock import epoch_millis, utc_day
 from eventweir.functions.literals import quoted
 from eventweir.operators import claim_check, storage
 from eventweir.operators.relational import first_per_key, stack, summarize
-from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, Inputs, read_table
+from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, UPDATE_ORDER, Inputs, read_table
 from eventweir.sources.monthly_events import MonthlyEvents
 from eventweir.sources.scratch import materialize, materialize_and_measure, output_folder
 from eventweir.sources.table import IntegrityError, Table, save, seeded
 from eventweir.streaming import sinks
-from eventweir.streaming.runner import replay
+from eventweir.streaming.runner import replay_into
 
 SINK_GROUP = "raw-sink"
 
@@ -44,27 +44,16 @@ def _monthly_copy(spark: SparkSession, data: Inputs, output: str | None) -> Mont
 def stream_raw_sink(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic into the event table, each id once, and return the table with the `inserted` rows marked."""
     folder = output_folder(spark, output)
-    events = _event_table(spark, data, folder)
-    replay(
-        read_table(spark, data, "topic_records"),
-        "unix_micros(appended_at)",
-        f"{folder}/feed",
-        lambda records: sinks.event_sink(records, f"{folder}/events", f"{folder}/dead_letters", f"{folder}/state"),
-    )
+    events = seeded(read_table(spark, data, "raw_events"), f"{folder}/sink")
+    replay_into(read_table(spark, data, "topic_records"), RECORD_ORDER[0], folder, sinks.event_sink)
     original = read_table(spark, data, "raw_events").selectExpr("event_id", "true AS was_stored")
     return events.read().join(original, "event_id", "left").selectExpr(*EVENT_FIELDS, "was_stored IS NULL AS inserted")
 
 
 def stream_counts_upsert(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the regions' count updates into a keyed table in which the last write wins, and return it."""
-    folder = output_folder(spark, output)
-    replay(
-        read_table(spark, data, "count_updates"),
-        "unix_micros(produced_at)",
-        f"{folder}/feed",
-        lambda updates: sinks.count_sink(updates, f"{folder}/counts", f"{folder}/dead_letters", f"{folder}/state"),
-    )
-    counts = sinks.regional_count_table(spark, f"{folder}/counts").read()
+    sink = replay_into(read_table(spark, data, "count_updates"), UPDATE_ORDER[0], output, sinks.count_sink)
+    counts = sinks.regional_count_table(spark, sink).read()
     return counts.select(*storage.REGIONAL_COUNT_KEY, "event_count", "update_id")
 
 
@@ -105,8 +94,9 @@ def sink_schema_evolution(spark: SparkSession, data: Inputs, output: str | None
     A version newer than those known is loaded like the newest one.
     """
     events = _event_table(spark, data, output_folder(spark, output))
-    new_records = events.unseen(storage.storable(read_table(spark, data, "topic_records")).drop("headers"), ["event_id"])
-    winners = first_per_key(new_records, ["event_id"], ["coalesce(schema_version, 1)", *RECORD_ORDER]).selectExpr(
+    records = storage.storable(read_table(spark, data, "topic_records")).drop("headers")
+    firsts = first_per_key(records, ["event_id"], ["coalesce(schema_version, 1)", *RECORD_ORDER])
+    winners = events.unseen(firsts, ["event_id"]).selectExpr(
         "*", f"least(greatest(schema_version, 1), {max(SCHEMA_VERSIONS)}) AS layout"
     )
     winners, layouts = materialize_and_measure(winners, "collect_set(layout)")

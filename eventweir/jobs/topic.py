@@ -11,7 +11,7 @@ from eventweir.operators import consumers, sharding
 from eventweir.operators.payloads import with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.skew import attach
-from eventweir.sources.inputs import Inputs, read_table
+from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
 from eventweir.sources.scratch import materialize, output_folder
 from eventweir.sources.table import Table, save
 from eventweir.streaming import monitors, sinks
@@ -22,6 +22,10 @@ def _records(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, "topic_records")
 
 
+def _user_records(spark: SparkSession, data: Inputs) -> DataFrame:
+    return with_user(read_for_parsing(spark, data, "topic_records"))
+
+
 def _commits(spark: SparkSession, data: Inputs) -> DataFrame:
     return read_table(spark, data, "offset_commits")
 
@@ -82,20 +86,20 @@ def shard_assignment(
     spark: SparkSession, data: Inputs, output: str | None = None, shards: int = sharding.SHARDS
 ) -> DataFrame:
     """Write each user's records to the folder of their shard on the hash ring, and return where each user went."""
-    placed = sharding.with_shard(with_user(_records(spark, data)), shards)
+    placed = sharding.with_shard(_user_records(spark, data), shards)
     stored = save(placed, f"{output_folder(spark, output)}/shards", partition_by="shard")
     return summarize(stored, ["user_id", "token", "shard"], "count(*) AS records")
 
 
 def reshard_movement(spark: SparkSession, data: Inputs, shards: int = sharding.SHARDS, added: int = 1) -> DataFrame:
     """Work out how many users and records leave each shard when the ring grows."""
-    return sharding.movement(_records(spark, data), shards, shards + added)
+    return sharding.movement(_user_records(spark, data), shards, shards + added)
 
 
 def split_hot_keys(spark: SparkSession, data: Inputs, output: str | None = None, factor: float = 5) -> DataFrame:
     """Find users with far more than the mean load and write their records spread evenly over sub-shards."""
     folder = output_folder(spark, output)
-    user_records = materialize(with_user(_records(spark, data)))
+    user_records = materialize(_user_records(spark, data))
     hot = save(sharding.hot_users(user_records, factor), f"{folder}/hot_users")
     dealt = sharding.with_sub_shard(attach(user_records, hot, ["user_id"], "left_semi"))
     return sharding.sub_shard_loads(hot, save(dealt, f"{folder}/hot_records", partition_by="sub_shard"))
@@ -103,7 +107,7 @@ def split_hot_keys(spark: SparkSession, data: Inputs, output: str | None = None,
 
 def top_users_by_volume(spark: SparkSession, data: Inputs, places: int = 20) -> DataFrame:
     """Rank the users who send the most payload bytes."""
-    return sharding.heaviest_senders(_records(spark, data), places)
+    return sharding.heaviest_senders(_user_records(spark, data), places)
 
 
 def stream_heavy_users(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventweir.functions import json_text
 from eventweir.functions.literals import is_one_of
-from eventweir.operators.payloads import PROCESSORS, Processors
+from eventweir.operators.payloads import PROCESSORS, Processors, with_fields
 from eventweir.operators.relational import stack, summarize
 from eventweir.plans.registry import Registry
 
@@ -65,8 +65,8 @@ def one_sided_names(entries: DataFrame, owners: DataFrame, events: DataFrame) ->
 
 def profile_fields(records: DataFrame, registry: Registry) -> DataFrame:
     """Which top-level payload fields each type sends, as which JSON kind, when, and whether a rule names them."""
-    sent = records.where("event_type IS NOT NULL").selectExpr(
-        "event_type", "appended_at", f"explode({json_text.members('payload')}) AS (field, member)"
+    sent = with_fields(records.where("event_type IS NOT NULL")).selectExpr(
+        "event_type", "appended_at", "explode(fields) AS (field, member)"
     )
     profile = summarize(
         sent,

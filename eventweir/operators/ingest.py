@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventweir.functions import json_text
 from eventweir.operators.payloads import CURRENCY, PROCESSORS, UNREGISTERED, VIOLATIONS, Processors, processed_payload
-from eventweir.operators.relational import compute_once
+from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
 
 MAX_BODY_BYTES = 10 * 1024**2
@@ -31,37 +31,50 @@ _RESULT_CODE = f"""CASE
     WHEN status = 202 THEN 'SUCCESS' WHEN status = 200 THEN 'DUPLICATE'
     WHEN error = '{UNREGISTERED}' THEN 'UNREGISTERED_TYPE' WHEN status = 422 THEN 'INVALID_PAYLOAD' END"""
 
-_OCCURRED_AT = "coalesce(stated_time, unix_millis(received_at))"
-_PAYLOAD_TEXT = f"coalesce({json_text.verbatim('body', 'payload')}, {json_text.as_text('content')})"
-# An object payload was parsed with its envelope. Only JSON inside a string needs a second parse.
-_PAYLOAD_FIELDS = f"""coalesce(try_cast(content AS MAP<STRING, VARIANT>),
-    {json_text.members("CAST(content AS STRING)")})"""
+_OCCURRED_AT = "IF(stated_time != 0, stated_time, unix_millis(received_at))"
 
 
-def _open_envelopes(requests: DataFrame, wanted: str = "true") -> DataFrame:
+def _open_envelopes(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add `event_id`, `event_type`, `stated_time` and the payload as VARIANT `content`, each null if unusable."""
-    parsed = compute_once(requests, f"IF({wanted}, {json_text.members('body')}, NULL)", "envelope")
-    return parsed.selectExpr(
+    return with_members(requests, body, "envelope").selectExpr(
         "*",
         json_text.as_string("envelope['event_id']") + " AS event_id",
         json_text.as_string("envelope['event_type']") + " AS event_type",
-        "nullif(" + json_text.as_integer("envelope['occurred_at']") + ", 0) AS stated_time",
+        json_text.as_integer("envelope['occurred_at']") + " AS stated_time",
         "envelope['payload'] AS content",
     )
 
 
+def _with_fields(described: DataFrame) -> DataFrame:
+    """Add the payload's `fields` where a rule or processor needs them.
+
+    An object was parsed with its envelope. Only JSON inside a string has to be parsed again.
+    """
+    needed = "(size(rules) > 0 OR processor != '')"
+    direct = described.selectExpr("*", f"IF({needed}, try_cast(content AS MAP<STRING, VARIANT>), NULL) AS own_fields")
+    quoted = direct.selectExpr("*", f"IF({needed} AND own_fields IS NULL, string(content), NULL) AS quoted_json")
+    reparsed = with_members(quoted, "quoted_json", "quoted_fields")
+    return reparsed.selectExpr("*", "coalesce(own_fields, quoted_fields) AS fields")
+
+
+def _with_payload(judged: DataFrame) -> DataFrame:
+    """Add the `payload` of requests without an error: a string decoded, anything else as it was written."""
+    located = judged.selectExpr("*", f"IF(error IS NULL, {json_text.verbatim('body', 'payload')}, NULL) AS as_written")
+    return located.selectExpr("*", f"IF(as_written = '', {json_text.as_text('content')}, as_written) AS payload")
+
+
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """The typed envelope of every request, or its `error`. A missing event time becomes the time of receipt."""
     fields = {
         "event_id": "event_id",
         "event_type": "event_type",
         "occurred_at": _OCCURRED_AT,
-        "time_defaulted": "stated_time IS NULL",
+        "time_defaulted": "coalesce(stated_time, 0) = 0",
         "payload_kind": json_text.kind("content"),
-        "payload": _PAYLOAD_TEXT,
+        "payload": "payload",
     }
     judged = _open_envelopes(requests).selectExpr("*", f"{_ENVELOPE_ERROR} AS error")
-    return judged.selectExpr(
+    return _with_payload(judged).selectExpr(
         "request_id", "error", *(f"IF(error IS NULL, {value}, NULL) AS {name}" for name, value in fields.items())
     )
 
@@ -73,10 +86,9 @@ def check_requests(requests: DataFrame, registry: Registry, processors: Processo
     `body`. A valid one has neither, and carries its routed and enriched event instead.
     """
     received = requests.selectExpr("*", f"{_TRANSPORT_ERROR} AS transport_error")
-    described = registry.describe(_open_envelopes(received, wanted="transport_error IS NULL"))
-    inspected = compute_once(described, f"IF(size(rules) > 0 OR processor != '', {_PAYLOAD_FIELDS}, NULL)", "fields")
-    judged = compute_once(inspected, _FIRST_ERROR, "error")
-    return judged.selectExpr("*", f"IF(error IS NULL, {_PAYLOAD_TEXT}, NULL) AS payload").selectExpr(
+    admitted = received.selectExpr("*", "IF(transport_error IS NULL, body, NULL) AS admitted_body")
+    inspected = _with_fields(registry.describe(_open_envelopes(admitted, "admitted_body")))
+    return _with_payload(compute_once(inspected, _FIRST_ERROR, "error")).selectExpr(
         *REQUEST_FIELDS,
         "IF(error IS NULL, NULL, body) AS body",
         f"{_REJECTION_STATUS} AS status",

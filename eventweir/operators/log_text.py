@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from eventweir.functions import json_text
 from eventweir.functions.clock import parse_instant
 from eventweir.functions.units import DECIMAL, MEMORY, duration_ms, memory_mib, number_before
-from eventweir.operators.relational import compute_once, summarize
+from eventweir.operators.relational import summarize, with_members
 
 # The lines of a load report that are read, and the statistics on its duration line.
 _REPORT_LINES = ("http_reqs", "http_req_failed", "http_req_duration")
@@ -64,7 +64,7 @@ def resource_peaks(lines: DataFrame) -> DataFrame:
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """The access lines that are JSON objects, typed. A value of the wrong JSON type reads as null."""
-    parsed = compute_once(lines.where("kind = 'access'"), json_text.members("line_text"), "entry")
+    parsed = with_members(lines.where("kind = 'access'"), "line_text", "entry")
 
     def text(key: str) -> str:
         return json_text.as_string(f"entry['{key}']") + f" AS {key}"

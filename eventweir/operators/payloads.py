@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from eventweir.functions import json_text
 from eventweir.functions.literals import is_one_of, quoted
-from eventweir.operators.relational import compute_once
+from eventweir.functions.text import upper_case
+from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
 
 PURCHASE_PROCESSOR = "purchaseEnrichment"
 
-_UPPER_CURRENCY = f"""upper({json_text.as_string("fields['currency']")})"""
+_SENT_CURRENCY = json_text.as_string("fields['currency']")
+_UPPER_CURRENCY = upper_case(_SENT_CURRENCY)
 CURRENCY = f"IF(processor = '{PURCHASE_PROCESSOR}', {_UPPER_CURRENCY}, NULL)"
 
 # A processor is a SQL expression over `payload` and `fields` that yields the new payload. A type's
@@ -25,7 +27,7 @@ CURRENCY = f"IF(processor = '{PURCHASE_PROCESSOR}', {_UPPER_CURRENCY}, NULL)"
 Processors = Mapping[str, str]
 PROCESSORS: Processors = MappingProxyType(
     {
-        PURCHASE_PROCESSOR: f"""IF({_UPPER_CURRENCY} IS NULL, payload,
+        PURCHASE_PROCESSOR: f"""IF({_SENT_CURRENCY} IS NULL, payload,
             {json_text.replace_string("payload", "currency", _UPPER_CURRENCY)})"""
     }
 )
@@ -51,7 +53,7 @@ def processed_payload(processors: Processors = PROCESSORS) -> str:
 
 def with_fields(events: DataFrame) -> DataFrame:
     """Add `fields`, null unless the payload is a JSON object."""
-    return compute_once(events, json_text.members("payload"), "fields")
+    return with_members(events, "payload", "fields")
 
 
 def with_user(records: DataFrame) -> DataFrame:
@@ -62,10 +64,9 @@ def with_user(records: DataFrame) -> DataFrame:
 
 def broken_rules(events: DataFrame, registry: Registry) -> DataFrame:
     """One row per event and rule that it breaks. `is_first` marks the error that ingestion would give."""
-    described = compute_once(
-        registry.describe(events), f"IF(size(rules) > 0, {json_text.members('payload')}, NULL)", "fields"
-    )
-    return described.selectExpr("event_id", "event_type", f"posexplode({VIOLATIONS}) AS (place, broken)").selectExpr(
+    described = registry.describe(events).selectExpr("*", "IF(size(rules) > 0, payload, NULL) AS checked_payload")
+    inspected = with_members(described, "checked_payload", "fields")
+    return inspected.selectExpr("event_id", "event_type", f"posexplode({VIOLATIONS}) AS (place, broken)").selectExpr(
         "event_id", "broken.rule_no", "event_type", "broken.error", "place = 0 AS is_first"
     )
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions import json_text
+
 
 def summarize(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """`groupBy(keys).agg(measures)`, both given as SQL expressions."""
@@ -19,7 +21,14 @@ def compute_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
 
     Spark copies a projected expression into each filter on it, but not a generated one.
     """
-    return rows.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
+    computed = rows.selectExpr("*", f"{expression} AS _computed")
+    return computed.selectExpr("* EXCEPT (_computed)", f"explode_outer(array(_computed)) AS {name}")
+
+
+def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Parse the JSON in the column `text` once and add its `json_text.members`."""
+    parsed = rows.selectExpr("*", f"{json_text.parse(text)} AS _parsed")
+    return compute_once(parsed, json_text.members(text, "_parsed"), name).drop("_parsed")
 
 
 def with_scalar(rows: DataFrame, source: DataFrame, aggregate: str, name: str) -> DataFrame:

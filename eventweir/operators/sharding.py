@@ -42,9 +42,9 @@ def with_shard(users: DataFrame, shards: int = SHARDS) -> DataFrame:
     return with_token.selectExpr("*", f"{ring_shard('token', range(shards))} AS shard")
 
 
-def movement(records: DataFrame, shards: int = SHARDS, new_shards: int = SHARDS + 1) -> DataFrame:
+def movement(user_records: DataFrame, shards: int = SHARDS, new_shards: int = SHARDS + 1) -> DataFrame:
     """Per present shard, the users and records that a ring of `new_shards` would place elsewhere."""
-    users = with_shard(summarize(with_user(records), ["user_id"], "count(*) AS sent"), shards)
+    users = with_shard(summarize(user_records, ["user_id"], "count(*) AS sent"), shards)
     return summarize(
         users.selectExpr("*", f"{ring_shard('token', range(new_shards))} != shard AS moves"),
         ["shard"],
@@ -77,11 +77,9 @@ def sub_shard_loads(hot: DataFrame, placed: DataFrame, sub_shards: int = SUB_SHA
     return filled.selectExpr(*place, "user_records", "load_ratio", "coalesce(placed, 0) AS sub_records")
 
 
-def heaviest_senders(records: DataFrame, places: int = 20) -> DataFrame:
+def heaviest_senders(user_records: DataFrame, places: int = 20) -> DataFrame:
     """The users who send the most payload bytes, ranked from 1."""
-    volumes = summarize(
-        with_user(records), ["user_id"], "count(*) AS records", "sum(octet_length(payload)) AS total_bytes"
-    )
+    volumes = summarize(user_records, ["user_id"], "count(*) AS records", "sum(octet_length(payload)) AS total_bytes")
     top = volumes.orderBy(F.desc("total_bytes"), "user_id").limit(places)
     return top.selectExpr(
         "user_id",

@@ -16,16 +16,14 @@ from eventweir.operators.scans import highest, over_earlier, total
 from eventweir.sources.inputs import RECORD_POSITION
 from eventweir.sources.scratch import materialize
 
+# What the fields of an event read as when they couldn't be decoded.
+_DEFAULTS = {"event_id": "''", "event_type": "''", "occurred_at": "0", "payload": "''"}
+
 
 def as_events(records: DataFrame) -> DataFrame:
-    """Topic records with defaults for what couldn't be decoded: '' for text and 0 for the time."""
-    return records.selectExpr(
-        *RECORD_POSITION,
-        "coalesce(event_id, '') AS event_id",
-        "coalesce(event_type, '') AS event_type",
-        "coalesce(occurred_at, 0) AS occurred_at",
-        "coalesce(payload, '') AS payload",
-    )
+    """Topic records reduced to their position and those event fields that they have, none of them null."""
+    fields = (f"coalesce({name}, {default}) AS {name}" for name, default in _DEFAULTS.items() if name in records.columns)
+    return records.selectExpr(*RECORD_POSITION, *fields)
 
 
 def count_all(events: DataFrame, group: str = "event_type", window_ms: int = MINUTE_MS) -> DataFrame:

@@ -18,19 +18,29 @@ class Folder:
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._system.makeQualified(root).toString()
 
+    @property
+    def moves_atomically(self) -> bool:
+        """Whether a moved folder appears all at once. In object stores its files arrive one by one."""
+        return self.path.startswith(("file:", "hdfs:", "viewfs:"))
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._entry(pattern)) or ()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def size_bytes(self) -> int:
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in self._matches(""))
+
     def count(self, pattern: str) -> int:
-        return len(self._system.globStatus(self._entry(pattern)) or ())
+        return len(self._matches(pattern))
 
     def find(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a glob pattern, sorted."""
-        matches = self._system.globStatus(self._entry(pattern)) or ()
-        return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
+        return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in self._matches(pattern))
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._entry(name))

@@ -6,9 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.sources.files import Folder
+
 # A folder that holds NAME.parquet for each table, or a location per table name.
 Inputs = str | Mapping[str, str]
 
+_SMALL_BYTES_PER_CORE = 8 * 1024**2
 _ENTRIES = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
 SCHEMAS = {
@@ -61,15 +64,17 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(locate(inputs, table))
 
 
-def read_body_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Text files with one JSON body per line, as POST requests received when their file was written.
+def read_for_parsing(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
+    """`read_table` for costly work per row: a table too small to give every core a split is dealt out first."""
+    rows, cores = read_table(spark, inputs, table), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, locate(inputs, table)).size_bytes() < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
 
-    Lines have no number that survives splitting a file, so a request's id is a hash of its file
-    and its text. Equal lines of one file are one request.
-    """
-    lines = (spark.readStream if streaming else spark.read).text(path)
-    return lines.selectExpr(
-        "xxhash64(_metadata.file_path, value) AS request_id",
+def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files with one JSON body per line, as POST requests received when their file was written."""
+    return spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS request_id",
         "_metadata.file_modification_time AS received_at",
         "'' AS client_ip",
         "'POST' AS http_method",
@@ -83,4 +88,4 @@ def read_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     path = locate(inputs, "ingest_requests")
     if path.endswith((".jsonl", ".txt")):
         return read_body_lines(spark, path)
-    return read_table(spark, inputs, "ingest_requests")
+    return read_for_parsing(spark, inputs, "ingest_requests")

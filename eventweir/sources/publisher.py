@@ -9,6 +9,9 @@ from eventweir.operators.relational import first_per_key
 from eventweir.sources.inputs import REQUEST_ORDER
 from eventweir.sources.table import BatchId, Table
 
+# Separate backlogs may number their requests alike, so the time is part of a request's identity.
+REQUEST_KEY = ["request_id", "received_at"]
+
 
 class Publisher:
     """Writes checked requests to `topics` and `quarantine` under `output`.
@@ -26,10 +29,10 @@ class Publisher:
         """Append the first valid event of each id that the log lacks, and return those events."""
         events = ingest.valid_events(checked)
         if self._deduplicate:
-            events = first_per_key(self.topics.unseen(events, ["event_id"], batch), ["event_id"], REQUEST_ORDER)
+            events = self.topics.unseen(first_per_key(events, ["event_id"], REQUEST_ORDER), ["event_id"], batch)
         return self.topics.append(events, batch)
 
     def set_aside(self, checked: DataFrame, batch: BatchId | None = None) -> None:
         """Append the rejected requests to the quarantine, each once."""
         rejected = ingest.rejections(checked)
-        self.quarantine.append(rejected if batch else self.quarantine.unseen(rejected, ["request_id"]), batch)
+        self.quarantine.append(rejected if batch else self.quarantine.unseen(rejected, REQUEST_KEY), batch)

@@ -68,6 +68,7 @@ class Table:
         self._partition_columns = [partition_by] if partition_by else []
         self._file_format = file_format
         self._root = Folder(spark, path)
+        self._newest_seen = _Version()
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
@@ -101,7 +102,7 @@ class Table:
         return self._current_rows(stored.join(rows.selectExpr(*on).distinct(), list(on), "left_semi"))
 
     def unseen(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame:
-        """Those of `rows` that match no stored row in the columns `on`."""
+        """Those of `rows`, which are distinct in the columns `on`, that match no stored row in them."""
         stored = self.lookup(rows, on, before)
         return rows if stored is None else rows.join(stored, list(on), "left_anti").selectExpr(*rows.columns)
 
@@ -127,6 +128,7 @@ class Table:
         written = self.append(rows, batch)
         commits = {folder.rpartition("=")[2] for folder in self._latest().folders}
         if len(commits) > _UPSERTS_BEFORE_COMPACTION:
+            self.vacuum()
             self.compact()
         return written
 
@@ -161,12 +163,14 @@ class Table:
         if kept != version.folders:
             self._publish(version, version.columns, kept, [], None)
 
-    def vacuum(self) -> None:
-        """Delete the folders that this object wrote and that the table no longer uses.
+    def vacuum(self, versions_kept: int = 1) -> None:
+        """Delete the folders that this object wrote and that the table's newest versions no longer use.
 
         Folders of earlier runs are never deleted; `unused_folders` lists them for an operator.
         """
-        for folder in self._written_here - set(self._latest().folders):
+        newest = self._latest()
+        earlier = (self._load(max(newest.number - age, 0)) for age in range(1, versions_kept))
+        for folder in self._written_here.difference(newest.folders, *(version.folders for version in earlier)):
             self._root.remove(folder)
             self._written_here.discard(folder)
 
@@ -176,7 +180,9 @@ class Table:
         return [f"{self._root.path}/{name}" for name in self._commit_folders("*") if name not in current]
 
     def _latest(self) -> _Version:
-        return self._load(self._root.count("_versions/*.json"))
+        if self._root.has(_version_file(self._newest_seen.number + 1)):
+            self._newest_seen = self._load(self._root.count("_versions/*.json"))
+        return self._newest_seen
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._root.read_text(_version_file(number)))) if number else _Version()
@@ -204,6 +210,7 @@ class Table:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
         version = _Version(base.number + 1, columns, folders, added, last_batches)
         self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._newest_seen = version
         return version
 
     def _scan(self, columns: list[dict], folders: list[str]) -> DataFrame:

@@ -18,22 +18,25 @@ from eventweir.streaming.runner import each_batch
 from eventweir.streaming.state import accumulate
 
 
-def tally_table(spark: SparkSession, output: str) -> Table:
+def tally_table(spark: SparkSession, sink: str) -> Table:
     """How many events ingestion has `published` per type, and how many `duplicates` it has held back."""
-    return Table(spark, f"{output}/tallies", key=["event_type", "topic"])
+    return Table(spark, f"{sink}/tallies", key=["event_type", "topic"])
 
 
 def ingest_requests(
     requests: DataFrame,
-    registry: Registry,
-    output: str,
+    sink: str,
     state: str,
+    registry: Registry,
     deduplicate: bool = True,
     processors: Processors = PROCESSORS,
 ) -> DataStreamWriter:
-    """Validate, enrich, deduplicate and publish requests. Ids are remembered for as long as the log is kept."""
-    publisher = Publisher(requests.sparkSession, output, deduplicate)
-    tallies = tally_table(requests.sparkSession, output)
+    """Validate, enrich, deduplicate and publish requests into `topics`, `quarantine` and `tallies` under `sink`.
+
+    Ids are remembered for as long as their events are kept.
+    """
+    publisher = Publisher(requests.sparkSession, sink, deduplicate)
+    tallies = tally_table(requests.sparkSession, sink)
     registry = registry.frozen()
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
@@ -50,17 +53,17 @@ def ingest_requests(
 
 
 def requests_to_tables(
-    requests: DataFrame, registry: Registry, output: str, state: str, processors: Processors = PROCESSORS
+    requests: DataFrame, sink: str, state: str, registry: Registry, processors: Processors = PROCESSORS
 ) -> DataStreamWriter:
     """The whole path in one query: ingest, store each event once, and count per type and minute.
 
-    Under `output` it keeps `topics`, `quarantine`, `events`, `dead_letters` and `counts`. Each stage
+    Under `sink` it keeps `topics`, `quarantine`, `events`, `dead_letters` and `counts`. Each stage
     reads what the one before it wrote, and commits on its own, so a restart redoes only the rest.
     """
     spark = requests.sparkSession
-    publisher = Publisher(spark, output)
-    events, dead_letters = Table(spark, f"{output}/events"), Table(spark, f"{output}/dead_letters")
-    counts = count_table(spark, f"{output}/counts")
+    publisher = Publisher(spark, sink)
+    events, dead_letters = Table(spark, f"{sink}/events"), Table(spark, f"{sink}/dead_letters")
+    counts = count_table(spark, f"{sink}/counts")
     open_windows = OpenWindows(spark, state)
     registry = registry.frozen()
 

@@ -99,6 +99,7 @@ def hot_user_watch(
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         merged = counters.replace(sharding.merge_user_counters(counters.read_before(batch), arrived, capacity), batch)
         hot_list.replace(sharding.frequent_users(merged, share), batch)
+        counters.vacuum(versions_kept=2)
 
     return each_batch(records.select("payload"), state, handle)
 

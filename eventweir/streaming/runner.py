@@ -9,7 +9,7 @@ from threading import Event
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventweir.functions.literals import count_below
@@ -74,7 +74,7 @@ def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFram
     """Feed a table to streaming jobs in order of `arrival`, an integer expression, as for a backfill.
 
     The rows are cut into consecutive segments of bounded size. These are released one at a time,
-    and every job drains each before the next, so the order doesn't hang on file timestamps. A
+    and every job finishes each before the next, so the order doesn't hang on file timestamps. A
     replay that was interrupted carries on when it is called with the same `folder`.
     """
     spark = rows.sparkSession
@@ -85,11 +85,23 @@ def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFram
         feed.make("released")
         feed.move(draft, "waiting")
     writers = [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs]
-    for segment in feed.find("waiting/segment=*") or [None]:
-        if segment:
-            feed.move(segment, segment.replace("waiting", "released", 1))
-        for writer in writers:
-            drain(writer)
+    queries: list[StreamingQuery] = []
+    try:
+        for segment in feed.find("waiting/segment=*") or [None]:
+            if segment:
+                feed.move(segment, segment.replace("waiting", "released", 1))
+            queries.extend(writer.start() for writer in writers[len(queries) :])
+            for query in queries:
+                query.processAllAvailable()
+            if not feed.moves_atomically:
+                _stop_all(queries)
+    finally:
+        _stop_all(queries)
+
+
+def _stop_all(queries: list[StreamingQuery]) -> None:
+    while queries:
+        queries.pop().stop()
 
 
 def replay_into(

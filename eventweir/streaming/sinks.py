@@ -21,13 +21,19 @@ def upsert_changes(aggregated: DataFrame, table: Table, state: str) -> DataStrea
     return each_batch(aggregated, state, lambda changed, batch: table.upsert(changed)).outputMode("update")
 
 
-def event_sink(records: DataFrame, target: str, dead_letters: str, state: str) -> DataStreamWriter:
-    """Insert each event id's first record into the table at `target`. Stored rows never change."""
-    events, refused = Table(records.sparkSession, target), Table(records.sparkSession, dead_letters)
+def _dead_letter_table(spark: SparkSession, sink: str, path: str | None) -> Table:
+    """Where a sink sets rows aside: the given location, or else one next to the sink."""
+    return Table(spark, path or f"{sink.rstrip('/')}_dead_letters")
+
+
+def event_sink(records: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:
+    """Insert each event id's first record into the table at `sink`. Stored rows never change."""
+    events = Table(records.sparkSession, sink)
+    refused = _dead_letter_table(records.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         refused.append(storage.dead_letters(arrived), batch)
-        events.append(storage.as_stored(storage.first_arrivals(events.unseen(arrived, ["event_id"], batch))), batch)
+        events.append(storage.as_stored(events.unseen(storage.first_arrivals(arrived), ["event_id"], batch)), batch)
 
     return each_batch(records, state, handle)
 
@@ -37,9 +43,10 @@ def regional_count_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, key=storage.REGIONAL_COUNT_KEY)
 
 
-def count_sink(updates: DataFrame, target: str, dead_letters: str, state: str) -> DataStreamWriter:
-    """Upsert count updates into the table at `target`. The one produced last wins, whenever it is delivered."""
-    counts, refused = regional_count_table(updates.sparkSession, target), Table(updates.sparkSession, dead_letters)
+def count_sink(updates: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:
+    """Upsert count updates into the table at `sink`. The one produced last wins, whenever it is delivered."""
+    counts = regional_count_table(updates.sparkSession, sink)
+    refused = _dead_letter_table(updates.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         refused.append(storage.incomplete_updates(arrived), batch)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +24,12 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def record(offset: int, **fields) -> dict:
+    """A topic record that arrives in order of its offset. Unless told otherwise, all are the same event."""
+    position = {"partition_id": 0, "record_offset": offset, "appended_at": at(offset)}
+    return {**position, "event_id": "e", "event_type": "click", "occurred_at": 0, "payload": "{}", **fields}
+
+
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as an Arrow table. `schema` is DDL or the name of an input table; omitted fields are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -44,11 +52,17 @@ def evaluate(spark: SparkSession, expression: str, texts: list[str | None]) -> l
     return [value for _, value in rows_of(numbered, "n", f"{expression} AS value")]
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, json_columns: Iterable[str] = ()) -> None:
