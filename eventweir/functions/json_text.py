@@ -1,135 +1,141 @@
-"""Strict, typed access to JSON text.
+"""Strict, typed and byte-exact access to JSON text.
 
 Spark's JSON functions are lenient in ways that validation can't accept: they ignore text after
-the first value, read "7" as 7 and disagree about repeated keys. Here a text is JSON only if it is
-exactly one well-formed value, members keep their JSON types, and of a repeated key the first
-counts. The parser's own limits apply: 1,000 levels of nesting and 1,000 digits in a number.
+the first value, read "7" as 7, disagree about repeated keys and rewrite numbers. Here a text is
+JSON only if it is exactly one well-formed value, and of a repeated key the first counts.
+
+An object is cut into its top-level `members`, and a `member` is its JSON text exactly as it was
+written. One regular expression checks and cuts ordinary objects in a single pass. For deeply
+nested objects and escaped keys, Spark's parser does the checking, up to its limit of 1,000 levels.
 """
 
 from __future__ import annotations
 
-from eventweir.functions.literals import constant, quoted
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
-_STRING = f'"{_STRING_BODY}"'
-_BETWEEN_TOKENS = r'(?>[^"\[\]{}]+)'
-_VERBATIM_DEPTH = 16
-# The JSON kind of each VARIANT type, by the first five letters of its name.
-_KINDS = {
-    "STRIN": "string",
-    "BIGIN": "number",
-    "DECIM": "number",
-    "DOUBL": "number",
-    "BOOLE": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJEC": "object",
-}
-
-
-def _sealed(text: str) -> str:
-    """`[text, hash]`: the hash is read back as second element only if `text` is exactly one value."""
-    return f"concat('[', {text}, ',', xxhash64({text}), ']')"
+from eventweir.functions.literals import quoted
 
+# The tokens of JSON (RFC 8259), written so that matching never backtracks.
+_SPACE = r"(?>[ \t\r\n]*)"
+_PLAIN_TEXT = r'(?>[^"\\\x00-\x1f]*)'
+_STRING = rf'"{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT})*+"'
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null"
 
-def _key_pattern(key: str) -> str:
-    """Matches a key however its characters are escaped."""
-    if not (key.isascii() and key.isidentifier()):
-        raise ValueError(f"only keys of ASCII letters, digits and underscores can be located: {key!r}")
-    return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) + '"'
+_ORDINARY_DEPTH = 4
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A control character, which JSON text can't contain, and a prefix that no JSON value starts with.
+_SEPARATOR = r"\u0001"
+_KEY_MARK = ":"
 
 
-def _container_pattern(depth: int) -> str:
-    """Matches an array or object of at most `depth` levels in well-formed JSON."""
-    nested = f"|{_container_pattern(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{_BETWEEN_TOKENS}|{_STRING}{nested})*+[\]}}]"
+def _value_pattern(depth: int) -> str:
+    """Matches one JSON value of at most `depth` levels."""
+    if not depth:
+        return f"(?>{_SCALAR})"
+    item = f"{_value_pattern(depth - 1)}{_SPACE}"
+    an_object = rf'\{{{_SPACE}(?:{_STRING}{_SPACE}:{_SPACE}{item}(?:,{_SPACE}(?=")|(?=\}})))*+\}}'
+    an_array = rf"\[{_SPACE}(?:{item}(?:,{_SPACE}(?!\])|(?=\])))*+\]"
+    return f"(?>{_SCALAR}|{an_object}|{an_array})"
 
 
 def is_well_formed(text: str) -> str:
-    """Whether `text` is exactly one JSON value of any kind."""
-    return f"(get(from_json({_sealed(text)}, 'array<string>', {_STRICT}), 1) <=> string(xxhash64({text})))"
+    """Whether `text` is exactly one JSON value: only then is the second element of `[text, hash]` its hash."""
+    seal = f"string(xxhash64({text}))"
+    return f"(get(from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STRICT}), 1) <=> {seal})"
 
 
 def is_object(text: str) -> str:
     """Whether `text` is exactly one JSON object."""
-    return rf"({text} RLIKE r'\A\s*+\{{' AND {is_well_formed(text)})"
+    return rf"({text} RLIKE r'\A{_SPACE}\{{' AND {is_well_formed(text)})"
 
 
-def parse(text: str) -> str:
-    """The costly half of reading `members`, to be computed once as a column of its own."""
-    return f"try_parse_json({_sealed(text)})"
+def cut(text: str) -> str:
+    """The costly half of `members`, to be computed as a column of its own. It ends in '}' if it succeeded."""
+    opening = rf"(?:\A{_SPACE}\{{|(?!\A),){_SPACE}"
+    one_member = rf'{opening}"({_PLAIN_TEXT})"{_SPACE}:{_SPACE}({_value_pattern(_ORDINARY_DEPTH)}){_SPACE}'
+    member_or_rest = rf"{one_member}(?:(\}}){_SPACE}\z|)|(?s:.+)"
+    parts = f"{_SEPARATOR}{_KEY_MARK}$1{_SEPARATOR}$2{_SEPARATOR}$3"
+    return f"split(regexp_replace({text}, r'{member_or_rest}', '{parts}'), '{_SEPARATOR}')"
 
 
-def members(text: str, parsed: str) -> str:
-    """The top-level members of a JSON object as MAP<STRING, VARIANT>; null for any other text."""
-    return f"""CASE
-        WHEN try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text})
-            THEN try_variant_get({parsed}, '$[0]', 'map<string,variant>')
-        WHEN {is_object(text)} THEN {_members_despite_repeated_keys(text)} END"""
+def members(text: str, cut_text: str) -> str:
+    """An object's top level as an array in which each marked key precedes its value; null for any other text."""
+    return f"""CASE WHEN element_at({cut_text}, -1) = '}}' THEN {cut_text}
+        WHEN {is_object(text)} THEN {_members_at_any_depth(text)} END"""
 
 
-def _members_despite_repeated_keys(text: str) -> str:
-    """The slower reading for objects that VARIANT refuses because a key repeats at some depth.
+def _members_at_any_depth(text: str) -> str:
+    """Cut a well-formed object at the byte positions of its outermost punctuation."""
+    tokens = rf"""regexp_extract_all({text}, r'[\[\]{{}}:,]|(?:{_STRING}|[^"\[\]{{}}:,]++)++', 0)"""
+    advance = """(seen, token) -> named_struct(
+        'depth', seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
+        'bytes', seen.bytes + octet_length(token),
+        'cuts', IF(seen.depth = 0 AND token = '{' OR seen.depth = 1 AND token IN (':', ',', '}'),
+            array_append(seen.cuts, seen.bytes + 1), seen.cuts))"""
+    piece = rf"btrim(string(substr(binary({text}), seen.cuts[n - 1] + 1, stop - seen.cuts[n - 1] - 1)), ' \t\r\n')"
+    pieces = f"""aggregate({tokens}, named_struct('depth', 0, 'bytes', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
+        {advance}, seen -> transform(seen.cuts, (stop, n) -> IF(n = 0, '', {piece})))"""
+    return f"transform({pieces}, (piece, n) -> IF(n % 2 = 1, concat('{_KEY_MARK}', {as_string('piece')}), piece))"
 
-    A second parse with all string values emptied tells strings from the text of other values. A
-    member that itself holds a repeated key is carried as its JSON text in a binary VARIANT.
-    """
-    emptied = rf"""regexp_replace({text}, r'({_STRING}\s*+:)|("){_STRING_BODY}(")', '$1$2$3')"""
-    return f"""map_zip_with(from_json({text}, 'map<string,string>'), from_json({emptied}, 'map<string,string>'),
-        (member, content, emptied) -> IF(emptied = '', CAST(content AS VARIANT),
-            coalesce(try_parse_json(coalesce(content, 'null')), CAST(CAST(content AS BINARY) AS VARIANT))))"""
 
+def member(object_members: str, key: str) -> str:
+    """The JSON text of the member whose key is the SQL expression `key`; '' if there is none."""
+    return f"coalesce({object_members}[array_position({object_members}, concat('{_KEY_MARK}', {key}))], '')"
 
-def kind(member: str) -> str:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for an absent member."""
-    carried_as_text = f"CASE left(string({member}), 1) WHEN '[' THEN 'array' WHEN '{{' THEN 'object' END"
-    return f"coalesce({constant(_KINDS, 'map<string,string>')}[left(schema_of_variant({member}), 5)], {carried_as_text})"
 
+def keys(object_members: str) -> str:
+    """The distinct keys of an object."""
+    marked = f"array_distinct(filter({object_members}, part -> startswith(part, '{_KEY_MARK}')))"
+    return f"transform({marked}, marked -> substr(marked, 2))"
 
-def as_string(member: str) -> str:
-    """The decoded text of a JSON string; null for any other member."""
-    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
 
+def kind(value: str) -> str:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for an absent member."""
+    return f"""CASE left({value}, 1) WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' WHEN '' THEN NULL ELSE 'number' END"""
 
-def as_integer(member: str, data_type: str = "BIGINT") -> str:
-    """A JSON number without fraction or exponent that fits `data_type`; null for any other member."""
-    return f"IF(schema_of_variant({member}) = 'BIGINT', try_cast({member} AS {data_type}), NULL)"
 
+def as_string(value: str) -> str:
+    """The decoded text of a JSON string; null for any other member."""
+    return rf"""CASE WHEN NOT startswith({value}, '"') THEN NULL
+        WHEN contains({value}, '\\') THEN from_json(concat('[', {value}, ']'), 'array<string>')[0]
+        ELSE substr({value}, 2, length({value}) - 2) END"""
 
-def as_text(member: str) -> str:
-    """A string's decoded text or any other value's compact JSON; null for an absent member."""
-    return f"IF(is_variant_null({member}), 'null', CAST({member} AS STRING))"
 
+def as_integer(value: str, data_type: str = "BIGINT") -> str:
+    """A JSON number without fraction or exponent that fits `data_type`; null for any other member."""
+    return f"IF({value} = '', NULL, try_cast({value} AS {data_type}))"
 
-def verbatim(text: str, key: str) -> str:
-    """A top-level member of a well-formed object exactly as it was written.
 
-    Empty for strings and for objects nested more than 16 levels deep, which `as_text` can render.
-    """
-    container, name = _container_pattern(_VERBATIM_DEPTH), _key_pattern(key)
-    skipped = rf"(?:{_BETWEEN_TOKENS}|(?!{name}\s*+:){_STRING}|{container})*+"
-    pattern = rf'\A\s*+\{{{skipped}{name}\s*+:\s*+({container}|[^"\[\]{{}},\s]++)'
-    return f"regexp_extract({text}, r'{pattern}', 1)"
+def size_in_bytes(value: str) -> str:
+    """The size of a string's decoded text or of any other value's compact JSON. Never above its written size."""
+    compact = rf"""IF(contains({value}, '\\'), get_json_object({value}, '$'),
+        regexp_replace({value}, r'({_STRING})|\s', '$1'))"""
+    return f"octet_length(coalesce({as_string(value)}, {compact}))"
 
 
-def encode_string(value: str) -> str:
-    """`value` as a JSON string, escaped no more than JSON demands."""
-    return f"btrim(to_json(array({value})), '[]')"
+def encode_string(text: str) -> str:
+    """`text` as a JSON string, escaped no more than JSON demands."""
+    return rf"""IF({text} RLIKE r'\A{_PLAIN_TEXT}\z', concat('"', {text}, '"'), btrim(to_json(array({text})), '[]'))"""
 
 
 def replace_string(text: str, key: str, value: str) -> str:
-    """A well-formed object with its top-level string member `key` set to `value`; all other bytes stay.
+    """A well-formed object with its top-level string member `key` replaced by the JSON text `value`.
 
-    The text is cut before each key of that name. Where there are several, each is given its number
-    as a value, and the parser reveals which one is the first at the top level.
+    All other bytes stay. The text is cut before each key of that name. Where there are several,
+    each is given its number as a value, and the parser reveals which is the first at the top level.
     """
     name = _key_pattern(key)
-    pieces = rf"split({text}, r'(?<!\\)(?={name}\s*+:)')"
+    pieces = rf"split({text}, r'(?<!\\)(?={name}{_SPACE}:)')"
     label = quoted(f'"{key}":')
     numbered = f"array_join(transform(pieces, (piece, n) -> IF(n = 0, piece, concat({label}, n, ',', piece))), '')"
     target = f"IF(size(pieces) = 2, 1, int(from_json({numbered}, 'map<string,string>')[{quoted(key)}]))"
-    edited = rf"""concat(regexp_extract(piece, r'\A{name}\s*+:\s*+', 0), {encode_string(value)},
-        regexp_replace(piece, r'\A{name}\s*+:\s*+{_STRING}', ''))"""
+    edited = rf"""concat(regexp_extract(piece, r'\A{_STRING}{_SPACE}:{_SPACE}', 0), {value},
+        regexp_extract(piece, r'(?s)\A{_STRING}{_SPACE}:{_SPACE}{_STRING}(.*)', 1))"""
     return f"""transform(array({pieces}), pieces -> transform(array({target}), target ->
         array_join(transform(pieces, (piece, n) -> IF(n = target, {edited}, piece)), ''))[0])[0]"""
+
+
+def _key_pattern(key: str) -> str:
+    """Matches a key however its characters are escaped."""
+    if not (key.isascii() and key.isidentifier()):
+        raise ValueError(f"only keys of ASCII letters, digits and underscores can be replaced: {key!r}")
+    return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) + '"'

@@ -11,23 +11,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from eventweir.operators import kernels
 from eventweir.operators.chains import follow
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.scans import highest, lowest, over_earlier, over_later, previous
-from eventweir.operators.skew import SplitRows, rows_per_task, split_oversized
+from eventweir.operators.sweeps import split_for_sweep, sweep
 from eventweir.sources.scratch import materialize
 
-# A sweep streams its rows, so a task can take this many times what it could hold in memory.
-_SWEEP_ALLOWANCE = 8
-
-
-def split_for_sweep(rows: DataFrame, keys: Sequence[str]) -> SplitRows:
-    """Set apart the keys that one task should not sweep alone."""
-    return split_oversized(rows, keys, _SWEEP_ALLOWANCE * rows_per_task(rows))
-
 
 def with_claims(rows: DataFrame, key: str, lifetime: int, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Add `claim_start`, the start of the claim that each row opens or falls into, and `opens_claim`.
@@ -37,16 +28,10 @@ def with_claims(rows: DataFrame, key: str, lifetime: int, tie_breakers: Sequence
     excluded. Later rows don't extend it.
     """
     ordinary, oversized, _ = split_for_sweep(rows, [key])
-    order = ["instant", *tie_breakers]
-    flagged = ordinary.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) = 1 AS opens_key"
-    )
-    swept = flagged.sortWithinPartitions(key, *order).mapInArrow(
-        partial(kernels.sweep_claims, lifetime=lifetime),
-        StructType([*flagged.schema]).add("claim_start", "long").add("opens_claim", "boolean"),
-    )
+    kernel = partial(kernels.sweep_claims, lifetime=lifetime)
+    swept = sweep(ordinary, key, ["instant", *tie_breakers], kernel, "claim_start BIGINT, opens_claim BOOLEAN")
     chained = None if oversized is None else _claims_by_chain(materialize(oversized), key, lifetime, tie_breakers)
-    return stack([swept.drop("opens_key"), chained])
+    return stack([swept, chained])
 
 
 def _claims_by_chain(rows: DataFrame, key: str, lifetime: int, tie_breakers: Sequence[str]) -> DataFrame:

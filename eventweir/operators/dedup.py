@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from eventweir.functions.clock import DAY_MS, DAY_US, floor_div, utc_day
 from eventweir.operators import kernels
 from eventweir.operators.chains import follow
-from eventweir.operators.claims import split_for_sweep, with_claims
+from eventweir.operators.claims import with_claims
 from eventweir.operators.relational import first_per_key, stack, summarize
 from eventweir.operators.scans import lowest, over_earlier, over_later
 from eventweir.operators.skew import attach
+from eventweir.operators.sweeps import split_for_sweep, sweep
 from eventweir.sources.scratch import materialize
 
 
@@ -24,44 +25,41 @@ def drop_repeats(
 
     Dropped events block nothing, and a copy that is older than every kept one stays. `order` must
     tell any two events apart. `kept_before` holds events that an earlier call kept; they block
-    repeats but are not returned. Only ids and times are shuffled by id, never payloads.
+    repeats but are not returned. Payloads are never shuffled by id.
     """
     arrival = [f"_arrival_{n}" for n in range(len(order))]
     named_order = [f"bigint({term}) AS {name}" for term, name in zip(order, arrival)]
     sightings = stack(
-        part.selectExpr("event_id", "occurred_at", f"{generation}L AS _generation", *named_order)
+        part.drop("payload").selectExpr("*", f"{generation}L AS _generation", *named_order)
         for generation, part in enumerate([kept_before, events])
         if part is not None
     )
     sequence = ["_generation", *arrival]
-    ordinary, oversized, _ = split_for_sweep(sightings, ["event_id"])
-    repeats = _repeats_by_sweep(ordinary, sequence, horizon_ms)
-    if oversized is not None:
-        repeats = stack([repeats, _repeats_by_chain(materialize(oversized), sequence, horizon_ms)])
-    dropped = materialize(repeats.where("_generation = 1").selectExpr(*arrival))
-    return events.selectExpr("*", *named_order).join(dropped, arrival, "left_anti").drop(*arrival)
-
-
-def _repeats_by_sweep(sightings: DataFrame, sequence: list[str], horizon: int) -> DataFrame:
-    """Ids seen once, which are nearly all, are filtered out before any row reaches Python."""
-    window = f"OVER (PARTITION BY event_id ORDER BY {', '.join(sequence)})"
-    flagged = sightings.selectExpr(
-        "*", f"lag(occurred_at) {window} IS NULL AS opens_key", f"lead(occurred_at) {window} IS NULL AS closes_key"
-    )
-    repeated = flagged.where("NOT (opens_key AND closes_key)").sortWithinPartitions("event_id", *sequence)
-    narrow = repeated.selectExpr("opens_key", "occurred_at", *sequence)
-    return narrow.mapInArrow(partial(kernels.sweep_repeats, horizon=horizon), narrow.schema)
+    ordinary, oversized, _ = split_for_sweep(sightings, ["event_id"], sampled_from=events)
+    chained = None if oversized is None else _judge_by_chain(materialize(oversized), sequence, horizon_ms)
+    judged = stack([_judge_by_sweep(ordinary, sequence, horizon_ms), chained]).where("_generation = 1")
+    if "payload" not in events.columns:
+        return materialize(judged.where("NOT is_repeat").selectExpr(*events.columns))
+    repeats = materialize(judged.where("is_repeat").selectExpr(*arrival))
+    return events.selectExpr("*", *named_order).join(repeats, arrival, "left_anti").drop(*arrival)
+
+
+def _judge_by_sweep(sightings: DataFrame, sequence: list[str], horizon: int) -> DataFrame:
+    """Add `is_repeat` by going through each id's sightings in order."""
+    kernel = partial(kernels.sweep_repeats, horizon=horizon)
+    return sweep(sightings, "event_id", sequence, kernel, "is_repeat BOOLEAN")
 
 
-def _repeats_by_chain(sightings: DataFrame, sequence: list[str], horizon: int) -> DataFrame:
+def _judge_by_chain(sightings: DataFrame, sequence: list[str], horizon: int) -> DataFrame:
     """The same verdicts from joins and sliced scans, for ids that are too large to sweep.
 
     Event time is cut into cells of one horizon. The first sighting kept in a cell, its head, has
     the latest kept time there, so it alone decides what the cell blocks in the next one. Of the
     sightings that it lets through, those with a lower time than all before them in their cell stay.
     """
+    instant = ["event_id", "occurred_at"]
     cells = materialize(
-        first_per_key(sightings, ["event_id", "occurred_at"], sequence).selectExpr(
+        first_per_key(sightings.select(*instant, *sequence), instant, sequence).selectExpr(
             "*",
             f"{floor_div('occurred_at', horizon)} AS cell",
             f"struct({', '.join(sequence)}, occurred_at) AS node",
@@ -74,7 +72,8 @@ def _repeats_by_chain(sightings: DataFrame, sequence: list[str], horizon: int) -
         f"CASE WHEN head < node THEN occurred_at - head.occurred_at > {horizon} ELSE true END"
     )
     scanned = over_earlier(materialize(let_through), ["event_id", "cell"], sequence, floor=lowest("occurred_at"))
-    return sightings.join(scanned.where("floor IS NULL OR occurred_at < floor"), sequence, "left_anti")
+    kept = scanned.where("floor IS NULL OR occurred_at < floor").selectExpr(*sequence, "false AS is_repeat")
+    return sightings.join(kept, sequence, "left").fillna({"is_repeat": True})
 
 
 def _cell_heads(cells: DataFrame, horizon: int) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eventweir.functions import json_text
-from eventweir.operators.payloads import CURRENCY, PROCESSORS, UNREGISTERED, VIOLATIONS, Processors, processed_payload
+from eventweir.functions.literals import quoted
+from eventweir.operators.payloads import PROCESSORS, UNREGISTERED, VIOLATIONS, Processors, with_fields, with_processed
 from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
+from eventweir.sources.inputs import EVENT_FIELDS
 
 MAX_BODY_BYTES = 10 * 1024**2
 
@@ -20,7 +22,7 @@ _TRANSPORT_ERROR = f"""CASE
     WHEN http_method != 'POST' THEN '{_WRONG_METHOD}'
     WHEN coalesce(octet_length(body), 0) NOT BETWEEN 1 AND {MAX_BODY_BYTES} THEN '{_UNREADABLE_BODY}' END"""
 _ENVELOPE_ERROR = """CASE
-    WHEN event_id IS NULL OR event_type IS NULL OR content IS NULL THEN 'invalid payload structure'
+    WHEN event_id IS NULL OR event_type IS NULL OR payload IS NULL THEN 'invalid payload structure'
     WHEN event_id = '' THEN 'event_id is required'
     WHEN event_type = '' THEN 'event_type is required' END"""
 _FIRST_ERROR = f"coalesce(transport_error, {_ENVELOPE_ERROR}, get({VIOLATIONS}, 0).error)"
@@ -35,32 +37,20 @@ _OCCURRED_AT = "IF(stated_time != 0, stated_time, unix_millis(received_at))"
 
 
 def _open_envelopes(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add `event_id`, `event_type`, `stated_time` and the payload as VARIANT `content`, each null if unusable."""
-    return with_members(requests, body, "envelope").selectExpr(
-        "*",
-        json_text.as_string("envelope['event_id']") + " AS event_id",
-        json_text.as_string("envelope['event_type']") + " AS event_type",
-        json_text.as_integer("envelope['occurred_at']") + " AS stated_time",
-        "envelope['payload'] AS content",
-    )
-
-
-def _with_fields(described: DataFrame) -> DataFrame:
-    """Add the payload's `fields` where a rule or processor needs them.
+    """Add `event_id`, `event_type`, `stated_time` and `payload`, each null if the body has no usable one.
 
-    An object was parsed with its envelope. Only JSON inside a string has to be parsed again.
+    A string payload is decoded, and any other is kept exactly as it was written, as in `content`.
     """
-    needed = "(size(rules) > 0 OR processor != '')"
-    direct = described.selectExpr("*", f"IF({needed}, try_cast(content AS MAP<STRING, VARIANT>), NULL) AS own_fields")
-    quoted = direct.selectExpr("*", f"IF({needed} AND own_fields IS NULL, string(content), NULL) AS quoted_json")
-    reparsed = with_members(quoted, "quoted_json", "quoted_fields")
-    return reparsed.selectExpr("*", "coalesce(own_fields, quoted_fields) AS fields")
-
-
-def _with_payload(judged: DataFrame) -> DataFrame:
-    """Add the `payload` of requests without an error: a string decoded, anything else as it was written."""
-    located = judged.selectExpr("*", f"IF(error IS NULL, {json_text.verbatim('body', 'payload')}, NULL) AS as_written")
-    return located.selectExpr("*", f"IF(as_written = '', {json_text.as_text('content')}, as_written) AS payload")
+    sent = (json_text.member("_members", quoted(name)) + f" AS {name}" for name in EVENT_FIELDS)
+    opened = compute_once(with_members(requests, body, "_members"), f"struct({', '.join(sent)})", "_sent")
+    return opened.selectExpr(
+        "* EXCEPT (_members, _sent)",
+        f"{json_text.as_string('_sent.event_id')} AS event_id",
+        f"{json_text.as_string('_sent.event_type')} AS event_type",
+        f"{json_text.as_integer('_sent.occurred_at')} AS stated_time",
+        f"IF(_sent.payload = '', NULL, coalesce({json_text.as_string('_sent.payload')}, _sent.payload)) AS payload",
+        "_sent.payload AS content",
+    )
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -74,7 +64,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         "payload": "payload",
     }
     judged = _open_envelopes(requests).selectExpr("*", f"{_ENVELOPE_ERROR} AS error")
-    return _with_payload(judged).selectExpr(
+    return judged.selectExpr(
         "request_id", "error", *(f"IF(error IS NULL, {value}, NULL) AS {name}" for name, value in fields.items())
     )
 
@@ -87,8 +77,9 @@ def check_requests(requests: DataFrame, registry: Registry, processors: Processo
     """
     received = requests.selectExpr("*", f"{_TRANSPORT_ERROR} AS transport_error")
     admitted = received.selectExpr("*", "IF(transport_error IS NULL, body, NULL) AS admitted_body")
-    inspected = _with_fields(registry.describe(_open_envelopes(admitted, "admitted_body")))
-    return _with_payload(compute_once(inspected, _FIRST_ERROR, "error")).selectExpr(
+    described = registry.describe(_open_envelopes(admitted, "admitted_body"))
+    judged = compute_once(with_fields(described, wanted="size(rules) > 0 OR processor != ''"), _FIRST_ERROR, "error")
+    return with_processed(judged, processors, wanted="error IS NULL").selectExpr(
         *REQUEST_FIELDS,
         "IF(error IS NULL, NULL, body) AS body",
         f"{_REJECTION_STATUS} AS status",
@@ -97,8 +88,8 @@ def check_requests(requests: DataFrame, registry: Registry, processors: Processo
         "event_type",
         "topic",
         f"{_OCCURRED_AT} AS occurred_at",
-        f"IF(error IS NULL, {processed_payload(processors)}, NULL) AS payload",
-        f"{CURRENCY} AS currency",
+        "processed AS payload",
+        "currency",
     )
 
 

@@ -33,24 +33,28 @@ def sweep_claims(batches: Iterator[pa.RecordBatch], lifetime: int) -> Iterator[p
 
 
 def sweep_repeats(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and arrival, those with a kept time at most `horizon` before their own.
+    """Add `is_repeat` to rows sorted by key and arrival: whether a kept time lies at most `horizon` before.
 
     Time is cut into cells of one horizon. Only the earliest kept time of a row's own cell and the
     latest of the cell before can block it, and the latest of a cell is always the first kept there.
+    Keys with a single row, which are nearly all, are skipped.
     """
     earliest, latest = {}, {}
     for batch in batches:
-        verdicts = []
-        for opens_key, time in zip(_values(batch, "opens_key"), _values(batch, "occurred_at")):
+        opens = batch["opens_key"].to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(~(opens & np.append(opens[1:], False)))
+        is_repeat = np.zeros(len(batch), bool)
+        times = batch["occurred_at"].to_numpy()
+        for row, opens_key, time in zip(rows.tolist(), opens[rows].tolist(), times[rows].tolist()):
             if opens_key:
                 earliest, latest = {}, {}
             cell = time // horizon
-            blocked = earliest.get(cell, np.inf) <= time or latest.get(cell - 1, -np.inf) >= time - horizon
-            if not blocked:
+            if earliest.get(cell, np.inf) <= time or latest.get(cell - 1, -np.inf) >= time - horizon:
+                is_repeat[row] = True
+            else:
                 earliest[cell] = time
                 latest.setdefault(cell, time)
-            verdicts.append(blocked)
-        yield batch.filter(pa.array(verdicts, pa.bool_()))
+        yield batch.append_column("is_repeat", pa.array(is_repeat))
 
 
 def place_spans(spans: pa.Table) -> pa.Table:

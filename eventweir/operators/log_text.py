@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventweir.functions import json_text
 from eventweir.functions.clock import parse_instant
+from eventweir.functions.literals import quoted
 from eventweir.functions.units import DECIMAL, MEMORY, duration_ms, memory_mib, number_before
 from eventweir.operators.relational import summarize, with_members
 
@@ -64,10 +65,10 @@ def resource_peaks(lines: DataFrame) -> DataFrame:
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """The access lines that are JSON objects, typed. A value of the wrong JSON type reads as null."""
-    parsed = with_members(lines.where("kind = 'access'"), "line_text", "entry")
+    parsed = compute_once(with_members(lines.where("kind = 'access'"), "line_text", "members"), "members", "entry")
 
     def text(key: str) -> str:
-        return json_text.as_string(f"entry['{key}']") + f" AS {key}"
+        return json_text.as_string(json_text.member("entry", quoted(key))) + f" AS {key}"
 
     readable = parsed.where("entry IS NOT NULL").selectExpr("*", text("timestamp"))
     return readable.selectExpr(
@@ -75,7 +76,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         f"{parse_instant('timestamp')} AS logged_at",
         *map(text, ["trace_id", "span_id", "user_id", "endpoint"]),
-        json_text.as_integer("entry['status_code']", "INT") + " AS status_code",
+        json_text.as_integer(json_text.member("entry", "'status_code'"), "INT") + " AS status_code",
         text("error_code"),
     )
 

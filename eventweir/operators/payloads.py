@@ -17,55 +17,58 @@ from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
 
 PURCHASE_PROCESSOR = "purchaseEnrichment"
+UNREGISTERED = "unregistered event_type"
 
-_SENT_CURRENCY = json_text.as_string("fields['currency']")
-_UPPER_CURRENCY = upper_case(_SENT_CURRENCY)
-CURRENCY = f"IF(processor = '{PURCHASE_PROCESSOR}', {_UPPER_CURRENCY}, NULL)"
-
-# A processor is a SQL expression over `payload` and `fields` that yields the new payload. A type's
-# `custom_processor` picks one by name; pass a larger mapping to add your own.
+# A processor is a SQL expression over `payload`, `fields` and `currency` that yields the new
+# payload. A type's `custom_processor` picks one by name; pass a larger mapping to add your own.
 Processors = Mapping[str, str]
+
+_SENT_CURRENCY = json_text.member("fields", "'currency'")
+_NEW_CURRENCY = json_text.encode_string("currency")
 PROCESSORS: Processors = MappingProxyType(
     {
-        PURCHASE_PROCESSOR: f"""IF({_SENT_CURRENCY} IS NULL, payload,
-            {json_text.replace_string("payload", "currency", _UPPER_CURRENCY)})"""
+        PURCHASE_PROCESSOR: f"""IF(currency IS NULL OR {_NEW_CURRENCY} = {_SENT_CURRENCY}, payload,
+            {json_text.replace_string("payload", "currency", _NEW_CURRENCY)})"""
     }
 )
 
-UNREGISTERED = "unregistered event_type"
-
+_RULED = json_text.member("fields", "rule.field")
+_IS_BROKEN = f"""IF({_RULED} = '', rule.required,
+    IF(rule.max_length < octet_length({_RULED}), rule.max_length < {json_text.size_in_bytes(_RULED)}, false))"""
+_COMPLAINT = f"concat('payload.', rule.field, IF({_RULED} = '', ' is required', ' exceeds max length ' || rule.max_length))"
 # The rules that `fields` breaks, in order, as (rule_no, error). An unknown type breaks rule 0.
-VIOLATIONS = f"""IF(topic IS NULL, array(named_struct('rule_no', 0, 'error', '{UNREGISTERED}')), filter(
-    transform(rules, rule -> named_struct('rule_no', rule.rule_no, 'error', CASE
-        WHEN rule.required AND fields[rule.field] IS NULL
-            THEN concat('payload.', rule.field, ' is required')
-        WHEN rule.max_length < octet_length({json_text.as_text("fields[rule.field]")})
-            THEN concat('payload.', rule.field, ' exceeds max length ', rule.max_length)
-        END)),
-    violation -> violation.error IS NOT NULL))"""
+VIOLATIONS = f"""IF(topic IS NULL, array(named_struct('rule_no', 0, 'error', '{UNREGISTERED}')),
+    transform(filter(rules, rule -> {_IS_BROKEN}), rule -> named_struct('rule_no', rule.rule_no, 'error', {_COMPLAINT})))"""
+
 
+def with_fields(events: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add `fields` for the rows that are `wanted`. It is null unless the payload is a JSON object."""
+    chosen = events.selectExpr("*", f"IF({wanted}, payload, NULL) AS _wanted_payload")
+    return with_members(chosen, "_wanted_payload", "fields").drop("_wanted_payload")
 
-def processed_payload(processors: Processors = PROCESSORS) -> str:
-    """The payload after its type's processor. An unknown or empty processor name changes nothing."""
-    branches = " ".join(f"WHEN {quoted(name)} THEN {expression}" for name, expression in processors.items())
-    return f"CASE processor {branches} ELSE payload END" if branches else "payload"
 
+def with_processed(events: DataFrame, processors: Processors = PROCESSORS, wanted: str = "true") -> DataFrame:
+    """Add a payment's upper-case `currency`, and the payload after its type's processor as `processed`.
 
-def with_fields(events: DataFrame) -> DataFrame:
-    """Add `fields`, null unless the payload is a JSON object."""
-    return with_members(events, "payload", "fields")
+    An unknown or empty processor name changes nothing.
+    """
+    currency = f"IF(processor = '{PURCHASE_PROCESSOR}', {upper_case(json_text.as_string(_SENT_CURRENCY))}, NULL)"
+    branches = " ".join(f"WHEN processor = {quoted(name)} THEN {payload}" for name, payload in processors.items())
+    return events.selectExpr("*", f"{currency} AS currency").selectExpr(
+        "*", f"CASE WHEN NOT ({wanted}) THEN NULL {branches} ELSE payload END AS processed"
+    )
 
 
 def with_user(records: DataFrame) -> DataFrame:
     """The records whose payload names a user, with that string as `user_id`."""
-    user_id = json_text.as_string("fields['user_id']")
-    return compute_once(with_fields(records), user_id, "user_id").drop("fields").where("user_id IS NOT NULL")
+    sent = compute_once(with_fields(records), json_text.member("fields", "'user_id'"), "_user").drop("fields")
+    named = sent.where(f"{json_text.kind('_user')} = 'string'")
+    return named.selectExpr("* EXCEPT (_user)", f"{json_text.as_string('_user')} AS user_id")
 
 
 def broken_rules(events: DataFrame, registry: Registry) -> DataFrame:
     """One row per event and rule that it breaks. `is_first` marks the error that ingestion would give."""
-    described = registry.describe(events).selectExpr("*", "IF(size(rules) > 0, payload, NULL) AS checked_payload")
-    inspected = with_members(described, "checked_payload", "fields")
+    inspected = with_fields(registry.describe(events), wanted="size(rules) > 0")
     return inspected.selectExpr("event_id", "event_type", f"posexplode({VIOLATIONS}) AS (place, broken)").selectExpr(
         "event_id", "broken.rule_no", "event_type", "broken.error", "place = 0 AS is_first"
     )
@@ -73,12 +76,12 @@ def broken_rules(events: DataFrame, registry: Registry) -> DataFrame:
 
 def apply_processors(events: DataFrame, registry: Registry, processors: Processors = PROCESSORS) -> DataFrame:
     """The events whose type has a processor, with the processed payload and whether it `changed`."""
-    eligible = with_fields(registry.describe(events, "inner").where(is_one_of("processor", processors)))
-    return eligible.selectExpr("*", f"{processed_payload(processors)} AS processed").selectExpr(
+    eligible = with_fields(registry.describe(events).where(is_one_of("processor", processors)))
+    return with_processed(eligible, processors).selectExpr(
         "event_id",
         "event_type",
         "processed AS payload",
-        f"{CURRENCY} AS currency",
+        "currency",
         "processed != payload AS changed",
         f"fields IS NULL AND NOT {json_text.is_well_formed('payload')} AS is_broken",
     )

@@ -26,9 +26,9 @@ def compute_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
 
 
 def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Parse the JSON in the column `text` once and add its `json_text.members`."""
-    parsed = rows.selectExpr("*", f"{json_text.parse(text)} AS _parsed")
-    return compute_once(parsed, json_text.members(text, "_parsed"), name).drop("_parsed")
+    """Add the `json_text.members` of the column `text`. Filter on what comes of them only after `compute_once`."""
+    cut = rows.selectExpr("*", f"{json_text.cut(text)} AS _cut")
+    return cut.selectExpr("* EXCEPT (_cut)", f"{json_text.members(text, '_cut')} AS {name}")
 
 
 def with_scalar(rows: DataFrame, source: DataFrame, aggregate: str, name: str) -> DataFrame:

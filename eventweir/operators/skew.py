@@ -31,17 +31,21 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def split_oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> SplitRows:
+def split_oversized(
+    rows: DataFrame, keys: Sequence[str], limit: int, sampled_from: DataFrame | None = None
+) -> SplitRows:
     """Set apart the keys with more than about `limit` rows, so that each can be spread over tasks.
 
-    Sizes are estimated from a sample. They decide how a key is processed, never what comes out.
-    At most about one key hash per `limit` rows is fetched.
+    Sizes are estimated from a sample of the rows, or of their cheaper source `sampled_from`. They
+    decide how a key is processed, never what comes out. About one key hash per `limit` rows is
+    fetched at most.
     """
-    total = rows.count()
+    source = rows if sampled_from is None else sampled_from
+    total = source.count()
     if total <= limit:
         return SplitRows(rows, None, total)
     fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
-    sample = rows.selectExpr(*keys).sample(fraction, seed=0)
+    sample = source.selectExpr(*keys).sample(fraction, seed=0)
     sizes = summarize(sample, [f"{key_hash(keys)} AS key_hash"], "count(*) AS sampled")
     hashes = [str(row.key_hash) for row in sizes.where(f"sampled > {limit * fraction}").collect()]
     if not hashes:

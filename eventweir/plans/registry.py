@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.literals import quoted
-from eventweir.operators.relational import last_per_key, stack
+from eventweir.functions.literals import constant, quoted
+from eventweir.operators.relational import stack, summarize
 from eventweir.operators.skew import attach
 from eventweir.sources.files import read_document
 from eventweir.sources.inputs import SCHEMAS, Inputs, locate, read_table
 from eventweir.sources.scratch import materialize
 
 DEFAULT_TOPIC = "events.raw"
-MAX_BROADCAST_BYTES = 32 * 1024**2
+MAX_INLINE_TYPES = 500
 
+_ENTRY = """STRUCT<topic: STRING, rules: ARRAY<STRUCT<rule_no: INT, field: STRING, required: BOOLEAN, max_length: INT>>,
+    processor: STRING>"""
 _RULES_IN_FORCE = """filter(
     transform(coalesce(payload_validation, array()), (rule, place) -> named_struct(
         'rule_no', place + 1,
@@ -32,10 +35,14 @@ class RegistryError(ValueError):
 
 @dataclass(frozen=True)
 class Registry:
-    """A checked registry. `types` has one row per `event_type` with its `topic`, `rules` and `processor`."""
+    """A checked registry. `types` has one row per `event_type` with its `topic`, `rules` and `processor`.
+
+    A registry of ordinary size travels inside the query as a constant, and a larger one is joined.
+    Either way a running stream keeps the registry that it started with.
+    """
 
     types: DataFrame
-    size_bytes: int
+    _inline: dict[str, dict] | None
 
     @classmethod
     def load(cls, spark: SparkSession, inputs: Inputs) -> Registry:
@@ -57,22 +64,21 @@ class Registry:
 
         One entry without a name or topic makes the whole registry unusable, even a replaced one.
         """
-        findings = entries.selectExpr(
-            "min(entry_no) FILTER (WHERE coalesce(name, '') = '') AS nameless",
-            "min(entry_no) FILTER (WHERE coalesce(topic, '') = '') AS unrouted",
-            "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS size_bytes",
-        ).first()
-        for entry_no, missing in [(findings.nameless, "name"), (findings.unrouted, "topic")]:
-            if entry_no is not None:
-                raise RegistryError(f"entry {entry_no} of the event type registry has no {missing}")
-        types = last_per_key(entries, ["name"], ["entry_no"]).selectExpr(
-            "name AS event_type", "topic", f"{_RULES_IN_FORCE} AS rules", "custom_processor AS processor"
+        names = summarize(
+            entries,
+            ["name AS event_type"],
+            f"max_by(struct(topic, {_RULES_IN_FORCE} AS rules, custom_processor AS processor), entry_no) AS entry",
+            "min(entry_no) FILTER (WHERE coalesce(name, '') = '' OR coalesce(topic, '') = '') AS faulty",
         )
-        return cls(types, findings.size_bytes)
-
-    def frozen(self) -> Registry:
-        """A copy that no longer follows its source, for streams that outlive an edit of the registry."""
-        return Registry(materialize(self.types), self.size_bytes)
+        listed = names.selectExpr("event_type", "faulty", "to_json(entry) AS entry")
+        head = listed.orderBy(F.asc_nulls_last("faulty"), "event_type").take(MAX_INLINE_TYPES + 1)
+        if head and head[0].faulty is not None:
+            missing = "topic" if head[0].event_type else "name"
+            raise RegistryError(f"entry {head[0].faulty} of the event type registry has no {missing}")
+        types = names.selectExpr("event_type", "entry.*")
+        if len(head) > MAX_INLINE_TYPES:
+            return cls(materialize(types), None)
+        return cls(types, {row.event_type: json.loads(row.entry) for row in head})
 
     def extended(self, names: DataFrame, topic: str = DEFAULT_TOPIC) -> Registry:
         """With every non-empty `name` that is still unknown added as a type without rules."""
@@ -86,8 +92,9 @@ class Registry:
         offered = names.where("name != ''").selectExpr("0L AS entry_no", "name", f"{quoted(topic)} AS topic")
         return Registry.from_entries(stack([known, offered]))
 
-    def describe(self, events: DataFrame, how: str = "left") -> DataFrame:
+    def describe(self, events: DataFrame) -> DataFrame:
         """Add `topic`, `rules` and `processor` by `event_type`; they are null for an unknown type."""
-        if self.size_bytes <= MAX_BROADCAST_BYTES:
-            return events.join(F.broadcast(self.types), "event_type", how)
-        return attach(events, self.types, ["event_type"], how)
+        if self._inline is None:
+            return attach(events, self.types, ["event_type"])
+        looked_up = events.selectExpr("*", f"{constant(self._inline, f'MAP<STRING, {_ENTRY}>')}[event_type] AS _entry")
+        return looked_up.selectExpr("* EXCEPT (_entry)", "_entry.*")

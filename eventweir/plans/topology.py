@@ -133,9 +133,14 @@ class Topology:
 
         return run_steps
 
+    def read(self, records: DataFrame, registry: StepRegistry | None = None) -> DataFrame:
+        """Records as the events that enter the first step. Payloads stay behind if nothing can want them."""
+        return as_events(records if registry or self.group == "payload" else records.drop("payload"))
+
     def count(self, records: DataFrame, registry: StepRegistry | None = None) -> DataFrame:
         """Run on a table of topic records; `streaming.counts.topology_counts` runs on a stream."""
-        return count_on_time(self.resolve(registry)(as_events(records)), RECORD_ORDER, self.group, self.window_ms)
+        passed = self.resolve(registry)(self.read(records, registry))
+        return count_on_time(passed, RECORD_ORDER, self.group, self.window_ms)
 
 
 DEDUPLICATED_COUNTS = Topology("deduplicated", [Step("dedup")])

@@ -71,9 +71,7 @@ def topology_counts(
         changed = changes.where("added > 0").selectExpr(*counts.key, "event_count", "current_timestamp() AS updated_at")
         counts.upsert(changed, batch)
 
-    # Spark doesn't prune columns into a micro-batch, and the built-in steps never read the payload.
-    needs_payload = steps is not None or topology.group == "payload"
-    return each_batch(as_events(records if needs_payload else records.drop("payload")), state, handle)
+    return each_batch(topology.read(records, steps), state, handle)
 
 
 def deduplicated_log(

@@ -37,7 +37,6 @@ def ingest_requests(
     """
     publisher = Publisher(requests.sparkSession, sink, deduplicate)
     tallies = tally_table(requests.sparkSession, sink)
-    registry = registry.frozen()
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))
@@ -65,7 +64,6 @@ def requests_to_tables(
     events, dead_letters = Table(spark, f"{sink}/events"), Table(spark, f"{sink}/dead_letters")
     counts = count_table(spark, f"{sink}/counts")
     open_windows = OpenWindows(spark, state)
-    registry = registry.frozen()
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))

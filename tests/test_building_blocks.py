@@ -7,11 +7,12 @@ import pytest
 
 from eventweir.operators import scans
 from eventweir.operators.chains import climb, follow
-from eventweir.operators.claims import split_for_sweep, with_claims
+from eventweir.operators.claims import with_claims
 from eventweir.operators.dedup import drop_repeats
 from eventweir.operators.percentiles import percentiles
 from eventweir.operators.relational import summarize
 from eventweir.operators.skew import ROWS_PER_TASK_SETTING, attach, split_oversized
+from eventweir.operators.sweeps import split_for_sweep
 from tests.support import frame, physical_plan, rows_of
 
 

@@ -17,7 +17,7 @@ from eventweir.operators.payloads import PROCESSORS
 from eventweir.plans.registry import Registry, RegistryError
 from eventweir.plans.rules import Rule, RuleChain
 from eventweir.sources.publisher import Publisher
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import event_types, write_tables
 from tests.support import at, frame, physical_plan, rows_of
 
 REGISTRY_YAML = """
@@ -140,15 +140,14 @@ def test_one_bad_entry_makes_the_registry_unusable_even_if_it_is_replaced(spark,
         Registry.from_document(spark, {"event_types": [entry, {"name": "a", "topic": "t"}]})
 
 
-def test_a_registry_is_broadcast_only_while_it_is_small(spark, monkeypatch):
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    registry = Registry.from_document(spark, {"event_types": [{"name": "a", "topic": "t"}]})
-    events = frame(spark, "event_type STRING", [("a",)])
-    assert "BroadcastHashJoin" in physical_plan(registry.describe(events))
-    monkeypatch.setattr("eventweir.plans.registry.MAX_BROADCAST_BYTES", 1)
-    assert "Broadcast" not in physical_plan(registry.describe(events))
-    assert rows_of(registry.describe(events), "topic") == [("t",)]
+def test_a_registry_that_is_too_large_to_inline_is_joined_to_the_same_effect(spark, monkeypatch):
+    entries = frame(spark, "event_types", event_types())
+    events = frame(spark, "event_type STRING", [("page_view",), ("heartbeat",), ("purchase",), ("stray",), (None,)])
+    inlined = Registry.from_entries(entries).describe(events)
+    monkeypatch.setattr("eventweir.plans.registry.MAX_INLINE_TYPES", 3)
+    joined = Registry.from_entries(entries).describe(events)
+    assert "Join" in physical_plan(joined) and "Join" not in physical_plan(inlined)
+    assert rows_of(joined) == rows_of(inlined)
 
 
 def test_the_registry_picks_a_processor_by_name(spark):

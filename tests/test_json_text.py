@@ -1,6 +1,7 @@
 """JSON access, against Python's parser. The corrupted texts are made up for these tests."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -8,12 +9,13 @@ from eventweir.functions import json_text
 from eventweir.operators.relational import with_members
 from tests.support import evaluate, frame, rows_of
 
-TEXTS = [
+HAND_PICKED = [
     '{"a": "x", "b": 1, "c": 1.5, "d": true, "e": null, "f": [1], "g": {"h": 1}, "i": 1e3, "j": "1", "k": ""}',
     ' \n{"\\u0061":"\\ud83d\\ude42 \\"quoted\\" \\\\"}\t',
     '{"a": 1, "a": "second"}',
     '{"a": "{}", "a": 2, "b": "", "c": null, "d": "null", "e": ":", "f": [":", "x\\":"]}',
     '{"a": {"x": 1, "x": 2}, "b": [{"x": 1, "x": 2}], "c": "7", "d": 7}',
+    '{"é": [[{"b": [-0.5e-3, "\\n"]}], []], "\\u0001": [[[[[{}]]]]], ":a": {"c": [1, {"d": null}]}}',
     '{"a": 99999999999999999999, "": 0}',
     '{"a":' + "[" * 100 + "]" * 100 + "}",
     *["{}", "[]", '[{"a": 1, "a": 2}]', "null", '"{}"', "7"],
@@ -25,6 +27,17 @@ KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "
 BROKEN = object()
 
 
+def mutated(text, random):
+    """The text with one character dropped, replaced or added."""
+    place = random.randrange(len(text) + 1)
+    return text[:place] + random.choice(["", *'{}[]:,"\\ 0-.e\x01\né']) + text[place + random.randrange(2) :]
+
+
+TEXTS = HAND_PICKED + [
+    mutated(text, Random(seed)) for text in HAND_PICKED if "ud83d" not in text for seed in range(4 * len(text))
+]
+
+
 def strict_parse(text):
     def reject(constant):
         raise ValueError(constant)
@@ -42,7 +55,9 @@ def test_only_one_complete_value_is_well_formed(spark):
 
 def test_members_keep_their_types_and_the_first_of_a_repeated_key(spark):
     parsed = with_members(frame(spark, "n INT, text STRING", enumerate([*TEXTS, None])), "text", "fields")
-    members = parsed.selectExpr("n", "explode(fields) AS (key, member)")
+    members = parsed.selectExpr("*", f"explode({json_text.keys('fields')}) AS key").selectExpr(
+        "*", f"{json_text.member('fields', 'key')} AS member"
+    )
     accessors = (json_text.kind, json_text.as_string, json_text.as_integer)
     expected = {
         (n, key, KINDS.get(type(value), "null"))
@@ -51,18 +66,28 @@ def test_members_keep_their_types_and_the_first_of_a_repeated_key(spark):
         if isinstance(document, dict)
         for key, value in document.items()
     }
+    objects = [(n,) for n, document in enumerate(map(strict_parse, TEXTS)) if isinstance(document, dict)]
+    assert rows_of(parsed.where("fields IS NOT NULL"), "n") == objects
     assert set(rows_of(members, "n", "key", *(f"{get('member')} AS {get.__name__}" for get in accessors))) == expected
 
 
-def test_verbatim_keeps_spacing_order_and_number_forms(spark):
+def test_a_member_keeps_spacing_order_and_number_forms(spark):
     cases = {
         '{"payload" : {"z": 1.50, "a": [1e3, "}"]} , "x": 1}': '{"z": 1.50, "a": [1e3, "}"]}',
         '{"meta": {"payload": 1}, "note": "payload", "pay\\u006Coad": -0.10}': "-0.10",
         '{"payload": null, "payload": 2}': "null",
-        '{"payload": "text", "payload": 2}': "",
+        '{"payload": "text", "payload": 2}': '"text"',
+        '{"é": 1, "payload": [[[[[[ 1.0, "é" ]]]]]] }': '[[[[[[ 1.0, "é" ]]]]]]',
+        '{"Payload": 1}': "",
         '{"payload": {"long": "' + 'x\\"' * 200_000 + '"}}': '{"long": "' + 'x\\"' * 200_000 + '"}',
     }
-    assert evaluate(spark, json_text.verbatim("text", "payload"), list(cases)) == list(cases.values())
+    parsed = with_members(frame(spark, "text STRING", zip(cases)), "text", "fields")
+    assert dict(rows_of(parsed, "text", json_text.member("fields", "'payload'"))) == cases
+
+
+def test_sizes_are_those_of_decoded_strings_and_compact_values(spark):
+    cases = {'"\\u00e9 \\n"': 4, '""': 0, "null": 4, "1.50": 4, '[ 1, {"a b" : "é"} ]': 16, '[ "\\u00e9" ]': 6}
+    assert evaluate(spark, json_text.size_in_bytes("text"), list(cases)) == list(cases.values())
 
 
 def test_replacing_a_string_touches_nothing_else(spark):
@@ -73,11 +98,11 @@ def test_replacing_a_string_touches_nothing_else(spark):
         '{"x\\"currency":"a","note":"\\"currency\\":\\"b\\"","kind":"currency","curr\\u0065ncy":@}',
         f'{{"deep":{deep},"currency":@}}',
     ]
-    replaced = json_text.replace_string("text", "currency", r"""'$1 "É" \\'""")
+    replaced = json_text.replace_string("text", "currency", json_text.encode_string(r"""'$1 "É" \\'"""))
     results = evaluate(spark, replaced, [template.replace("@", '"u\\"sd"') for template in templates])
     assert results == [template.replace("@", r'"$1 \"É\" \\"') for template in templates]
 
 
 def test_keys_that_would_need_escaping_are_refused():
     with pytest.raises(ValueError, match="a.b"):
-        json_text.verbatim("text", "a.b")
+        json_text.replace_string("text", "a.b", "value")
