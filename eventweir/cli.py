@@ -19,6 +19,7 @@ from eventweir.session import build_session
 from eventweir.sources.files import read_document
 from eventweir.sources.inputs import SCHEMAS, locate
 from eventweir.sources.kafka import read_topic
+from eventweir.sources.scratch import scratch_scope
 from eventweir.sources.table import save
 from eventweir.streaming import counts, ingestion, monitors, sinks
 from eventweir.streaming.runner import drain, read_folder, serve
@@ -89,11 +90,13 @@ def _run(options: argparse.Namespace) -> None:
     inputs = {table: locate(options.data, table) for table in SCHEMAS if options.data} | _pairs(options.table)
     if "output" in inspect.signature(job).parameters:
         parameters["output"] = options.output
-    result = _call(job, build_session(), inputs, **parameters)
-    if options.output:
-        save(result, f"{options.output}/result")
-    else:
-        result.show()
+    spark = build_session()
+    with scratch_scope(spark):
+        result = _call(job, spark, inputs, **parameters)
+        if options.output:
+            save(result, f"{options.output}/result")
+        else:
+            result.show()
 
 
 def _stream(options: argparse.Namespace) -> None:

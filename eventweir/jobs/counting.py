@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.config import load_config
@@ -12,6 +14,7 @@ from eventweir.operators.payloads import with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.plans.processors import first_sighting
 from eventweir.plans.topology import DEDUPLICATED_COUNTS, Step, StepRegistry, Topology
+from eventweir.session import side_by_side
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, Inputs, read_table
 from eventweir.sources.kafka import with_key_and_value
 from eventweir.sources.scratch import output_folder
@@ -52,12 +55,13 @@ def configured_topology_counts(
     for topology in definitions:
         topology.resolve()
     records, folder = _records(spark, data), output_folder(spark, output)
-    return stack(
-        save(topology.count(records), f"{folder}/{topology.name}").selectExpr(
+
+    def run(topology: Topology) -> DataFrame:
+        return save(topology.count(records), f"{folder}/{topology.name}").selectExpr(
             f"{quoted(topology.name)} AS definition", f"{topology.group} AS group_value", "window_start", "event_count"
         )
-        for topology in definitions
-    )
+
+    return stack(side_by_side(spark, *(partial(run, topology) for topology in definitions)))
 
 
 def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:

@@ -35,13 +35,15 @@ def sliding_window_limit(
 
 def stream_fixed_window_limit(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the log and track each client's use of a quota whose window opens with its first request."""
-    sink = replay_into(_logs(spark, data), "unix_micros(started_at)", output, monitors.quota_usage)
+    requests = _logs(spark, data).select("log_id", "started_at", "client_ip")
+    sink = replay_into(requests, "unix_micros(started_at)", output, monitors.quota_usage)
     return monitors.quota_table(spark, sink).read()
 
 
 def stream_breaker_checks(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the log and flag every 10 seconds in which a service's errors would trip the circuit breaker."""
-    sink = replay_into(_logs(spark, data), "unix_micros(started_at)", output, monitors.breaker_watch)
+    requests = _logs(spark, data).select("started_at", "service", "status_code", "network_error")
+    sink = replay_into(requests, "unix_micros(started_at)", output, monitors.breaker_watch)
     return monitors.breaker_table(spark, sink).read()
 
 

@@ -33,9 +33,7 @@ def ingest_request_outcomes(spark: SparkSession, data: Inputs, output: str | Non
 
 def _ingest(requests: DataFrame, registry: Registry, output: str | None) -> Publisher:
     publisher = Publisher(requests.sparkSession, output_folder(requests.sparkSession, output))
-    checked = materialize(ingest.check_requests(requests, registry))
-    publisher.set_aside(checked)
-    publisher.publish(checked)
+    publisher.dispatch(materialize(ingest.check_requests(requests, registry)))
     return publisher
 
 

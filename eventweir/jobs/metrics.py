@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventweir.config import load_config
 from eventweir.operators import metrics, monitoring
 from eventweir.plans.dashboard import evaluate_dashboard
+from eventweir.session import side_by_side
 from eventweir.sources.inputs import Inputs, read_table
 from eventweir.sources.scratch import output_folder
 from eventweir.sources.table import save
@@ -55,15 +56,20 @@ def total_requests_fallback(spark: SparkSession, data: Inputs) -> DataFrame:
 
 def stream_request_rates(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the samples and keep request rates by entry point, status code and service current."""
-    sink = replay_into(_samples(spark, data), "unix_micros(scraped_at)", output, monitors.live_request_rates)
+    counters = metrics.of_metrics(_samples(spark, data), *monitoring.RATE_DIMENSIONS.values())
+    sink = replay_into(counters, "unix_micros(scraped_at)", output, monitors.live_request_rates)
     return monitors.rate_table(spark, sink).read()
 
 
 def dashboard_headline_panels(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Write the dashboard's timelines and reduce them to six headline figures per day."""
     samples, folder = _samples(spark, data), output_folder(spark, output)
-    charts = (monitoring.traffic, monitoring.latency_quantiles, monitoring.total_requests)
-    timelines = [save(chart(samples), f"{folder}/{chart.__name__}") for chart in charts]
+    timelines = side_by_side(
+        spark,
+        lambda: save(monitoring.traffic(samples), f"{folder}/traffic"),
+        lambda: save(monitoring.latency_quantiles(samples), f"{folder}/latency"),
+        lambda: save(monitoring.total_requests(samples), f"{folder}/total_requests"),
+    )
     return save(monitoring.headlines(*timelines), f"{folder}/headlines")
 
 

@@ -1,7 +1,8 @@
 WITH spans AS (
     SELECT * REPLACE (coalesce(service, '') AS service) FROM {{distinct_spans}}
 ), turns AS (
-    SELECT trace_id, service, unnest([start_us, end_us]) AS us, unnest([1, -1]) AS change FROM spans WHERE duration_us > 0
+    SELECT trace_id, service, unnest([start_us, end_us]) AS us, unnest([1, -1]) AS change
+    FROM spans WHERE duration_us > 0
 ), stretches AS (
     SELECT trace_id, service, sum(change) OVER in_time AS running, lead(us) OVER in_time - us AS length_us FROM turns
     WINDOW in_time AS (PARTITION BY trace_id, service ORDER BY us)

@@ -189,4 +189,6 @@ def events_by_type_and_time(
     def find(event_type: str | None = None, start: str | None = None, end: str | None = None) -> DataFrame:
         return monthly.find(event_type, start and epoch_millis(start), end and epoch_millis(end))
 
-    return stack(find(**lookup).selectExpr(f"{quoted(name)} AS lookup", *EVENT_FIELDS) for name, lookup in lookups.items())
+    return stack(
+        find(**lookup).selectExpr(f"{quoted(name)} AS lookup", *EVENT_FIELDS) for name, lookup in lookups.items()
+    )

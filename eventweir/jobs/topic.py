@@ -53,7 +53,8 @@ def compact_topic(spark: SparkSession, data: Inputs, output: str | None = None)
 
 def lost_after_accept(spark: SparkSession, data: Inputs, deadline_seconds: int = 30) -> DataFrame:
     """Find requests that the service accepted but whose event reached the topic late or never."""
-    return consumers.undelivered_requests(read_table(spark, data, "access_logs"), _records(spark, data), deadline_seconds)
+    logs = read_table(spark, data, "access_logs")
+    return consumers.undelivered_requests(logs, _records(spark, data), deadline_seconds)
 
 
 def stream_replay_from_offsets(
@@ -62,14 +63,19 @@ def stream_replay_from_offsets(
     """Deliver the topic again from its start, from a group's committed offsets, and from `shift` before those."""
     folder = output_folder(spark, output)
     committed = consumers.committed_offsets(_commits(spark, data), consumer_group)
-    starts = {"earliest": {}, "committed": {"committed": committed}, "shifted": {"committed": committed, "shift": shift}}
+    starts = {
+        "earliest": {},
+        "committed": {"committed": committed},
+        "shifted": {"committed": committed, "shift": shift},
+    }
     replays = (
         partial(sinks.redeliver, sink=f"{folder}/{mode}/records", state=f"{folder}/{mode}/state", **start)
         for mode, start in starts.items()
     )
     replay(_records(spark, data), "unix_micros(appended_at)", f"{folder}/feed", *replays)
+    delivered = {mode: Table(spark, f"{folder}/{mode}/records").read() for mode in starts}
     return summarize(
-        stack(Table(spark, f"{folder}/{mode}/records").read().selectExpr("*", f"'{mode}' AS start_mode") for mode in starts),
+        stack(records.selectExpr("*", f"'{mode}' AS start_mode") for mode, records in delivered.items()),
         ["start_mode", "partition_id"],
         "count(*) AS records",
         "min(record_offset) AS first_offset",

@@ -23,7 +23,8 @@ def follow(links: DataFrame, starts: DataFrame, scope: Sequence[str]) -> DataFra
     reached = materialize(starts.selectExpr(*on))
     leaps = materialize(links.where("next IS NOT NULL").selectExpr(*on, "next"))
     while True:
-        further, found = materialize_and_measure(leaps.join(reached, on, "left_semi").selectExpr(*scope, "next AS node"))
+        landings = leaps.join(reached, on, "left_semi").selectExpr(*scope, "next AS node")
+        further, found = materialize_and_measure(landings)
         if not found:
             return reached
         reached = reached.unionByName(further)

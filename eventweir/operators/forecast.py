@@ -81,7 +81,8 @@ def _forecast_totals(history: DataFrame, week_start: int) -> DataFrame:
     level = "coalesce(try_divide(sum(weight * calm) OVER (), sum(weight * rhythm) OVER ()), 0)"
     mean_level = "avg(events) OVER () / avg(IF(events IS NULL, rhythm, NULL)) OVER ()"
     lowest, highest = (f"{limit} * {mean_level}" for limit in _LEVEL_LIMITS)
-    expected = shaped.selectExpr("hour", f"rhythm * least(greatest({level}, {lowest}), {highest}) AS expected")
+    limited_level = f"least(greatest({level}, {lowest}), {highest})"
+    expected = shaped.selectExpr("hour", f"round(rhythm * {limited_level}, 6) AS expected")
     return expected.where(f"hour >= {week_start}")
 
 

@@ -8,7 +8,7 @@ from eventweir.functions import json_text
 from eventweir.functions.clock import parse_instant
 from eventweir.functions.literals import quoted
 from eventweir.functions.units import DECIMAL, MEMORY, duration_ms, memory_mib, number_before
-from eventweir.operators.relational import summarize, with_members
+from eventweir.operators.relational import compute_once, summarize, with_members
 
 # The lines of a load report that are read, and the statistics on its duration line.
 _REPORT_LINES = ("http_reqs", "http_req_failed", "http_req_duration")

@@ -35,10 +35,12 @@ PROCESSORS: Processors = MappingProxyType(
 _RULED = json_text.member("fields", "rule.field")
 _IS_BROKEN = f"""IF({_RULED} = '', rule.required,
     IF(rule.max_length < octet_length({_RULED}), rule.max_length < {json_text.size_in_bytes(_RULED)}, false))"""
-_COMPLAINT = f"concat('payload.', rule.field, IF({_RULED} = '', ' is required', ' exceeds max length ' || rule.max_length))"
+_COMPLAINT = f"""concat('payload.', rule.field,
+    IF({_RULED} = '', ' is required', concat(' exceeds max length ', rule.max_length)))"""
 # The rules that `fields` breaks, in order, as (rule_no, error). An unknown type breaks rule 0.
 VIOLATIONS = f"""IF(topic IS NULL, array(named_struct('rule_no', 0, 'error', '{UNREGISTERED}')),
-    transform(filter(rules, rule -> {_IS_BROKEN}), rule -> named_struct('rule_no', rule.rule_no, 'error', {_COMPLAINT})))"""
+    transform(filter(rules, rule -> {_IS_BROKEN}),
+        rule -> named_struct('rule_no', rule.rule_no, 'error', {_COMPLAINT})))"""
 
 
 def with_fields(events: DataFrame, wanted: str = "true") -> DataFrame:

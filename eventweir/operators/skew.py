@@ -62,4 +62,5 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     keys' hash as well gives the join shuffles of its own.
     """
     hashed = f"{key_hash(keys)} AS _key_hash"
-    return rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")

@@ -42,20 +42,30 @@ def trace_contexts(records: DataFrame) -> DataFrame:
 
 def trace_summaries(spans: DataFrame) -> DataFrame:
     """One row per trace of distinct spans: its size, extent, errors, roots and spans with a missing parent."""
-    extents = summarize(
-        spans,
-        ["trace_id"],
-        "count(*) AS span_count",
-        "count(DISTINCT service) AS service_count",
-        "min(start_us) AS start_us",
-        f"max({SPAN_END}) - min(start_us) AS duration_us",
+    mentions = spans.selectExpr(
+        "*",
+        "stack(3, 'span', span_id, true, 'span', parent_id, false, 'service', service, false) AS (kind, name, is_own)",
+    )
+    names = summarize(
+        mentions,
+        ["trace_id", "kind", "name"],
+        "count(*) AS mentions",
+        "bool_or(is_own) AS is_span",
+        "min(start_us) AS first_start",
+        f"max({SPAN_END}) AS last_end",
         "bool_or(is_error IS TRUE) AS has_error",
-        "count_if(parent_id IS NULL) AS root_count",
     )
-    mentions = spans.selectExpr("trace_id", "stack(2, span_id, true, parent_id, false) AS (id, is_own)")
-    ids = summarize(mentions, ["trace_id", "id"], "count(*) AS mentions", "bool_or(is_own) AS is_present")
-    orphans = summarize(ids, ["trace_id"], "sum(IF(is_present OR id IS NULL, 0, mentions)) AS orphan_count")
-    return extents.join(orphans, "trace_id")
+    return summarize(
+        names,
+        ["trace_id"],
+        "count_if(is_span) AS span_count",
+        "count_if(kind = 'service' AND name IS NOT NULL) AS service_count",
+        "min(first_start) AS start_us",
+        "max(last_end) - min(first_start) AS duration_us",
+        "bool_or(has_error) AS has_error",
+        "sum(IF(kind = 'span' AND name IS NULL, mentions, 0)) AS root_count",
+        "sum(IF(kind = 'span' AND name IS NOT NULL AND NOT is_span, mentions, 0)) AS orphan_count",
+    )
 
 
 def service_breakdown(spans: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ _DEFAULTS = {"event_id": "''", "event_type": "''", "occurred_at": "0", "payload"
 
 def as_events(records: DataFrame) -> DataFrame:
     """Topic records reduced to their position and those event fields that they have, none of them null."""
-    fields = (f"coalesce({name}, {default}) AS {name}" for name, default in _DEFAULTS.items() if name in records.columns)
+    fields = (f"coalesce({name}, {_DEFAULTS[name]}) AS {name}" for name in _DEFAULTS if name in records.columns)
     return records.selectExpr(*RECORD_POSITION, *fields)
 
 

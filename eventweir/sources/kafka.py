@@ -32,8 +32,9 @@ def read_topic(
     spark: SparkSession, servers: str, topic: str, value_format: str = "avro", options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A stream of topic records. `options` go to the connector, such as `startingOffsets`."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **(options or {})}
-    return decode_records(spark.readStream.format("kafka").options(includeHeaders=True, **settings).load(), value_format)
+    settings = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **(options or {})}
+    messages = spark.readStream.format("kafka").options(subscribe=topic, includeHeaders=True, **settings).load()
+    return decode_records(messages, value_format)
 
 
 def decode_records(messages: DataFrame, value_format: str = "avro") -> DataFrame:

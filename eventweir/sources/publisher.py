@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.operators import ingest
 from eventweir.operators.relational import first_per_key
+from eventweir.session import side_by_side
 from eventweir.sources.inputs import REQUEST_ORDER
 from eventweir.sources.table import BatchId, Table
 
@@ -25,6 +28,11 @@ class Publisher:
         self.quarantine = Table(spark, f"{output}/quarantine")
         self._deduplicate = deduplicate
 
+    def dispatch(self, checked: DataFrame, batch: BatchId | None = None) -> DataFrame:
+        """`publish` the valid requests and `set_aside` the others."""
+        writes = (partial(write, checked, batch) for write in (self.publish, self.set_aside))
+        return side_by_side(checked.sparkSession, *writes)[0]
+
     def publish(self, checked: DataFrame, batch: BatchId | None = None) -> DataFrame:
         """Append the first valid event of each id that the log lacks, and return those events."""
         events = ingest.valid_events(checked)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from eventweir.sources.files import Folder
 
+# Small row groups, so that the next step can spread a file over tasks however few tasks wrote it.
+SPLITTABLE = {"parquet.block.row.count.limit": "32768"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.hashing import token
 from eventweir.operators.relational import stack, summarize
+from eventweir.session import side_by_side
 from eventweir.sources.files import Folder
 from eventweir.sources.inputs import SCHEMAS
 from eventweir.sources.scratch import materialize
@@ -20,8 +21,6 @@ from eventweir.sources.table import save
 
 logger = logging.getLogger(__name__)
 
-_CONCURRENT_SHARDS = 8
-
 
 def spread_events(events: DataFrame, path: str, shards: int = 8) -> dict[int, str]:
     """Write one store per shard under the new folder `path`, by the token of the event id. Returns their locations."""
@@ -50,9 +49,7 @@ def ask_shards(
             logger.warning("shard %d did not answer: %s", shard, failures[shard])
             return None
 
-    with ThreadPoolExecutor(_CONCURRENT_SHARDS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(ask), shard) for shard in stores]
-    answers = [answer.result() for answer in pending]
+    answers = side_by_side(spark, *(partial(ask, shard) for shard in stores))
     if len(failures) == len(stores):
         raise ConnectionError(f"no shard answered: {failures}")
     return stack(answers), failures
@@ -60,10 +57,10 @@ def ask_shards(
 
 def gather_type_counts(spark: SparkSession, stores: Mapping[int, str], failure_log: str) -> DataFrame:
     """Events per type over all stores that answer. The others are named in the result and logged with their error."""
-    answers, failures = ask_shards(
-        spark, stores, lambda events: summarize(events, ["event_type"], "count(*) AS held", "max(occurred_at) AS latest")
-    )
-    save(spark.createDataFrame(list(failures.items()), "shard INT, error STRING").coalesce(1), failure_log)
+    measures = ("count(*) AS held", "max(occurred_at) AS latest")
+    answers, failures = ask_shards(spark, stores, lambda events: summarize(events, ["event_type"], *measures))
+    errors = pa.table({"shard": list(failures), "error": list(failures.values())})
+    save(spark.createDataFrame(errors, "shard INT, error STRING"), failure_log)
     return summarize(
         answers,
         ["event_type"],

@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventweir.operators.relational import last_per_key
+from eventweir.operators.skew import attach
 from eventweir.sources.files import Folder
 
 _COMMIT = "commit"
 _UPSERTS_BEFORE_COMPACTION = 32
+# A table this many times the size of a batch is filtered by the batch's keys before the two are joined.
+_WORTH_FILTERING = 20
 
 
 class IntegrityError(RuntimeError):
@@ -85,7 +88,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self._root.path}")
         return self._current_rows(self._scan(version.columns, version.folders))
 
-    def read_before(self, batch: BatchId) -> DataFrame | None:
+    def read_before(self, batch: BatchId | None) -> DataFrame | None:
         """The rows as they were before a micro-batch, even if it is being replayed; None without a table."""
         version = self._version_before(batch)
         return self._current_rows(self._scan(version.columns, version.folders)) if version.number else None
@@ -99,12 +102,16 @@ class Table:
         if not version.number:
             return None
         stored = self._scan(version.columns, version.folders)
-        return self._current_rows(stored.join(rows.selectExpr(*on).distinct(), list(on), "left_semi"))
+        return self._current_rows(attach(stored, rows.selectExpr(*on).distinct(), on, "left_semi"))
 
     def unseen(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame:
         """Those of `rows`, which are distinct in the columns `on`, that match no stored row in them."""
-        stored = self.lookup(rows, on, before)
-        return rows if stored is None else rows.join(stored, list(on), "left_anti").selectExpr(*rows.columns)
+        stored = self.read_before(before)
+        if stored is None:
+            return rows
+        if _estimated_bytes(rows) * _WORTH_FILTERING < _estimated_bytes(stored):
+            stored = self.lookup(rows, on, before)
+        return rows.join(stored, list(on), "left_anti").selectExpr(*rows.columns)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
         """Add rows, and with them any columns that are new. Returns them as read from their files."""
@@ -198,8 +205,11 @@ class Table:
 
     def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         commit = f"v{base.number + 1:010d}-{uuid4().hex[:12]}"
-        writer = rows.selectExpr("*", f"'{commit}' AS {_COMMIT}").write.format(self._file_format)
-        writer.partitionBy(*self._partition_columns, _COMMIT).mode("append").save(self._root.path)
+        if self._partition_columns:
+            labelled = rows.selectExpr("*", f"'{commit}' AS {_COMMIT}")
+            labelled.write.save(self._root.path, self._file_format, "append", [*self._partition_columns, _COMMIT])
+        else:
+            rows.write.save(f"{self._root.path}/{_COMMIT}={commit}", self._file_format)
         folders = self._commit_folders(commit)
         self._written_here.update(folders)
         return folders
@@ -238,6 +248,10 @@ def seeded(rows: DataFrame, path: str, **layout) -> Table:
     return table
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

@@ -43,7 +43,10 @@ class OpenWindows:
             clocks = were_open.selectExpr(self._group, "window_start AS open_start")
             in_time = attach(changes, clocks, [self._group]).where("open_start IS NULL OR window_start >= open_start")
             changes = summarize(
-                stack([in_time, were_open]), window, "sum(event_count) AS event_count", "coalesce(sum(added), 0) AS added"
+                stack([in_time, were_open]),
+                window,
+                "sum(event_count) AS event_count",
+                "coalesce(sum(added), 0) AS added",
             )
         changes = materialize(changes)
         self._table.upsert(last_per_key(changes.drop("added"), [self._group], ["window_start"]), batch)

@@ -9,6 +9,7 @@ from eventweir.operators import ingest, storage, windows
 from eventweir.operators.payloads import PROCESSORS, Processors
 from eventweir.operators.relational import stack, summarize
 from eventweir.plans.registry import Registry
+from eventweir.session import side_by_side
 from eventweir.sources.inputs import REQUEST_ORDER
 from eventweir.sources.publisher import Publisher
 from eventweir.sources.scratch import materialize
@@ -40,8 +41,7 @@ def ingest_requests(
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))
-        publisher.set_aside(checked, batch)
-        published = publisher.publish(checked, batch)
+        published = publisher.dispatch(checked, batch)
         changes = [
             ingest.valid_events(checked).selectExpr(*tallies.key, "0L AS published", "1L AS duplicates"),
             published.selectExpr(*tallies.key, "1L AS published", "-1L AS duplicates"),
@@ -67,14 +67,14 @@ def requests_to_tables(
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))
-        publisher.set_aside(checked, batch)
-        published = publisher.publish(checked, batch)
-
-        dead_letters.append(storage.dead_letters(published), batch)
-        new_events = events.unseen(storage.storable(published), ["event_id"], batch)
-        inserted = events.append(storage.as_stored(new_events), batch)
-
-        on_time = open_windows.advance(windows.count_on_time(published, REQUEST_ORDER), batch)
+        published = publisher.dispatch(checked, batch)
+        new_events = storage.as_stored(events.unseen(storage.storable(published), ["event_id"], batch))
+        on_time, inserted, _ = side_by_side(
+            spark,
+            lambda: open_windows.advance(windows.count_on_time(published, REQUEST_ORDER), batch),
+            lambda: events.append(new_events, batch),
+            lambda: dead_letters.append(storage.dead_letters(published), batch),
+        )
         parts = [
             on_time.selectExpr(*counts.key, "added AS on_time"),
             windows.count_all(published).withColumnRenamed("event_count", "accepted"),

@@ -10,6 +10,7 @@ from eventweir.operators import gateway, metrics, monitoring, sharding, traces
 from eventweir.operators.relational import last_per_key
 from eventweir.operators.scans import over_earlier, previous
 from eventweir.operators.skew import attach
+from eventweir.session import side_by_side
 from eventweir.sources.scratch import materialize
 from eventweir.sources.table import BatchId, Table
 from eventweir.streaming.runner import each_batch
@@ -62,8 +63,11 @@ def live_request_rates(samples: DataFrame, sink: str, state: str) -> DataStreamW
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         known = last_readings.lookup(arrived, metrics.SERIES, batch)
         grown = materialize(metrics.increases(arrived) if known is None else _further_increases(arrived, known))
-        accumulate(rates, monitoring.request_rates(grown), batch)
-        last_readings.upsert(last_per_key(grown.drop("increase"), metrics.SERIES, ["scraped_at"]), batch)
+        side_by_side(
+            samples.sparkSession,
+            lambda: accumulate(rates, monitoring.request_rates(grown), batch),
+            lambda: last_readings.upsert(last_per_key(grown.drop("increase"), metrics.SERIES, ["scraped_at"]), batch),
+        )
 
     return each_batch(metrics.of_metrics(samples, *monitoring.RATE_DIMENSIONS.values()), state, handle)
 
@@ -76,8 +80,8 @@ def _further_increases(samples: DataFrame, last_readings: DataFrame) -> DataFram
     """
     known = last_readings.selectExpr(*metrics.SERIES, "struct(scraped_at, value, previous_value) AS known")
     restates = "scraped_at = known.scraped_at"
-    current = attach(metrics.readings(samples), known, metrics.SERIES).where("(scraped_at < known.scraped_at) IS NOT TRUE")
-    raised = current.selectExpr(
+    compared = attach(metrics.readings(samples), known, metrics.SERIES)
+    raised = compared.where("known IS NULL OR scraped_at >= known.scraped_at").selectExpr(
         *metrics.SERIES, "scraped_at", "known", f"IF({restates}, greatest(value, known.value), value) AS value"
     )
     linked = over_earlier(raised, metrics.SERIES, metrics.SCRAPE_ORDER, sampled_from=samples, before=previous("value"))

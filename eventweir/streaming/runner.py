@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventweir.functions.literals import count_below
+from eventweir.functions.literals import constant, count_below
 from eventweir.operators.skew import rows_per_task
 from eventweir.sources.files import Folder
-from eventweir.sources.scratch import output_folder, scratch_scope
+from eventweir.sources.scratch import SPLITTABLE, output_folder, scratch_scope
 from eventweir.sources.table import BatchId
 
 REPLAY_BATCHES_SETTING = "spark.eventweir.replayBatches"
-_MIN_REPLAY_BATCHES = 3
+_MIN_SEGMENTS = 3
+_MAX_SEGMENTS = 2400
 _STREAM_ID = "stream-id"
 _POLL_SECONDS = 0.2
 
@@ -42,7 +43,9 @@ def each_batch(rows: DataFrame, state: str, handle: Callable[[DataFrame, BatchId
     return rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{folder.path}/checkpoint")
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear under `path`, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
@@ -114,14 +117,14 @@ def replay_into(
 
 
 def _write_segments(rows: DataFrame, arrival: str, path: str) -> None:
-    spark = rows.sparkSession
-    row_count = rows.count()
+    fractions = constant([n / _MAX_SEGMENTS for n in range(_MAX_SEGMENTS)], "array<double>")
+    row_count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({arrival}, {fractions})").first()
     if not row_count:
         rows.write.parquet(f"{path}/segment=empty")
         return
-    batch_rows = rows_per_task(rows) * spark.sparkContext.defaultParallelism
-    segments = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(max(_MIN_REPLAY_BATCHES, row_count // batch_rows))))
-    fractions = ", ".join(f"{n / segments}D" for n in range(1, segments + 1))
-    ends = rows.selectExpr(f"percentile_approx({arrival}, array({fractions}), {segments * 100})").first()[0]
-    segment = f"lpad({count_below(arrival, ends[:-1], 'bigint')}, 9, '0') AS segment"
-    rows.selectExpr("*", segment).write.partitionBy("segment").parquet(path)
+    batch_rows = rows_per_task(rows) * rows.sparkSession.sparkContext.defaultParallelism
+    wanted = rows.sparkSession.conf.get(REPLAY_BATCHES_SETTING, str(max(_MIN_SEGMENTS, row_count // batch_rows)))
+    segments = min(int(wanted), _MAX_SEGMENTS)
+    ends = [quantiles[n * _MAX_SEGMENTS // segments] for n in range(1, segments)]
+    segment = f"lpad({count_below(arrival, ends, 'bigint')}, 9, '0') AS segment"
+    rows.selectExpr("*", segment).write.options(**SPLITTABLE).partitionBy("segment").parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventweir.operators import storage
 from eventweir.operators.relational import stack
 from eventweir.operators.skew import attach
+from eventweir.session import side_by_side
 from eventweir.sources.table import BatchId, Table
 from eventweir.streaming.runner import each_batch
 
@@ -32,8 +33,12 @@ def event_sink(records: DataFrame, sink: str, state: str, dead_letters: str | No
     refused = _dead_letter_table(records.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        refused.append(storage.dead_letters(arrived), batch)
-        events.append(storage.as_stored(events.unseen(storage.first_arrivals(arrived), ["event_id"], batch)), batch)
+        new_events = events.unseen(storage.first_arrivals(arrived), ["event_id"], batch)
+        side_by_side(
+            records.sparkSession,
+            lambda: events.append(storage.as_stored(new_events), batch),
+            lambda: refused.append(storage.dead_letters(arrived), batch),
+        )
 
     return each_batch(records, state, handle)
 
@@ -49,8 +54,12 @@ def count_sink(updates: DataFrame, sink: str, state: str, dead_letters: str | No
     refused = _dead_letter_table(updates.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        refused.append(storage.incomplete_updates(arrived), batch)
-        counts.upsert(storage.latest_updates(stack([arrived, counts.lookup(arrived, counts.key, batch)])), batch)
+        contenders = stack([arrived, counts.lookup(arrived, counts.key, batch)])
+        side_by_side(
+            updates.sparkSession,
+            lambda: counts.upsert(storage.latest_updates(contenders), batch),
+            lambda: refused.append(storage.incomplete_updates(arrived), batch),
+        )
 
     return each_batch(updates, state, handle)
 

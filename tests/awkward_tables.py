@@ -221,7 +221,10 @@ def _log_lines(random: Random) -> list[tuple]:
             "http_reqs_total..: 9 9/s",
             "",
         ],
-        "resources": ["a 1.5% 2GiB / 9GiB", "b 1.5% 512B / x", "b 0% 1.5KiB / x", "a  9% 1B / x", "c 1% 1MB / x", "---"],
+        "resources": [
+            *["a 1.5% 2GiB / 9GiB", "b 1.5% 512B / x", "b 0% 1.5KiB / x"],
+            *["a  9% 1B / x", "c 1% 1MB / x", "---"],
+        ],
         "access": [
             '{"timestamp":"2025-01-20T10:13:42.365-04:00","trace_id":"t","status_code":200,"user_id":7}',
             '{"timestamp":"2025-02-30T00:00:00Z","status_code":"200","endpoint":" /a\\u00e9"}',

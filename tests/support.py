@@ -33,7 +33,8 @@ def record(offset: int, **fields) -> dict:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as an Arrow table. `schema` is DDL or the name of an input table; omitted fields are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named_rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named_rows, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

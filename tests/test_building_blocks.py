@@ -22,7 +22,8 @@ def skewed_keys(random, count):
 
 def test_scans_see_exactly_the_earlier_rows_of_their_key(either_spark):
     random = Random(1)
-    rows = [(key, n // 7 - 9, n, random.choice([None, *range(-5, 5)])) for n, key in enumerate(skewed_keys(random, 200))]
+    values = [None, *range(-5, 5)]
+    rows = [(key, n // 7 - 9, n, random.choice(values)) for n, key in enumerate(skewed_keys(random, 200))]
     scanned = scans.over_earlier(
         frame(either_spark, "key STRING, moment BIGINT, n BIGINT, v BIGINT", random.sample(rows, len(rows))),
         ["key"],
@@ -63,7 +64,8 @@ def test_a_join_with_an_aggregate_of_the_same_key_is_split(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(0, 100_000, 1, 8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "xxhash64(id) AS v")
-    joined = summarize(attach(rows, summarize(rows, ["key"], "min(v) AS least"), ["key"]), ["key"], "count_if(v > least)")
+    minima = summarize(rows, ["key"], "min(v) AS least")
+    joined = summarize(attach(rows, minima, ["key"]), ["key"], "count_if(v > least)")
     joined.collect()
     assert "skew=true" in physical_plan(joined)
 

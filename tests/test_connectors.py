@@ -13,7 +13,11 @@ def test_events_survive_the_trip_through_a_kafka_record(spark):
     schema = "event_id STRING, event_type STRING, occurred_at BIGINT, payload STRING, traceparent STRING"
     events = frame(spark, schema, [("a", "click", -1, '{ "é": 1.50 }', "trace"), ("b", "", 0, "", None)])
     messages = with_key_and_value(events, "event_id", fields).selectExpr(
-        "explode(array(binary(value), binary(key))) AS value", "headers", "3 AS partition", "9L AS offset", "now() AS timestamp"
+        "explode(array(binary(value), binary(key))) AS value",
+        "headers",
+        "3 AS partition",
+        "9L AS offset",
+        "now() AS timestamp",
     )
     records = decode_records(messages, "json")
     assert records.dtypes == frame(spark, "topic_records", []).dtypes

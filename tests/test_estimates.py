@@ -44,7 +44,8 @@ def test_distinct_ids_are_estimated_within_three_percent(spark, data):
 
 
 def test_the_estimate_holds_far_beyond_the_sketchs_exact_range(spark):
-    records = spark.range(1_500_000).selectExpr("string(id % 1000000) AS event_id", "timestamp_seconds(id) AS appended_at")
+    columns = ["string(id % 1000000) AS event_id", "timestamp_seconds(id) AS appended_at"]
+    records = spark.range(1_500_000).selectExpr(*columns)
     [(estimate,)] = rows_of(dedup.estimate_distinct_ids(records).where("period = 'all'"), "distinct_ids")
     assert estimate == pytest.approx(1_000_000, rel=0.03)
 
@@ -96,7 +97,8 @@ def test_hot_users_are_reported_with_tight_estimates(spark, data):
 def test_the_user_summary_keeps_its_size_and_its_bounds_when_it_overflows(spark):
     random, truth, summary = Random(3), Counter(), None
     for favourite in ("early", "late", "late"):
-        users = [random.choice([favourite, "steady", *(f"u{random.randrange(300)}" for _ in range(3))]) for _ in range(500)]
+        others = [f"u{n}" for n in range(300)]
+        users = random.choices([favourite, "steady"] * 100 + others, k=500)
         truth.update(users)
         records = frame(spark, "payload STRING", [(json.dumps({"user_id": user}),) for user in users])
         summary = materialize(sharding.merge_user_counters(summary, records, capacity=10))
@@ -119,7 +121,7 @@ def test_the_latency_model_is_the_least_squares_fit(spark, data):
 
 
 def test_the_latency_model_is_null_without_a_unique_fit(spark):
-    sizes = {"constant": lambda users: 700, "collinear": lambda users: 100 + 333 * users, "exact": lambda u: 1024 * u * u}
+    sizes = {"constant": lambda n: 700, "collinear": lambda n: 100 + 333 * n, "exact": lambda n: 1024 * n * n}
     samples = [
         (0, 0, scenario, at(0), users, size(users), 202, 5000 + 2000 * users)
         for scenario, size in sizes.items()

@@ -131,7 +131,8 @@ def test_enrichment_changes_only_the_currency(spark, inputs):
 def test_bodies_can_come_as_lines_of_text(spark, tmp_path):
     (tmp_path / "bodies.jsonl").write_text("\n".join([body("a", occurred_at=5), "broken", body("a", occurred_at=0)]))
     parsed = parse_envelopes(spark, {"ingest_requests": f"{tmp_path}/bodies.jsonl"})
-    assert rows_of(parsed, "request_id", "event_id", "time_defaulted") == [(0, "a", False), (1, None, None), (2, "a", True)]
+    expected = [(0, "a", False), (1, None, None), (2, "a", True)]
+    assert rows_of(parsed, "request_id", "event_id", "time_defaulted") == expected
 
 
 @pytest.mark.parametrize(("entry", "missing"), [({"name": "", "topic": "t"}, "name"), ({"name": "a"}, "topic")])
@@ -159,7 +160,8 @@ def test_the_registry_picks_a_processor_by_name(spark):
 
 
 def test_rules_run_by_priority_and_the_first_match_ends_the_chain(spark):
-    chain = RuleChain([Rule("costly", 30, "IF(id < 3, raise_error('reached'), boolean(NULL))"), Rule("early", 20, "id < 2")])
+    costly = Rule("costly", 30, "IF(id < 3, raise_error('reached'), boolean(NULL))")
+    chain = RuleChain([costly, Rule("early", 20, "id < 2")])
     chain.register(Rule("tied", 20, "id < 3")).register(Rule("trusted", 10, "id = 0", accepts=True))
     decisions = [(0, "trusted", True), (1, "early", False), (2, "tied", False), (3, None, True)]
     assert rows_of(chain.apply(spark.range(4))) == decisions

@@ -14,7 +14,8 @@ from tests.support import frame, record, rows_of
 def test_an_event_is_late_once_its_types_clock_has_reached_the_end_of_its_window(spark):
     events = [record(n, occurred_at=seconds * 1000) for n, seconds in enumerate([0, 59, 61, 30, 119, 60, 125, 61])]
     records = frame(spark, "topic_records", [*events, record(8, event_type="other")])
-    assert rows_of(late_events(as_events(records), RECORD_ORDER), "record_offset", "late_by_ms") == [(3, 1000), (7, 5000)]
+    late = late_events(as_events(records), RECORD_ORDER)
+    assert rows_of(late, "record_offset", "late_by_ms") == [(3, 1000), (7, 5000)]
 
 
 def test_a_definition_defaults_to_one_minute_by_type_and_warns_of_unknown_fields(caplog):
