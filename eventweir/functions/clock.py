@@ -14,10 +14,10 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 DAY_SECONDS = 86_400
+SMALLEST_BIGINT = -(2**63)
 LAST_MS_OF_YEAR_9999 = 253_402_300_799_999
 INVALID_MONTH = "invalid"
 
-_SMALLEST_BIGINT = -(2**63)
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ZONE = rf"(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
 _INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?{_ZONE}"
@@ -30,8 +30,8 @@ def floor_div(number: str, step: int) -> str:
 
 def floor_to(number: str, step: int) -> str:
     """The greatest multiple of `step` at or below `number`. An absurd time saturates rather than fails."""
-    lowest_multiple = _SMALLEST_BIGINT + -_SMALLEST_BIGINT % step
-    return f"IF({number} < {lowest_multiple}, {_SMALLEST_BIGINT}, ({number}) - pmod({number}, {step}))"
+    lowest_multiple = SMALLEST_BIGINT + -SMALLEST_BIGINT % step
+    return f"IF({number} < {lowest_multiple}, {SMALLEST_BIGINT}, ({number}) - pmod({number}, {step}))"
 
 
 def ceil_to(number: str, step: int) -> str:

@@ -67,15 +67,15 @@ def configured_topology_counts(
 def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Count each type's active users per day with stateful processors that are registered by name.
 
-    The stream keeps the first record of every event id, then each user's first event of a type and day.
+    Of the records with a user, the stream keeps each id's first, then each user's first of a type and day.
     """
     steps = StepRegistry().register_processor("first_sighting", first_sighting)
     steps.register_step("identify_user", lambda events, config: with_user(events).drop("payload"))
     daily_users = Topology(
         "daily_users",
         [
-            Step("first_sighting", {"keys": ["event_id"]}),
             Step("identify_user"),
+            Step("first_sighting", {"keys": ["event_id"]}),
             Step("first_sighting", {"keys": ["user_id", "event_type", floor_div("occurred_at", DAY_MS)]}),
         ],
         window_minutes=DAY_MS // MINUTE_MS,

@@ -66,9 +66,10 @@ def _figures(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(joined.selectExpr(*keys, f"{_FIGURES} AS figures"))
 
 
-def _baselines_and_days(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each service's figures over the baseline week, `base`, and on each later day, `live`."""
-    labelled = _dated(logs).selectExpr(
+def _baselines_and_days(logs: DataFrame, watched: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Each service's figures over the baseline week, `base`, and the `watched` ones' on each later day, `live`."""
+    requests = _dated(logs).where(f"age < {BASELINE_DAYS} OR {watched}")
+    labelled = requests.selectExpr(
         "*", f"age < {BASELINE_DAYS} AS in_baseline", f"IF(age < {BASELINE_DAYS}, first_day, day) AS period"
     )
     figures = _figures(labelled, ["service", "in_baseline", "period"])
@@ -164,8 +165,9 @@ def shadow_verdicts(logs: DataFrame, suffix: str = "-shadow", window_days: int =
 
 def canary_levels(logs: DataFrame, suffix: str = "-canary") -> DataFrame:
     """For each canary and day after the baseline, whether the day was `clean` and the share earned so far."""
-    baselines, days = _baselines_and_days(logs)
-    canaries = baselines.select("service").union(days.select("service")).where(f"endswith(service, '{suffix}')")
+    is_canary = f"endswith(service, '{suffix}')"
+    baselines, days = _baselines_and_days(logs, watched=is_canary)
+    canaries = baselines.select("service").union(days.select("service")).where(is_canary)
     all_days = f"sequence({utc_day('min(started_at)')}, {utc_day('max(started_at)')})"
     calendar = with_scalar(canaries.distinct(), logs, all_days, "days").selectExpr(
         "service", f"{_primary_of(suffix)} AS primary_name", "posexplode(days) AS (age, day)"

@@ -62,8 +62,10 @@ def over_earlier(
     """
     position = f"array({', '.join(f'bigint({term})' for term in (key_hash(keys), *order))})"
     cuts = _draw_cuts(rows if sampled_from is None else sampled_from, position)
-    sliced = rows.selectExpr("*", f"{key_hash(keys)} AS _hash")
-    sliced = sliced.selectExpr("*", f"{_slice_number(position, cuts)} AS _slice")
+    # While every key is whole, an aggregate that follows can reuse a shuffle by the keys alone.
+    placed = rows if cuts else rows.repartition(*keys)
+    hashed = placed.selectExpr("*", f"{key_hash(keys)} AS _hash")
+    sliced = hashed.selectExpr("*", f"{_slice_number(position, cuts)} AS _slice")
     slice_keys = ["_hash", "_slice", *keys]
     scanned = sliced.selectExpr(
         "*", *(f"{_running(scan, scan.value, slice_keys, order)} AS _near_{name}" for name, scan in scans.items())

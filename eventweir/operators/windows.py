@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eventweir.functions.clock import MINUTE_MS, floor_to
-from eventweir.operators.relational import summarize
+from eventweir.functions.clock import MINUTE_MS, SMALLEST_BIGINT, floor_to
+from eventweir.operators.relational import stack, summarize
 from eventweir.operators.scans import highest, over_earlier, total
 from eventweir.sources.inputs import RECORD_POSITION
 from eventweir.sources.scratch import materialize
@@ -33,10 +33,14 @@ def count_all(events: DataFrame, group: str = "event_type", window_ms: int = MIN
 
 
 def mark_late(
-    events: DataFrame, order: Sequence[str], group: str = "event_type", window_ms: int = MINUTE_MS
+    events: DataFrame,
+    order: Sequence[str],
+    group: str = "event_type",
+    window_ms: int = MINUTE_MS,
+    sampled_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `window_start`, the group's clock on arrival as `stream_time`, and `is_late`."""
-    return over_earlier(events, [group], order, stream_time=highest("occurred_at")).selectExpr(
+    return over_earlier(events, [group], order, sampled_from, stream_time=highest("occurred_at")).selectExpr(
         "*",
         f"{floor_to('occurred_at', window_ms)} AS window_start",
         f"stream_time IS NOT NULL AND occurred_at < {floor_to('stream_time', window_ms)} AS is_late",
@@ -50,6 +54,27 @@ def count_on_time(
     return count_all(mark_late(events, order, group, window_ms).where("NOT is_late"), group, window_ms)
 
 
+def continue_counts(
+    events: DataFrame, order: Sequence[str], group: str, window_ms: int, still_open: DataFrame | None
+) -> DataFrame:
+    """`count_on_time` for events that follow others, of which `still_open` has each group's newest window.
+
+    Returns those windows and the ones that the events reach, with their total `event_count` and
+    what the events `added`. An open window takes part as one heavy event that arrives first.
+    """
+    arrivals = events.selectExpr("*", "bigint(NULL) AS carried")
+    if still_open is not None:
+        carried = still_open.selectExpr(group, "window_start AS occurred_at", "event_count AS carried")
+        arrivals = stack([arrivals, carried])
+    carried_first = [f"coalesce({term}, {SMALLEST_BIGINT})" for term in order]
+    return summarize(
+        mark_late(arrivals, carried_first, group, window_ms, sampled_from=events).where("NOT is_late"),
+        [group, "window_start"],
+        "sum(coalesce(carried, 1)) AS event_count",
+        "count_if(carried IS NULL) AS added",
+    )
+
+
 def late_events(events: DataFrame, order: Sequence[str], window_ms: int = MINUTE_MS) -> DataFrame:
     """The events that found their window closed, with how long ago it ended as `late_by_ms`."""
     late = mark_late(events, order, "event_type", window_ms).where("is_late").drop("is_late")

@@ -16,13 +16,12 @@ class MonthlyEvents:
     """One partition per `event_month`, sorted by type and time so that Parquet statistics skip the rest."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="event_month")
+        self.table = Table(spark, path, partition_by="event_month", sort_by=["event_type", "occurred_at"])
 
     def store(self, events: DataFrame) -> MonthlyEvents:
         """Replace the contents. Range partitioning spreads a large month or type over many files."""
-        layout = ["event_month", "event_type", "occurred_at", "event_id"]
         placed = events.selectExpr("*", f"{event_month('occurred_at')} AS event_month")
-        self.table.replace(placed.repartitionByRange(*layout).sortWithinPartitions(*layout))
+        self.table.replace(placed.repartitionByRange("event_month", "event_type", "occurred_at", "event_id"))
         return self
 
     def months(self) -> DataFrame:

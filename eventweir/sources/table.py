@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ from eventweir.operators.skew import attach
 from eventweir.sources.files import Folder
 
 _COMMIT = "commit"
-_UPSERTS_BEFORE_COMPACTION = 32
+_COMMITS_PER_MERGE = 16
 # A table this many times the size of a batch is filtered by the batch's keys before the two are joined.
 _WORTH_FILTERING = 20
 
@@ -39,14 +40,24 @@ class BatchId:
     number: int
 
 
+class _Commit(NamedTuple):
+    """The folders of one write, and how often its rows have been merged; None if it replaced the table."""
+
+    folders: list[str]
+    merges: int | None
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     columns: list[dict] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
+    commits: list[_Commit] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> set[str]:
+        return {folder for commit in self.commits for folder in commit.folders}
+
     def contains(self, batch: BatchId | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -55,7 +66,8 @@ class Table:
     """A table at `path`, created by its first write.
 
     With a `key`, rows can be upserted, and reading yields the newest row of each key. With
-    `partition_by`, each value of that column has its own top-level folder.
+    `partition_by`, each value of that column has its own top-level folder. `sort_by` orders the
+    rows of each file, so that filters on those columns skip most of it.
     """
 
     def __init__(
@@ -64,11 +76,13 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.key = list(key)
         self._partition_columns = [partition_by] if partition_by else []
+        self._sort_by = sort_by
         self._file_format = file_format
         self._root = Folder(spark, path)
         self._newest_seen = _Version()
@@ -86,12 +100,12 @@ class Table:
         version = self._latest()
         if not version.number:
             raise FileNotFoundError(f"no table at {self._root.path}")
-        return self._current_rows(self._scan(version.columns, version.folders))
+        return self._current_rows(self._scan(version.columns, version.commits))
 
     def read_before(self, batch: BatchId | None) -> DataFrame | None:
         """The rows as they were before a micro-batch, even if it is being replayed; None without a table."""
         version = self._version_before(batch)
-        return self._current_rows(self._scan(version.columns, version.folders)) if version.number else None
+        return self._current_rows(self._scan(version.columns, version.commits)) if version.number else None
 
     def lookup(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame | None:
         """The stored rows that match one of `rows` in the columns `on`; None without a table.
@@ -101,7 +115,7 @@ class Table:
         version = self._version_before(before)
         if not version.number:
             return None
-        stored = self._scan(version.columns, version.folders)
+        stored = self._scan(version.columns, version.commits)
         return self._current_rows(attach(stored, rows.selectExpr(*on).distinct(), on, "left_semi"))
 
     def unseen(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame:
@@ -120,24 +134,15 @@ class Table:
             version = self._load(self._version_before(batch).number + 1)
         else:
             columns = _merge_columns(version.columns, rows.schema)
-            added = self._write(version, rows)
-            version = self._publish(version, columns, version.folders + added, added, batch)
-        return self._scan(version.columns, version.added).drop(_COMMIT)
+            version = self._publish(version, columns, [*version.commits, self._write(version, rows, 0)], batch)
+            self._merge_small_commits()
+        return self._scan(version.columns, version.commits[-1:]).drop(_COMMIT)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """Insert or replace by key; `rows` holds each key once. Returns them as read from their files.
-
-        Only the changed rows are written. They supersede older ones on reading, until enough
-        changes have piled up to be worth rewriting the table.
-        """
+        """Insert or replace by key; `rows` holds each key once. Only they are written, and they are returned."""
         if not self.key:
             raise ValueError(f"the table at {self._root.path} needs a key for upserts")
-        written = self.append(rows, batch)
-        commits = {folder.rpartition("=")[2] for folder in self._latest().folders}
-        if len(commits) > _UPSERTS_BEFORE_COMPACTION:
-            self.vacuum()
-            self.compact()
-        return written
+        return self.append(rows, batch)
 
     def replace(
         self, rows: DataFrame, batch: BatchId | None = None, check: Callable[[DataFrame], None] | None = None
@@ -150,25 +155,24 @@ class Table:
         if version.contains(batch):
             return self.read()
         columns = _merge_columns([], rows.schema)
-        added = self._write(version, rows)
-        written = self._scan(columns, added).drop(_COMMIT)
+        commits = [self._write(version, rows, None)]
+        written = self._scan(columns, commits).drop(_COMMIT)
         if check:
             check(written)
-        self._publish(version, columns, added, added, batch)
+        self._publish(version, columns, commits, batch)
         return written
 
-    def compact(self) -> None:
-        """Rewrite the current rows into few well-sized files."""
-        self.replace(self.read().hint("rebalance", *self._partition_columns))
-
     def drop_partitions(self, is_expired: Callable[[str], bool]) -> None:
         """Take whole partitions out of the table, given a test of their value. No data is rewritten."""
         if not self._partition_columns:
             raise ValueError(f"the table at {self._root.path} has no partitions")
         version = self._latest()
-        kept = [folder for folder in version.folders if not is_expired(_partition_value(folder))]
-        if kept != version.folders:
-            self._publish(version, version.columns, kept, [], None)
+        kept = [
+            commit._replace(folders=[name for name in commit.folders if not is_expired(_partition_value(name))])
+            for commit in version.commits
+        ]
+        if kept != version.commits:
+            self._publish(version, version.columns, [commit for commit in kept if commit.folders])
 
     def vacuum(self, versions_kept: int = 1) -> None:
         """Delete the folders that this object wrote and that the table's newest versions no longer use.
@@ -183,7 +187,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The locations of superseded, expired and unfinished data."""
-        current = set(self._latest().folders)
+        current = self._latest().folders
         return [f"{self._root.path}/{name}" for name in self._commit_folders("*") if name not in current]
 
     def _latest(self) -> _Version:
@@ -192,7 +196,10 @@ class Table:
         return self._newest_seen
 
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._root.read_text(_version_file(number)))) if number else _Version()
+        if not number:
+            return _Version()
+        stored = json.loads(self._root.read_text(_version_file(number)))
+        return _Version(**stored | {"commits": [_Commit(*commit) for commit in stored["commits"]]})
 
     def _version_before(self, batch: BatchId | None) -> _Version:
         version = self._latest()
@@ -203,27 +210,45 @@ class Table:
     def _commit_folders(self, commit: str) -> list[str]:
         return self._root.find("".join(f"{column}=*/" for column in self._partition_columns) + f"{_COMMIT}={commit}")
 
-    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
-        commit = f"v{base.number + 1:010d}-{uuid4().hex[:12]}"
+    def _write(self, base: _Version, rows: DataFrame, merges: int | None) -> _Commit:
+        name = f"v{base.number + 1:010d}-{uuid4().hex[:12]}"
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_columns, *self._sort_by)
         if self._partition_columns:
-            labelled = rows.selectExpr("*", f"'{commit}' AS {_COMMIT}")
+            labelled = rows.selectExpr("*", f"'{name}' AS {_COMMIT}")
             labelled.write.save(self._root.path, self._file_format, "append", [*self._partition_columns, _COMMIT])
         else:
-            rows.write.save(f"{self._root.path}/{_COMMIT}={commit}", self._file_format)
-        folders = self._commit_folders(commit)
+            rows.write.save(f"{self._root.path}/{_COMMIT}={name}", self._file_format)
+        folders = self._commit_folders(name)
         self._written_here.update(folders)
-        return folders
+        return _Commit(folders, merges)
+
+    def _merge_small_commits(self) -> None:
+        """Merge the newest commits once enough of one size have piled up.
+
+        A stream's table thus keeps few folders, and a row is rewritten only a few times in its life.
+        """
+        version = self._latest()
+        older, newest = version.commits[:-_COMMITS_PER_MERGE], version.commits[-_COMMITS_PER_MERGE:]
+        merges = newest[-1].merges
+        if [commit.merges for commit in newest] == [merges] * _COMMITS_PER_MERGE:
+            if not merges:
+                self.vacuum()
+            rows = self._current_rows(self._scan(version.columns, newest)).hint("rebalance", *self._partition_columns)
+            self._publish(version, version.columns, [*older, self._write(version, rows, merges + 1)])
+            self._merge_small_commits()
 
     def _publish(
-        self, base: _Version, columns: list[dict], folders: list[str], added: list[str], batch: BatchId | None
+        self, base: _Version, columns: list[dict], commits: list[_Commit], batch: BatchId | None = None
     ) -> _Version:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(base.number + 1, columns, folders, added, last_batches)
+        version = _Version(base.number + 1, columns, commits, last_batches)
         self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._newest_seen = version
         return version
 
-    def _scan(self, columns: list[dict], folders: list[str]) -> DataFrame:
+    def _scan(self, columns: list[dict], commits: list[_Commit]) -> DataFrame:
+        folders = [folder for commit in commits for folder in commit.folders]
         schema = StructType([*map(StructField.fromJson, columns), StructField(_COMMIT, StringType())])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.clock import LAST_MS_OF_YEAR_9999, MINUTE_MS
-from eventweir.operators.relational import last_per_key, stack, summarize
-from eventweir.operators.skew import attach
-from eventweir.operators.windows import as_events, count_on_time
+from eventweir.operators.relational import last_per_key, summarize
+from eventweir.operators.windows import as_events, continue_counts
 from eventweir.plans.topology import DEDUPLICATED_COUNTS, DEFAULT_GROUP, StepRegistry, Topology, dedup
 from eventweir.sources.inputs import RECORD_ORDER
 from eventweir.sources.scratch import materialize
@@ -26,29 +27,15 @@ def count_table(spark: SparkSession, path: str, group: str = DEFAULT_GROUP) -> T
 class OpenWindows:
     """Each group's newest window and its count. Without grace, all older windows are closed and need no state."""
 
-    def __init__(self, spark: SparkSession, state: str, group: str = DEFAULT_GROUP):
+    def __init__(self, spark: SparkSession, state: str, group: str = DEFAULT_GROUP, window_ms: int = MINUTE_MS):
         self._group = group
+        self._window_ms = window_ms
         self._table = Table(spark, f"{state}/open_windows", key=[group])
 
-    def advance(self, batch_counts: DataFrame, batch: BatchId) -> DataFrame:
-        """Apply the on-time counts of one micro-batch, as `count_on_time` gives them.
-
-        Windows that earlier batches closed are dropped. Returns the others, and the windows that
-        were open in the batch's groups, with what the batch `added` and their total `event_count`.
-        """
-        window = [self._group, "window_start"]
-        changes = batch_counts.selectExpr(*window, "event_count", "event_count AS added")
-        were_open = self._table.lookup(batch_counts, [self._group], batch)
-        if were_open is not None:
-            clocks = were_open.selectExpr(self._group, "window_start AS open_start")
-            in_time = attach(changes, clocks, [self._group]).where("open_start IS NULL OR window_start >= open_start")
-            changes = summarize(
-                stack([in_time, were_open]),
-                window,
-                "sum(event_count) AS event_count",
-                "coalesce(sum(added), 0) AS added",
-            )
-        changes = materialize(changes)
+    def advance(self, events: DataFrame, order: Sequence[str], batch: BatchId) -> DataFrame:
+        """Count one micro-batch and return the windows that it affects, as `continue_counts` does."""
+        still_open = self._table.lookup(events, [self._group], batch)
+        changes = materialize(continue_counts(events, order, self._group, self._window_ms, still_open))
         self._table.upsert(last_per_key(changes.drop("added"), [self._group], ["window_start"]), batch)
         return changes
 
@@ -65,12 +52,12 @@ def topology_counts(
     spark = records.sparkSession
     run_steps = topology.resolve(steps)
     memories = MemoryStore(spark, f"{state}/memory", state_ttl_seconds)
-    open_windows = OpenWindows(spark, state, topology.group)
+    open_windows = OpenWindows(spark, state, topology.group, topology.window_ms)
     counts = count_table(spark, sink, topology.group)
 
     def handle(events: DataFrame, batch: BatchId) -> None:
         passed = run_steps(events, lambda step: memories.open(step, batch))
-        changes = open_windows.advance(count_on_time(passed, RECORD_ORDER, topology.group, topology.window_ms), batch)
+        changes = open_windows.advance(passed, RECORD_ORDER, batch)
         changed = changes.where("added > 0").selectExpr(*counts.key, "event_count", "current_timestamp() AS updated_at")
         counts.upsert(changed, batch)
 
@@ -92,11 +79,11 @@ def deduplicated_log(
 
 def closed_window_counts(records: DataFrame, sink: str, state: str, window_minutes: int = 1) -> DataStreamWriter:
     """Append each type's window to the table at `sink` once, when a later event of that type closes it."""
-    open_windows = OpenWindows(records.sparkSession, state)
+    open_windows = OpenWindows(records.sparkSession, state, window_ms=window_minutes * MINUTE_MS)
     closed = Table(records.sparkSession, sink)
 
     def handle(events: DataFrame, batch: BatchId) -> None:
-        changes = open_windows.advance(count_on_time(events, RECORD_ORDER, window_ms=window_minutes * MINUTE_MS), batch)
+        changes = open_windows.advance(events, RECORD_ORDER, batch)
         still_open = summarize(changes, ["event_type"], "max(window_start) AS window_start")
         closed.append(changes.join(still_open, ["event_type", "window_start"], "left_anti").drop("added"), batch)
 

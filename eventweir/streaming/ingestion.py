@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventweir.operators import ingest, storage, windows
+from eventweir.functions.clock import MINUTE_MS, floor_to
+from eventweir.operators import ingest, storage
 from eventweir.operators.payloads import PROCESSORS, Processors
-from eventweir.operators.relational import stack, summarize
+from eventweir.operators.relational import stack
 from eventweir.plans.registry import Registry
 from eventweir.session import side_by_side
 from eventweir.sources.inputs import REQUEST_ORDER
@@ -42,6 +43,7 @@ def ingest_requests(
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))
         published = publisher.dispatch(checked, batch)
+        # Every valid request counts as a duplicate, less those that were published.
         changes = [
             ingest.valid_events(checked).selectExpr(*tallies.key, "0L AS published", "1L AS duplicates"),
             published.selectExpr(*tallies.key, "1L AS published", "-1L AS duplicates"),
@@ -71,22 +73,17 @@ def requests_to_tables(
         new_events = storage.as_stored(events.unseen(storage.storable(published), ["event_id"], batch))
         on_time, inserted, _ = side_by_side(
             spark,
-            lambda: open_windows.advance(windows.count_on_time(published, REQUEST_ORDER), batch),
+            lambda: open_windows.advance(published, REQUEST_ORDER, batch),
             lambda: events.append(new_events, batch),
             lambda: dead_letters.append(storage.dead_letters(published), batch),
         )
-        parts = [
-            on_time.selectExpr(*counts.key, "added AS on_time"),
-            windows.count_all(published).withColumnRenamed("event_count", "accepted"),
-            windows.count_all(inserted).withColumnRenamed("event_count", "inserted"),
+        # Every published event counts as late, less those that turned out to be on time.
+        minute = f"{floor_to('occurred_at', MINUTE_MS)} AS window_start"
+        changes = [
+            on_time.selectExpr(*counts.key, "added AS event_count", "-added AS late_count"),
+            published.selectExpr("event_type", minute, "1L AS late_count"),
+            inserted.selectExpr("event_type", minute, "1L AS inserted_count"),
         ]
-        changes = summarize(
-            stack(parts).fillna(0),
-            counts.key,
-            "sum(on_time) AS event_count",
-            "sum(accepted - on_time) AS late_count",
-            "sum(inserted) AS inserted_count",
-        )
-        accumulate(counts, changes, batch)
+        accumulate(counts, stack(changes), batch)
 
     return each_batch(requests, state, handle)

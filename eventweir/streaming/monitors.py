@@ -112,13 +112,12 @@ class TraceStore:
     """Every span once, and one summary per trace, under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spans = Table(spark, f"{path}/spans")
+        self.spans = Table(spark, f"{path}/spans", sort_by=["trace_id"])
         self.summaries = Table(spark, f"{path}/summaries", key=["trace_id"])
 
     def add(self, arrived: DataFrame, batch: BatchId | None = None) -> None:
         """Store the new spans and summarize their traces again, so a late parent mends its orphans."""
-        new_spans = self.spans.unseen(arrived.distinct(), traces.SPAN_KEY, batch)
-        added = self.spans.append(new_spans.sortWithinPartitions("trace_id"), batch)
+        added = self.spans.append(self.spans.unseen(arrived.distinct(), traces.SPAN_KEY, batch), batch)
         self.summaries.upsert(traces.trace_summaries(self.spans.lookup(added, ["trace_id"])), batch)
 
     def trace(self, trace_id: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +17,13 @@ from eventweir.sources.table import BatchId, Table
 STATE_TTL_SECONDS = DAY_SECONDS
 
 _REMEMBERED_AT = "remembered_at"
+_PERIODS_PER_TTL = 48
 
 
 class MemoryStore:
     """The memories of one stream's processors, each a table under `path`.
 
-    Rows are forgotten `ttl_seconds` of wall-clock time after they were written; None keeps them.
+    Rows are forgotten soon after `ttl_seconds` of wall-clock time have passed; None keeps them.
     """
 
     def __init__(self, spark: SparkSession, path: str, ttl_seconds: float | None = STATE_TTL_SECONDS):
@@ -39,24 +42,30 @@ class MemoryStore:
             oldest = time.time() - self._ttl_seconds
             table.drop_partitions(lambda remembered_at: float(remembered_at) < oldest)
             table.vacuum()
-        return _StoredMemory(table, batch)
+        return _StoredMemory(table, batch, self._period_end())
 
+    def _period_end(self) -> float:
+        """Rows are filed under the end of the present period, so that a whole period expires at once."""
+        length = max((DAY_SECONDS if self._ttl_seconds is None else self._ttl_seconds) / _PERIODS_PER_TTL, 0.001)
+        return math.ceil(time.time() / length) * length
 
+
+@dataclass(frozen=True)
 class _StoredMemory(Memory):
-    def __init__(self, table: Table, batch: BatchId):
-        self._table = table
-        self._batch = batch
+    table: Table
+    batch: BatchId
+    period_end: float
 
     def recall(self, events: DataFrame, on: Sequence[str]) -> DataFrame | None:
-        notes = self._table.lookup(events, on, self._batch)
+        notes = self.table.lookup(events, on, self.batch)
         return None if notes is None else notes.drop(_REMEMBERED_AT)
 
     def remember(self, notes: DataFrame) -> None:
-        self._table.append(notes.selectExpr("*", f"'{time.time():.3f}' AS {_REMEMBERED_AT}"), self._batch)
+        self.table.append(notes.selectExpr("*", f"'{self.period_end:.3f}' AS {_REMEMBERED_AT}"), self.batch)
 
 
 def accumulate(totals: Table, additions: DataFrame, batch: BatchId) -> None:
-    """Add a micro-batch's figures to those stored under the same keys."""
-    sums = (f"sum({name}) AS {name}" for name in additions.columns if name not in totals.key)
+    """Add a micro-batch's figures to those stored under the same keys. Null adds nothing."""
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in additions.columns if name not in totals.key)
     stored = totals.lookup(additions, totals.key, batch)
     totals.upsert(summarize(stack([additions, stored]), totals.key, *sums), batch)

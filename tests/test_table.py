@@ -42,15 +42,17 @@ def test_a_replayed_batch_sees_the_same_past_and_changes_nothing(spark, tmp_path
     assert rows_of(table.read()) == [("a", 0), ("a", 1), ("b", 0)]
 
 
-def test_upserts_replace_by_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("eventweir.sources.table._UPSERTS_BEFORE_COMPACTION", 2)
+def test_upserts_replace_by_key_while_small_commits_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventweir.sources.table._COMMITS_PER_MERGE", 2)
     table = Table(spark, tmp_path, key=["k"])
-    for number in range(5):
+    base_files = table.replace(pairs(spark, ("base", 0), ("same", 9))).inputFiles()
+    for number in range(4):
         written = table.upsert(pairs(spark, ("same", -number), (f"own{number}", 0)), BatchId("stream", number))
-    assert rows_of(written) == [("own4", 0), ("same", -4)]
-    assert rows_of(table.read()) == [*((f"own{number}", 0) for number in range(5)), ("same", -4)]
-    assert rows_of(table.lookup(pairs(spark, ("same", 0)), ["k"], BatchId("stream", 4))) == [("same", -3)]
-    assert len(table.read().inputFiles()) == 1
+    assert rows_of(written) == rows_of(table.upsert(pairs(spark), BatchId("stream", 3))) == [("own3", 0), ("same", -3)]
+    assert rows_of(table.read()) == [("base", 0), *((f"own{number}", 0) for number in range(4)), ("same", -3)]
+    assert rows_of(table.lookup(pairs(spark, ("same", 0)), ["k"], BatchId("stream", 3))) == [("same", -2)]
+    assert len(set(table.read().inputFiles()) - set(base_files)) == 1
+    assert set(base_files) < set(table.read().inputFiles())
 
 
 def test_columns_are_added_but_never_dropped_or_retyped(spark, tmp_path):
