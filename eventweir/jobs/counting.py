@@ -18,7 +18,7 @@ from eventweir.session import side_by_side
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, Inputs, read_table
 from eventweir.sources.kafka import with_key_and_value
 from eventweir.sources.scratch import output_folder
-from eventweir.sources.table import IntegrityError, Table, save
+from eventweir.sources.table import IntegrityError, Table, load, save
 from eventweir.streaming import counts
 from eventweir.streaming.runner import replay_into
 
@@ -43,7 +43,7 @@ def window_counts(spark: SparkSession, data: Inputs) -> DataFrame:
 def stream_window_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic through the stream processor and return the count table that it keeps."""
     sink = replay_into(_records(spark, data).drop("payload"), _ARRIVAL, output, counts.topology_counts)
-    return counts.count_table(spark, sink).read().drop("updated_at")
+    return load(spark, sink).drop("updated_at")
 
 
 def configured_topology_counts(
@@ -82,25 +82,24 @@ def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | No
     )
     records = _records(spark, data)
     sink = replay_into(records, _ARRIVAL, output, counts.topology_counts, topology=daily_users, steps=steps)
-    daily_counts = counts.count_table(spark, sink).read()
-    return daily_counts.selectExpr("event_type", "window_start", "event_count AS active_users")
+    return load(spark, sink).selectExpr("event_type", "window_start", "event_count AS active_users")
 
 
 def stream_dedup_events(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic into a log without the repeats of an event id within 24 hours of event time."""
-    log = Table(spark, replay_into(_records(spark, data), _ARRIVAL, output, counts.deduplicated_log))
-    return log.read().select(*_RECORD_ID, "event_id", "event_type", "occurred_at")
+    sink = replay_into(_records(spark, data), _ARRIVAL, output, counts.deduplicated_log)
+    return load(spark, sink).select(*_RECORD_ID, "event_id", "event_type", "occurred_at")
 
 
 def stream_closed_windows(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic and emit each minute's count once, on closing, for consumers that can't take updates."""
-    return Table(spark, replay_into(_times(spark, data), _ARRIVAL, output, counts.closed_window_counts)).read()
+    return load(spark, replay_into(_times(spark, data), _ARRIVAL, output, counts.closed_window_counts))
 
 
 def stream_watermarked_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic and count per type and minute under one watermark, which may lose late events."""
     sink = replay_into(_times(spark, data), _ARRIVAL, output, counts.watermarked_counts)
-    return counts.count_table(spark, sink).read()
+    return load(spark, sink)
 
 
 def edge_dedup_with_expiry(spark: SparkSession, data: Inputs) -> DataFrame:

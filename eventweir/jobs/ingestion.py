@@ -11,9 +11,8 @@ from eventweir.plans.registry import Registry
 from eventweir.sources.inputs import REQUEST_ORDER, Inputs, read_requests, read_table
 from eventweir.sources.publisher import REQUEST_KEY, Publisher
 from eventweir.sources.scratch import materialize, output_folder
-from eventweir.sources.table import seeded
+from eventweir.sources.table import load, seeded
 from eventweir.streaming import ingestion
-from eventweir.streaming.counts import count_table
 from eventweir.streaming.runner import replay_into
 
 
@@ -77,7 +76,7 @@ def stream_ingest_events(
     """Stream the backlog through continuous ingestion and report published and duplicate events per type."""
     options = {"registry": Registry.load(spark, data), "deduplicate": deduplicate}
     sink = replay_into(read_requests(spark, data), REQUEST_ORDER[0], output, ingestion.ingest_requests, **options)
-    return ingestion.tally_table(spark, sink).read()
+    return load(spark, f"{sink}/tallies")
 
 
 def stream_requests_to_tables(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
@@ -86,4 +85,4 @@ def stream_requests_to_tables(spark: SparkSession, data: Inputs, output: str | N
     seeded(read_table(spark, data, "raw_events"), f"{folder}/sink/events")
     requests = read_requests(spark, data)
     sink = replay_into(requests, REQUEST_ORDER[0], folder, ingestion.requests_to_tables, registry=registry)
-    return count_table(spark, f"{sink}/counts").read()
+    return load(spark, f"{sink}/counts")

@@ -10,7 +10,7 @@ from eventweir.plans.dashboard import evaluate_dashboard
 from eventweir.session import side_by_side
 from eventweir.sources.inputs import Inputs, read_table
 from eventweir.sources.scratch import output_folder
-from eventweir.sources.table import save
+from eventweir.sources.table import load, save
 from eventweir.streaming import monitors
 from eventweir.streaming.runner import replay_into
 
@@ -58,7 +58,7 @@ def stream_request_rates(spark: SparkSession, data: Inputs, output: str | None =
     """Stream the samples and keep request rates by entry point, status code and service current."""
     counters = metrics.of_metrics(_samples(spark, data), *monitoring.RATE_DIMENSIONS.values())
     sink = replay_into(counters, "unix_micros(scraped_at)", output, monitors.live_request_rates)
-    return monitors.rate_table(spark, sink).read()
+    return load(spark, sink)
 
 
 def dashboard_headline_panels(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from eventweir.operators.relational import first_per_key, stack, summarize
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, UPDATE_ORDER, Inputs, read_table
 from eventweir.sources.monthly_events import MonthlyEvents
 from eventweir.sources.scratch import materialize, materialize_and_measure, output_folder
-from eventweir.sources.table import IntegrityError, Table, save, seeded
+from eventweir.sources.table import IntegrityError, Table, load, save, seeded
 from eventweir.streaming import sinks
 from eventweir.streaming.runner import replay_into
 
@@ -46,15 +46,15 @@ def stream_raw_sink(spark: SparkSession, data: Inputs, output: str | None = None
     folder = output_folder(spark, output)
     events = seeded(read_table(spark, data, "raw_events"), f"{folder}/sink")
     replay_into(read_table(spark, data, "topic_records"), RECORD_ORDER[0], folder, sinks.event_sink)
-    original = read_table(spark, data, "raw_events").selectExpr("event_id", "true AS was_stored")
-    return events.read().join(original, "event_id", "left").selectExpr(*EVENT_FIELDS, "was_stored IS NULL AS inserted")
+    original, inserted = events.read_parts()
+    marked = [original.selectExpr("*", "false AS inserted"), inserted.selectExpr("*", "true AS inserted")]
+    return stack(marked).select(*EVENT_FIELDS, "inserted")
 
 
 def stream_counts_upsert(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the regions' count updates into a keyed table in which the last write wins, and return it."""
     sink = replay_into(read_table(spark, data, "count_updates"), UPDATE_ORDER[0], output, sinks.count_sink)
-    counts = sinks.regional_count_table(spark, sink).read()
-    return counts.select(*storage.REGIONAL_COUNT_KEY, "event_count", "update_id")
+    return load(spark, sink).select(*storage.REGIONAL_COUNT_KEY, "event_count", "update_id")
 
 
 def raw_events_upsert(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from eventweir.operators.relational import stack, summarize
 from eventweir.operators.skew import attach
 from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
 from eventweir.sources.scratch import materialize, output_folder
-from eventweir.sources.table import Table, save
+from eventweir.sources.table import load, save
 from eventweir.streaming import monitors, sinks
 from eventweir.streaming.runner import replay, replay_into
 
@@ -73,7 +73,7 @@ def stream_replay_from_offsets(
         for mode, start in starts.items()
     )
     replay(_records(spark, data), "unix_micros(appended_at)", f"{folder}/feed", *replays)
-    delivered = {mode: Table(spark, f"{folder}/{mode}/records").read() for mode in starts}
+    delivered = {mode: load(spark, f"{folder}/{mode}/records") for mode in starts}
     return summarize(
         stack(records.selectExpr("*", f"'{mode}' AS start_mode") for mode, records in delivered.items()),
         ["start_mode", "partition_id"],
@@ -119,4 +119,4 @@ def top_users_by_volume(spark: SparkSession, data: Inputs, places: int = 20) ->
 def stream_heavy_users(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic through a summary of fixed size and return the users with over 1% of the records."""
     records = _records(spark, data).select("appended_at", "payload")
-    return Table(spark, replay_into(records, "unix_micros(appended_at)", output, monitors.hot_user_watch)).read()
+    return load(spark, replay_into(records, "unix_micros(appended_at)", output, monitors.hot_user_watch))

@@ -62,7 +62,8 @@ def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
     lags = scanned.where("commit_id IS NOT NULL").selectExpr(
         "commit_id", "committed_at", *_READER, "end_offset", "end_offset - committed_offset AS offset_lag"
     )
-    return over_earlier(materialize(lags), _READER, COMMIT_ORDER, lag_before=previous("offset_lag")).selectExpr(
+    compared = over_earlier(lags, _READER, COMMIT_ORDER, sampled_from=commits, lag_before=previous("offset_lag"))
+    return compared.selectExpr(
         "commit_id", *_READER, "end_offset", "offset_lag", "offset_lag - lag_before AS lag_change"
     )
 

@@ -14,7 +14,6 @@ from eventweir.functions.clock import MINUTE_MS, SMALLEST_BIGINT, floor_to
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.scans import highest, over_earlier, total
 from eventweir.sources.inputs import RECORD_POSITION
-from eventweir.sources.scratch import materialize
 
 # What the fields of an event read as when they couldn't be decoded.
 _DEFAULTS = {"event_id": "''", "event_type": "''", "occurred_at": "0", "payload": "''"}
@@ -26,10 +25,13 @@ def as_events(records: DataFrame) -> DataFrame:
     return records.selectExpr(*RECORD_POSITION, *fields)
 
 
+def _window_start(window_ms: int) -> str:
+    return f"{floor_to('occurred_at', window_ms)} AS window_start"
+
+
 def count_all(events: DataFrame, group: str = "event_type", window_ms: int = MINUTE_MS) -> DataFrame:
     """Events per group and window, however late they came."""
-    window_start = f"{floor_to('occurred_at', window_ms)} AS window_start"
-    return summarize(events, [group, window_start], "count(*) AS event_count")
+    return summarize(events, [group, _window_start(window_ms)], "count(*) AS event_count")
 
 
 def mark_late(
@@ -42,7 +44,7 @@ def mark_late(
     """Add `window_start`, the group's clock on arrival as `stream_time`, and `is_late`."""
     return over_earlier(events, [group], order, sampled_from, stream_time=highest("occurred_at")).selectExpr(
         "*",
-        f"{floor_to('occurred_at', window_ms)} AS window_start",
+        _window_start(window_ms),
         f"stream_time IS NOT NULL AND occurred_at < {floor_to('stream_time', window_ms)} AS is_late",
     )
 
@@ -83,6 +85,7 @@ def late_events(events: DataFrame, order: Sequence[str], window_ms: int = MINUTE
 
 def running_counts(events: DataFrame, order: Sequence[str], window_ms: int = MINUTE_MS) -> DataFrame:
     """Each on-time event with `running_count`, its window's count once the event is included."""
-    on_time = materialize(mark_late(events, order, "event_type", window_ms).where("NOT is_late"))
-    counted = over_earlier(on_time, ["event_type", "window_start"], order, counted=total("1"))
+    on_time = mark_late(events, order, "event_type", window_ms).where("NOT is_late")
+    windowed = events.selectExpr("*", _window_start(window_ms))
+    counted = over_earlier(on_time, ["event_type", "window_start"], order, sampled_from=windowed, counted=total("1"))
     return counted.selectExpr(*events.columns, "window_start", "counted + 1 AS running_count")

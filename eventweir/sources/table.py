@@ -53,6 +53,8 @@ class _Version:
     columns: list[dict] = field(default_factory=list)
     commits: list[_Commit] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    partition_columns: list[str] = field(default_factory=list)
 
     @property
     def folders(self) -> set[str]:
@@ -67,7 +69,8 @@ class Table:
 
     With a `key`, rows can be upserted, and reading yields the newest row of each key. With
     `partition_by`, each value of that column has its own top-level folder. `sort_by` orders the
-    rows of each file, so that filters on those columns skip most of it.
+    rows of each file, so that filters on those columns skip most of it. A table that exists keeps
+    its key and partitioning, so readers need only its path.
     """
 
     def __init__(
@@ -80,13 +83,16 @@ class Table:
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.key = list(key)
-        self._partition_columns = [partition_by] if partition_by else []
         self._sort_by = sort_by
         self._file_format = file_format
         self._root = Folder(spark, path)
         self._newest_seen = _Version()
         self._written_here: set[str] = set()
+        stored = self._latest()
+        if not stored.number and self._root.count("*.parquet"):
+            raise IntegrityError(f"{self._root.path} holds plain Parquet files; start a table from a copy of them")
+        self.key = stored.key or list(key)
+        self._partition_columns = stored.partition_columns or ([partition_by] if partition_by else [])
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -102,6 +108,13 @@ class Table:
             raise FileNotFoundError(f"no table at {self._root.path}")
         return self._current_rows(self._scan(version.columns, version.commits))
 
+    def read_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the table was last replaced with, and those appended since."""
+        version = self._latest()
+        base = [commit for commit in version.commits if commit.merges is None]
+        replaced, appended = (self._scan(version.columns, part) for part in (base, version.commits[len(base) :]))
+        return replaced.drop(_COMMIT), appended.drop(_COMMIT)
+
     def read_before(self, batch: BatchId | None) -> DataFrame | None:
         """The rows as they were before a micro-batch, even if it is being replayed; None without a table."""
         version = self._version_before(batch)
@@ -180,7 +193,7 @@ class Table:
         Folders of earlier runs are never deleted; `unused_folders` lists them for an operator.
         """
         newest = self._latest()
-        earlier = (self._load(max(newest.number - age, 0)) for age in range(1, versions_kept))
+        earlier = (self._load(newest.number - age) for age in range(1, min(versions_kept, newest.number)))
         for folder in self._written_here.difference(newest.folders, *(version.folders for version in earlier)):
             self._root.remove(folder)
             self._written_here.discard(folder)
@@ -242,7 +255,7 @@ class Table:
         self, base: _Version, columns: list[dict], commits: list[_Commit], batch: BatchId | None = None
     ) -> _Version:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(base.number + 1, columns, commits, last_batches)
+        version = _Version(base.number + 1, columns, commits, last_batches, self.key, self._partition_columns)
         self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._newest_seen = version
         return version
@@ -260,6 +273,11 @@ class Table:
         return (last_per_key(stored, self.key, [_COMMIT]) if self.key else stored).drop(_COMMIT)
 
 
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at `path`."""
+    return Table(spark, path).read()
+
+
 def save(rows: DataFrame, path: str, **layout) -> DataFrame:
     """Replace the table at `path` with `rows` and return them as stored."""
     return Table(rows.sparkSession, path, **layout).replace(rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.clock import MINUTE_MS, floor_to
@@ -20,11 +20,6 @@ from eventweir.streaming.runner import each_batch
 from eventweir.streaming.state import accumulate
 
 
-def tally_table(spark: SparkSession, sink: str) -> Table:
-    """How many events ingestion has `published` per type, and how many `duplicates` it has held back."""
-    return Table(spark, f"{sink}/tallies", key=["event_type", "topic"])
-
-
 def ingest_requests(
     requests: DataFrame,
     sink: str,
@@ -35,10 +30,11 @@ def ingest_requests(
 ) -> DataStreamWriter:
     """Validate, enrich, deduplicate and publish requests into `topics`, `quarantine` and `tallies` under `sink`.
 
-    Ids are remembered for as long as their events are kept.
+    The tallies count `published` events and `duplicates` per type. Ids are remembered for as long
+    as their events are kept.
     """
     publisher = Publisher(requests.sparkSession, sink, deduplicate)
-    tallies = tally_table(requests.sparkSession, sink)
+    tallies = Table(requests.sparkSession, f"{sink}/tallies", key=["event_type", "topic"])
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         checked = materialize(ingest.check_requests(arrived, registry, processors))

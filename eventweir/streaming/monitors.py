@@ -18,15 +18,11 @@ from eventweir.streaming.sinks import upsert_changes
 from eventweir.streaming.state import accumulate
 
 
-def quota_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["client_ip", "opened_at"])
-
-
 def quota_usage(
     logs: DataFrame, sink: str, state: str, limit: int = gateway.REQUEST_LIMIT, seconds: int = gateway.LIMIT_SECONDS
 ) -> DataStreamWriter:
     """Keep every client's quota windows current in the table at `sink`."""
-    usage = quota_table(logs.sparkSession, sink)
+    usage = Table(logs.sparkSession, sink, key=["client_ip", "opened_at"])
     newest = Table(logs.sparkSession, f"{state}/open_windows", key=["client_ip"])
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
@@ -37,10 +33,6 @@ def quota_usage(
     return each_batch(logs.select("log_id", "client_ip", "started_at"), state, handle)
 
 
-def breaker_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["service", "period_start"])
-
-
 def breaker_watch(logs: DataFrame, sink: str, state: str, max_delay_seconds: int | None = None) -> DataStreamWriter:
     """Keep the breaker's checks current in the table at `sink`.
 
@@ -48,16 +40,13 @@ def breaker_watch(logs: DataFrame, sink: str, state: str, max_delay_seconds: int
     """
     if max_delay_seconds is not None:
         logs = logs.withWatermark("started_at", f"{max_delay_seconds} seconds")
-    return upsert_changes(gateway.breaker_checks(logs), breaker_table(logs.sparkSession, sink), state)
-
-
-def rate_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["dimension", "label_value", "tick"])
+    checks = Table(logs.sparkSession, sink, key=["service", "period_start"])
+    return upsert_changes(gateway.breaker_checks(logs), checks, state)
 
 
 def live_request_rates(samples: DataFrame, sink: str, state: str) -> DataStreamWriter:
     """Keep request rates current in the table at `sink`, remembering each series' last reading."""
-    rates = rate_table(samples.sparkSession, sink)
+    rates = Table(samples.sparkSession, sink, key=["dimension", "label_value", "tick"])
     last_readings = Table(samples.sparkSession, f"{state}/last_readings", key=metrics.SERIES)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
@@ -104,6 +93,7 @@ def hot_user_watch(
         merged = counters.replace(sharding.merge_user_counters(counters.read_before(batch), arrived, capacity), batch)
         hot_list.replace(sharding.frequent_users(merged, share), batch)
         counters.vacuum(versions_kept=2)
+        hot_list.vacuum(versions_kept=10)
 
     return each_batch(records.select("payload"), state, handle)
 

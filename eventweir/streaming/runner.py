@@ -96,6 +96,8 @@ def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFram
             queries.extend(writer.start() for writer in writers[len(queries) :])
             for query in queries:
                 query.processAllAvailable()
+                if not query.isActive:
+                    raise InterruptedError(f"the replay in {feed.path} was stopped before its end")
             if not feed.moves_atomically:
                 _stop_all(queries)
     finally:

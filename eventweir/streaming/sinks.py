@@ -9,7 +9,7 @@ from eventweir.operators import storage
 from eventweir.operators.relational import stack
 from eventweir.operators.skew import attach
 from eventweir.session import side_by_side
-from eventweir.sources.table import BatchId, Table
+from eventweir.sources.table import BatchId, Table, seeded
 from eventweir.streaming.runner import each_batch
 
 
@@ -27,15 +27,21 @@ def _dead_letter_table(spark: SparkSession, sink: str, path: str | None) -> Tabl
     return Table(spark, path or f"{sink.rstrip('/')}_dead_letters")
 
 
-def event_sink(records: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:
-    """Insert each event id's first record into the table at `sink`. Stored rows never change."""
-    events = Table(records.sparkSession, sink)
-    refused = _dead_letter_table(records.sparkSession, sink, dead_letters)
+def event_sink(
+    records: DataFrame, sink: str, state: str, dead_letters: str | None = None, start_from: str | None = None
+) -> DataStreamWriter:
+    """Insert each event id's first record into the table at `sink`. Stored rows never change.
+
+    A new table starts empty, or as a copy of the Parquet files at `start_from`.
+    """
+    spark = records.sparkSession
+    events = seeded(spark.read.parquet(start_from), sink) if start_from else Table(spark, sink)
+    refused = _dead_letter_table(spark, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
         new_events = events.unseen(storage.first_arrivals(arrived), ["event_id"], batch)
         side_by_side(
-            records.sparkSession,
+            spark,
             lambda: events.append(storage.as_stored(new_events), batch),
             lambda: refused.append(storage.dead_letters(arrived), batch),
         )
@@ -43,14 +49,9 @@ def event_sink(records: DataFrame, sink: str, state: str, dead_letters: str | No
     return each_batch(records, state, handle)
 
 
-def regional_count_table(spark: SparkSession, path: str) -> Table:
-    """A table of each region's last reported count per type and window."""
-    return Table(spark, path, key=storage.REGIONAL_COUNT_KEY)
-
-
 def count_sink(updates: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:
     """Upsert count updates into the table at `sink`. The one produced last wins, whenever it is delivered."""
-    counts = regional_count_table(updates.sparkSession, sink)
+    counts = Table(updates.sparkSession, sink, key=storage.REGIONAL_COUNT_KEY)
     refused = _dead_letter_table(updates.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:

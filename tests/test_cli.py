@@ -6,8 +6,7 @@ import pytest
 
 from eventweir.cli import STREAMS, main
 from eventweir.jobs import all_jobs
-from eventweir.sources.table import Table
-from eventweir.streaming.counts import count_table
+from eventweir.sources.table import load
 from tests.support import frame, record, rows_of
 
 
@@ -20,7 +19,7 @@ def test_every_job_and_stream_is_listed_with_its_purpose(capsys):
 def test_a_job_takes_locations_and_parameters(spark, data_root, tmp_path):
     table = f"topic_records={data_root}/sf0.001/topic_records.parquet"
     main(["run", "top_users_by_volume", "--table", table, "--set", "places=3", "--output", str(tmp_path)])
-    assert rows_of(Table(spark, tmp_path / "result").read(), "place") == [(1,), (2,), (3,)]
+    assert rows_of(load(spark, tmp_path / "result"), "place") == [(1,), (2,), (3,)]
     with pytest.raises(SystemExit, match="plaices"):
         main(["run", "top_users_by_volume", "--table", table, "--set", "plaices=3"])
 
@@ -30,4 +29,4 @@ def test_a_stream_takes_source_sink_and_state(spark, tmp_path):
     (tmp_path / "topology").write_text(json.dumps({"name": "ids", "group_by": "event_id"}))
     locations = [f"--{name}={tmp_path}/{name}" for name in ("source", "sink", "state", "topology")]
     main(["stream", "topology_counts", *locations, "--once"])
-    assert rows_of(count_table(spark, f"{tmp_path}/sink", "event_id").read(), "event_id", "event_count") == [("e", 3)]
+    assert rows_of(load(spark, tmp_path / "sink"), "event_id", "event_count") == [("e", 3)]

@@ -1,9 +1,12 @@
 """The parts of the Kafka and PostgreSQL connectors that need no server."""
 
+from contextlib import nullcontext
+
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from eventweir.sources.jdbc import merge_statement
+from eventweir.sources import jdbc
 from eventweir.sources.kafka import decode_records, with_key_and_value
 from tests.support import frame, rows_of
 
@@ -25,14 +28,26 @@ def test_events_survive_the_trip_through_a_kafka_record(spark):
     assert rows_of(records, *fields, "headers[0].value") == [*undecodable, *rows_of(events)]
 
 
-@pytest.mark.parametrize(("on_conflict", "expected"), [("ignore", 1), ("update", 2), ("error", None)])
-def test_the_merge_statement_guards_the_primary_key(on_conflict, expected):
+@pytest.fixture
+def database(monkeypatch):
+    """An in-process DuckDB in place of the JDBC connection; it speaks the same INSERT ... ON CONFLICT."""
     with duckdb.connect() as connection:
         connection.execute("CREATE TABLE counts (k TEXT PRIMARY KEY, n INT); INSERT INTO counts VALUES ('a', 1)")
-        connection.execute("CREATE TABLE staging AS FROM (VALUES ('a', 2), ('b', 3)) rows(k, n)")
-        statement = merge_statement("counts", "staging", ["k", "n"], ["k"], on_conflict)
-        if expected is None:
-            with pytest.raises(duckdb.ConstraintException):
-                connection.execute(statement)
-        else:
-            assert connection.execute(f"{statement}; FROM counts ORDER BY k").fetchall() == [("a", expected), ("b", 3)]
+
+        def write_table(writer, url, table, properties):
+            connection.from_arrow(writer._df.toArrow()).create(table)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_table)
+        monkeypatch.setattr(jdbc, "_execute", lambda spark, url, properties, statement: connection.execute(statement))
+        yield connection
+
+
+@pytest.mark.parametrize(
+    ("on_conflict", "expected"), [("ignore", {"a": 1, "b": 3}), ("update", {"a": 2, "b": 3}), ("error", {"a": 1})]
+)
+def test_a_keyed_write_guards_the_primary_key_and_leaves_no_staging_table(spark, database, on_conflict, expected):
+    rows = frame(spark, "k STRING, n INT", [("a", 2), ("b", 3)])
+    with pytest.raises(duckdb.ConstraintException) if on_conflict == "error" else nullcontext():
+        jdbc.write_keyed(rows, "unused", "counts", ["k"], on_conflict)
+    assert dict(database.sql("FROM counts").fetchall()) == expected
+    assert database.sql("SHOW TABLES").fetchall() == [("counts",)]

@@ -12,7 +12,7 @@ from eventweir.jobs import all_jobs
 from eventweir.jobs.sql import has_sql, load_sql
 from eventweir.sources.files import Folder
 from eventweir.sources.inputs import SCHEMAS
-from eventweir.sources.table import Table
+from eventweir.sources.table import IntegrityError, Table, load
 from eventweir.streaming import counts, monitors, sinks
 from eventweir.streaming.runner import drain, each_batch, read_folder, replay, serve
 from tests.awkward_tables import awkward_rows, write_tables
@@ -90,7 +90,7 @@ def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path):
 @pytest.mark.parametrize(("ttl_seconds", "kept"), [(3600, [0]), (0, [0, 1])])
 def test_dedup_state_expires_by_the_wall_clock(spark, feed, ttl_seconds, kept):
     sink = feed(counts.deduplicated_log, "topic_records", [record(0)], [record(1)], state_ttl_seconds=ttl_seconds)
-    assert rows_of(Table(spark, sink).read(), "record_offset") == [(offset,) for offset in kept]
+    assert rows_of(load(spark, sink), "record_offset") == [(offset,) for offset in kept]
 
 
 def test_rates_are_the_same_when_a_batch_ends_inside_an_instant(spark, feed):
@@ -99,7 +99,7 @@ def test_rates_are_the_same_when_a_batch_ends_inside_an_instant(spark, feed):
 
     first = [sample(0, 30.0), sample(15, 15.0)]
     second = [sample(15, 90.0), sample(30, 120.0), sample(1, 999.0)]
-    rates = monitors.rate_table(spark, feed(monitors.live_request_rates, "metric_samples", first, second)).read()
+    rates = load(spark, feed(monitors.live_request_rates, "metric_samples", first, second))
     assert rows_of(rates, "tick", "requests_per_second") == [(at(15), 2.0), (at(30), 3.0), (at(45), 1.0)]
 
 
@@ -108,21 +108,29 @@ def test_a_straggler_counts_in_its_clients_open_quota_window(spark, feed):
         return {"log_id": log_id, "started_at": at(seconds), "client_ip": "10.0.0.1"}
 
     batches = [request(1, 10)], [request(2, 5), request(3, 69.9), request(4, 70)]
-    usage = monitors.quota_table(spark, feed(monitors.quota_usage, "access_logs", *batches, limit=2)).read()
+    usage = load(spark, feed(monitors.quota_usage, "access_logs", *batches, limit=2))
     assert rows_of(usage, "opened_at", "allowed", "rejected") == [(at(10), 2, 1), (at(70), 1, 0)]
 
 
 def test_a_redelivered_old_update_does_not_undo_a_newer_one(spark, feed):
     old, new, incomplete = (1, at(0), "east", "click", 0, 9), (2, at(1), "east", "click", 0, 4), (3, at(2), "east")
     sink = feed(sinks.count_sink, "count_updates", [old, new], [old, incomplete])
-    assert rows_of(sinks.regional_count_table(spark, sink).read(), "event_count") == [(4,)]
-    assert rows_of(Table(spark, f"{sink}_dead_letters").read(), "reason") == [("missing event_type",)]
+    assert rows_of(load(spark, sink), "event_count") == [(4,)]
+    assert rows_of(load(spark, f"{sink}_dead_letters"), "reason") == [("missing event_type",)]
 
 
 def test_the_event_sink_creates_its_table_and_stamps_new_rows(spark, feed):
     sink = feed(sinks.event_sink, "topic_records", [record(0, payload=None), record(1, payload="first")], [record(2)])
-    assert rows_of(Table(spark, sink).read(), "payload", "created_at IS NOT NULL") == [("first", True)]
-    assert rows_of(Table(spark, f"{sink}_dead_letters").read(), "record_offset", "reason") == [(0, "missing payload")]
+    assert rows_of(load(spark, sink), "payload", "created_at IS NOT NULL") == [("first", True)]
+    assert rows_of(load(spark, f"{sink}_dead_letters"), "record_offset", "reason") == [(0, "missing payload")]
+
+
+def test_the_event_sink_takes_over_plain_files_only_as_a_copy(spark, feed, tmp_path):
+    frame(spark, "raw_events", [("e", "click", 0, "stored")]).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(IntegrityError, match="plain Parquet"):
+        Table(spark, tmp_path / "plain")
+    sink = feed(sinks.event_sink, "topic_records", [record(0)], start_from=f"{tmp_path}/plain")
+    assert rows_of(load(spark, sink), "payload") == [("stored",)]
 
 
 def test_a_late_parent_mends_its_orphan(spark, feed):

@@ -5,7 +5,8 @@ import pytest
 from eventweir.operators.windows import as_events, late_events
 from eventweir.plans.topology import Step, StepRegistry, Topology, UnknownStepError
 from eventweir.sources.inputs import RECORD_ORDER
-from eventweir.streaming.counts import count_table, topology_counts
+from eventweir.sources.table import load
+from eventweir.streaming.counts import topology_counts
 from eventweir.streaming.runner import replay_into
 from tests.awkward_tables import awkward_rows
 from tests.support import frame, record, rows_of
@@ -41,4 +42,4 @@ def test_a_definition_gives_the_same_counts_on_a_table_and_on_a_stream(spark, tm
     topology = Topology.from_document({"name": "views", "steps": steps, "group_by": "payload", "window_minutes": 4320})
     records = frame(spark, "topic_records", awkward_rows()["topic_records"])
     sink = replay_into(records, RECORD_ORDER[0], tmp_path, topology_counts, topology=topology)
-    assert rows_of(count_table(spark, sink, "payload").read().drop("updated_at")) == rows_of(topology.count(records))
+    assert rows_of(load(spark, sink).drop("updated_at")) == rows_of(topology.count(records))
