@@ -18,7 +18,9 @@ from eventweir.functions.literals import count_below
 from eventweir.operators.relational import summarize
 from eventweir.operators.skew import key_hash, rows_per_task
 
-_SLICES_PER_TASK = 4
+# A slice is one core's share of the rows, but between a 16th and a quarter of what a task can hold.
+_SLICES_PER_TASK = (16, 4)
+# Together these bound the sample that is fetched, whatever the size of the input.
 _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 32_768
 
@@ -90,8 +92,10 @@ def over_later(
 def _draw_cuts(rows: DataFrame, position: str) -> list[list[int]]:
     """Sorted positions, each a key hash followed by order values, that cut large keys evenly."""
     row_count = rows.count()
-    slice_rows = max(rows_per_task(rows) // _SLICES_PER_TASK, row_count // _MAX_SLICES, 1)
-    if row_count <= slice_rows:
+    smallest, largest = (rows_per_task(rows) // slices for slices in _SLICES_PER_TASK)
+    fair_share = row_count // rows.sparkSession.sparkContext.defaultParallelism
+    slice_rows = max(min(fair_share, largest), smallest, row_count // _MAX_SLICES, 1)
+    if row_count <= 2 * slice_rows:
         return []
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(stride / slice_rows, seed=0).selectExpr(position).collect()

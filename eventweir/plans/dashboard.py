@@ -13,7 +13,7 @@ hold further expressions. Every expression yields rows of (`labels`, `tick`, `va
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -28,11 +28,12 @@ Expression = Mapping[str, Any]
 Matchers = Mapping[str, str] | None
 
 
-class MetricHistory:
-    """Evaluates expressions over samples. Increases and current values are derived once for all panels."""
+class _Evaluator:
+    """Evaluates `expressions` over samples. What they need of the samples is derived once for all of them."""
 
-    def __init__(self, samples: DataFrame):
+    def __init__(self, samples: DataFrame, expressions: Sequence[Expression]):
         self._samples = samples
+        self._selectors = list(_selectors(expressions))
         operators = [self.rate, self.current, self.quantile, self.ratio, self.scale, self.first_present]
         self._operators = {operator.__name__: operator for operator in operators}
 
@@ -78,22 +79,35 @@ class MetricHistory:
 
     @cached_property
     def _increases(self) -> DataFrame:
-        return materialize(metrics.increases(self._samples))
+        return materialize(metrics.increases(self._samples_for("rate", "quantile")))
 
     @cached_property
     def _validity(self) -> DataFrame:
-        return materialize(metrics.validity(self._samples))
+        return materialize(metrics.validity(self._samples_for("current")))
+
+    def _samples_for(self, *operators: str) -> DataFrame:
+        names = {selector["metric"] for selector in self._selectors if selector.get("op") in operators}
+        return metrics.of_metrics(self._samples, *sorted(names))
 
 
 def evaluate_dashboard(samples: DataFrame, dashboard: Mapping[str, Any]) -> DataFrame:
     """The points of all `panels`, each of which has a `title` and an `expression`."""
-    history = MetricHistory(samples)
+    evaluator = _Evaluator(samples, [panel["expression"] for panel in dashboard["panels"]])
     return stack(
-        history.evaluate(panel["expression"]).selectExpr(f"{quoted(panel['title'])} AS panel", "*")
+        evaluator.evaluate(panel["expression"]).selectExpr(f"{quoted(panel['title'])} AS panel", "*")
         for panel in dashboard["panels"]
     )
 
 
+def _selectors(part: Any) -> Iterator[Expression]:
+    """The expressions that name a metric, at any depth."""
+    if isinstance(part, Mapping) and "metric" in part:
+        yield part
+    elif isinstance(part, Mapping | list | tuple):
+        for inner in part.values() if isinstance(part, Mapping) else part:
+            yield from _selectors(inner)
+
+
 def _select(series: DataFrame, metric: str, where: Matchers) -> DataFrame:
     whole_patterns = {name: rf"\A(?:{regex})\z" for name, regex in (where or {}).items()}
     matches = (f"{metrics.label(name)} RLIKE {quoted(pattern)}" for name, pattern in whole_patterns.items())

@@ -11,7 +11,8 @@ from eventweir.sources.files import Folder
 # A folder that holds NAME.parquet for each table, or a location per table name.
 Inputs = str | Mapping[str, str]
 
-_SMALL_BYTES_PER_CORE = 8 * 1024**2
+_BYTES_WORTH_A_TASK = 192 * 1024
+_BYTES_PER_SPLIT = 8 * 1024**2
 _ENTRIES = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
 SCHEMAS = {
@@ -67,8 +68,9 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """`read_table` for costly work per row: a table too small to give every core a split is dealt out first."""
     rows, cores = read_table(spark, inputs, table), spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, locate(inputs, table)).size_bytes() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    size = Folder(spark, locate(inputs, table)).size_bytes()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
 
 
 def read_body_lines(spark: SparkSession, path: str) -> DataFrame:

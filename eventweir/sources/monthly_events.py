@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.functions.clock import INVALID_MONTH, LAST_MS_OF_YEAR_9999, event_month
+from eventweir.functions.clock import INVALID_MONTH, LAST_MS_OF_YEAR_9999, SMALLEST_BIGINT, event_month
 from eventweir.functions.literals import quoted
 from eventweir.operators.relational import summarize
 from eventweir.sources.table import Table
@@ -35,16 +35,19 @@ class MonthlyEvents:
             "max(occurred_at) AS max_occurred_at",
         )
 
+    def month(self, name: str) -> DataFrame:
+        """The events of one partition, such as '2025-01'."""
+        return self.table.read().where(f"event_month = {quoted(name)}")
+
     def find(self, event_type: str | None = None, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """The events of one type, of a time range with its end excluded, or both. Other months aren't opened."""
-        conditions = ["true"]
-        if event_type is not None:
-            conditions.append(f"event_type = {quoted(event_type)}")
-        for bound, on_time, on_month in [(start_ms, ">=", ">="), (end_ms, "<", "<=")]:
-            if bound is not None:
-                conditions.append(f"occurred_at {on_time} {bound}")
-                conditions.append(f"(event_month {on_month} '{_month_of(bound)}' OR event_month = '{INVALID_MONTH}')")
-        return self.table.read().where(" AND ".join(conditions))
+        first = SMALLEST_BIGINT if start_ms is None else start_ms
+        last = ~SMALLEST_BIGINT if end_ms is None else end_ms - 1
+        in_months = f"event_month >= '{_month_of(first)}' AND event_month <= '{_month_of(last)}'"
+        if first < 0 or last > LAST_MS_OF_YEAR_9999:
+            in_months += f" OR event_month = '{INVALID_MONTH}'"
+        in_range = self.table.read().where(f"({in_months}) AND occurred_at >= {first} AND occurred_at <= {last}")
+        return in_range if event_type is None else in_range.where(f"event_type = {quoted(event_type)}")
 
     def expire(self, cutoff_ms: int) -> None:
         """Drop the months that end at or before the cut-off. Events without a valid month stay."""

@@ -7,7 +7,7 @@ import pytest
 from eventweir.jobs.metrics import dashboard_expression_eval
 from eventweir.jobs.sql import load_sql
 from eventweir.operators import metrics, reliability, rollout, service_graph
-from eventweir.plans.dashboard import MetricHistory
+from eventweir.plans.dashboard import evaluate_dashboard
 from eventweir.sources.scratch import materialize
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql
@@ -96,10 +96,13 @@ def test_expressions_match_whole_labels_and_take_any_range(spark):
         for code, growth in [("200", 3), ("2000", 1)]
         for seconds in (0, 15)
     ]
-    history = MetricHistory(frame(spark, "metric_samples", samples))
+
+    def evaluate(expression):
+        panels = [{"title": "panel", "expression": expression}]
+        return rows_of(evaluate_dashboard(frame(spark, "metric_samples", samples), {"panels": panels}))
+
     everything = {"op": "rate", "metric": "n_total", "seconds": 45}
     share = {"op": "ratio", "left": {**everything, "where": {"code": "2.."}}, "right": everything}
-    percentages = history.evaluate({"op": "scale", "of": share, "factor": 100})
-    assert rows_of(percentages) == [("", at(seconds), 75.0) for seconds in (15, 30, 45)]
+    assert evaluate({"op": "scale", "of": share, "factor": 100}) == [("panel", "", at(s), 75.0) for s in (15, 30, 45)]
     with pytest.raises(ValueError, match="'median'"):
-        history.evaluate({"op": "median"})
+        evaluate({"op": "median"})

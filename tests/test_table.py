@@ -106,7 +106,7 @@ def test_lookups_skip_other_months_and_files_are_sorted(monthly, tmp_path):
     for file in tmp_path.glob("event_month=2025-01/*/*.parquet"):
         file.write_bytes(b"not parquet")
     found = monthly.find("a", epoch_millis("2024-12-01"), epoch_millis("2024-12-02"))
-    assert found.count() == 21
+    assert (found.count(), monthly.month("2024-12").count()) == (21, 41)
     assert "EqualTo(event_type,a)" in physical_plan(found)
     assert rows_of(monthly.find(end_ms=0), "occurred_at") == [(-1,)]
     for file in tmp_path.glob("event_month=2024-12/*/*.parquet"):
