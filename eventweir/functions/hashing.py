@@ -25,7 +25,7 @@ def in_share(key_token: str, percent: int | str) -> str:
 
 
 def ring_shard(key_token: str, shards: Iterable[int], points_per_shard: int = POINTS_PER_SHARD) -> str:
-    """The shard that owns the first ring point at or after a token, wrapping round at the end."""
+    """The shard that owns the first ring point at or after a token, or else its very first point."""
     ring = sorted(
         (int(hashlib.md5(f"{shard}:{point}".encode(), usedforsecurity=False).hexdigest()[:8], 16), shard)
         for shard in shards

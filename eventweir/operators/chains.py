@@ -17,7 +17,7 @@ def follow(links: DataFrame, starts: DataFrame, scope: Sequence[str]) -> DataFra
 
     `links` has the `scope` columns, `node` and `next`; `starts` has the `scope` columns and `node`.
     The chains must end and must not meet. Each pass doubles the reach of a link, so a chain of n
-    nodes takes log2(n) passes.
+    nodes takes log2(n) passes, and each pass forgets the nodes that no link leads to.
     """
     on = [*scope, "node"]
     reached = materialize(starts.selectExpr(*on))
@@ -28,7 +28,8 @@ def follow(links: DataFrame, starts: DataFrame, scope: Sequence[str]) -> DataFra
         if not found:
             return reached
         reached = reached.unionByName(further)
-        halfway = leaps.selectExpr(*scope, "node AS origin", "next AS node")
+        reachable = leaps.selectExpr(*scope, "next AS node").unionByName(reached).distinct()
+        halfway = leaps.join(reachable, on, "left_semi").selectExpr(*scope, "node AS origin", "next AS node")
         leaps = materialize(attach(halfway, leaps, on, "inner").selectExpr(*scope, "origin AS node", "next"))
 
 

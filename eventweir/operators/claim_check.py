@@ -1,4 +1,4 @@
-"""Large payloads kept apart from their events, which carry a small reference instead."""
+"""A large payload kept apart from its event, which carries only its address."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def split_payloads(events: DataFrame, threshold_bytes: int = LARGE_PAYLOAD_BYTES
 
 
 def restore_payloads(slim: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Slim events with their `payload` again. Only those with a reference are joined; a lost blob is an error."""
+    """Slim events with their `payload` again. Only those with a `blob_url` are joined; a lost blob is an error."""
     inline = slim.where("blob_url IS NULL").selectExpr("*", "inline_payload AS payload")
     fetched = attach(slim.where("blob_url IS NOT NULL"), blobs.hint("merge"), ["blob_url"]).selectExpr(
         *slim.columns, "coalesce(payload, raise_error(concat('no blob at ', blob_url))) AS payload"

@@ -19,7 +19,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from eventweir.functions.literals import quoted
+from eventweir.functions.clock import SECOND_US, ceil_to
+from eventweir.functions.literals import is_one_of, quoted
 from eventweir.operators import metrics
 from eventweir.operators.relational import stack, summarize
 from eventweir.sources.scratch import materialize
@@ -53,7 +54,7 @@ class _Evaluator:
 
     def current(self, metric: str, where: Matchers = None, by: Sequence[str] = ()) -> DataFrame:
         """The latest value of each series, summed over those that agree in the labels `by`."""
-        values = metrics.spread_while_current(_select(self._validity, metric, where))
+        values = _select(self._current_values, metric, where)
         return summarize(values, [f"{_legend(by)} AS labels", "tick"], "sum(value) AS value")
 
     def quantile(
@@ -79,11 +80,22 @@ class _Evaluator:
 
     @cached_property
     def _increases(self) -> DataFrame:
-        return materialize(metrics.increases(self._samples_for("rate", "quantile")))
+        """Increases per second of scrape time, which no range of whole seconds can tell from the single ones."""
+        second = f"timestamp_micros({ceil_to('unix_micros(scraped_at)', SECOND_US)}) AS scraped_at"
+        grown = metrics.increases(self._samples_for("rate", "quantile"))
+        return materialize(summarize(grown, [*self._coarse_series(), second], "sum(increase) AS increase"))
 
     @cached_property
-    def _validity(self) -> DataFrame:
-        return materialize(metrics.validity(self._samples_for("current")))
+    def _current_values(self) -> DataFrame:
+        valid = metrics.validity(self._samples_for("current"))
+        coarse = valid.selectExpr(*self._coarse_series(), "scraped_at", "valid_until", "value")
+        current = metrics.spread_while_current(coarse)
+        return materialize(summarize(current, [*metrics.SERIES, "tick"], "sum(value) AS value"))
+
+    def _coarse_series(self) -> list[str]:
+        """Series without the labels that no panel looks at, so that panels don't pay for every instance."""
+        names = {name for selector in self._selectors for part in ("where", "by") for name in selector.get(part) or ()}
+        return ["metric", f"filter(labels, entry -> {is_one_of('entry.name', sorted({'le', *names}))}) AS labels"]
 
     def _samples_for(self, *operators: str) -> DataFrame:
         names = {selector["metric"] for selector in self._selectors if selector.get("op") in operators}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventweir.functions.literals import constant, count_below
+from eventweir.functions.literals import count_below
 from eventweir.operators.skew import rows_per_task
 from eventweir.sources.files import Folder
 from eventweir.sources.scratch import SPLITTABLE, output_folder, scratch_scope
@@ -20,7 +20,7 @@ from eventweir.sources.table import BatchId
 
 REPLAY_BATCHES_SETTING = "spark.eventweir.replayBatches"
 _MIN_SEGMENTS = 3
-_MAX_SEGMENTS = 2400
+_SAMPLES_PER_SEGMENT = 100
 _STREAM_ID = "stream-id"
 _POLL_SECONDS = 0.2
 
@@ -119,14 +119,14 @@ def replay_into(
 
 
 def _write_segments(rows: DataFrame, arrival: str, path: str) -> None:
-    fractions = constant([n / _MAX_SEGMENTS for n in range(_MAX_SEGMENTS)], "array<double>")
-    row_count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({arrival}, {fractions})").first()
+    row_count = rows.count()
     if not row_count:
         rows.write.parquet(f"{path}/segment=empty")
         return
     batch_rows = rows_per_task(rows) * rows.sparkSession.sparkContext.defaultParallelism
-    wanted = rows.sparkSession.conf.get(REPLAY_BATCHES_SETTING, str(max(_MIN_SEGMENTS, row_count // batch_rows)))
-    segments = min(int(wanted), _MAX_SEGMENTS)
-    ends = [quantiles[n * _MAX_SEGMENTS // segments] for n in range(1, segments)]
+    segments = int(rows.sparkSession.conf.get(REPLAY_BATCHES_SETTING, str(max(_MIN_SEGMENTS, row_count // batch_rows))))
+    sample = rows.selectExpr(arrival).sample(min(1.0, segments * _SAMPLES_PER_SEGMENT / row_count), seed=0)
+    times = sorted(row[0] for row in sample.collect())
+    ends = [times[(n * len(times) - 1) // segments] for n in range(1, segments)]
     segment = f"lpad({count_below(arrival, ends, 'bigint')}, 9, '0') AS segment"
     rows.selectExpr("*", segment).write.options(**SPLITTABLE).partitionBy("segment").parquet(path)
