@@ -10,7 +10,7 @@ from eventweir.operators.relational import first_per_key
 from eventweir.plans.registry import Registry
 from eventweir.sources.inputs import REQUEST_ORDER, Inputs, read_requests, read_table
 from eventweir.sources.publisher import REQUEST_KEY, Publisher
-from eventweir.sources.scratch import materialize, output_folder
+from eventweir.sources.scratch import materialize, output_folder, scratch_scope
 from eventweir.sources.table import load, seeded
 from eventweir.streaming import ingestion
 from eventweir.streaming.runner import replay_into
@@ -32,7 +32,8 @@ def ingest_request_outcomes(spark: SparkSession, data: Inputs, output: str | Non
 
 def _ingest(requests: DataFrame, registry: Registry, output: str | None) -> Publisher:
     publisher = Publisher(requests.sparkSession, output_folder(requests.sparkSession, output))
-    publisher.dispatch(materialize(ingest.check_requests(requests, registry)))
+    with scratch_scope(requests.sparkSession):
+        publisher.dispatch(materialize(ingest.check_requests(requests, registry)))
     return publisher
 
 

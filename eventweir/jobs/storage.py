@@ -16,7 +16,7 @@ from eventweir.operators import claim_check, storage
 from eventweir.operators.relational import first_per_key, stack, summarize
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, UPDATE_ORDER, Inputs, read_table
 from eventweir.sources.monthly_events import MonthlyEvents
-from eventweir.sources.scratch import materialize, materialize_and_measure, output_folder
+from eventweir.sources.scratch import materialize, materialize_and_measure, output_folder, scratch_scope
 from eventweir.sources.table import IntegrityError, Table, load, save, seeded
 from eventweir.streaming import sinks
 from eventweir.streaming.runner import replay_into
@@ -99,11 +99,13 @@ def sink_schema_evolution(spark: SparkSession, data: Inputs, output: str | None
     winners = events.unseen(firsts, ["event_id"]).selectExpr(
         "*", f"least(greatest(schema_version, 1), {max(SCHEMA_VERSIONS)}) AS layout"
     )
-    winners, layouts = materialize_and_measure(winners, "collect_set(layout)")
-    for layout in sorted(layouts):
-        events.append(storage.as_stored(winners.where(f"layout = {layout}"), *SCHEMA_VERSIONS[layout]))
-    columns = ["event_id", "event_type", "occurred_at", "source_dc", "source_region"]
-    return stack([events.read(), winners.select(*columns).limit(0)]).select(*columns)
+    with scratch_scope(spark):
+        winners, layouts = materialize_and_measure(winners, "collect_set(layout)")
+        for layout in sorted(layouts):
+            events.append(storage.as_stored(winners.where(f"layout = {layout}"), *SCHEMA_VERSIONS[layout]))
+    stored = events.read()
+    places = (name if name in stored.columns else f"string(NULL) AS {name}" for name in ("source_dc", "source_region"))
+    return stored.selectExpr("event_id", "event_type", "occurred_at", *places)
 
 
 def sink_reconciliation(

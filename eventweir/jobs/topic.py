@@ -12,7 +12,7 @@ from eventweir.operators.payloads import with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.skew import attach
 from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
-from eventweir.sources.scratch import materialize, output_folder
+from eventweir.sources.scratch import materialize, output_folder, scratch_scope
 from eventweir.sources.table import load, save
 from eventweir.streaming import monitors, sinks
 from eventweir.streaming.runner import replay, replay_into
@@ -105,10 +105,12 @@ def reshard_movement(spark: SparkSession, data: Inputs, shards: int = sharding.S
 def split_hot_keys(spark: SparkSession, data: Inputs, output: str | None = None, factor: float = 5) -> DataFrame:
     """Find users with far more than the mean load and write their records spread evenly over sub-shards."""
     folder = output_folder(spark, output)
-    user_records = materialize(_user_records(spark, data))
-    hot = save(sharding.hot_users(user_records, factor), f"{folder}/hot_users")
-    dealt = sharding.with_sub_shard(attach(user_records, hot, ["user_id"], "left_semi"))
-    return sharding.sub_shard_loads(hot, save(dealt, f"{folder}/hot_records", partition_by="sub_shard"))
+    with scratch_scope(spark):
+        user_records = materialize(_user_records(spark, data))
+        hot = save(sharding.hot_users(user_records, factor), f"{folder}/hot_users")
+        dealt = sharding.with_sub_shard(attach(user_records, hot, ["user_id"], "left_semi"))
+        placed = save(dealt, f"{folder}/hot_records", partition_by="sub_shard")
+    return sharding.sub_shard_loads(hot, placed)
 
 
 def top_users_by_volume(spark: SparkSession, data: Inputs, places: int = 20) -> DataFrame:

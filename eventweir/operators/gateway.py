@@ -20,6 +20,7 @@ from eventweir.operators.skew import attach
 ALLOWED_NETWORKS = ("127.0.0.0/8", "10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16")
 # The percentages of clients that a rollout passes through.
 ROLLOUT_STAGES = (5, 10, 25, 50, 100)
+# What a client may send: this many requests in this many seconds.
 REQUEST_LIMIT = 10
 LIMIT_SECONDS = 60
 

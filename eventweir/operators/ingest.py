@@ -11,11 +11,13 @@ from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
 from eventweir.sources.inputs import EVENT_FIELDS
 
+# The largest request body that the service reads.
 MAX_BODY_BYTES = 10 * 1024**2
 
 REQUEST_FIELDS = ("request_id", "received_at", "client_ip", "http_method", "traceparent")
 PUBLISHED_FIELDS = ("event_id", "request_id", "topic", "event_type", "occurred_at", "payload", "currency")
 
+# The error texts, statuses and result codes that the service's clients know, in the order of the checks.
 _WRONG_METHOD = "method not allowed"
 _UNREADABLE_BODY = "invalid payload"
 _TRANSPORT_ERROR = f"""CASE

@@ -14,6 +14,7 @@ from eventweir.functions.web import endpoint
 from eventweir.operators.percentiles import in_ms, percentiles
 from eventweir.operators.relational import summarize
 
+# The objectives, the response time that counts as fast, and the minutes of an average month.
 AVAILABILITY_OBJECTIVE = 0.999
 AVAILABILITY_AGREEMENT = 0.995
 LATENCY_OBJECTIVE = 0.99

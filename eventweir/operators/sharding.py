@@ -11,6 +11,7 @@ from eventweir.operators.relational import stack, summarize, with_scalar
 from eventweir.operators.scans import over_earlier, total
 from eventweir.sources.inputs import RECORD_ORDER
 
+# The topic's partitions, the shards on the ring, and the sub-shards that a hot user is spread over.
 PARTITIONS = 12
 SHARDS = 12
 SUB_SHARDS = 8

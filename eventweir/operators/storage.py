@@ -9,6 +9,7 @@ from eventweir.operators.relational import first_per_key, last_per_key, summariz
 from eventweir.operators.skew import attach
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, UPDATE_ORDER
 
+# The width of the event table's id and type columns.
 MAX_KEY_CHARACTERS = 255
 COUNT_FIELDS = ("event_type", "window_start", "event_count")
 REGIONAL_COUNT_KEY = ("region_name", "event_type", "window_start")

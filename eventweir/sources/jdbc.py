@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows per INSERT, and the most connections that write at once.
 BATCH_ROWS = 5000
 CONNECTIONS = 12
 

@@ -82,18 +82,28 @@ def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFram
     """
     spark = rows.sparkSession
     feed = Folder(spark, folder)
-    if not feed.has("waiting"):
+    is_new = not feed.has("waiting")
+    if is_new:
         draft = f"draft-{uuid4().hex}"
         _write_segments(rows, arrival, f"{feed.path}/{draft}")
         feed.make("released")
         feed.move(draft, "waiting")
-    writers = [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs]
+    segments = [name.removeprefix("waiting/") for name in feed.find("waiting/segment=*")]
+    _release_in_turn(feed, segments, [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs])
+    if is_new:
+        for segment in segments:
+            feed.remove(f"released/{segment}")
+
+
+def _release_in_turn(feed: Folder, segments: list[str], writers: list[DataStreamWriter]) -> None:
+    """Where a folder doesn't move all at once, the jobs are stopped while it does."""
     queries: list[StreamingQuery] = []
     try:
-        for segment in feed.find("waiting/segment=*") or [None]:
+        for segment in segments or [None]:
             if segment:
-                feed.move(segment, segment.replace("waiting", "released", 1))
-            queries.extend(writer.start() for writer in writers[len(queries) :])
+                feed.move(f"waiting/{segment}", f"released/{segment}")
+            if not queries:
+                queries.extend(writer.start() for writer in writers)
             for query in queries:
                 query.processAllAvailable()
                 if not query.isActive:
