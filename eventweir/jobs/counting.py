@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,13 @@ def late_arrivals(spark: SparkSession, data: Inputs, output: str | None = None)
     return stored
 
 
+def grace_period_tradeoff(
+    spark: SparkSession, data: Inputs, grace_seconds: Sequence[int] = (0, 60, 300, 3600, 86_400)
+) -> DataFrame:
+    """Show how many events of each type the counts would still lose under each grace period, to help choose one."""
+    return windows.losses_by_grace(windows.as_events(_times(spark, data)), RECORD_ORDER, grace_seconds)
+
+
 def rebuild_window_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Recount the stored events, late ones included, and swap the result in if it accounts for every row."""
     events = read_table(spark, data, "raw_events")

@@ -45,6 +45,11 @@ def retention_loss(spark: SparkSession, data: Inputs, retention_hours: int = con
     return consumers.unread_and_expired(_records(spark, data), _commits(spark, data), retention_hours)
 
 
+def topic_capacity_plan(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Measure the daily peaks and the retained volume that brokers and partitions have to be sized for."""
+    return consumers.daily_capacity(_records(spark, data))
+
+
 def compact_topic(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Write the topic with only the newest record of each key, and return the records that remain."""
     remaining = save(consumers.compacted(_records(spark, data)), f"{output_folder(spark, output)}/compacted")

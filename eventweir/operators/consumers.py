@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventweir.functions.clock import HOUR_US, SECOND_US
+from eventweir.functions.clock import DAY_SECONDS, HOUR_US, SECOND_US, period_start, utc_day
 from eventweir.functions.literals import quoted
 from eventweir.functions.web import entries_named
 from eventweir.operators.relational import last_per_key, stack, summarize, with_scalar
@@ -103,6 +103,31 @@ def unread_and_expired(records: DataFrame, commits: DataFrame, retention_hours:
     )
 
 
+def daily_capacity(records: DataFrame, retention_days: int = RETENTION_HOURS // 24) -> DataFrame:
+    """Per day, the mean and peak load on the topic and its busiest partition, and the bytes that retention holds."""
+    partitions = summarize(
+        records,
+        [f"{period_start('appended_at', SECOND_US)} AS second", "partition_id"],
+        "count(*) AS arrivals",
+        "coalesce(sum(octet_length(payload)), 0) AS bytes",
+    )
+    seconds = summarize(
+        partitions, ["second"], "max(arrivals) AS busiest", "sum(arrivals) AS arrivals", "sum(bytes) AS bytes"
+    )
+    days = summarize(
+        seconds,
+        [f"{utc_day('second')} AS day"],
+        "sum(arrivals) AS records",
+        "sum(bytes) AS payload_bytes",
+        f"sum(arrivals) / {DAY_SECONDS} AS mean_records_per_second",
+        "max(arrivals) AS peak_records_per_second",
+        "max(busiest) AS peak_partition_records_per_second",
+        "max(bytes) AS peak_bytes_per_second",
+    )
+    retained = f"sum(payload_bytes) OVER (ORDER BY day RANGE {retention_days - 1} PRECEDING) AS retained_bytes"
+    return days.selectExpr("*", retained)
+
+
 def undelivered_requests(logs: DataFrame, records: DataFrame, deadline_seconds: int = 30) -> DataFrame:
     """Accepted requests whose trace reached the topic after the deadline ('delayed') or never ('lost').
 

@@ -17,12 +17,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sweep_claims(batches: Iterator[pa.RecordBatch], lifetime: int) -> Iterator[pa.RecordBatch]:
+def sweep_claims(batches: Iterator[pa.RecordBatch], key: str, lifetime: int) -> Iterator[pa.RecordBatch]:
     """Add `claim_start` and `opens_claim` to rows sorted by key and `instant`."""
     start = 0
-    for batch in batches:
+    for batch, opens in _with_key_openings(batches, key):
         starts, openings = [], []
-        for opens_key, instant in zip(_values(batch, "opens_key"), _values(batch, "instant")):
+        for opens_key, instant in zip(opens.tolist(), batch["instant"].to_numpy().tolist()):
             opens_claim = opens_key or instant - start >= lifetime
             if opens_claim:
                 start = instant
@@ -32,7 +32,7 @@ def sweep_claims(batches: Iterator[pa.RecordBatch], lifetime: int) -> Iterator[p
         yield with_starts.append_column("opens_claim", pa.array(openings, pa.bool_()))
 
 
-def sweep_repeats(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[pa.RecordBatch]:
+def sweep_repeats(batches: Iterator[pa.RecordBatch], key: str, horizon: int) -> Iterator[pa.RecordBatch]:
     """Add `is_repeat` to rows sorted by key and arrival: whether a kept time lies at most `horizon` before.
 
     Time is cut into cells of one horizon. Only the earliest kept time of a row's own cell and the
@@ -40,8 +40,7 @@ def sweep_repeats(batches: Iterator[pa.RecordBatch], horizon: int) -> Iterator[p
     Keys with a single row, which are nearly all, are skipped.
     """
     earliest, latest = {}, {}
-    for batch in batches:
-        opens = batch["opens_key"].to_numpy(zero_copy_only=False)
+    for batch, opens in _with_key_openings(batches, key):
         rows = np.flatnonzero(~(opens & np.append(opens[1:], False)))
         is_repeat = np.zeros(len(batch), bool)
         times = batch["occurred_at"].to_numpy()
@@ -108,8 +107,13 @@ def critical_spans(spans: pa.Table) -> pa.Table:
     return pa.table(path).filter(on_path)
 
 
-def _values(batch: pa.RecordBatch, name: str) -> list:
-    return batch[name].to_numpy(zero_copy_only=False).tolist()
+def _with_key_openings(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch, and for each of its rows whether it is the first of its key."""
+    last_key = None
+    for batch in filter(len, batches):
+        keys = batch[key]
+        yield batch, np.append(keys[0] != last_key, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False))
+        last_key = keys[-1]
 
 
 def _link(spans: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from eventweir.operators.skew import SplitRows, key_hash, rows_per_task, split_o
 # A sweep streams its rows, so a task can take this many times what it could hold in memory.
 _SWEEP_ALLOWANCE = 8
 
-Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
 
 def split_for_sweep(rows: DataFrame, keys: Sequence[str], sampled_from: DataFrame | None = None) -> SplitRows:
@@ -22,10 +23,7 @@ def split_for_sweep(rows: DataFrame, keys: Sequence[str], sampled_from: DataFram
 
 
 def sweep(rows: DataFrame, key: str, order: Sequence[str], kernel: Kernel, added_columns: str) -> DataFrame:
-    """Stream rows through `kernel`, each key's together and in order, with `opens_key` true for the first."""
-    hashed = rows.selectExpr("*", f"{key_hash([key])} AS _hash")
-    flagged = hashed.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _hash, {key} ORDER BY {', '.join(order)}) = 1 AS opens_key"
-    )
-    schema = StructType([*flagged.schema, *StructType.fromDDL(added_columns)])
-    return flagged.sortWithinPartitions("_hash", key, *order).mapInArrow(kernel, schema).drop("_hash", "opens_key")
+    """Stream rows through `kernel`, each key's together and in order. Nothing holds a whole key in memory."""
+    hashed = rows.repartition(key).selectExpr("*", f"{key_hash([key])} AS _hash")
+    in_order = hashed.sortWithinPartitions("_hash", key, *order).drop("_hash")
+    return in_order.mapInArrow(partial(kernel, key=key), StructType([*rows.schema, *StructType.fromDDL(added_columns)]))

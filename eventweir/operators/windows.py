@@ -83,6 +83,18 @@ def late_events(events: DataFrame, order: Sequence[str], window_ms: int = MINUTE
     return late.selectExpr("*", f"try_subtract(stream_time, window_start + {window_ms}) AS late_by_ms")
 
 
+def losses_by_grace(
+    events: DataFrame, order: Sequence[str], grace_seconds: Sequence[int], window_ms: int = MINUTE_MS
+) -> DataFrame:
+    """Per type and grace period, the events that would still be lost if windows stayed open that much longer."""
+    missed_by = f"coalesce(try_subtract(stream_time, window_start + {window_ms}), {~SMALLEST_BIGINT})"
+    losses = ", ".join(f"{grace}, count_if(is_late AND {missed_by} >= {grace * 1000})" for grace in grace_seconds)
+    marked = mark_late(events, order, "event_type", window_ms)
+    types = summarize(marked, ["event_type"], "count(*) AS events", f"map({losses}) AS losses")
+    per_grace = types.selectExpr("event_type", "explode(losses) AS (grace_seconds, lost)", "events")
+    return per_grace.selectExpr("*", "lost / events AS lost_share")
+
+
 def running_counts(events: DataFrame, order: Sequence[str], window_ms: int = MINUTE_MS) -> DataFrame:
     """Each on-time event with `running_count`, its window's count once the event is included."""
     on_time = mark_late(events, order, "event_type", window_ms).where("NOT is_late")

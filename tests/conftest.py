@@ -29,9 +29,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session in which a few dozen rows already count as a hot key, in a time zone far from UTC."""
+    """A session in which a few dozen rows are a hot key, with tiny Arrow batches and an odd time zone."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "8")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 
