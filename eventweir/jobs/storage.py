@@ -160,7 +160,7 @@ def claim_check_payloads(
     """Move large payloads to a blob table and prove, by checksum, that each can be restored from what was written."""
     folder = output_folder(spark, output)
     slim, blobs = claim_check.split_payloads(read_table(spark, data, "raw_events"), threshold_bytes)
-    stored_blobs = save(blobs, f"{folder}/blobs")
+    stored_blobs = save(blobs, f"{folder}/blobs", write_options=claim_check.BLOB_WRITE_OPTIONS)
     restored = claim_check.restore_payloads(save(slim, f"{folder}/slim_events"), stored_blobs)
     return restored.selectExpr("event_id", "size_bytes", "inline_payload", "blob_url", "md5(payload) AS restored_md5")
 

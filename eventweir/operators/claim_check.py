@@ -8,6 +8,8 @@ from eventweir.operators.relational import stack
 from eventweir.operators.skew import attach
 
 LARGE_PAYLOAD_BYTES = 100 * 1024
+# Spark reads thousands of rows of a row group at once, which for blobs would be gigabytes.
+BLOB_WRITE_OPTIONS = {"parquet.block.row.count.limit": "100"}
 
 # Blobs are addressed by content, so a payload that many events share is stored once.
 _BLOB_URL = "concat('blob:sha256:', sha2(payload, 256))"

@@ -9,7 +9,7 @@ it contains, which makes a replayed batch harmless. A table has one writer at a
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -81,10 +81,12 @@ class Table:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self._sort_by = sort_by
         self._file_format = file_format
+        self._write_options = write_options or {}
         self._root = Folder(spark, path)
         self._newest_seen = _Version()
         self._written_here: set[str] = set()
@@ -229,9 +231,10 @@ class Table:
             rows = rows.sortWithinPartitions(*self._partition_columns, *self._sort_by)
         if self._partition_columns:
             labelled = rows.selectExpr("*", f"'{name}' AS {_COMMIT}")
-            labelled.write.save(self._root.path, self._file_format, "append", [*self._partition_columns, _COMMIT])
+            writer, path = labelled.write.mode("append").partitionBy(*self._partition_columns, _COMMIT), self._root.path
         else:
-            rows.write.save(f"{self._root.path}/{_COMMIT}={name}", self._file_format)
+            writer, path = rows.write, f"{self._root.path}/{_COMMIT}={name}"
+        writer.save(path, self._file_format, **self._write_options)
         folders = self._commit_folders(name)
         self._written_here.update(folders)
         return _Commit(folders, merges)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from functools import partial
-from threading import Event
+from threading import Event, Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,8 @@ _MIN_SEGMENTS = 3
 _SAMPLES_PER_SEGMENT = 100
 _STREAM_ID = "stream-id"
 _POLL_SECONDS = 0.2
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 def each_batch(rows: DataFrame, state: str, handle: Callable[[DataFrame, BatchId], object]) -> DataStreamWriter:
@@ -89,13 +91,14 @@ def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFram
         feed.make("released")
         feed.move(draft, "waiting")
     segments = [name.removeprefix("waiting/") for name in feed.find("waiting/segment=*")]
-    _release_in_turn(feed, segments, [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs])
+    writers = [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs]
+    _release_in_turn(spark, feed, segments, writers)
     if is_new:
         for segment in segments:
             feed.remove(f"released/{segment}")
 
 
-def _release_in_turn(feed: Folder, segments: list[str], writers: list[DataStreamWriter]) -> None:
+def _release_in_turn(spark: SparkSession, feed: Folder, segments: list[str], writers: list[DataStreamWriter]) -> None:
     """Where a folder doesn't move all at once, the jobs are stopped while it does."""
     queries: list[StreamingQuery] = []
     try:
@@ -103,7 +106,7 @@ def _release_in_turn(feed: Folder, segments: list[str], writers: list[DataStream
             if segment:
                 feed.move(f"waiting/{segment}", f"released/{segment}")
             if not queries:
-                queries.extend(writer.start() for writer in writers)
+                queries.extend(_start_with_a_partition_per_core(spark, writer) for writer in writers)
             for query in queries:
                 query.processAllAvailable()
                 if not query.isActive:
@@ -114,6 +117,20 @@ def _release_in_turn(feed: Folder, segments: list[str], writers: list[DataStream
         _stop_all(queries)
 
 
+def _start_with_a_partition_per_core(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A segment is one task's worth of rows per core, and Spark never merges surplus partitions of state.
+
+    A query copies the session's settings as it starts, so the session gets its own value back at once.
+    """
+    with _STARTING:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def _stop_all(queries: list[StreamingQuery]) -> None:
     while queries:
         queries.pop().stop()

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventweir.jobs import counting, gateway, load_tests, storage
@@ -79,6 +80,13 @@ def test_shared_payloads_are_stored_once_and_a_lost_blob_is_noticed(spark):
         restore_payloads(slim, blobs.limit(0)).collect()
 
 
+def test_blobs_are_written_in_small_row_groups(spark, tmp_path):
+    data = write_tables(tmp_path / "data", {"raw_events": [(str(n), "click", 0, str(n)) for n in range(250)]})
+    storage.claim_check_payloads(spark, data, tmp_path / "out", threshold_bytes=1)
+    files = [pq.read_metadata(file) for file in tmp_path.glob("out/blobs/*/*.parquet")]
+    assert max(file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)) <= 100
+
+
 def test_shards_that_are_gone_or_unreadable_are_recorded_and_empty_ones_answer(spark, tmp_path):
     events = frame(spark, "raw_events", [(f"e{n}", "click", n, "{}") for n in range(3)])
     stores = spread_events(events, f"{tmp_path}/stores", shards=5)

@@ -74,6 +74,17 @@ def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, tmp_path, mo
     assert [row for batch in batches for row in batch] == [(n,) for n in range(90)]
 
 
+def test_a_replay_uses_no_more_partitions_than_cores_and_leaves_the_session_alone(spark, tmp_path):
+    session, setting, seen = spark.newSession(), "spark.sql.shuffle.partitions", set()
+    session.conf.set(setting, "2000")
+
+    def job(rows):
+        return each_batch(rows, f"{tmp_path}/state", lambda batch, _: seen.add(batch.sparkSession.conf.get(setting)))
+
+    replay(session.range(9), "id", f"{tmp_path}/feed", job)
+    assert (seen, session.conf.get(setting)) == ({str(spark.sparkContext.defaultParallelism)}, "2000")
+
+
 def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/source")
     stop, table = Event(), Table(spark, tmp_path / "sink")
