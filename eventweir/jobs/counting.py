@@ -14,7 +14,7 @@ from eventweir.operators import dedup, forecast, storage, windows
 from eventweir.operators.payloads import with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.plans.processors import first_sighting
-from eventweir.plans.topology import DEDUPLICATED_COUNTS, Step, StepRegistry, Topology
+from eventweir.plans.topology import DEDUPLICATED_COUNTS, Step, StepRegistry, Topology, checked_topologies
 from eventweir.session import side_by_side
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, Inputs, read_table
 from eventweir.sources.kafka import with_key_and_value
@@ -22,6 +22,7 @@ from eventweir.sources.scratch import output_folder, scratch_scope
 from eventweir.sources.table import IntegrityError, Table, load, save
 from eventweir.streaming import counts
 from eventweir.streaming.runner import replay_into
+from eventweir.streaming.state import STATE_TTL_SECONDS
 
 _ARRIVAL = RECORD_ORDER[0]
 _RECORD_ID = ("partition_id", "record_offset")
@@ -41,24 +42,28 @@ def window_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     return DEDUPLICATED_COUNTS.count(_records(spark, data))
 
 
-def stream_window_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def stream_window_counts(
+    spark: SparkSession, data: Inputs, output: str | None = None, state_ttl_seconds: float | None = STATE_TTL_SECONDS
+) -> DataFrame:
     """Stream the topic through the stream processor and return the count table that it keeps."""
-    sink = replay_into(_records(spark, data).drop("payload"), _ARRIVAL, output, counts.topology_counts)
+    records = _records(spark, data).drop("payload")
+    sink = replay_into(records, _ARRIVAL, output, counts.topology_counts, state_ttl_seconds=state_ttl_seconds)
     return load(spark, sink).drop("updated_at")
 
 
 def configured_topology_counts(
-    spark: SparkSession, data: Inputs, output: str | None = None, topologies: str | None = None
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    topologies: str | None = None,
+    steps: StepRegistry | None = None,
 ) -> DataFrame:
     """Run every counting job that the `topologies` file defines, each into a table of its own."""
-    documents = load_config(spark, topologies, "topologies.json")["topologies"]
-    definitions = [Topology.from_document(document) for document in documents]
-    for topology in definitions:
-        topology.resolve()
+    definitions = checked_topologies(load_config(spark, topologies, "topologies.json")["topologies"], steps)
     records, folder = _records(spark, data), output_folder(spark, output)
 
     def run(topology: Topology) -> DataFrame:
-        return save(topology.count(records), f"{folder}/{topology.name}").selectExpr(
+        return save(topology.count(records, steps), f"{folder}/{topology.name}").selectExpr(
             f"{quoted(topology.name)} AS definition", f"{topology.group} AS group_value", "window_start", "event_count"
         )
 
@@ -87,9 +92,12 @@ def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | No
     return load(spark, sink).selectExpr("event_type", "window_start", "event_count AS active_users")
 
 
-def stream_dedup_events(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def stream_dedup_events(
+    spark: SparkSession, data: Inputs, output: str | None = None, state_ttl_seconds: float | None = STATE_TTL_SECONDS
+) -> DataFrame:
     """Stream the topic into a log without the repeats of an event id within 24 hours of event time."""
-    sink = replay_into(_records(spark, data), _ARRIVAL, output, counts.deduplicated_log)
+    records = _records(spark, data)
+    sink = replay_into(records, _ARRIVAL, output, counts.deduplicated_log, state_ttl_seconds=state_ttl_seconds)
     return load(spark, sink).select(*_RECORD_ID, "event_id", "event_type", "occurred_at")
 
 

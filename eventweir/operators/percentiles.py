@@ -40,7 +40,8 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, **fractions: f
     holds_a_rank = " OR ".join(f"({at} > below - 1 AND {at} < below + bin_size)" for at in positions.values())
     candidates = attach(binned, materialize(bins.where(holds_a_rank)), [*keys, "bin"], "inner")
 
-    ranked = summarize(candidates, [*keys, "bin", "below", "group_size", "value"], "count(*) AS copies").selectExpr(
+    distinct_values = summarize(candidates, [*keys, "bin", "below", "group_size", "value"], "count(*) AS copies")
+    ranked = distinct_values.repartition(*keys).selectExpr(
         "*", f"below + sum(copies) OVER (PARTITION BY {group}, bin ORDER BY value) AS ranks_through"
     )
     results = (f"{_interpolated(at)} AS {name}" for name, at in positions.items())

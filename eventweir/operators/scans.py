@@ -26,7 +26,11 @@ _MAX_SLICES = 32_768
 
 
 class Scan(NamedTuple):
-    """An aggregate of `value`, as SQL templates for its three uses."""
+    """An aggregate of `value` as three SQL templates.
+
+    `running` is its window function, `per_slice` sums up a whole slice, and `combined` merges the
+    result `near`, from a row's own slice, with the result `far`, from all slices before.
+    """
 
     value: str
     running: str

@@ -143,4 +143,15 @@ class Topology:
         return count_on_time(passed, RECORD_ORDER, self.group, self.window_ms)
 
 
+def checked_topologies(documents: Sequence[Config], registry: StepRegistry | None = None) -> list[Topology]:
+    """Definitions that are known to be runnable together, so that none fails after others have started."""
+    topologies = [Topology.from_document(document) for document in documents]
+    names = [topology.name for topology in topologies]
+    for topology in topologies:
+        if names.count(topology.name) > 1:
+            raise ValueError(f"several topologies are named {topology.name!r}")
+        topology.resolve(registry)
+    return topologies
+
+
 DEDUPLICATED_COUNTS = Topology("deduplicated", [Step("dedup")])

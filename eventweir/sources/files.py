@@ -40,7 +40,8 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The relative names of the entries that match a glob pattern, sorted."""
-        return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in self._matches(pattern))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._entry(name))

@@ -3,8 +3,6 @@
 from fractions import Fraction
 from random import Random
 
-import pytest
-
 from eventweir.operators import scans
 from eventweir.operators.chains import climb, follow
 from eventweir.operators.claims import with_claims
@@ -100,10 +98,12 @@ def test_chains_are_followed_to_their_end_and_loops_are_left_out(spark):
     assert rows_of(follow(links, starts, ["scope"])) == [(0, n) for n in range(3, 21)]
 
 
-@pytest.mark.parametrize(("lifetime", "span"), [(10, 400), (100, 250)])
-def test_claims_open_where_a_loop_would_open_them(either_spark, lifetime, span):
-    random = Random(span)
-    rows = sorted((key, random.randrange(-span, span), n) for n, key in enumerate(skewed_keys(random, 600)))
+def test_claims_open_where_a_loop_would_open_them(either_spark):
+    random, lifetime = Random(4), 10
+    instants = [
+        (f"{key}/{span}", random.randrange(-span, span)) for span in (25, 400) for key in skewed_keys(random, 600)
+    ]
+    rows = sorted((*instant, n) for n, instant in enumerate(instants))
     starts, expected = {}, []
     for key, instant, n in rows:
         opens = key not in starts or instant >= starts[key] + lifetime
@@ -121,10 +121,13 @@ def kept_by_loop(events, horizon):
     return sorted(kept)
 
 
-@pytest.mark.parametrize("drift", [-1, 0, 1])
-def test_repeats_are_dropped_as_a_loop_would_drop_them(either_spark, drift):
-    random = Random(drift)
-    events = [(key, drift * n // 4 + random.randrange(-60, 60), n) for n, key in enumerate(skewed_keys(random, 600))]
+def test_repeats_are_dropped_as_a_loop_would_drop_them(either_spark):
+    random = Random(5)
+    events = [
+        (f"{key}/{drift}", drift * n // 4 + random.randrange(-60, 60), 3 * n + drift)
+        for drift in (-1, 0, 1)
+        for n, key in enumerate(skewed_keys(random, 600))
+    ]
     kept = drop_repeats(frame(either_spark, "event_id STRING, occurred_at BIGINT, n BIGINT", events), ["n"], 9)
     assert rows_of(kept) == kept_by_loop(events, 9)
 

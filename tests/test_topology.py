@@ -3,7 +3,7 @@
 import pytest
 
 from eventweir.operators.windows import as_events, late_events
-from eventweir.plans.topology import Step, StepRegistry, Topology, UnknownStepError
+from eventweir.plans.topology import Step, StepRegistry, Topology, UnknownStepError, checked_topologies
 from eventweir.sources.inputs import RECORD_ORDER
 from eventweir.sources.table import load
 from eventweir.streaming.counts import topology_counts
@@ -29,6 +29,13 @@ def test_a_definition_defaults_to_one_minute_by_type_and_warns_of_unknown_fields
 def test_an_unknown_step_fails_by_name_before_any_reading():
     with pytest.raises(UnknownStepError, match="'enrich'"):
         Topology("broken", [Step("dedup"), Step("enrich")]).count(records=None)
+    with pytest.raises(UnknownStepError, match="'enrich'"):
+        checked_topologies([{"name": "fine"}, {"name": "broken", "steps": [{"type": "enrich"}]}])
+
+
+def test_definitions_that_would_share_a_sink_are_refused():
+    with pytest.raises(ValueError, match="'twin'"):
+        checked_topologies([{"name": "twin"}, {"name": "twin", "window_minutes": 5}])
 
 
 def test_the_last_registration_of_a_step_wins(spark):
