@@ -66,9 +66,13 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """`read_table` for costly work per row: a table too small to give every core a split is dealt out first."""
-    rows, cores = read_table(spark, inputs, table), spark.sparkContext.defaultParallelism
-    size = Folder(spark, locate(inputs, table)).size_bytes()
+    """`read_table` for costly work per row; see `deal_out`."""
+    return deal_out(read_table(spark, inputs, table), locate(inputs, table))
+
+
+def deal_out(rows: DataFrame, location: str) -> DataFrame:
+    """Spread the rows read from `location` over the cores if it is too small to give each a split."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, Folder(rows.sparkSession, location).size_bytes()
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows
 
