@@ -4,87 +4,86 @@ Spark's JSON functions are lenient in ways that validation can't accept: they ig
 the first value, read "7" as 7, disagree about repeated keys and rewrite numbers. Here a text is
 JSON only if it is exactly one well-formed value, and of a repeated key the first counts.
 
-An object is cut into its top-level `members`, and a `member` is its JSON text exactly as it was
-written. One regular expression checks and cuts ordinary objects in a single pass. For deeply
-nested objects and escaped keys, Spark's parser does the checking, up to its limit of 1,000 levels.
+A text is cut at its keys, and Spark's parser reads it with each key replaced by its place. That
+checks the text and tells which keys are at the top level. The `members` are then taken from the
+cuts exactly as they were written. Time is linear in the size of the text, and there is no limit on
+depth or on the length of keys, strings and numbers.
 """
 
 from __future__ import annotations
 
-from eventweir.functions.literals import quoted
+from eventweir.functions.literals import let, quoted
 
 # The tokens of JSON (RFC 8259), written so that matching never backtracks.
-_SPACE = r"(?>[ \t\r\n]*)"
+_SPACE = r"[ \t\r\n]*+"
 _PLAIN_TEXT = r'(?>[^"\\\x00-\x1f]*)'
 _STRING = rf'"{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN_TEXT})*+"'
-_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null"
 
-_ORDINARY_DEPTH = 4
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# A control character, which JSON text can't contain, and a prefix that no JSON value starts with.
-_SEPARATOR = r"\u0001"
-_KEY_MARK = ":"
+_NO_LIMITS = ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+_STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken', {_NO_LIMITS})"""
+# A control character, which JSON text can't contain.
+_MARK = r"\u0001"
 
 
-def _value_pattern(depth: int) -> str:
-    """Matches one JSON value of at most `depth` levels."""
-    if not depth:
-        return f"(?>{_SCALAR})"
-    item = f"{_value_pattern(depth - 1)}{_SPACE}"
-    an_object = rf'\{{{_SPACE}(?:{_STRING}{_SPACE}:{_SPACE}{item}(?:,{_SPACE}(?=")|(?=\}})))*+\}}'
-    an_array = rf"\[{_SPACE}(?:{item}(?:,{_SPACE}(?!\])|(?=\])))*+\]"
-    return f"(?>{_SCALAR}|{an_object}|{an_array})"
+def _cut(text: str) -> str:
+    """Pieces that add up to the text. Those in odd places are its keys, at any depth, and a closing brace."""
+    last_brace = rf"\}}{_SPACE}\z"
+    up_to_key = rf'\G((?:(?>[^"}}]+)|(?!{last_brace})\}}|{_STRING}(?!{_SPACE}:))*+)({_STRING}|{last_brace})'
+    marked = f"regexp_replace({text}, r'{up_to_key}', '$1{_MARK}$2{_MARK}')"
+    return f"IF(contains({text}, '{_MARK}'), NULL, split({marked}, '{_MARK}'))"
 
 
-def is_well_formed(text: str) -> str:
-    """Whether `text` is exactly one JSON value: only then is the second element of `[text, hash]` its hash."""
-    seal = f"string(xxhash64({text}))"
-    return f"(get(from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STRICT}), 1) <=> {seal})"
+def _parsed(fields: str, result: str) -> str:
+    """`result` of what Spark's parser makes of `_pieces`; null unless they are exactly one JSON value.
 
+    Each member's value is wrapped in an object of its own, which the parser checks and skips
+    whatever it holds. The text has no keys of its own left, so it can't forge `ended`.
+    """
+    is_first = r"endswith(rtrim(' \t\r\n', _pieces[_at - 1]), '{')"
+    numbered = f"""concat(IF({is_first}, '"', '"":0{_MARK},"'), _at, '":{{""')"""
+    joined = f"""array_join(transform(_pieces,
+        (_piece, _at) -> IF(_at % 2 = 1 AND startswith(_piece, '"'), {numbered}, _piece)), '')"""
+    closed = rf"replace(regexp_replace(replace({joined}, '}}', '}}}}'), r'(\{{{_SPACE}\}})\}}', '$1'), '{_MARK}', '}}')"
+    sealed = f"""concat('{{"value":', {closed}, ',"ended":true}}')"""
+    parsed = f"from_json({sealed}, '{fields}ended BOOLEAN, broken STRING', {_STRICT})"
+    return let("_parsed", parsed, f"IF(_parsed.ended AND _parsed.broken IS NULL, {result}, NULL)")
 
-def is_object(text: str) -> str:
-    """Whether `text` is exactly one JSON object."""
-    return rf"({text} RLIKE r'\A{_SPACE}\{{' AND {is_well_formed(text)})"
+
+def _with_top_level(text: str, result: str) -> str:
+    """`result` of an object's `_pieces` and the `_places` of its top-level keys; null for any other text."""
+    places = _parsed("value MAP<STRING, STRUCT<unused: INT>>, ", "CAST(map_keys(_parsed.value) AS ARRAY<INT>)")
+    return let("_pieces", _cut(text), let("_places", places, f"IF(_places IS NULL, NULL, {result})"))
 
 
-def cut(text: str) -> str:
-    """The costly half of `members`, to be computed as a column of its own. It ends in '}' if it succeeded."""
-    opening = rf"(?:\A{_SPACE}\{{|(?!\A),){_SPACE}"
-    one_member = rf'{opening}"({_PLAIN_TEXT})"{_SPACE}:{_SPACE}({_value_pattern(_ORDINARY_DEPTH)}){_SPACE}'
-    member_or_rest = rf"{one_member}(?:(\}}){_SPACE}\z|)|(?s:.+)"
-    parts = f"{_SEPARATOR}{_KEY_MARK}$1{_SEPARATOR}$2{_SEPARATOR}$3"
-    return f"split(regexp_replace({text}, r'{member_or_rest}', '{parts}'), '{_SEPARATOR}')"
+def is_well_formed(text: str) -> str:
+    """Whether `text` is exactly one JSON value."""
+    return f"({let('_pieces', _cut(text), _parsed('', 'true'))} IS NOT NULL)"
 
 
-def members(text: str, cut_text: str) -> str:
-    """An object's top level as an array in which each marked key precedes its value; null for any other text."""
-    return f"""CASE WHEN element_at({cut_text}, -1) = '}}' THEN {cut_text}
-        WHEN {is_object(text)} THEN {_members_at_any_depth(text)} END"""
+def is_object(text: str) -> str:
+    """Whether `text` is exactly one JSON object."""
+    return rf"({text} RLIKE r'\A{_SPACE}\{{' AND {is_well_formed(text)})"
 
 
-def _members_at_any_depth(text: str) -> str:
-    """Cut a well-formed object at the byte positions of its outermost punctuation."""
-    tokens = rf"""regexp_extract_all({text}, r'[\[\]{{}}:,]|(?:{_STRING}|[^"\[\]{{}}:,]++)++', 0)"""
-    advance = """(seen, token) -> named_struct(
-        'depth', seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
-        'bytes', seen.bytes + octet_length(token),
-        'cuts', IF(seen.depth = 0 AND token = '{' OR seen.depth = 1 AND token IN (':', ',', '}'),
-            array_append(seen.cuts, seen.bytes + 1), seen.cuts))"""
-    piece = rf"btrim(string(substr(binary({text}), seen.cuts[n - 1] + 1, stop - seen.cuts[n - 1] - 1)), ' \t\r\n')"
-    pieces = f"""aggregate({tokens}, named_struct('depth', 0, 'bytes', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
-        {advance}, seen -> transform(seen.cuts, (stop, n) -> IF(n = 0, '', {piece})))"""
-    return f"transform({pieces}, (piece, n) -> IF(n % 2 = 1, concat('{_KEY_MARK}', {as_string('piece')}), piece))"
+def members(text: str) -> str:
+    """An object's top level as an array of decoded `key` and written `value`; null for any other text."""
+    written = "slice(_pieces, _place + 2, coalesce(get(_places, _nth + 1), size(_pieces) - 2) - _place - 1)"
+    value = rf"btrim(array_join({written}, ''), ' \t\r\n:,')"
+    pair = f"named_struct('key', {as_string('_pieces[_place]')}, 'value', {value})"
+    return _with_top_level(text, f"transform(_places, (_place, _nth) -> {pair})")
 
 
 def member(object_members: str, key: str) -> str:
     """The JSON text of the member whose key is the SQL expression `key`; '' if there is none."""
-    return f"coalesce({object_members}[array_position({object_members}, concat('{_KEY_MARK}', {key}))], '')"
+    return f"coalesce(get({object_members}, int(array_position({object_members}.key, {key})) - 1).value, '')"
 
 
-def keys(object_members: str) -> str:
-    """The distinct keys of an object."""
-    marked = f"array_distinct(filter({object_members}, part -> startswith(part, '{_KEY_MARK}')))"
-    return f"transform({marked}, marked -> substr(marked, 2))"
+def distinct_members(object_members: str) -> str:
+    """The first member of each key, with its `key`, its `place` and its `value`."""
+    numbered = f"transform({object_members}, (_member, _at) -> struct(_member.key, _at AS place, _member.value))"
+    firsts = "filter(_sorted, (_member, _at) -> NOT _member.key <=> get(_sorted, _at - 1).key)"
+    return let("_sorted", f"sort_array({numbered})", firsts)
 
 
 def kind(value: str) -> str:
@@ -96,7 +95,7 @@ def kind(value: str) -> str:
 def as_string(value: str) -> str:
     """The decoded text of a JSON string; null for any other member."""
     return rf"""CASE WHEN NOT startswith({value}, '"') THEN NULL
-        WHEN contains({value}, '\\') THEN from_json(concat('[', {value}, ']'), 'array<string>')[0]
+        WHEN contains({value}, '\\') THEN from_json(concat('[', {value}, ']'), 'array<string>', map({_NO_LIMITS}))[0]
         ELSE substr({value}, 2, length({value}) - 2) END"""
 
 
@@ -107,9 +106,11 @@ def as_integer(value: str, data_type: str = "BIGINT") -> str:
 
 def size_in_bytes(value: str) -> str:
     """The size of a string's decoded text or of any other value's compact JSON. Never above its written size."""
-    compact = rf"""IF(contains({value}, '\\'), get_json_object({value}, '$'),
-        regexp_replace({value}, r'({_STRING})|\s', '$1'))"""
-    return f"octet_length(coalesce({as_string(value)}, {compact}))"
+    without_strings = rf"octet_length(regexp_replace(_sized, r'{_STRING}|\s', ''))"
+    shortest = let("_decoded", as_string("_string"), f"octet_length({encode_string('_decoded')})")
+    strings = f"regexp_extract_all(_sized, r'{_STRING}', 0)"
+    compact = f"aggregate({strings}, {without_strings}, (_bytes, _string) -> _bytes + {shortest})"
+    return let("_sized", value, f"coalesce(octet_length({as_string('_sized')}), {compact})")
 
 
 def encode_string(text: str) -> str:
@@ -118,24 +119,8 @@ def encode_string(text: str) -> str:
 
 
 def replace_string(text: str, key: str, value: str) -> str:
-    """A well-formed object with its top-level string member `key` replaced by the JSON text `value`.
-
-    All other bytes stay. The text is cut before each key of that name. Where there are several,
-    each is given its number as a value, and the parser reveals which is the first at the top level.
-    """
-    name = _key_pattern(key)
-    pieces = rf"split({text}, r'(?<!\\)(?={name}{_SPACE}:)')"
-    label = quoted(f'"{key}":')
-    numbered = f"array_join(transform(pieces, (piece, n) -> IF(n = 0, piece, concat({label}, n, ',', piece))), '')"
-    target = f"IF(size(pieces) = 2, 1, int(from_json({numbered}, 'map<string,string>')[{quoted(key)}]))"
-    edited = rf"""concat(regexp_extract(piece, r'\A{_STRING}{_SPACE}:{_SPACE}', 0), {value},
-        regexp_extract(piece, r'(?s)\A{_STRING}{_SPACE}:{_SPACE}{_STRING}(.*)', 1))"""
-    return f"""transform(array({pieces}), pieces -> transform(array({target}), target ->
-        array_join(transform(pieces, (piece, n) -> IF(n = target, {edited}, piece)), ''))[0])[0]"""
-
-
-def _key_pattern(key: str) -> str:
-    """Matches a key however its characters are escaped."""
-    if not (key.isascii() and key.isidentifier()):
-        raise ValueError(f"only keys of ASCII letters, digits and underscores can be replaced: {key!r}")
-    return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) + '"'
+    """An object with its top-level string member `key` replaced by the JSON text `value`. All other bytes stay."""
+    target = f"get(filter(_places, _place -> {as_string('_pieces[_place]')} = {quoted(key)}), 0) + 1"
+    edited = rf"""concat(substring_index(_piece, '"', 1), {value}, regexp_replace(_piece, r'\A[^"]*+{_STRING}', ''))"""
+    joined = f"array_join(transform(_pieces, (_piece, _at) -> IF(_at = _target, {edited}, _piece)), '')"
+    return _with_top_level(text, let("_target", target, joined))

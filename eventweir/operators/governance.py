@@ -66,11 +66,11 @@ def one_sided_names(entries: DataFrame, owners: DataFrame, events: DataFrame) ->
 def profile_fields(records: DataFrame, registry: Registry) -> DataFrame:
     """Which top-level payload fields each type sends, as which JSON kind, when, and whether a rule names them."""
     sent = with_fields(records.where("event_type IS NOT NULL")).selectExpr(
-        "event_type", "appended_at", "fields", f"explode({json_text.keys('fields')}) AS field"
+        "event_type", "appended_at", f"inline({json_text.distinct_members('fields')}) AS (field, place, value)"
     )
     profile = summarize(
         sent,
-        ["event_type", "field", f"{json_text.kind(json_text.member('fields', 'field'))} AS json_kind"],
+        ["event_type", "field", f"{json_text.kind('value')} AS json_kind"],
         "count(*) AS records",
         "min(appended_at) AS first_seen",
         "max(appended_at) AS last_seen",

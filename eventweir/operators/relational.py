@@ -27,8 +27,7 @@ def compute_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
 
 def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the `json_text.members` of the column `text`. Filter on what comes of them only after `compute_once`."""
-    cut = rows.selectExpr("*", f"{json_text.cut(text)} AS _cut")
-    return cut.selectExpr("* EXCEPT (_cut)", f"{json_text.members(text, '_cut')} AS {name}")
+    return rows.selectExpr("*", f"{json_text.members(text)} AS {name}")
 
 
 def with_scalar(rows: DataFrame, source: DataFrame, aggregate: str, name: str) -> DataFrame:
@@ -42,6 +41,17 @@ def stack(parts: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), present)
 
 
+def without(rows: DataFrame, others: DataFrame | None, on: Sequence[str]) -> DataFrame:
+    """The rows that match none of `others`, if there are any, in the columns `on`."""
+    return rows if others is None else rows.join(others, list(on), "left_anti").select(*rows.columns)
+
+
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All other columns added up per key. Null adds nothing."""
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns if name not in keys)
+    return summarize(rows, keys, *sums)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. Copies are thinned out before the shuffle, so a hot key does no harm."""
     return _one_per_key(rows, keys, order, "min_by")

@@ -1,10 +1,9 @@
 """JSON access, against Python's parser. The corrupted texts are made up for these tests."""
 
 import json
+import time
 from random import Random
 
-import pytest
-
 from eventweir.functions import json_text
 from eventweir.operators.relational import with_members
 from tests.support import evaluate, frame, rows_of
@@ -18,6 +17,8 @@ HAND_PICKED = [
     '{"é": [[{"b": [-0.5e-3, "\\n"]}], []], "\\u0001": [[[[[{}]]]]], ":a": {"c": [1, {"d": null}]}}',
     '{"a": 99999999999999999999, "": 0}',
     '{"a":' + "[" * 100 + "]" * 100 + "}",
+    '{"a": { }, "b": "{ }}", "c": {"d": {}}, "ended": true, "broken": "x"}',
+    *['1,"ended":true}', '{"a": 1},"ended":true}', '["a": 1]', '{"a" "b": 1}', '{,"a": 1}', '{"a": 1 "b": 2}'],
     *["{}", "[]", '[{"a": 1, "a": 2}]', "null", '"{}"', "7"],
     *['{"a": 1} x', '{"a": 1}]', '{"a": 1},2', '{"a": 1},{"b": 2}', '{"a": 1}{"b": 2}', '{"a": 1, "a": 2}}'],
     *["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": '],
@@ -55,9 +56,7 @@ def test_only_one_complete_value_is_well_formed(spark):
 
 def test_members_keep_their_types_and_the_first_of_a_repeated_key(spark):
     parsed = with_members(frame(spark, "n INT, text STRING", enumerate([*TEXTS, None])), "text", "fields")
-    members = parsed.selectExpr("*", f"explode({json_text.keys('fields')}) AS key").selectExpr(
-        "*", f"{json_text.member('fields', 'key')} AS member"
-    )
+    members = parsed.selectExpr("n", f"inline({json_text.distinct_members('fields')}) AS (key, place, member)")
     accessors = (json_text.kind, json_text.as_string, json_text.as_integer)
     expected = {
         (n, key, KINDS.get(type(value), "null"))
@@ -103,6 +102,21 @@ def test_replacing_a_string_touches_nothing_else(spark):
     assert results == [template.replace("@", r'"$1 \"É\" \\"') for template in templates]
 
 
-def test_keys_that_would_need_escaping_are_refused():
-    with pytest.raises(ValueError, match="a.b"):
-        json_text.replace_string("text", "a.b", "value")
+def test_depth_and_the_length_of_numbers_and_keys_never_change_a_verdict(spark):
+    long_key = json.dumps("k" * 60_000)
+    values = ["9" * 5_000, f"{{{long_key}:1}}", "[" * 50_000 + "]" * 50_000, '{"a":' * 5_000 + "{ }" + "}" * 5_000]
+    texts = [f'{{{long_key}: 0, "v": {value}, "deep": {deep}}}' for value in values for deep in ("0", "[[[[[]]]]]")]
+    found = evaluate(spark, json_text.member(json_text.members("text"), "'v'"), texts)
+    assert found == [value for value in values for _ in range(2)]
+    broken = [text.replace(', "deep"', '], "deep"') for text in texts]
+    assert evaluate(spark, json_text.is_object("text"), texts + broken) == [True] * 8 + [False] * 8
+
+
+def test_time_grows_in_proportion_to_the_keys(spark):
+    def seconds(keys):
+        text = json.dumps({"deep": [[[[[[]]]]]], **{f"\u00e9{n}": n for n in range(keys)}})
+        started = time.perf_counter()
+        assert evaluate(spark, f"size({json_text.distinct_members(json_text.members('text'))})", [text]) == [keys + 1]
+        return time.perf_counter() - started
+
+    assert seconds(16_000) * 30 > seconds(160_000)
