@@ -5,11 +5,15 @@ from __future__ import annotations
 from eventweir.functions.literals import quoted
 
 _END_OF_CASED_PLANES = 0x20000
-_LOWER_CASE = "".join(
-    letter for letter in map(chr, range(_END_OF_CASED_PLANES)) if letter != letter.upper() and len(letter.upper()) == 1
-)
+# Where a letter's upper case is several characters, Unicode's simple mapping is its title case, if that is one.
+_SIMPLE_UPPER_CASE = {
+    letter: capital
+    for letter in map(chr, range(_END_OF_CASED_PLANES))
+    for capital in (letter.title(), letter.upper())
+    if len(capital) == 1 and letter not in (capital, letter.upper())
+}
 
 
 def upper_case(text: str) -> str:
     """Each character in upper case, one for one and in any locale. Unlike `upper`, it never lengthens a text."""
-    return f"translate({text}, {quoted(_LOWER_CASE)}, {quoted(_LOWER_CASE.upper())})"
+    return f"translate({text}, {quoted(''.join(_SIMPLE_UPPER_CASE))}, {quoted(''.join(_SIMPLE_UPPER_CASE.values()))})"

@@ -59,6 +59,7 @@ def test_durations_add_up_their_parts(spark):
 
 def test_upper_case_maps_one_character_to_one(spark):
     check(spark, upper_case("text"), {" usd": " USD", "zł": "ZŁ", "ßi": "ßI", "𐐨€": "𐐀€", "": ""})
+    check(spark, upper_case("text"), {"ᾳßé": "ᾼßÉ", "ᾀᾈ": "ᾈᾈ", "ǆǅǄ": "ǄǄǄ", "ŉﬁ": "ŉﬁ", "ა": "Ა"})
 
 
 def test_a_key_goes_to_the_next_point_on_the_ring(spark):
