@@ -1,9 +1,9 @@
 """A week of hourly traffic per event type, forecast from its daily and weekly rhythm.
 
-Short peaks can't be foreseen and would distort every average, so hours far above the usual are
-left out of the rhythm. The rest gives a level, a factor per hour of the day and a factor per day
-of the week. These are learnt from all types together, as rare types have too little traffic for a
-rhythm of their own, and each type gets its share of the total.
+Several simple models compete, and the one that would have done best in the last week of history
+forecasts the next. Medians keep a peak that recurs and ignore one that doesn't, however high it is.
+The models are fitted to all types together, as rare types have too little traffic for a rhythm of
+their own, and each type gets its share of the total.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from eventweir.sources.scratch import materialize, materialize_and_measure
 
 WEEK_HOURS = 168
 
-# An hour is a peak if it has this many times the traffic of a busy ordinary hour.
-_PEAK_FACTOR = 4
-_BUSY_PERCENTILE = 0.9
-# The weight of an hour in the level halves with each week of age.
-_HALF_LIFE_HOURS = WEEK_HOURS
-# Capacity is planned for no less and no more than these multiples of the mean traffic, peaks included.
-_LEVEL_LIMITS = (0.3, 1.6)
+_SAME_HOUR = "OVER (PARTITION BY pmod(hour, {}) ORDER BY hour ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)"
+_RECENT_WEEKS = _SAME_HOUR.format(WEEK_HOURS, 8)
+# What each model expects of an hour. In a tie, the earlier model wins.
+_MODELS = (
+    "week_before",
+    f"percentile(events, 0.5) {_RECENT_WEEKS}",
+    f"last(usual_for_the_hour) {_SAME_HOUR.format(WEEK_HOURS, 1)}",
+    f"week_before + percentile(events - week_before, 0.5) {_RECENT_WEEKS}",
+)
+# Capacity is planned for no less than a quarter of the mean traffic and no more than twice it, short of rounding.
+_PLANNING_RANGE = (0.250001, 1.999999)
 
 
 def backtest_last_week(records: DataFrame) -> DataFrame:
@@ -67,23 +71,24 @@ def _forecast_totals(history: DataFrame, week_start: int) -> DataFrame:
         f"explode(sequence(first_hour, {week_start + WEEK_HOURS - 1})) AS hour", "0L AS events"
     )
     totals = summarize(stack([history, calendar]), ["hour"], f"IF(hour < {week_start}, sum(events), NULL) AS events")
-    busy = f"percentile_disc({_BUSY_PERCENTILE}) WITHIN GROUP (ORDER BY nullif(events, 0)) OVER ()"
-    calm = totals.selectExpr("*", f"IF(events <= {_PEAK_FACTOR} * {busy}, events, NULL) AS calm")
-
-    def factor(season: str) -> str:
-        return f"coalesce(avg(calm) OVER (PARTITION BY {season}) / avg(calm) OVER (), 1)"
-
-    shaped = calm.selectExpr(
+    week = f"floor((hour - {week_start}) / {WEEK_HOURS})"
+    described = totals.selectExpr(
         "*",
-        f"{factor('pmod(hour, 24)')} * {factor(f'pmod(hour, {WEEK_HOURS}) div 24')} AS rhythm",
-        f"IF(calm IS NULL, NULL, pow(0.5, ({week_start} - hour) / {_HALF_LIFE_HOURS})) AS weight",
+        f"last(events) {_SAME_HOUR.format(WEEK_HOURS, 1)} AS week_before",
+        f"percentile(events, 0.5) OVER (PARTITION BY pmod(hour, 24), {week}) AS usual_for_the_hour",
     )
-    level = "coalesce(try_divide(sum(weight * calm) OVER (), sum(weight * rhythm) OVER ()), 0)"
-    mean_level = "avg(events) OVER () / avg(IF(events IS NULL, rhythm, NULL)) OVER ()"
-    lowest, highest = (f"{limit} * {mean_level}" for limit in _LEVEL_LIMITS)
-    limited_level = f"least(greatest({level}, {lowest}), {highest})"
-    expected = shaped.selectExpr("hour", f"round(rhythm * {limited_level}, 6) AS expected")
-    return expected.where(f"hour >= {week_start}")
+    guesses = ", ".join(f"greatest(coalesce({model}, week_before, avg(events) OVER ()), 0)" for model in _MODELS)
+    modelled = described.selectExpr("hour", "events", f"array({guesses}) AS guesses")
+    missed = f"IF({week} = -1, abs(guess - events), 0)"
+    scored = modelled.selectExpr("*", "posexplode(guesses) AS (model, guess)").selectExpr(
+        "*", f"struct(round(sum({missed}) OVER (PARTITION BY model), 6) AS error, model) AS standing"
+    )
+    best = scored.selectExpr("*", "standing = min(standing) OVER () AS is_best").where("is_best")
+
+    level = "avg(IF(events IS NULL, guess, NULL)) OVER ()"
+    lowest, highest = (f"{limit} * avg(events) OVER ()" for limit in _PLANNING_RANGE)
+    planned = f"guess * least(try_divide({highest}, {level}), 1) + greatest({lowest} - {level}, 0)"
+    return best.selectExpr("hour", f"round({planned}, 9) AS expected").where(f"hour >= {week_start}")
 
 
 def held_out_errors(backtest: DataFrame) -> DataFrame:

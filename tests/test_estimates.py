@@ -155,3 +155,20 @@ def test_the_forecast_learns_the_rhythm_but_no_peaks_and_nothing_from_the_held_o
     rhythm = np.array(forecast_with_peaks(100))
     assert list(rhythm) == forecast_with_peaks(100, 400)
     assert rhythm / rhythm.mean() == pytest.approx(([0.5] * 12 + [1.5] * 12) * 7, rel=0.05)
+
+
+@pytest.mark.parametrize(
+    "events",
+    [
+        "IF(id % 24 = 2, 100, 7) + pmod(hash(id), 7)",
+        "IF(id % 168 = 50, 900, 7) + pmod(hash(id), 7)",
+        "int((IF(id % 24 < 12, 10, 30) + pmod(hash(id), 3)) * pow(1.2, id / 168))",
+    ],
+    ids=["nightly peak", "weekly peak", "growth"],
+)
+def test_the_forecast_keeps_recurring_peaks_and_growth(spark, events):
+    records = spark.range(5 * 168).selectExpr(
+        "'click' AS event_type", "timestamp_seconds(id * 3600) AS appended_at", f"explode(sequence(1, {events}))"
+    )
+    [(forecast_error, repeated_week_error)] = rows_of(forecast.held_out_errors(forecast.backtest_last_week(records)))
+    assert forecast_error <= repeated_week_error
