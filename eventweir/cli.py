@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import pkgutil
 import signal
 from collections.abc import Callable, Sequence
 from threading import Event
@@ -13,27 +14,34 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs import all_jobs
+from eventweir.operators.ingest import user_additions
 from eventweir.plans.registry import Registry
 from eventweir.plans.topology import Topology
 from eventweir.session import build_session
 from eventweir.sources.files import read_document
 from eventweir.sources.inputs import SCHEMAS, locate
-from eventweir.sources.kafka import read_topic
 from eventweir.sources.scratch import scratch_scope
-from eventweir.sources.table import save
+from eventweir.sources.table import Table, save
+from eventweir.sources.topics import broker_of
 from eventweir.streaming import counts, ingestion, monitors, sinks
 from eventweir.streaming.runner import drain, read_folder, serve
+from eventweir.streaming.subscriptions import read_messages, read_records
 
+_MESSAGES = "messages"
 # Each streaming job and the input table whose schema its source has.
 _STREAM_INPUTS = {
     ingestion.ingest_requests: "ingest_requests",
     ingestion.requests_to_tables: "ingest_requests",
     counts.topology_counts: "topic_records",
+    counts.topic_to_topic: _MESSAGES,
     counts.deduplicated_log: "topic_records",
     counts.closed_window_counts: "topic_records",
     counts.watermarked_counts: "topic_records",
     sinks.event_sink: "topic_records",
     sinks.count_sink: "count_updates",
+    sinks.database_event_sink: "topic_records",
+    sinks.database_count_sink: "count_updates",
+    sinks.redeliver: "topic_records",
     monitors.quota_usage: "access_logs",
     monitors.breaker_watch: "access_logs",
     monitors.live_request_rates: "metric_samples",
@@ -42,8 +50,6 @@ _STREAM_INPUTS = {
 }
 STREAMS = {stream.__name__: stream for stream in _STREAM_INPUTS}
 
-_KAFKA = "kafka://"
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -65,15 +71,23 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="run a stream until it is interrupted")
     stream.set_defaults(command=_stream)
     stream.add_argument("job", choices=STREAMS, metavar="STREAM")
-    stream.add_argument("--source", required=True, help=f"folder of Parquet files, or {_KAFKA}SERVERS/TOPIC")
-    stream.add_argument("--sink", required=True, help="where the stream keeps its results")
+    stream.add_argument("--source", help="folder of Parquet files, or kafka://SERVERS/TOPIC")
+    stream.add_argument("--sink", help="where the results go: a folder, or the topic or database of the stream")
     stream.add_argument("--state", required=True, help="where the stream keeps what it needs to resume")
     stream.add_argument("--registry", help="event types as a table, YAML or JSON, for the ingestion streams")
-    stream.add_argument("--topology", help="file with one topology definition, for topology_counts")
+    stream.add_argument("--topology", help="file with one topology definition, which may name source and sink")
+    stream.add_argument("--rules", help="file with your own rules and payload processors, for the ingestion streams")
+    stream.add_argument("--start", default="earliest", help='earliest, latest or first offsets such as {"0": 17}')
+    stream.add_argument("--value-format", choices=["avro", "json"], default="avro", help="of a topic's messages")
     stream.add_argument("--files-per-batch", type=int, help="most files to take into one micro-batch")
     stream.add_argument("--once", action="store_true", help="stop when the present input is processed")
 
+    compact = commands.add_parser("compact", help="rewrite a table in few files and list the folders that this frees")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", help="location of a table that no stream is writing to")
+
     for command in (run, stream):
+        command.add_argument("--steps", metavar="MODULE:NAME", help="a StepRegistry with your own topology steps")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser
 
@@ -92,7 +106,7 @@ def _run(options: argparse.Namespace) -> None:
         parameters["output"] = options.output
     spark = build_session()
     with scratch_scope(spark):
-        result = _call(job, spark, inputs, **parameters)
+        result = _call(job, spark, inputs, **parameters, **_own_steps(options))
         if options.output:
             save(result, f"{options.output}/result")
         else:
@@ -103,9 +117,17 @@ def _stream(options: argparse.Namespace) -> None:
     spark, job, parameters = build_session(), STREAMS[options.job], _parameters(options.set)
     if options.registry:
         parameters["registry"] = Registry.load(spark, {"event_types": options.registry})
+    if options.rules:
+        parameters |= user_additions(read_document(spark, options.rules))
     if options.topology:
-        parameters["topology"] = Topology.from_document(read_document(spark, options.topology))
-    writer = _call(job, _source(spark, options, _STREAM_INPUTS[job]), options.sink, options.state, **parameters)
+        topology = parameters["topology"] = Topology.from_document(read_document(spark, options.topology))
+        options.source, options.sink = options.source or topology.source, options.sink or topology.sink
+    if "value_format" in inspect.signature(job).parameters:
+        parameters["value_format"] = options.value_format
+    if not (options.source and options.sink):
+        raise SystemExit("give --source and --sink, or a --topology that names them")
+    source = _source(spark, options, _STREAM_INPUTS[job])
+    writer = _call(job, source, options.sink, options.state, **parameters, **_own_steps(options))
     if options.once:
         drain(writer)
         return
@@ -116,12 +138,24 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
-    if not options.source.startswith(_KAFKA):
-        return read_folder(spark, options.source, SCHEMAS[table], options.files_per_batch)
-    if table != "topic_records":
-        raise SystemExit(f"{options.job} reads {table}, which can only come from files")
-    servers, _, topic = options.source.removeprefix(_KAFKA).partition("/")
-    return read_topic(spark, servers, topic)
+    subscription = spark, options.source, options.state, _decoded(options.start), options.files_per_batch
+    if table == _MESSAGES:
+        return read_messages(*subscription)
+    if table == "topic_records":
+        return read_records(*subscription, options.value_format)
+    if broker_of(options.source) or options.start != "earliest":
+        raise SystemExit(f"{options.job} reads {table}, which can only come from files and has no offsets")
+    return read_folder(spark, options.source, SCHEMAS[table], options.files_per_batch)
+
+
+def _own_steps(options: argparse.Namespace) -> dict[str, Any]:
+    return {"steps": pkgutil.resolve_name(options.steps)} if options.steps else {}
+
+
+def _compact(options: argparse.Namespace) -> None:
+    table = Table(build_session(), options.table)
+    table.replace(table.read())
+    print("\n".join(table.unused_folders()))
 
 
 def _call(job: Callable, *arguments: Any, **parameters: Any) -> Any:
@@ -137,12 +171,12 @@ def _pairs(assignments: Sequence[str]) -> dict[str, str]:
 
 
 def _parameters(assignments: Sequence[str]) -> dict[str, Any]:
-    """Values are read as JSON where they are JSON, and as text otherwise."""
+    return {name: _decoded(text) for name, text in _pairs(assignments).items()}
 
-    def decoded(text: str) -> Any:
-        try:
-            return json.loads(text)
-        except ValueError:
-            return text
 
-    return {name: decoded(text) for name, text in _pairs(assignments).items()}
+def _decoded(text: str) -> Any:
+    """A value is read as JSON if it is JSON, and as text otherwise."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text

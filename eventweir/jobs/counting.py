@@ -16,8 +16,9 @@ from eventweir.operators.relational import stack, summarize
 from eventweir.plans.processors import first_sighting
 from eventweir.plans.topology import DEDUPLICATED_COUNTS, Step, StepRegistry, Topology, checked_topologies
 from eventweir.session import side_by_side
+from eventweir.sources import topics
+from eventweir.sources.daily_table import load_daily
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION, Inputs, read_table
-from eventweir.sources.kafka import with_key_and_value
 from eventweir.sources.scratch import output_folder, scratch_scope
 from eventweir.sources.table import IntegrityError, Table, load, save
 from eventweir.streaming import counts
@@ -46,9 +47,19 @@ def stream_window_counts(
     spark: SparkSession, data: Inputs, output: str | None = None, state_ttl_seconds: float | None = STATE_TTL_SECONDS
 ) -> DataFrame:
     """Stream the topic through the stream processor and return the count table that it keeps."""
-    records = _records(spark, data).drop("payload")
-    sink = replay_into(records, _ARRIVAL, output, counts.topology_counts, state_ttl_seconds=state_ttl_seconds)
-    return load(spark, sink).drop("updated_at")
+    records, job = _records(spark, data).drop("payload"), counts.topology_counts
+    sink = replay_into(records, _ARRIVAL, output, job, ["event_id"], state_ttl_seconds=state_ttl_seconds)
+    return load_daily(spark, sink).drop("updated_at")
+
+
+def replay_topic_to_topic(
+    messages: DataFrame, output: str | None = None, value_format: str = "avro", **options
+) -> DataFrame:
+    """Stream a table of messages through `counts.topic_to_topic` and return the last count published per window."""
+    arrival, sized = "unix_micros(timestamp)", {"value_format": value_format, **options}
+    log = load(messages.sparkSession, replay_into(messages, arrival, output, counts.topic_to_topic, ["key"], **sized))
+    last = topics.last_messages(log, topics.COUNTS, ["event_type", "window_start"], value_format)
+    return last.selectExpr("event_type", "window_start", "count AS event_count", "lower(hex(value)) AS value_hex")
 
 
 def configured_topology_counts(
@@ -75,9 +86,10 @@ def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | No
     """Count each type's active users per day with stateful processors that are registered by name.
 
     Of the records with a user, the stream keeps each id's first, then each user's first of a type and day.
+    A user counts for their day however late the record arrives.
     """
     steps = StepRegistry().register_processor("first_sighting", first_sighting)
-    steps.register_step("identify_user", lambda events, config: with_user(events).drop("payload"))
+    steps.register_step("identify_user", lambda events: with_user(events).drop("payload"))
     daily_users = Topology(
         "daily_users",
         [
@@ -86,18 +98,19 @@ def custom_stream_processors(spark: SparkSession, data: Inputs, output: str | No
             Step("first_sighting", {"keys": ["user_id", "event_type", floor_div("occurred_at", DAY_MS)]}),
         ],
         window_minutes=DAY_MS // MINUTE_MS,
+        counts_late_events=True,
     )
-    records = _records(spark, data)
-    sink = replay_into(records, _ARRIVAL, output, counts.topology_counts, topology=daily_users, steps=steps)
-    return load(spark, sink).selectExpr("event_type", "window_start", "event_count AS active_users")
+    records, job = _records(spark, data), counts.topology_counts
+    sink = replay_into(records, _ARRIVAL, output, job, ["event_id"], topology=daily_users, steps=steps)
+    return load_daily(spark, sink).selectExpr("event_type", "window_start", "event_count AS active_users")
 
 
 def stream_dedup_events(
     spark: SparkSession, data: Inputs, output: str | None = None, state_ttl_seconds: float | None = STATE_TTL_SECONDS
 ) -> DataFrame:
     """Stream the topic into a log without the repeats of an event id within 24 hours of event time."""
-    records = _records(spark, data)
-    sink = replay_into(records, _ARRIVAL, output, counts.deduplicated_log, state_ttl_seconds=state_ttl_seconds)
+    records, job = _records(spark, data), counts.deduplicated_log
+    sink = replay_into(records, _ARRIVAL, output, job, ["event_id"], state_ttl_seconds=state_ttl_seconds)
     return load(spark, sink).select(*_RECORD_ID, "event_id", "event_type", "occurred_at")
 
 
@@ -109,7 +122,7 @@ def stream_closed_windows(spark: SparkSession, data: Inputs, output: str | None
 def stream_watermarked_counts(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic and count per type and minute under one watermark, which may lose late events."""
     sink = replay_into(_times(spark, data), _ARRIVAL, output, counts.watermarked_counts)
-    return load(spark, sink)
+    return load_daily(spark, sink)
 
 
 def edge_dedup_with_expiry(spark: SparkSession, data: Inputs) -> DataFrame:
@@ -131,7 +144,7 @@ def window_count_changelog(spark: SparkSession, data: Inputs, output: str | None
     """Write the count topic: for each on-time event, a record keyed by type with its window's new count."""
     columns = [*_RECORD_ID, "event_type", "window_start", "running_count"]
     running = windows.running_counts(windows.as_events(_times(spark, data)), RECORD_ORDER).select(*columns)
-    updates = with_key_and_value(running, "event_type", ["event_type", "window_start", "running_count"])
+    updates = topics.encode(running.selectExpr("*", "running_count AS count"), topics.COUNTS, "json").drop("count")
     return save(updates, f"{output_folder(spark, output)}/count_updates").select(*columns)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.operators import gateway, rollout
+from eventweir.sources.daily_table import load_daily
 from eventweir.sources.inputs import Inputs, read_table
 from eventweir.sources.scratch import output_folder
-from eventweir.sources.table import load, save, seeded
+from eventweir.sources.table import save, seeded
 from eventweir.streaming import monitors
 from eventweir.streaming.runner import replay_into
 
@@ -37,14 +38,14 @@ def stream_fixed_window_limit(spark: SparkSession, data: Inputs, output: str | N
     """Stream the log and track each client's use of a quota whose window opens with its first request."""
     requests = _logs(spark, data).select("log_id", "started_at", "client_ip")
     sink = replay_into(requests, "unix_micros(started_at)", output, monitors.quota_usage)
-    return load(spark, sink)
+    return load_daily(spark, sink)
 
 
 def stream_breaker_checks(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the log and flag every 10 seconds in which a service's errors would trip the circuit breaker."""
     requests = _logs(spark, data).select("started_at", "service", "status_code", "network_error")
     sink = replay_into(requests, "unix_micros(started_at)", output, monitors.breaker_watch)
-    return load(spark, sink)
+    return load_daily(spark, sink).drop("server_errors", "network_errors")
 
 
 def canary_split(spark: SparkSession, data: Inputs) -> DataFrame:

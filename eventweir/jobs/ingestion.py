@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.config import load_config
 from eventweir.operators import ingest, windows
-from eventweir.operators.payloads import UNREGISTERED
+from eventweir.operators.payloads import PROCESSORS, UNREGISTERED, Processors
 from eventweir.operators.relational import first_per_key
 from eventweir.plans.registry import Registry
+from eventweir.sources.daily_table import load_daily
 from eventweir.sources.inputs import REQUEST_ORDER, Inputs, read_requests, read_table
 from eventweir.sources.publisher import REQUEST_KEY, Publisher
 from eventweir.sources.scratch import materialize, output_folder, scratch_scope
@@ -30,31 +32,52 @@ def ingest_request_outcomes(spark: SparkSession, data: Inputs, output: str | Non
     return ingest.answers(checked, first_per_key(valid, ["event_id"], REQUEST_ORDER))
 
 
-def _ingest(requests: DataFrame, registry: Registry, output: str | None) -> Publisher:
-    publisher = Publisher(requests.sparkSession, output_folder(requests.sparkSession, output))
-    with scratch_scope(requests.sparkSession):
-        publisher.dispatch(materialize(ingest.check_requests(requests, registry)))
+def _ingest(checked: DataFrame, output: str | None) -> Publisher:
+    publisher = Publisher(checked.sparkSession, output_folder(checked.sparkSession, output))
+    with scratch_scope(checked.sparkSession):
+        publisher.dispatch(materialize(checked))
     return publisher
 
 
-def ingest_publish_events(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+def ingest_publish_events(
+    spark: SparkSession, data: Inputs, output: str | None = None, processors: Processors = PROCESSORS
+) -> DataFrame:
     """Publish a backlog of requests as validated, enriched events, each id once however often this runs."""
-    publisher = _ingest(read_requests(spark, data), Registry.load(spark, data), output)
+    checked = ingest.check_requests(read_requests(spark, data), Registry.load(spark, data), processors)
+    publisher = _ingest(checked, output)
     return publisher.topics.read().selectExpr(*ingest.PUBLISHED_FIELDS)
 
 
+def ingest_with_user_rules(
+    spark: SparkSession, data: Inputs, output: str | None = None, rules: str | None = None
+) -> DataFrame:
+    """Publish a backlog with the `rules` and `processors` of a file among the checks, and answer every request."""
+    additions = ingest.user_additions(load_config(spark, rules, "request_rules.json"))
+    checked = materialize(ingest.check_requests(read_requests(spark, data), Registry.load(spark, data), **additions))
+    published = Publisher(spark, output_folder(spark, output)).dispatch(checked)
+    routes = published.select("request_id", "event_type", "topic")
+    return checked.select("request_id", "status", "error").join(routes, "request_id", "left").selectExpr(
+        "request_id",
+        "coalesce(status, IF(topic IS NULL, 200, 202)) AS status",
+        "error",
+        "topic IS NOT NULL AS published",
+        "event_type",
+        "topic",
+    )
+
+
 def dead_letter_redrive(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Ingest, register the catalogued types that were missing, and rerun the requests refused for their type.
 
     Requests that are settled now, as 'published' or 'duplicate', leave the quarantine.
     """
     registry = Registry.load(spark, data)
-    publisher = _ingest(read_requests(spark, data), registry, output)
+    publisher = _ingest(ingest.check_requests(read_requests(spark, data), registry), output)
     quarantined = publisher.quarantine.read()
     waiting = quarantined.where(f"error = '{UNREGISTERED}'").drop("status", "error")
     rechecked = materialize(ingest.check_requests(waiting, registry.extended(read_table(spark, data, "event_owners"))))
     publisher.publish(rechecked)
-    recovered = publisher.topics.lookup(rechecked, REQUEST_KEY).selectExpr(*REQUEST_KEY, "'published' AS recovery")
+    recovered = publisher.topics.read().selectExpr(*REQUEST_KEY, "'published' AS recovery")
     publisher.quarantine.replace(quarantined.join(rechecked.where("error IS NULL"), REQUEST_KEY, "left_anti"))
     return rechecked.join(recovered, REQUEST_KEY, "left").selectExpr(
         "request_id",
@@ -86,4 +109,4 @@ def stream_requests_to_tables(spark: SparkSession, data: Inputs, output: str | N
     seeded(read_table(spark, data, "raw_events"), f"{folder}/sink/events")
     requests = read_requests(spark, data)
     sink = replay_into(requests, REQUEST_ORDER[0], folder, ingestion.requests_to_tables, registry=registry)
-    return load(spark, f"{sink}/counts")
+    return load_daily(spark, f"{sink}/counts")

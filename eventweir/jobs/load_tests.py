@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.config import load_config
 from eventweir.operators import load_runs, log_text
+from eventweir.operators.relational import without
 from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
 from eventweir.sources.scratch import output_folder
 from eventweir.sources.table import Table, save
@@ -38,7 +39,8 @@ def latency_cost_model(spark: SparkSession, data: Inputs) -> DataFrame:
 def benchmark_history(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Add the load tool's text reports that are new to the history table, and return the history."""
     history = Table(spark, f"{output_folder(spark, output)}/history")
-    history.append(history.unseen(log_text.parse_reports(read_table(spark, data, "log_lines")), ["file_id"]))
+    reports = log_text.parse_reports(read_table(spark, data, "log_lines"))
+    history.append(without(reports, history.read_if_present(), ["file_id"]))
     return history.read()
 
 

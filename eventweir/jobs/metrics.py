@@ -8,9 +8,10 @@ from eventweir.config import load_config
 from eventweir.operators import metrics, monitoring
 from eventweir.plans.dashboard import evaluate_dashboard
 from eventweir.session import side_by_side
+from eventweir.sources.daily_table import load_daily
 from eventweir.sources.inputs import Inputs, read_table
 from eventweir.sources.scratch import output_folder
-from eventweir.sources.table import load, save
+from eventweir.sources.table import save
 from eventweir.streaming import monitors
 from eventweir.streaming.runner import replay_into
 
@@ -57,8 +58,8 @@ def total_requests_fallback(spark: SparkSession, data: Inputs) -> DataFrame:
 def stream_request_rates(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the samples and keep request rates by entry point, status code and service current."""
     counters = metrics.of_metrics(_samples(spark, data), *monitoring.RATE_DIMENSIONS.values())
-    sink = replay_into(counters, "unix_micros(scraped_at)", output, monitors.live_request_rates)
-    return load(spark, sink)
+    sink = replay_into(counters, "unix_micros(scraped_at)", output, monitors.live_request_rates, metrics.SERIES)
+    return load_daily(spark, sink)
 
 
 def dashboard_headline_panels(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:

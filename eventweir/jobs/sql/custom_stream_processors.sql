@@ -6,8 +6,5 @@ WITH first_of_id AS (
     FROM first_of_id QUALIFY arrival = min(arrival) OVER (PARTITION BY user_id, event_type, window_start)
 )
 SELECT event_type, window_start, count(*) AS active_users
-FROM (
-    FROM first_of_user
-    QUALIFY window_start + 86400000 > max(occurred_at) OVER (PARTITION BY event_type ORDER BY arrival)
-)
+FROM first_of_user
 GROUP BY ALL

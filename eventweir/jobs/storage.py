@@ -7,19 +7,22 @@ folder, which their first run creates.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.functions.clock import epoch_millis, utc_day
-from eventweir.functions.literals import quoted
+from eventweir.functions.literals import constant, quoted
 from eventweir.operators import claim_check, storage
-from eventweir.operators.relational import first_per_key, stack, summarize
+from eventweir.operators.relational import first_per_key, stack, sum_per_key, summarize, without
+from eventweir.sources.files import Folder
 from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, UPDATE_ORDER, Inputs, read_table
+from eventweir.sources.jdbc import DatabaseTable
 from eventweir.sources.monthly_events import MonthlyEvents
-from eventweir.sources.scratch import materialize, materialize_and_measure, output_folder, scratch_scope
+from eventweir.sources.scratch import materialize_and_measure, output_folder, scratch_scope
 from eventweir.sources.table import IntegrityError, Table, load, save, seeded
 from eventweir.streaming import sinks
-from eventweir.streaming.runner import replay_into
+from eventweir.streaming.runner import replay, replay_into
 
 SINK_GROUP = "raw-sink"
 
@@ -44,11 +47,9 @@ def _monthly_copy(spark: SparkSession, data: Inputs, output: str | None) -> Mont
 def stream_raw_sink(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic into the event table, each id once, and return the table with the `inserted` rows marked."""
     folder = output_folder(spark, output)
-    events = seeded(read_table(spark, data, "raw_events"), f"{folder}/sink")
+    events = seeded(read_table(spark, data, "raw_events").selectExpr("*", "true AS preloaded"), f"{folder}/sink")
     replay_into(read_table(spark, data, "topic_records"), RECORD_ORDER[0], folder, sinks.event_sink)
-    original, inserted = events.read_parts()
-    marked = [original.selectExpr("*", "false AS inserted"), inserted.selectExpr("*", "true AS inserted")]
-    return stack(marked).select(*EVENT_FIELDS, "inserted")
+    return events.read().selectExpr(*EVENT_FIELDS, "preloaded IS NULL AS inserted")
 
 
 def stream_counts_upsert(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
@@ -57,6 +58,38 @@ def stream_counts_upsert(spark: SparkSession, data: Inputs, output: str | None =
     return load(spark, sink).select(*storage.REGIONAL_COUNT_KEY, "event_count", "update_id")
 
 
+def stream_database_sink(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    url: str | None = None,
+    event_table: str = "events",
+    count_table: str = "counts",
+) -> DataFrame:
+    """Stream events and count updates into the database at the JDBC `url`, and report what it holds per type.
+
+    Without a `url`, a Derby database is made under `output`. Only its own process sees that one,
+    so it serves for trials in a local session and not on a cluster.
+    """
+    folder = output_folder(spark, output)
+    url = url or f"jdbc:derby:{Folder(spark, folder).path.removeprefix('file:')}/database;create=true"
+    for source, order, sink, table in [
+        ("topic_records", RECORD_ORDER, sinks.database_event_sink, event_table),
+        ("count_updates", UPDATE_ORDER, sinks.database_count_sink, count_table),
+    ]:
+        own = f"{folder}/{source}"
+        job = partial(sink, sink=url, state=f"{own}/state", table=table, dead_letters=f"{own}/dead_letters")
+        replay(read_table(spark, data, source), order[0], f"{own}/feed", job)
+    events = DatabaseTable(spark, url, event_table, ["event_id"]).read()
+    counts = DatabaseTable(spark, url, count_table, storage.REGIONAL_COUNT_KEY).read()
+    places = "int(source_dc IS NOT NULL) AS with_dc", "int(source_region IS NOT NULL) AS with_region"
+    figures = [
+        events.selectExpr("event_type", "1 AS events", "octet_length(payload) AS payload_bytes", *places),
+        counts.selectExpr("event_type", "1 AS count_rows", "event_count AS count_total"),
+    ]
+    return sum_per_key(stack(figures), ["event_type"])
+
+
 def raw_events_upsert(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Merge the topic into the event table so that each id holds its newest record.
 
@@ -96,7 +129,7 @@ def sink_schema_evolution(spark: SparkSession, data: Inputs, output: str | None
     events = _event_table(spark, data, output_folder(spark, output))
     records = storage.storable(read_table(spark, data, "topic_records")).drop("headers")
     firsts = first_per_key(records, ["event_id"], ["coalesce(schema_version, 1)", *RECORD_ORDER])
-    winners = events.unseen(firsts, ["event_id"]).selectExpr(
+    winners = without(firsts, events.read(), ["event_id"]).selectExpr(
         "*", f"least(greatest(schema_version, 1), {max(SCHEMA_VERSIONS)}) AS layout"
     )
     with scratch_scope(spark):
@@ -173,10 +206,21 @@ def partition_events_by_month(spark: SparkSession, data: Inputs, output: str | N
 def expire_old_months(
     spark: SparkSession, data: Inputs, output: str | None = None, cutoff: str = "2024-12-15"
 ) -> DataFrame:
-    """Store the event table by month, drop the months that end by the `cutoff`, and report what is left."""
-    monthly = _monthly_copy(spark, data, output)
-    before = materialize(monthly.months().selectExpr("event_month", "events AS events_before"))
+    """Drop the months that end by the `cutoff` from the monthly event table, and report what is left.
+
+    Only the first run stores that table. The report also lists the months that earlier runs dropped.
+    A run deletes only files that it wrote itself; the table `unused_folders` lists all others that
+    are free to be deleted.
+    """
+    folder = output_folder(spark, output)
+    monthly, known = MonthlyEvents(spark, f"{folder}/events"), Table(spark, f"{folder}/months")
+    if not monthly.table.exists():
+        monthly.store(read_table(spark, data, "raw_events"))
+    sizes = stack([monthly.months().selectExpr("event_month", "events AS events_before"), known.read_if_present()])
+    before = known.replace(summarize(sizes, ["event_month"], "max(events_before) AS events_before"))
     monthly.expire(epoch_millis(cutoff))
+    unused = constant(monthly.table.unused_folders(), "ARRAY<STRING>")
+    save(spark.range(0, 1, 1, 1).selectExpr(f"explode({unused}) AS folder"), f"{folder}/unused_folders")
     return before.join(monthly.months(), "event_month", "left").selectExpr(
         "event_month", "events_before", "coalesce(events, 0) AS events_after", "events IS NULL AS dropped"
     )

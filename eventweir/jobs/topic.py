@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.jobs.storage import SINK_GROUP
 from eventweir.operators import consumers, sharding
-from eventweir.operators.payloads import with_user
+from eventweir.operators.payloads import UNREGISTERED, with_user
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.skew import attach
-from eventweir.sources.inputs import Inputs, read_for_parsing, read_table
-from eventweir.sources.scratch import materialize, output_folder, scratch_scope
+from eventweir.plans.registry import Registry
+from eventweir.sources import topics
+from eventweir.sources.inputs import RECORD_POSITION, Inputs, read_for_parsing, read_table
+from eventweir.sources.scratch import materialize, new_folder, output_folder, scratch_scope
+from eventweir.sources.shards import gather_type_counts, spread_events
 from eventweir.sources.table import load, save
 from eventweir.streaming import monitors, sinks
 from eventweir.streaming.runner import replay, replay_into
@@ -56,6 +60,28 @@ def compact_topic(spark: SparkSession, data: Inputs, output: str | None = None)
     return remaining.select("event_id", "partition_id", "record_offset", "event_type", "occurred_at")
 
 
+def republish_stored_events(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    sink: str | None = None,
+    schema_id: int = topics.EVENTS.schema_id,
+) -> DataFrame:
+    """Publish the stored events to their types' topics, so that consumers can reprocess history.
+
+    `sink` is `kafka://SERVERS` or the folder of a log, by default under `output`. Events of
+    unregistered types are quarantined. Returns the key, size and checksum of each message.
+    """
+    registry, folder = Registry.load(spark, data), output_folder(spark, output)
+    routed = registry.describe(read_table(spark, data, "raw_events")).drop("rules", "processor")
+    unknown = routed.where("topic IS NULL").selectExpr("* EXCEPT (topic)", f"'{UNREGISTERED}' AS error")
+    save(unknown, f"{folder}/quarantine")
+    messages = topics.encode(routed.where("topic IS NOT NULL"), topics.EVENTS._replace(schema_id=schema_id))
+    sent = topics.TopicSink(spark, sink or f"{folder}/topics").publish(messages)
+    digests = "lower(hex(key)) AS key_hex", "bigint(octet_length(value)) AS value_bytes", "md5(value) AS value_md5"
+    return sent.selectExpr("string(key) AS event_id", "topic", *digests)
+
+
 def lost_after_accept(spark: SparkSession, data: Inputs, deadline_seconds: int = 30) -> DataFrame:
     """Find requests that the service accepted but whose event reached the topic late or never."""
     logs = read_table(spark, data, "access_logs")
@@ -111,13 +137,26 @@ def split_hot_keys(spark: SparkSession, data: Inputs, output: str | None = None,
     """Find users with far more than the mean load and write their records spread evenly over sub-shards."""
     folder = output_folder(spark, output)
     with scratch_scope(spark):
-        user_records = materialize(_user_records(spark, data))
+        user_records = materialize(_user_records(spark, data).select(*RECORD_POSITION, "user_id"))
         hot = save(sharding.hot_users(user_records, factor), f"{folder}/hot_users")
-        dealt = sharding.with_sub_shard(attach(user_records, hot, ["user_id"], "left_semi"))
-        placed = save(dealt, f"{folder}/hot_records", partition_by="sub_shard")
+        dealt = materialize(sharding.with_sub_shard(attach(user_records, hot, ["user_id"], "left_semi")))
+        whole = _records(spark, data).join(dealt, list(RECORD_POSITION))
+        placed = save(whole, f"{folder}/hot_records", partition_by="sub_shard")
     return sharding.sub_shard_loads(hot, placed)
 
 
+def scatter_gather_counts(
+    spark: SparkSession, data: Inputs, output: str | None = None, stores: Mapping[int | str, str] | None = None
+) -> DataFrame:
+    """Count events per type over all shards that answer, and log those that don't.
+
+    `stores` maps shard numbers to locations. Without it, the event table is first spread over eight.
+    """
+    folder = output_folder(spark, output)
+    stores = stores or spread_events(read_table(spark, data, "raw_events"), new_folder(spark, "stores"))
+    return gather_type_counts(spark, {int(shard): path for shard, path in stores.items()}, f"{folder}/failures")
+
+
 def top_users_by_volume(spark: SparkSession, data: Inputs, places: int = 20) -> DataFrame:
     """Rank the users who send the most payload bytes."""
     return sharding.heaviest_senders(_user_records(spark, data), places)

@@ -24,7 +24,7 @@ def extract_trace_context(spark: SparkSession, data: Inputs) -> DataFrame:
 def stream_trace_store(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the spans into a trace store and return its summary of each trace."""
     sink = replay_into(_spans(spark, data), "start_us", output, monitors.trace_collector)
-    return monitors.TraceStore(spark, sink).summaries.read()
+    return monitors.TraceStore(spark, sink).summaries()
 
 
 def trace_waterfall(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -1,8 +1,9 @@
 """Claims: periods that a key's own rows open, as in expiring dedup keys and request quotas.
 
-Where a claim starts depends on where the one before it started, so a key is swept in order. A key
-too large for one task is solved with joins instead: every instant links to the first instant that
-its claim would not cover, and the claims are the chain that starts at the key's first instant.
+A key's first claim starts at its first instant, which settles most rows without leaving the JVM.
+Where a later claim starts depends on the one before it, so the remaining rows are swept in order.
+A key too large for one task is solved with joins instead: every instant links to the first instant
+that its claim would not cover, and the claims are the chain that starts at the first.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from eventweir.operators import kernels
 from eventweir.operators.chains import follow
 from eventweir.operators.relational import stack, summarize
 from eventweir.operators.scans import highest, lowest, over_earlier, over_later, previous
+from eventweir.operators.skew import attach
 from eventweir.operators.sweeps import split_for_sweep, sweep
 from eventweir.sources.scratch import materialize
 
@@ -27,11 +29,19 @@ def with_claims(rows: DataFrame, key: str, lifetime: int, tie_breakers: Sequence
     of one instant. A row that finds no live claim opens one that lasts for `lifetime`, end
     excluded. Later rows don't extend it.
     """
-    ordinary, oversized, _ = split_for_sweep(rows, [key])
+    if lifetime < 1:
+        raise ValueError("a claim must last for some time")
+    place = f"struct({', '.join(['instant', *tie_breakers])})"
+    placed = materialize(attach(rows, summarize(rows, [key], f"min({place}) AS _first"), [key], "inner"))
+    is_early = f"instant - _first.instant < {lifetime}"
+    claim = "_first.instant AS claim_start", f"{place} = _first AS opens_claim"
+    in_first_claim = placed.where(is_early).selectExpr(*rows.columns, *claim)
+
+    ordinary, oversized, _ = split_for_sweep(placed.where(f"NOT {is_early}").select(*rows.columns), [key])
     kernel = partial(kernels.sweep_claims, lifetime=lifetime)
     swept = sweep(ordinary, key, ["instant", *tie_breakers], kernel, "claim_start BIGINT, opens_claim BOOLEAN")
-    chained = None if oversized is None else _claims_by_chain(materialize(oversized), key, lifetime, tie_breakers)
-    return stack([swept, chained])
+    chained = None if oversized is None else _claims_by_chain(oversized, key, lifetime, tie_breakers)
+    return stack([in_first_claim, swept, chained])
 
 
 def _claims_by_chain(rows: DataFrame, key: str, lifetime: int, tie_breakers: Sequence[str]) -> DataFrame:

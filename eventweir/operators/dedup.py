@@ -11,6 +11,7 @@ from eventweir.functions.clock import DAY_MS, DAY_US, floor_div, utc_day
 from eventweir.operators import kernels
 from eventweir.operators.chains import follow
 from eventweir.operators.claims import with_claims
+from eventweir.operators.firsts import arrival, drop_arrivals
 from eventweir.operators.relational import first_per_key, stack, summarize
 from eventweir.operators.scans import lowest, over_earlier, over_later
 from eventweir.operators.skew import attach
@@ -18,30 +19,32 @@ from eventweir.operators.sweeps import split_for_sweep, sweep
 from eventweir.sources.scratch import materialize
 
 
-def drop_repeats(
-    events: DataFrame, order: Sequence[str], horizon_ms: int = DAY_MS, kept_before: DataFrame | None = None
-) -> DataFrame:
+def drop_repeats(events: DataFrame, order: Sequence[str], horizon_ms: int = DAY_MS) -> DataFrame:
     """Drop each event whose id was already kept with a time at most `horizon_ms` before its own.
 
     Dropped events block nothing, and a copy that is older than every kept one stays. `order` must
-    tell any two events apart. `kept_before` holds events that an earlier call kept; they block
-    repeats but are not returned. Payloads are never shuffled by id.
+    tell any two events apart. Only ids, times and positions are shuffled by id.
     """
-    arrival = [f"_arrival_{n}" for n in range(len(order))]
-    named_order = [f"bigint({term}) AS {name}" for term, name in zip(order, arrival)]
-    sightings = stack(
-        part.drop("payload").selectExpr("*", f"{generation}L AS _generation", *named_order)
-        for generation, part in enumerate([kept_before, events])
-        if part is not None
-    )
-    sequence = ["_generation", *arrival]
-    ordinary, oversized, _ = split_for_sweep(sightings, ["event_id"], sampled_from=events)
-    chained = None if oversized is None else _judge_by_chain(materialize(oversized), sequence, horizon_ms)
-    judged = stack([_judge_by_sweep(ordinary, sequence, horizon_ms), chained]).where("_generation = 1")
-    if "payload" not in events.columns:
-        return materialize(judged.where("NOT is_repeat").selectExpr(*events.columns))
-    repeats = materialize(judged.where("is_repeat").selectExpr(*arrival))
-    return events.selectExpr("*", *named_order).join(repeats, arrival, "left_anti").drop(*arrival)
+    return drop_arrivals(events, order, find_repeats(events, order, horizon_ms))
+
+
+def find_repeats(events: DataFrame, order: Sequence[str], horizon_ms: int = DAY_MS) -> DataFrame:
+    """The `arrival` of each event that `drop_repeats` drops.
+
+    An id's first event stays and settles all copies within the horizon after it. Only the copies
+    beyond its reach, which are few, depend on each other and have to be gone through in order.
+    """
+    sightings = events.selectExpr("event_id", "occurred_at", arrival(order))
+    ids = summarize(sightings, ["event_id"], "min(struct(_arrival, occurred_at)) AS head", "count(*) AS copies")
+    later = attach(sightings, ids.where("copies > 1"), ["event_id"], "inner").where("_arrival != head._arrival")
+    is_blocked = f"coalesce(try_subtract(occurred_at, head.occurred_at) BETWEEN 0 AND {horizon_ms}, false)"
+    copies = materialize(later.selectExpr("event_id", "occurred_at", "_arrival.*", f"{is_blocked} AS is_repeat"))
+
+    sequence = sightings.schema["_arrival"].dataType.names
+    ordinary, oversized, _ = split_for_sweep(copies.where("NOT is_repeat").drop("is_repeat"), ["event_id"])
+    chained = None if oversized is None else _judge_by_chain(oversized, sequence, horizon_ms)
+    judged = stack([copies, _judge_by_sweep(ordinary, sequence, horizon_ms), chained])
+    return judged.where("is_repeat").selectExpr(arrival(sequence))
 
 
 def _judge_by_sweep(sightings: DataFrame, sequence: list[str], horizon: int) -> DataFrame:

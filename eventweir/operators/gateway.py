@@ -69,51 +69,47 @@ def sliding_limit(logs: DataFrame, limit: int = REQUEST_LIMIT, seconds: int = LI
     return counted.selectExpr("log_id", "client_ip", "present + 1 AS in_window", f"present < {limit} AS allowed")
 
 
-def quota_windows(
-    logs: DataFrame, limit: int = REQUEST_LIMIT, seconds: int = LIMIT_SECONDS, still_open: DataFrame | None = None
-) -> DataFrame:
-    """Each client's quota windows, the first request outside one opening the next.
+def quota_windows(logs: DataFrame, seconds: int = LIMIT_SECONDS, still_open: DataFrame | None = None) -> DataFrame:
+    """How many `requests` fall into each client's quota windows, the first request outside one opening the next.
 
-    `still_open` holds the clients' newest windows from an earlier call, which go on counting. A
-    request that is older than its client's open window counts in that window.
+    `still_open` says when clients' newest windows of an earlier call were `opened_at`. They are
+    returned too, with the requests that they gain, which include any that are older than they are.
     """
     requests = logs.selectExpr("client_ip", "unix_micros(started_at) AS instant", "log_id", "1L AS requests")
     if still_open is not None:
-        carried = still_open.selectExpr("client_ip", "unix_micros(opened_at) AS instant", "0L AS log_id", "requests")
-        floors = carried.selectExpr("client_ip", "instant AS opened")
+        floors = still_open.selectExpr("client_ip", "unix_micros(opened_at) AS opened")
         requests = attach(requests, floors, ["client_ip"]).selectExpr(
             "client_ip", "greatest(instant, opened) AS instant", "log_id", "requests"
         )
-        requests = stack([requests, carried])
-    return summarize(
-        with_claims(requests, "client_ip", seconds * SECOND_US, ["log_id"]),
-        ["client_ip", "timestamp_micros(claim_start) AS opened_at"],
-        "sum(requests) AS requests",
-        f"least(sum(requests), {limit}) AS allowed",
-        f"greatest(sum(requests) - {limit}, 0) AS rejected",
-    )
+        requests = requests.union(floors.selectExpr("client_ip", "opened", "0L AS log_id", "0L AS requests"))
+    claimed = with_claims(requests, "client_ip", seconds * SECOND_US, ["log_id"])
+    return summarize(claimed, ["client_ip", "timestamp_micros(claim_start) AS opened_at"], "sum(requests) AS requests")
 
 
-def breaker_checks(
-    logs: DataFrame, seconds: int = 10, max_server_errors: float = 0.5, max_network_errors: float = 0.3
-) -> DataFrame:
-    """Error ratios per service and period, and whether they would trip the breaker. Also runs on a stream."""
-    periods = summarize(
+def quota_verdicts(limit: int = REQUEST_LIMIT) -> list[str]:
+    """The columns that say how many of a window's `requests` are allowed and rejected."""
+    return [f"least(requests, {limit}) AS allowed", f"greatest(requests - {limit}, 0) AS rejected"]
+
+
+def breaker_counts(logs: DataFrame, seconds: int = 10) -> DataFrame:
+    """Requests and errors per service and period."""
+    return summarize(
         logs.where("service IS NOT NULL"),
-        ["service", f"window(started_at, '{seconds} seconds')"],
+        ["service", f"{period_start('started_at', seconds * SECOND_US)} AS period_start"],
         "count(*) AS requests",
         "count_if(status_code BETWEEN 500 AND 599) AS server_errors",
         "count(network_error) AS network_errors",
     )
-    return periods.selectExpr(
-        "service",
-        "window.start AS period_start",
-        "requests",
+
+
+def breaker_verdicts(max_server_errors: float = 0.5, max_network_errors: float = 0.3) -> list[str]:
+    """The columns that give the error ratios of `breaker_counts`, and whether they would trip the breaker."""
+    return [
         "server_errors / requests AS server_error_ratio",
         "network_errors / requests AS network_error_ratio",
         f"""server_errors > {max_server_errors}BD * requests
             OR network_errors > {max_network_errors}BD * requests AS tripped""",
-    )
+    ]
 
 
 def rollout_shares(logs: DataFrame, stages: Sequence[int] = ROLLOUT_STAGES) -> DataFrame:

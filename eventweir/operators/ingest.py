@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventweir.functions import json_text
 from eventweir.functions.literals import quoted
 from eventweir.operators.payloads import PROCESSORS, UNREGISTERED, VIOLATIONS, Processors, with_fields, with_processed
 from eventweir.operators.relational import compute_once, with_members
 from eventweir.plans.registry import Registry
+from eventweir.plans.rules import RequestRule
 from eventweir.sources.inputs import EVENT_FIELDS
 
 # The largest request body that the service reads.
@@ -16,25 +22,22 @@ MAX_BODY_BYTES = 10 * 1024**2
 
 REQUEST_FIELDS = ("request_id", "received_at", "client_ip", "http_method", "traceparent")
 PUBLISHED_FIELDS = ("event_id", "request_id", "topic", "event_type", "occurred_at", "payload", "currency")
+IS_VALID = "status IS NULL"
 
 # The error texts, statuses and result codes that the service's clients know, in the order of the checks.
-_WRONG_METHOD = "method not allowed"
-_UNREADABLE_BODY = "invalid payload"
-_TRANSPORT_ERROR = f"""CASE
-    WHEN http_method != 'POST' THEN '{_WRONG_METHOD}'
-    WHEN coalesce(octet_length(body), 0) NOT BETWEEN 1 AND {MAX_BODY_BYTES} THEN '{_UNREADABLE_BODY}' END"""
+_TRANSPORT_ANSWER = f"""CASE
+    WHEN http_method != 'POST' THEN struct(405 AS status, 'method not allowed' AS error)
+    WHEN coalesce(octet_length(body), 0) NOT BETWEEN 1 AND {MAX_BODY_BYTES}
+        THEN struct(400 AS status, 'invalid payload' AS error) END"""
 _ENVELOPE_ERROR = """CASE
     WHEN event_id IS NULL OR event_type IS NULL OR payload IS NULL THEN 'invalid payload structure'
     WHEN event_id = '' THEN 'event_id is required'
     WHEN event_type = '' THEN 'event_type is required' END"""
-_FIRST_ERROR = f"coalesce(transport_error, {_ENVELOPE_ERROR}, get({VIOLATIONS}, 0).error)"
-_REJECTION_STATUS = f"""CASE
-    WHEN error = '{_WRONG_METHOD}' THEN 405 WHEN error = '{_UNREADABLE_BODY}' THEN 400
-    WHEN error IS NOT NULL THEN 422 END"""
 _RESULT_CODE = f"""CASE
     WHEN status = 202 THEN 'SUCCESS' WHEN status = 200 THEN 'DUPLICATE'
     WHEN error = '{UNREGISTERED}' THEN 'UNREGISTERED_TYPE' WHEN status = 422 THEN 'INVALID_PAYLOAD' END"""
 
+_IS_OPEN = "_answer IS NULL"
 _OCCURRED_AT = "IF(stated_time != 0, stated_time, unix_millis(received_at))"
 
 
@@ -71,33 +74,70 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
-def check_requests(requests: DataFrame, registry: Registry, processors: Processors = PROCESSORS) -> DataFrame:
-    """Run every check that needs no memory, on a table or a stream, without a shuffle.
+def check_requests(
+    requests: DataFrame, registry: Registry, processors: Processors = PROCESSORS, rules: Sequence[RequestRule] = ()
+) -> DataFrame:
+    """Run every check that needs no memory, and the user's `rules` among them, on a table or a stream.
 
-    A rejected request has the `status` and `error` of the first check that it fails and keeps its
-    `body`. A valid one has neither, and carries its routed and enriched event instead.
+    The first answer ends a request's checks. A rejected request has its `status` and `error` and
+    keeps its `body`. A valid one has neither, and carries its routed and enriched event instead.
     """
-    received = requests.selectExpr("*", f"{_TRANSPORT_ERROR} AS transport_error")
-    admitted = received.selectExpr("*", "IF(transport_error IS NULL, body, NULL) AS admitted_body")
-    described = registry.describe(_open_envelopes(admitted, "admitted_body"))
-    judged = compute_once(with_fields(described, wanted="size(rules) > 0 OR processor != ''"), _FIRST_ERROR, "error")
-    return with_processed(judged, processors, wanted="error IS NULL").selectExpr(
-        *REQUEST_FIELDS,
-        "IF(error IS NULL, NULL, body) AS body",
-        f"{_REJECTION_STATUS} AS status",
-        "error",
-        "event_id",
-        "event_type",
-        "topic",
-        f"{_OCCURRED_AT} AS occurred_at",
-        "processed AS payload",
-        "currency",
-    )
+
+    def open_envelope(rows: DataFrame) -> DataFrame:
+        opened = _open_envelopes(rows.selectExpr("*", f"IF({_IS_OPEN}, body, NULL) AS admitted_body"), "admitted_body")
+        return _refuse(opened.selectExpr("*", f"{_OCCURRED_AT} AS occurred_at"), _ENVELOPE_ERROR)
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        return _refuse(registry.describe(rows), f"IF(topic IS NULL, '{UNREGISTERED}', NULL)")
+
+    def validate(rows: DataFrame) -> DataFrame:
+        broken = compute_once(_with_needed_fields(rows), f"IF({_IS_OPEN}, get({VIOLATIONS}, 0).error, NULL)", "_broken")
+        return _refuse(broken, "_broken")
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        return with_processed(rows, processors, _IS_OPEN).selectExpr("* EXCEPT (payload)", "processed AS payload")
+
+    checks = [(10, open_envelope), (20, look_up), (30, validate), (40, enrich)]
+    checks += [(rule.priority, partial(_apply_rule, rule=rule)) for rule in rules]
+    checked = requests.selectExpr("*", f"{_TRANSPORT_ANSWER} AS _answer")
+    for _, check in sorted(checks, key=itemgetter(0)):
+        checked = check(checked)
+    body, event = "IF(_answer.error IS NULL, NULL, body) AS body", (*EVENT_FIELDS, "topic", "currency")
+    return checked.selectExpr(*REQUEST_FIELDS, body, "_answer.*", *event)
+
+
+def user_additions(document: Mapping) -> dict:
+    """A document's `rules`, and its `processors` beside the built-in ones, as arguments for `check_requests`."""
+    rules = [RequestRule(**rule) for rule in document.get("rules", ())]
+    return {"rules": rules, "processors": {**PROCESSORS, **document.get("processors", {})}}
+
+
+def _with_needed_fields(rows: DataFrame) -> DataFrame:
+    return with_fields(rows, wanted=f"{_IS_OPEN} AND (size(rules) > 0 OR processor != '')")
+
+
+def _answered(rows: DataFrame, condition: str, status: int, error: str) -> DataFrame:
+    answer = f"IF({condition}, named_struct('status', {status}, 'error', {error}), NULL)"
+    return rows.selectExpr("* EXCEPT (_answer)", f"coalesce(_answer, {answer}) AS _answer")
+
+
+def _refuse(rows: DataFrame, error: str) -> DataFrame:
+    return _answered(rows, f"{error} IS NOT NULL", 422, error)
+
+
+def _apply_rule(rows: DataFrame, rule: RequestRule) -> DataFrame:
+    matched = rows.selectExpr("*", f"IF({_IS_OPEN}, ({rule.condition}) IS TRUE, false) AS _matches")
+    changed = matched.withColumns({name: F.expr(f"IF(_matches, {new}, {name})") for name, new in rule.rewrite.items()})
+    if "payload" in rule.rewrite and "fields" in rows.columns:
+        changed = _with_needed_fields(changed.drop("fields"))
+    if rule.status is not None:
+        changed = _answered(changed, "_matches", rule.status, quoted(rule.error) if rule.error else "string(NULL)")
+    return changed.drop("_matches")
 
 
 def valid_events(checked: DataFrame) -> DataFrame:
     """The events of the valid requests, repeats included, each with its request's trace context."""
-    return checked.where("error IS NULL").selectExpr(*PUBLISHED_FIELDS, "received_at", "traceparent")
+    return checked.where(IS_VALID).selectExpr(*PUBLISHED_FIELDS, "received_at", "traceparent")
 
 
 def rejections(checked: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ with the tasks, so executors don't need the package installed; it must import no
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def sweep_claims(batches: Iterator[pa.RecordBatch], key: str, lifetime: int) -> Iterator[pa.RecordBatch]:
-    """Add `claim_start` and `opens_claim` to rows sorted by key and `instant`."""
+    """Add `claim_start` and `opens_claim` to rows sorted by key and `instant`, leaping from claim to claim."""
     start = 0
-    for batch, opens in _with_key_openings(batches, key):
-        starts, openings = [], []
-        for opens_key, instant in zip(opens.tolist(), batch["instant"].to_numpy().tolist()):
-            opens_claim = opens_key or instant - start >= lifetime
-            if opens_claim:
-                start = instant
-            starts.append(start)
-            openings.append(opens_claim)
-        with_starts = batch.append_column("claim_start", pa.array(starts, pa.int64()))
-        yield with_starts.append_column("opens_claim", pa.array(openings, pa.bool_()))
+    for batch, opens_key in _with_key_openings(batches, key):
+        instants = batch["instant"].to_numpy()
+        listed, opens_claim, carried = instants.tolist(), opens_key.copy(), start
+        for row, end in pairwise([0, *(np.flatnonzero(opens_key[1:]) + 1).tolist(), len(batch)]):
+            start = listed[row] if opens_key[row] else start
+            while (row := bisect_left(listed, start + lifetime, row, end)) < end:
+                opens_claim[row], start = True, listed[row]
+        starts = np.append(carried, instants[opens_claim])[np.cumsum(opens_claim)]
+        yield batch.append_column("claim_start", pa.array(starts)).append_column("opens_claim", pa.array(opens_claim))
 
 
 def sweep_repeats(batches: Iterator[pa.RecordBatch], key: str, horizon: int) -> Iterator[pa.RecordBatch]:
@@ -37,7 +38,7 @@ def sweep_repeats(batches: Iterator[pa.RecordBatch], key: str, horizon: int) ->
 
     Time is cut into cells of one horizon. Only the earliest kept time of a row's own cell and the
     latest of the cell before can block it, and the latest of a cell is always the first kept there.
-    Keys with a single row, which are nearly all, are skipped.
+    Keys with a single row are skipped.
     """
     earliest, latest = {}, {}
     for batch, opens in _with_key_openings(batches, key):

@@ -26,7 +26,7 @@ SERIES = ("metric", "labels")
 SCRAPE_ORDER = ("unix_micros(scraped_at)",)
 
 _INFINITY = "double('Infinity')"
-_IS_FINITE = f"abs(sample_value) < {_INFINITY}"
+IS_FINITE = f"abs(sample_value) < {_INFINITY}"
 _SERIES_TEXT = "concat_ws(',', transform(labels, l -> concat(coalesce(l.name, ''), '=', coalesce(l.value, ''))))"
 
 
@@ -46,7 +46,7 @@ def of_metrics(samples: DataFrame, *names: str) -> DataFrame:
 
 def readings(samples: DataFrame) -> DataFrame:
     """One finite `value` per series and instant: the greatest, if it was reported more than once."""
-    return summarize(samples.where(_IS_FINITE), [*SERIES, "scraped_at"], "max(sample_value) AS value")
+    return summarize(samples.where(IS_FINITE), [*SERIES, "scraped_at"], "max(sample_value) AS value")
 
 
 def with_previous_value(samples: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def increases(samples: DataFrame) -> DataFrame:
 
 def validity(samples: DataFrame) -> DataFrame:
     """Each reading with `valid_until`, in microseconds: the next scrape, a NaN that ends the series, or staleness."""
-    instants = summarize(samples, [*SERIES, "scraped_at"], f"max(sample_value) FILTER (WHERE {_IS_FINITE}) AS value")
+    instants = summarize(samples, [*SERIES, "scraped_at"], f"max(sample_value) FILTER (WHERE {IS_FINITE}) AS value")
     scanned = over_later(instants, SERIES, SCRAPE_ORDER, sampled_from=samples, next_scrape=lowest(SCRAPE_ORDER[0]))
     return scanned.where("value IS NOT NULL").selectExpr(
         *instants.columns, f"least(next_scrape, unix_micros(scraped_at) + {STALE_AFTER_US}) AS valid_until"

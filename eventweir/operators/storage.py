@@ -44,11 +44,6 @@ def as_stored(events: DataFrame, *extra_columns: str) -> DataFrame:
     return events.selectExpr(*EVENT_FIELDS, "current_timestamp() AS created_at", *extra_columns)
 
 
-def first_arrivals(records: DataFrame) -> DataFrame:
-    """The first storable record of each event id."""
-    return first_per_key(storable(records).selectExpr(*EVENT_FIELDS, *RECORD_POSITION), ["event_id"], RECORD_ORDER)
-
-
 def merge_newest(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The event table once each id's newest record has replaced its content, with the `outcome` per row."""
     offers = storable(records).selectExpr("event_id", f"{_CONTENT} AS offered", *RECORD_POSITION)
@@ -102,14 +97,18 @@ def incomplete_updates(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("*", f"{_UPDATE_DEFECT} AS reason").where("reason IS NOT NULL")
 
 
+def complete_updates(updates: DataFrame) -> DataFrame:
+    return updates.where(f"{_UPDATE_DEFECT} IS NULL")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The last complete update of each region's window."""
-    return last_per_key(updates.where(f"{_UPDATE_DEFECT} IS NULL"), REGIONAL_COUNT_KEY, UPDATE_ORDER)
+    return last_per_key(complete_updates(updates), REGIONAL_COUNT_KEY, UPDATE_ORDER)
 
 
 def regional_maxima(updates: DataFrame) -> DataFrame:
     """Each region's highest count per window. Results for parts of the updates can be merged the same way."""
-    return summarize(updates.where(f"{_UPDATE_DEFECT} IS NULL"), REGIONAL_COUNT_KEY, "max(event_count) AS event_count")
+    return summarize(complete_updates(updates), REGIONAL_COUNT_KEY, "max(event_count) AS event_count")
 
 
 def global_counts(updates: DataFrame) -> DataFrame:

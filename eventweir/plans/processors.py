@@ -1,21 +1,23 @@
-"""A processor beyond the built-in ones, which also shows how to write and register one."""
+"""The library's processors, which also show how to write one: a function from a step's settings to a `Processor`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
 
-from eventweir.operators.relational import first_per_key
-from eventweir.plans.topology import Config, Memory
+from eventweir.functions.clock import HOUR_MS
+from eventweir.operators.dedup import drop_repeats
+from eventweir.operators.processors import Processor, first_only, unless_repeat
 from eventweir.sources.inputs import RECORD_ORDER
-from eventweir.sources.scratch import materialize
 
 
-def first_sighting(events: DataFrame, config: Config, memory: Memory) -> DataFrame:
-    """Keep only the first event of each combination of `keys`, a list of SQL expressions without nulls."""
-    keys = [f"key_{n}" for n in range(len(config["keys"]))]
-    keyed = events.selectExpr("*", *(f"{expression} AS {name}" for expression, name in zip(config["keys"], keys)))
-    firsts = materialize(first_per_key(keyed, keys, RECORD_ORDER))
-    seen = memory.recall(firsts, keys)
-    new = firsts if seen is None else firsts.join(seen, keys, "left_anti")
-    memory.remember(new.select(*keys))
-    return new.drop(*keys)
+def dedup(horizon_hours: float = 24) -> Processor:
+    """Drop repeats of an event id within `horizon_hours` of event time."""
+    horizon = int(horizon_hours * HOUR_MS)
+    on_table = partial(drop_repeats, order=RECORD_ORDER, horizon_ms=horizon)
+    return Processor(["event_id"], partial(unless_repeat, horizon=horizon), ["occurred_at"], on_table)
+
+
+def first_sighting(keys: Sequence[str]) -> Processor:
+    """Keep only the first event of each combination of `keys`, a list of SQL expressions."""
+    return Processor(keys, first_only, same_if=[])

@@ -1,14 +1,16 @@
-"""Chains of user-defined rules that accept or reject events."""
+"""User-defined rules: chains that accept or reject events, and rules among the checks of ingestion."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from eventweir.functions.literals import is_one_of, quoted
 
+DEDUP_PRIORITY = 50
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -20,6 +22,30 @@ class Rule:
     accepts: bool = False
 
 
+@dataclass(frozen=True)
+class RequestRule:
+    """A rule among the checks of ingestion, for the unanswered requests that meet `condition`.
+
+    It sets the columns in `rewrite` to SQL expressions. With a `status` it also answers: with an
+    `error` it rejects the request, and without one it accepts it but publishes nothing. The built-in
+    checks have the priorities 10 (envelope), 20 (type), 30 (payload) and 40 (enrichment), and go
+    first in a tie. From 10 on, a rule sees `event_id`, `event_type`, `occurred_at` and `payload`.
+    """
+
+    name: str
+    priority: int
+    condition: str = "true"
+    rewrite: Mapping[str, str] = field(default_factory=dict)
+    status: int | None = None
+    error: str | None = None
+
+    def __post_init__(self):
+        if self.priority >= DEDUP_PRIORITY:
+            raise ValueError(f"the rule {self.name!r} must run before deduplication, below {DEDUP_PRIORITY}")
+        if self.status is None and (self.error or not self.rewrite):
+            raise ValueError(f"the rule {self.name!r} needs a status, or else something to rewrite and no error")
+
+
 class RuleChain:
     """Rules that run by ascending priority, ties in order of registration, until one matches.
 

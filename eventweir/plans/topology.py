@@ -1,24 +1,26 @@
 """Counting jobs as data: a list of named steps, a field to group by and a window size.
 
-A *step* maps events to events and remembers nothing. A *processor* is a step with a `Memory` that
-carries rows from one micro-batch to the next. Both work on whole DataFrames, so they are as
-parallel as the rest of the job, and the same definition runs on a table or on a stream.
+A *step* maps a DataFrame of events to another and remembers nothing. A *processor* takes each key's
+events one by one and has a memory per key. The same definition runs on a table or on a stream.
 """
 
 from __future__ import annotations
 
+import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from eventweir.functions.clock import HOUR_MS, MINUTE_MS
+from eventweir.functions.clock import MINUTE_MS
 from eventweir.functions.literals import is_one_of
-from eventweir.operators.dedup import drop_repeats
-from eventweir.operators.windows import as_events, count_on_time
-from eventweir.sources.inputs import RECORD_ORDER, RECORD_POSITION
+from eventweir.operators.processors import Processor, run_on_table
+from eventweir.operators.windows import as_events, count_all, count_on_time
+from eventweir.plans.processors import dedup
+from eventweir.sources.inputs import RECORD_ORDER
 
 logger = logging.getLogger(__name__)
 
@@ -33,20 +35,8 @@ GROUP_FIELDS = {
 }
 
 
-class Memory:
-    """What a processor keeps between micro-batches. On a table there is one batch and nothing to keep."""
-
-    def recall(self, events: DataFrame, on: Sequence[str]) -> DataFrame | None:
-        """The remembered rows that match one of `events` in the columns `on`; None in the first batch."""
-        return None
-
-    def remember(self, notes: DataFrame) -> None:
-        """Keep rows for later batches to recall. A processor calls this once per batch."""
-
-
 Config = Mapping[str, Any]
-Transform = Callable[[DataFrame, Config], DataFrame]
-Processor = Callable[[DataFrame, Config, Memory], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class UnknownStepError(LookupError):
@@ -54,38 +44,43 @@ class UnknownStepError(LookupError):
 
 
 class StepRegistry:
-    """Steps and processors by name, starting with the built-in ones. The last registration wins."""
+    """Steps and processors by name, starting with the built-in ones. The last registration wins.
+
+    A step's `config` is passed as keyword arguments, so a misspelt or missing setting is refused.
+    """
 
     def __init__(self):
-        self._processors: dict[str, Processor] = {}
+        self._makers: dict[str, Callable[..., Transform | Processor]] = {}
         self.register_processor("dedup", dedup)
         self.register_step("filter_by_type", filter_by_type)
 
-    def register_step(self, name: str, transform: Transform) -> StepRegistry:
-        return self.register_processor(name, lambda events, config, memory: transform(events, config))
+    def register_step(self, name: str, transform: Callable[..., DataFrame]) -> StepRegistry:
+        """`transform(events, **config)` returns the events to pass on."""
 
-    def register_processor(self, name: str, processor: Processor) -> StepRegistry:
-        self._processors[name] = processor
-        return self
+        def configured(**config: Any) -> Transform:
+            inspect.signature(transform).bind(None, **config)
+            return partial(transform, **config)
 
-    def get(self, name: str) -> Processor:
-        if name not in self._processors:
-            raise UnknownStepError(f"no step is registered as {name!r}; known: {', '.join(sorted(self._processors))}")
-        return self._processors[name]
+        self._makers[name] = configured
+        return self
 
+    def register_processor(self, name: str, make: Callable[..., Processor]) -> StepRegistry:
+        """`make(**config)` returns a `Processor`."""
+        self._makers[name] = make
+        return self
 
-def filter_by_type(events: DataFrame, config: Config) -> DataFrame:
-    """Keep the `allowed_types`. An empty list keeps everything."""
-    allowed = config.get("allowed_types")
-    return events.where(is_one_of("event_type", allowed)) if allowed else events
+    def configure(self, step: Step) -> Transform | Processor:
+        if step.type not in self._makers:
+            raise UnknownStepError(f"no step is registered as {step.type!r}; known: {', '.join(sorted(self._makers))}")
+        try:
+            return self._makers[step.type](**step.config)
+        except TypeError as error:
+            raise ValueError(f"the step {step.type!r} can't take its config: {error}") from error
 
 
-def dedup(events: DataFrame, config: Config, memory: Memory) -> DataFrame:
-    """Drop repeats of an event id within `horizon_hours` of event time, by default 24."""
-    horizon_ms = int(config.get("horizon_hours", 24) * HOUR_MS)
-    kept = drop_repeats(events, RECORD_ORDER, horizon_ms, memory.recall(events, ["event_id"]))
-    memory.remember(kept.selectExpr("event_id", "occurred_at", *RECORD_POSITION))
-    return kept
+def filter_by_type(events: DataFrame, allowed_types: Sequence[str] = ()) -> DataFrame:
+    """Keep the `allowed_types`. An empty list keeps everything."""
+    return events.where(is_one_of("event_type", allowed_types)) if allowed_types else events
 
 
 @dataclass(frozen=True)
@@ -96,12 +91,19 @@ class Step:
 
 @dataclass(frozen=True)
 class Topology:
-    """Run `steps` over topic records, then count per `group_by` and tumbling window, without grace."""
+    """Run `steps` over topic records, then count per `group_by` and tumbling window.
+
+    Windows have no grace, unless `counts_late_events` keeps them open for ever. `source` and `sink`
+    are where the command line reads and writes if it isn't told otherwise.
+    """
 
     name: str
     steps: Sequence[Step] = ()
     group_by: str = DEFAULT_GROUP
     window_minutes: int = 1
+    counts_late_events: bool = False
+    source: str | None = None
+    sink: str | None = None
 
     def __post_init__(self):
         if self.window_minutes < 1:
@@ -122,13 +124,12 @@ class Topology:
         return self.window_minutes * MINUTE_MS
 
     def resolve(self, registry: StepRegistry | None = None) -> Callable[..., DataFrame]:
-        """Look all steps up and return them as one function of the events and a source of memories."""
-        registry = registry or StepRegistry()
-        resolved = [(registry.get(step.type), step) for step in self.steps]
+        """Look all steps up and return them as one function of the events and a way to run processors."""
+        resolved = list(map((registry or StepRegistry()).configure, self.steps))
 
-        def run_steps(events: DataFrame, memory_for: Callable[[str], Memory] = lambda label: Memory()) -> DataFrame:
-            for place, (processor, step) in enumerate(resolved, 1):
-                events = processor(events, step.config, memory_for(f"{place}-{step.type}"))
+        def run_steps(events: DataFrame, run_processor: Callable[..., DataFrame] = run_on_table) -> DataFrame:
+            for step in resolved:
+                events = run_processor(events, RECORD_ORDER, step) if isinstance(step, Processor) else step(events)
             return events
 
         return run_steps
@@ -140,6 +141,8 @@ class Topology:
     def count(self, records: DataFrame, registry: StepRegistry | None = None) -> DataFrame:
         """Run on a table of topic records; `streaming.counts.topology_counts` runs on a stream."""
         passed = self.resolve(registry)(self.read(records, registry))
+        if self.counts_late_events:
+            return count_all(passed, self.group, self.window_ms)
         return count_on_time(passed, RECORD_ORDER, self.group, self.window_ms)
 
 

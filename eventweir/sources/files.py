@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -63,6 +64,12 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def settled(self, name: str, choose: Callable[[], str]) -> str:
+        """The text of a file that is created, with what `choose` returns, the first time it is asked for."""
+        if not self.has(name):
+            self.create_text(name, choose())
+        return self.read_text(name)
+
     def move(self, source: str, target: str) -> None:
         if self.has(target):
             raise FileExistsError(f"{self.path}/{target}")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventweir.sources.files import Folder
+from eventweir.sources.table import VERSIONS, load
 
 # A folder that holds NAME.parquet for each table, or a location per table name.
 Inputs = str | Mapping[str, str]
@@ -62,7 +64,14 @@ def locate(inputs: Inputs, table: str) -> str:
 
 def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(locate(inputs, table))
+    return read_rows(spark, locate(inputs, table), SCHEMAS[table])
+
+
+def read_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Plain Parquet files, or the current rows of a table that another job wrote. Absent columns are null."""
+    if Folder(spark, path).has(VERSIONS):
+        return load(spark, path).to(StructType.fromDDL(schema)) if schema else load(spark, path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(str(path))
 
 
 def read_for_parsing(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Keyed writes to PostgreSQL, for teams that serve the event and count tables from a database.
+"""Keyed tables in a SQL database, for teams that serve events and counts from one.
 
 Spark's JDBC writer can only append. Rows are therefore loaded in parallel into a staging table
-and moved from there with one statement, which also makes a write atomic and safe to repeat.
+and moved from there in one transaction, which also makes a write atomic and safe to repeat.
+
+The statements are PostgreSQL's. Derby, which comes with Spark, gets its own for trials on one
+machine. It ignores trailing spaces and can't index long texts, so its primary key is a digest of the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,46 +19,105 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH_ROWS = 5000
 CONNECTIONS = 12
 
+_DIGEST = "key_digest"
+_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
+_POSTGRES_TYPES = _TYPES | {"string": "TEXT", "timestamp": "TIMESTAMPTZ"}
+_DERBY_TYPES = _TYPES | {"string": "CLOB", "timestamp": "TIMESTAMP"}
+_DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
-def merge_statement(target: str, staging: str, columns: Sequence[str], key: Sequence[str], on_conflict: str) -> str:
-    """SQL that copies `staging` into `target`. A stored key is an 'error', or is met by 'ignore' or 'update'."""
-    names = ", ".join(map(_identifier, columns))
-    conflict = f" ON CONFLICT ({', '.join(map(_identifier, key))})"
-    updates = ", ".join(f"{_identifier(name)} = EXCLUDED.{_identifier(name)}" for name in columns if name not in key)
-    clauses = {"error": "", "ignore": f"{conflict} DO NOTHING", "update": f"{conflict} DO UPDATE SET {updates}"}
-    if on_conflict not in clauses:
-        raise ValueError(f"on_conflict is one of {', '.join(clauses)}, not {on_conflict!r}")
-    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}{clauses[on_conflict]}"
-
-
-def write_keyed(
-    rows: DataFrame,
-    url: str,
-    target: str,
-    key: Sequence[str],
-    on_conflict: str = "ignore",
-    properties: Mapping[str, str] | None = None,
-) -> None:
-    """Write rows, each key once, into the table `target` whose primary key is `key`."""
-    staging, properties = f"staging_{uuid4().hex}", dict(properties or {})
-    statement = merge_statement(target, staging, rows.columns, key, on_conflict)
-    try:
-        rows.write.options(batchsize=BATCH_ROWS, numPartitions=CONNECTIONS).jdbc(url, staging, properties=properties)
-        _execute(rows.sparkSession, url, properties, statement)
-    finally:
-        _execute(rows.sparkSession, url, properties, f"DROP TABLE IF EXISTS {staging}")
 
+class DatabaseTable:
+    """The table `name` with the primary key `key`. Its first write creates it, and later ones add new columns."""
 
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+    def __init__(
+        self, spark: SparkSession, url: str, name: str, key: Sequence[str], properties: Mapping[str, str] | None = None
+    ):
+        self._spark, self._url, self._name, self._key = spark, url, name, list(key)
+        self._is_derby = url.startswith("jdbc:derby:")
+        self._properties = ({"driver": _DERBY_DRIVER} if self._is_derby else {}) | dict(properties or {})
+
+    def write(self, rows: DataFrame, on_conflict: str = "ignore") -> None:
+        """Write rows that hold each key once. A stored key is an 'error', or is met by 'ignore' or 'update'."""
+        if on_conflict not in ("error", "ignore", "update"):
+            raise ValueError(f"on_conflict is 'error', 'ignore' or 'update', not {on_conflict!r}")
+        types = {name: (_DERBY_TYPES if self._is_derby else _POSTGRES_TYPES)[kind] for name, kind in rows.dtypes}
+        if self._is_derby:
+            rows = rows.selectExpr("*", f"sha2(to_json(struct({', '.join(self._key)})), 256) AS {_DIGEST}")
+            types[_DIGEST] = "CHAR(64) PRIMARY KEY"
+        staging = _identifier(f"staging_{uuid4().hex}")
+        self._execute(*self._schema_changes(types), f"CREATE TABLE {staging} ({_declared(types)})")
+        try:
+            writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=CONNECTIONS)
+            writer.jdbc(self._url, staging, "append", self._properties)
+            self._execute(*self._moves(staging, rows.columns, on_conflict))
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def read(self) -> DataFrame:
+        """All rows, fetched in sixteen parts by a hash of the key."""
+        key_text = f"concat({', '.join(map(_identifier, self._key))})"
+        digest = _identifier(_DIGEST) if self._is_derby else f"md5({key_text})"
+        parts = [f"{digest} LIKE '{digit:x}%'" for digit in range(16)]
+        properties = {"fetchsize": str(BATCH_ROWS), **self._properties}
+        rows = self._spark.read.jdbc(self._url, _identifier(self._name), predicates=parts, properties=properties)
+        return rows.drop(_DIGEST)
+
+    def _schema_changes(self, types: Mapping[str, str]) -> list[str]:
+        target, stored = _identifier(self._name), self._stored_columns()
+        if not stored:
+            key = "" if self._is_derby else f", PRIMARY KEY ({', '.join(map(_identifier, self._key))})"
+            return [f"CREATE TABLE {target} ({_declared(types)}{key})"]
+        added = (_declared({name: kind}) for name, kind in types.items() if name not in stored)
+        return [f"ALTER TABLE {target} ADD COLUMN {column}" for column in added]
+
+    def _moves(self, staging: str, columns: Sequence[str], on_conflict: str) -> list[str]:
+        target, names, digest = _identifier(self._name), ", ".join(map(_identifier, columns)), _identifier(_DIGEST)
+        # A task that is run again may have staged its rows twice.
+        insert = f"INSERT INTO {target} ({names}) SELECT {'' if self._is_derby else 'DISTINCT '}{names} FROM {staging}"
+        if on_conflict == "error":
+            return [insert]
+        if self._is_derby:
+            loser, winner = (staging, target) if on_conflict == "ignore" else (target, staging)
+            # Derby would turn an equality into a join and, for lack of statistics, scan instead of probing.
+            probe = f"SELECT count(*) FROM {winner} WHERE {winner}.{digest} = {loser}.{digest}"
+            return [f"DELETE FROM {loser} WHERE ({probe}) > 0", insert]
+        changed = [_identifier(name) for name in columns if name not in self._key and on_conflict == "update"]
+        action = f"UPDATE SET {', '.join(f'{name} = EXCLUDED.{name}' for name in changed)}" if changed else "NOTHING"
+        return [f"{insert} ON CONFLICT ({', '.join(map(_identifier, self._key))}) DO {action}"]
 
+    def _stored_columns(self) -> set[str]:
+        with self._connection() as connection:
+            found, names = connection.getMetaData().getColumns(None, connection.getSchema(), self._name, None), set()
+            while found.next():
+                if found.getString("TABLE_NAME") == self._name:
+                    names.add(found.getString("COLUMN_NAME"))
+            return names
 
-def _execute(spark: SparkSession, url: str, properties: Mapping[str, str], statement: str) -> None:
-    settings = spark._jvm.java.util.Properties()
-    for name, value in properties.items():
-        settings.setProperty(name, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(url, settings)
-    try:
-        connection.createStatement().executeUpdate(statement)
-    finally:
-        connection.close()
+    def _execute(self, *statements: str) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        jvm, settings = self._spark._jvm, self._spark._jvm.java.util.Properties()
+        for name, value in self._properties.items():
+            settings.setProperty(name, value)
+        if "driver" in self._properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._properties["driver"])
+        connection = jvm.java.sql.DriverManager.getConnection(self._url, settings)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def _declared(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{_identifier(name)} {kind}" for name, kind in types.items())
+
+
+def _identifier(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'

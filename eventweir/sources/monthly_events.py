@@ -53,7 +53,6 @@ class MonthlyEvents:
         """Drop the months that end at or before the cut-off. Events without a valid month stay."""
         first_kept = _month_of(cutoff_ms)
         self.table.drop_partitions(lambda month: month != INVALID_MONTH and month < first_kept)
-        self.table.vacuum()
 
 
 def _month_of(millis: int) -> str:

@@ -7,40 +7,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.operators import ingest
-from eventweir.operators.relational import first_per_key
+from eventweir.operators.firsts import drop_later_copies
+from eventweir.operators.relational import without
 from eventweir.session import side_by_side
 from eventweir.sources.inputs import REQUEST_ORDER
-from eventweir.sources.table import BatchId, Table
+from eventweir.sources.table import Table
 
 # Separate backlogs may number their requests alike, so the time is part of a request's identity.
 REQUEST_KEY = ["request_id", "received_at"]
 
 
 class Publisher:
-    """Writes checked requests to `topics` and `quarantine` under `output`.
+    """Writes a backlog of checked requests to `topics` and `quarantine` under `output`.
 
-    The log doubles as the memory of ids: an id is taken exactly when its event is published. With
-    `deduplicate` off, every valid request is published.
+    The log doubles as the memory of ids: an id is taken exactly when its event is published.
     """
 
-    def __init__(self, spark: SparkSession, output: str, deduplicate: bool = True):
+    def __init__(self, spark: SparkSession, output: str):
         self.topics = Table(spark, f"{output}/topics", partition_by="topic")
         self.quarantine = Table(spark, f"{output}/quarantine")
-        self._deduplicate = deduplicate
 
-    def dispatch(self, checked: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """`publish` the valid requests and `set_aside` the others."""
-        writes = (partial(write, checked, batch) for write in (self.publish, self.set_aside))
+    def dispatch(self, checked: DataFrame) -> DataFrame:
+        """`publish` the valid requests and `set_aside` the rejected ones."""
+        writes = (partial(write, checked) for write in (self.publish, self.set_aside))
         return side_by_side(checked.sparkSession, *writes)[0]
 
-    def publish(self, checked: DataFrame, batch: BatchId | None = None) -> DataFrame:
+    def publish(self, checked: DataFrame) -> DataFrame:
         """Append the first valid event of each id that the log lacks, and return those events."""
-        events = ingest.valid_events(checked)
-        if self._deduplicate:
-            events = self.topics.unseen(first_per_key(events, ["event_id"], REQUEST_ORDER), ["event_id"], batch)
-        return self.topics.append(events, batch)
+        taken = self.topics.read_if_present()
+        return self.topics.append(drop_later_copies(ingest.valid_events(checked), "event_id", REQUEST_ORDER, taken))
 
-    def set_aside(self, checked: DataFrame, batch: BatchId | None = None) -> None:
+    def set_aside(self, checked: DataFrame) -> None:
         """Append the rejected requests to the quarantine, each once."""
-        rejected = ingest.rejections(checked)
-        self.quarantine.append(rejected if batch else self.quarantine.unseen(rejected, REQUEST_KEY), batch)
+        self.quarantine.append(without(ingest.rejections(checked), self.quarantine.read_if_present(), REQUEST_KEY))

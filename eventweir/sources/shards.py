@@ -15,7 +15,7 @@ from eventweir.functions.hashing import token
 from eventweir.operators.relational import stack, summarize
 from eventweir.session import side_by_side
 from eventweir.sources.files import Folder
-from eventweir.sources.inputs import SCHEMAS
+from eventweir.sources.inputs import SCHEMAS, read_rows
 from eventweir.sources.scratch import materialize
 from eventweir.sources.table import save
 
@@ -42,7 +42,7 @@ def ask_shards(
 
     def ask(shard: int) -> DataFrame | None:
         try:
-            events = spark.read.schema(SCHEMAS["raw_events"]).parquet(stores[shard])
+            events = read_rows(spark, stores[shard], SCHEMAS["raw_events"])
             return materialize(question(events).selectExpr("*", f"{shard} AS shard"))
         except (PySparkException, Py4JJavaError) as error:
             failures[shard] = str(getattr(error, "java_exception", error)).partition("\n")[0]

@@ -2,30 +2,28 @@
 
 Every write goes to new `commit=ID` folders and then publishes a small file under `_versions` that
 names the table's current folders. Readers never see half-written data, a failed write leaves the
-previous version intact and nothing is overwritten. A version also records the micro-batches that
-it contains, which makes a replayed batch harmless. A table has one writer at a time.
+table as it was and nothing is overwritten. The file also names each stream's last micro-batch,
+which makes a replayed batch harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventweir.operators.relational import last_per_key
-from eventweir.operators.skew import attach
 from eventweir.sources.files import Folder
 
+VERSIONS = "_versions"
 _COMMIT = "commit"
-_COMMITS_PER_MERGE = 16
-# A table this many times the size of a batch is filtered by the batch's keys before the two are joined.
-_WORTH_FILTERING = 20
+# A reader has this many commits' time before the folders that it is reading may be deleted.
+_VERSIONS_KEPT_FOR_READERS = 10
 
 
 class IntegrityError(RuntimeError):
@@ -40,26 +38,14 @@ class BatchId:
     number: int
 
 
-class _Commit(NamedTuple):
-    """The folders of one write, and how often its rows have been merged; None if it replaced the table."""
-
-    folders: list[str]
-    merges: int | None
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     columns: list[dict] = field(default_factory=list)
-    commits: list[_Commit] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
     partition_columns: list[str] = field(default_factory=list)
 
-    @property
-    def folders(self) -> set[str]:
-        return {folder for commit in self.commits for folder in commit.folders}
-
     def contains(self, batch: BatchId | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -67,17 +53,15 @@ class _Version:
 class Table:
     """A table at `path`, created by its first write.
 
-    With a `key`, rows can be upserted, and reading yields the newest row of each key. With
-    `partition_by`, each value of that column has its own top-level folder. `sort_by` orders the
-    rows of each file, so that filters on those columns skip most of it. A table that exists keeps
-    its key and partitioning, so readers need only its path.
+    With `partition_by`, each value of that column has its own top-level folder. `sort_by` orders
+    the rows of each file, so that filters on those columns skip most of it. A table that exists
+    keeps its partitioning, so readers need only its path.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
@@ -89,92 +73,67 @@ class Table:
         self._write_options = write_options or {}
         self._root = Folder(spark, path)
         self._newest_seen = _Version()
+        self._published_here: deque[_Version] = deque()
         self._written_here: set[str] = set()
         stored = self._latest()
         if not stored.number and self._root.count("*.parquet"):
             raise IntegrityError(f"{self._root.path} holds plain Parquet files; start a table from a copy of them")
-        self.key = stored.key or list(key)
         self._partition_columns = stored.partition_columns or ([partition_by] if partition_by else [])
 
+    def commits(self) -> int:
+        """How often the table has been written to."""
+        return self._latest().number
+
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self.commits() > 0
 
-    def contains(self, batch: BatchId) -> bool:
+    def contains(self, batch: BatchId | None) -> bool:
         """Whether a micro-batch has already been written to this table."""
         return self._latest().contains(batch)
 
     def read(self) -> DataFrame:
         """The current rows. Columns that were added later read as null in older rows."""
-        version = self._latest()
-        if not version.number:
+        if (rows := self.read_if_present()) is None:
             raise FileNotFoundError(f"no table at {self._root.path}")
-        return self._current_rows(self._scan(version.columns, version.commits))
+        return rows
 
-    def read_parts(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the table was last replaced with, and those appended since."""
+    def read_if_present(self, partitions: Collection[str] | None = None) -> DataFrame | None:
+        """The current rows, or only those of some partitions; None before the first write."""
         version = self._latest()
-        base = [commit for commit in version.commits if commit.merges is None]
-        replaced, appended = (self._scan(version.columns, part) for part in (base, version.commits[len(base) :]))
-        return replaced.drop(_COMMIT), appended.drop(_COMMIT)
-
-    def read_before(self, batch: BatchId | None) -> DataFrame | None:
-        """The rows as they were before a micro-batch, even if it is being replayed; None without a table."""
-        version = self._version_before(batch)
-        return self._current_rows(self._scan(version.columns, version.commits)) if version.number else None
-
-    def lookup(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame | None:
-        """The stored rows that match one of `rows` in the columns `on`; None without a table.
-
-        Matching comes first, so a small batch filters the table in its scan instead of shuffling it.
-        """
-        version = self._version_before(before)
-        if not version.number:
-            return None
-        stored = self._scan(version.columns, version.commits)
-        return self._current_rows(attach(stored, rows.selectExpr(*on).distinct(), on, "left_semi"))
-
-    def unseen(self, rows: DataFrame, on: Sequence[str], before: BatchId | None = None) -> DataFrame:
-        """Those of `rows`, which are distinct in the columns `on`, that match no stored row in them."""
-        stored = self.read_before(before)
-        if stored is None:
-            return rows
-        if _estimated_bytes(rows) * _WORTH_FILTERING < _estimated_bytes(stored):
-            stored = self.lookup(rows, on, before)
-        return rows.join(stored, list(on), "left_anti").selectExpr(*rows.columns)
+        folders = [name for name in version.folders if partitions is None or _partition_value(name) in partitions]
+        return self._scan(version.columns, folders) if version.number else None
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """Add rows, and with them any columns that are new. Returns them as read from their files."""
+        """Add rows, and with them any columns that are new. Returns them, as read from their files if it wrote any."""
         version = self._latest()
         if version.contains(batch):
-            version = self._load(self._version_before(batch).number + 1)
-        else:
-            columns = _merge_columns(version.columns, rows.schema)
-            version = self._publish(version, columns, [*version.commits, self._write(version, rows, 0)], batch)
-            self._merge_small_commits()
-        return self._scan(version.columns, version.commits[-1:]).drop(_COMMIT)
-
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
-        """Insert or replace by key; `rows` holds each key once. Only they are written, and they are returned."""
-        if not self.key:
-            raise ValueError(f"the table at {self._root.path} needs a key for upserts")
-        return self.append(rows, batch)
+            return rows
+        columns = _merge_columns(version.columns, rows.schema)
+        added = self._write(version, rows)
+        self._publish(version, columns, version.folders + added, batch)
+        return self._scan(columns, added)
 
     def replace(
-        self, rows: DataFrame, batch: BatchId | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        batch: BatchId | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        partitions: Collection[str] | None = None,
     ) -> DataFrame:
-        """Swap in new contents and return them as read from their files.
+        """Swap in new contents for the table, or for some `partitions` of it, and return them as `append` does.
 
         `check` sees the written rows before any reader can, and raises to keep the old contents.
         """
         version = self._latest()
         if version.contains(batch):
-            return self.read()
-        columns = _merge_columns([], rows.schema)
-        commits = [self._write(version, rows, None)]
-        written = self._scan(columns, commits).drop(_COMMIT)
+            return rows
+        kept = [name for name in version.folders if partitions is not None and _partition_value(name) not in partitions]
+        columns = _merge_columns(version.columns if kept else [], rows.schema)
+        added = self._write(version, rows)
+        written = self._scan(columns, added)
         if check:
             check(written)
-        self._publish(version, columns, commits, batch)
+        self._publish(version, columns, kept + added, batch)
         return written
 
     def drop_partitions(self, is_expired: Callable[[str], bool]) -> None:
@@ -182,50 +141,27 @@ class Table:
         if not self._partition_columns:
             raise ValueError(f"the table at {self._root.path} has no partitions")
         version = self._latest()
-        kept = [
-            commit._replace(folders=[name for name in commit.folders if not is_expired(_partition_value(name))])
-            for commit in version.commits
-        ]
-        if kept != version.commits:
-            self._publish(version, version.columns, [commit for commit in kept if commit.folders])
-
-    def vacuum(self, versions_kept: int = 1) -> None:
-        """Delete the folders that this object wrote and that the table's newest versions no longer use.
-
-        Folders of earlier runs are never deleted; `unused_folders` lists them for an operator.
-        """
-        newest = self._latest()
-        earlier = (self._load(newest.number - age) for age in range(1, min(versions_kept, newest.number)))
-        for folder in self._written_here.difference(newest.folders, *(version.folders for version in earlier)):
-            self._root.remove(folder)
-            self._written_here.discard(folder)
+        kept = [name for name in version.folders if not is_expired(_partition_value(name))]
+        if kept != version.folders:
+            self._publish(version, version.columns, kept)
+            self._tidy(versions_kept=1)
 
     def unused_folders(self) -> list[str]:
-        """The locations of superseded, expired and unfinished data."""
-        current = self._latest().folders
+        """The locations of superseded, expired and unfinished data. What earlier runs left is yours to delete."""
+        current = set(self._latest().folders)
         return [f"{self._root.path}/{name}" for name in self._commit_folders("*") if name not in current]
 
     def _latest(self) -> _Version:
-        if self._root.has(_version_file(self._newest_seen.number + 1)):
-            self._newest_seen = self._load(self._root.count("_versions/*.json"))
+        seen = self._newest_seen.number
+        if self._root.has(_version_file(seen + 1)) or not self._root.has(_version_file(seen)):
+            for name in self._root.find(f"{VERSIONS}/*.json")[-1:]:
+                self._newest_seen = _Version(**json.loads(self._root.read_text(name)))
         return self._newest_seen
 
-    def _load(self, number: int) -> _Version:
-        if not number:
-            return _Version()
-        stored = json.loads(self._root.read_text(_version_file(number)))
-        return _Version(**stored | {"commits": [_Commit(*commit) for commit in stored["commits"]]})
-
-    def _version_before(self, batch: BatchId | None) -> _Version:
-        version = self._latest()
-        while version.contains(batch):
-            version = self._load(version.number - 1)
-        return version
-
     def _commit_folders(self, commit: str) -> list[str]:
         return self._root.find("".join(f"{column}=*/" for column in self._partition_columns) + f"{_COMMIT}={commit}")
 
-    def _write(self, base: _Version, rows: DataFrame, merges: int | None) -> _Commit:
+    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
         name = f"v{base.number + 1:010d}-{uuid4().hex[:12]}"
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_columns, *self._sort_by)
@@ -237,43 +173,33 @@ class Table:
         writer.save(path, self._file_format, **self._write_options)
         folders = self._commit_folders(name)
         self._written_here.update(folders)
-        return _Commit(folders, merges)
+        return folders
 
-    def _merge_small_commits(self) -> None:
-        """Merge the newest commits once enough of one size have piled up.
-
-        A stream's table thus keeps few folders, and a row is rewritten only a few times in its life.
-        """
-        version = self._latest()
-        older, newest = version.commits[:-_COMMITS_PER_MERGE], version.commits[-_COMMITS_PER_MERGE:]
-        merges = newest[-1].merges
-        if [commit.merges for commit in newest] == [merges] * _COMMITS_PER_MERGE:
-            if not merges:
-                self.vacuum()
-            rows = self._current_rows(self._scan(version.columns, newest)).hint("rebalance", *self._partition_columns)
-            self._publish(version, version.columns, [*older, self._write(version, rows, merges + 1)])
-            self._merge_small_commits()
-
-    def _publish(
-        self, base: _Version, columns: list[dict], commits: list[_Commit], batch: BatchId | None = None
-    ) -> _Version:
+    def _publish(self, base: _Version, columns: list[dict], folders: list[str], batch: BatchId | None = None) -> None:
         last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(base.number + 1, columns, commits, last_batches, self.key, self._partition_columns)
+        version = _Version(base.number + 1, columns, folders, last_batches, self._partition_columns)
         self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._newest_seen = version
-        return version
-
-    def _scan(self, columns: list[dict], commits: list[_Commit]) -> DataFrame:
-        folders = [folder for commit in commits for folder in commit.folders]
-        schema = StructType([*map(StructField.fromJson, columns), StructField(_COMMIT, StringType())])
+        self._published_here.append(version)
+        self._tidy(_VERSIONS_KEPT_FOR_READERS)
+
+    def _tidy(self, versions_kept: int) -> None:
+        """Delete the older versions that this object published, and the folders that it wrote only for them."""
+        while len(self._published_here) > versions_kept:
+            oldest = self._published_here.popleft()
+            self._root.remove(_version_file(oldest.number))
+            for folder in self._written_here.intersection(oldest.folders).difference(self._published_here[0].folders):
+                self._root.remove(folder)
+                self._written_here.remove(folder)
+
+    def _scan(self, columns: list[dict], folders: list[str]) -> DataFrame:
+        schema = StructType(list(map(StructField.fromJson, columns)))
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self._file_format).schema(schema).option("basePath", self._root.path)
+        labelled = StructType([*schema, StructField(_COMMIT, StringType())])
+        reader = self.spark.read.format(self._file_format).schema(labelled).option("basePath", self._root.path)
         rows = reader.load([f"{self._root.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self._partition_columns else rows
-
-    def _current_rows(self, stored: DataFrame) -> DataFrame:
-        return (last_per_key(stored, self.key, [_COMMIT]) if self.key else stored).drop(_COMMIT)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
@@ -294,12 +220,8 @@ def seeded(rows: DataFrame, path: str, **layout) -> Table:
     return table
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    return f"{VERSIONS}/{number:010d}.json"
 
 
 def _partition_value(folder: str) -> str:

@@ -4,7 +4,6 @@ Each function takes a streaming DataFrame and the locations to write to, and ret
 `DataStreamWriter` that the caller starts with a trigger of their choice, or with `runner.drain`
 or `runner.serve`. A job resumes from its `state` folder without losing or repeating anything.
 
-Spark's own state store is used where its watermarks give the wanted result. Jobs whose result
-depends on the exact order of arrival run the batch operators on each micro-batch and keep their
-state in tables. That way batch boundaries don't matter and a hot key stays spread over tasks.
+Whatever is remembered per id, series or trace lives in Spark's state store, and results over time
+are merged day by day. So a micro-batch costs what it holds, however long the stream has run.
 """

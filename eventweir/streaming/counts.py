@@ -2,42 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.clock import LAST_MS_OF_YEAR_9999, MINUTE_MS
 from eventweir.operators.relational import last_per_key, summarize
-from eventweir.operators.windows import as_events, continue_counts
-from eventweir.plans.topology import DEDUPLICATED_COUNTS, DEFAULT_GROUP, StepRegistry, Topology, dedup
-from eventweir.sources.inputs import RECORD_ORDER
+from eventweir.operators.windows import as_events, continue_counts, count_all
+from eventweir.plans.processors import dedup
+from eventweir.plans.topology import DEDUPLICATED_COUNTS, DEFAULT_GROUP, StepRegistry, Topology
+from eventweir.sources import topics
+from eventweir.sources.daily_table import DailyTable
+from eventweir.sources.inputs import RECORD_ORDER, RECORD_POSITION
 from eventweir.sources.scratch import materialize
 from eventweir.sources.table import BatchId, Table
 from eventweir.streaming.runner import each_batch
-from eventweir.streaming.sinks import upsert_changes
-from eventweir.streaming.state import STATE_TTL_SECONDS, MemoryStore
+from eventweir.streaming.state import (
+    EXPECTED_KEYS,
+    STATE_TTL_SECONDS,
+    each_batch_with_notes,
+    keep_state_on_disk,
+    keyed_state,
+)
 
 
-def count_table(spark: SparkSession, path: str, group: str = DEFAULT_GROUP) -> Table:
+def count_table(spark: SparkSession, path: str, group: str = DEFAULT_GROUP) -> DailyTable:
     """A table of counts, keyed by group and `window_start`."""
-    return Table(spark, path, key=[group, "window_start"])
+    return DailyTable(spark, path, [group, "window_start"], "window_start")
 
 
 class OpenWindows:
-    """Each group's newest window and its count. Without grace, all older windows are closed and need no state."""
+    """Each group's newest window and its count. Without grace, all older windows are closed and need no state.
+
+    That is one row per group, in a table that each micro-batch replaces. Keyed state would send all
+    events of a group through one task.
+    """
 
     def __init__(self, spark: SparkSession, state: str, group: str = DEFAULT_GROUP, window_ms: int = MINUTE_MS):
         self._group = group
         self._window_ms = window_ms
-        self._table = Table(spark, f"{state}/open_windows", key=[group])
+        self._table = Table(spark, f"{state}/open_windows")
+
+    def advance(
+        self, events: DataFrame, order: Sequence[str], batch: BatchId, emit: Callable[[DataFrame], object]
+    ) -> None:
+        """Count one micro-batch and `emit` the windows of `continue_counts`.
 
-    def advance(self, events: DataFrame, order: Sequence[str], batch: BatchId) -> DataFrame:
-        """Count one micro-batch and return the windows that it affects, as `continue_counts` does."""
-        still_open = self._table.lookup(events, [self._group], batch)
-        changes = materialize(continue_counts(events, order, self._group, self._window_ms, still_open))
-        self._table.upsert(last_per_key(changes.drop("added"), [self._group], ["window_start"]), batch)
-        return changes
+        The open windows are stored last, so a batch that is redone starts from the same ones.
+        """
+        if not self._table.contains(batch):
+            still_open = self._table.read_if_present()
+            changes = materialize(continue_counts(events, order, self._group, self._window_ms, still_open))
+            emit(changes)
+            self._table.replace(last_per_key(changes.drop("added"), [self._group], ["window_start"]), batch)
 
 
 def topology_counts(
@@ -47,34 +65,81 @@ def topology_counts(
     topology: Topology = DEDUPLICATED_COUNTS,
     steps: StepRegistry | None = None,
     state_ttl_seconds: float | None = STATE_TTL_SECONDS,
+    expected_keys: int = EXPECTED_KEYS,
 ) -> DataStreamWriter:
     """Run a topology and upsert the counts that each micro-batch changes into the table at `sink`."""
-    spark = records.sparkSession
-    run_steps = topology.resolve(steps)
-    memories = MemoryStore(spark, f"{state}/memory", state_ttl_seconds)
+    spark, run_steps = records.sparkSession, topology.resolve(steps)
+    passed = run_steps(topology.read(records, steps), keyed_state(spark, state, state_ttl_seconds, expected_keys))
     open_windows = OpenWindows(spark, state, topology.group, topology.window_ms)
     counts = count_table(spark, sink, topology.group)
 
     def handle(events: DataFrame, batch: BatchId) -> None:
-        passed = run_steps(events, lambda step: memories.open(step, batch))
-        changes = open_windows.advance(passed, RECORD_ORDER, batch)
-        changed = changes.where("added > 0").selectExpr(*counts.key, "event_count", "current_timestamp() AS updated_at")
-        counts.upsert(changed, batch)
+        def upsert(changes: DataFrame) -> None:
+            counts.upsert(changes.where("added > 0").selectExpr("* EXCEPT (added)", "now() AS updated_at"), batch)
+
+        if topology.counts_late_events:
+            counts.add(count_all(events, topology.group, topology.window_ms), batch)
+        else:
+            open_windows.advance(materialize(events), RECORD_ORDER, batch, upsert)
+
+    return each_batch(passed.select(*RECORD_POSITION, topology.group, "occurred_at"), state, handle)
+
+
+def topic_to_topic(
+    messages: DataFrame,
+    sink: str,
+    state: str,
+    topology: Topology = DEDUPLICATED_COUNTS,
+    steps: StepRegistry | None = None,
+    value_format: str = "avro",
+    dead_letters: str | None = None,
+    state_ttl_seconds: float | None = STATE_TTL_SECONDS,
+    expected_keys: int = EXPECTED_KEYS,
+) -> DataStreamWriter:
+    """Decode messages, run a topology and publish the counts that change to the topic at `sink`.
+
+    Messages that can't be decoded go to the table `dead_letters`, by default under `state`.
+    """
+    if topology.counts_late_events:
+        raise ValueError("only a table can take counts that include late events")
+    spark, run_steps = messages.sparkSession, topology.resolve(steps)
+    decoded = topics.decode(messages, topics.EVENTS, value_format)
+    events = topology.read(topics.as_records(decoded.where("reason IS NULL")), steps)
+    passed = run_steps(events, keyed_state(spark, state, state_ttl_seconds, expected_keys))
+    open_windows = OpenWindows(spark, state, topology.group, topology.window_ms)
+    count_topic, refused = topics.TopicSink(spark, sink), Table(spark, dead_letters or f"{state}/dead_letters")
+
+    def handle(arrived: DataFrame, undecodable: DataFrame, batch: BatchId) -> None:
+        def publish(changes: DataFrame) -> None:
+            fields = f"{topology.group} AS event_type", "window_start", "event_count AS count"
+            changed = changes.where("added > 0").selectExpr(*fields)
+            count_topic.publish(topics.encode(changed, topics.COUNTS, value_format), batch)
+
+        refused.append(undecodable, batch)
+        open_windows.advance(arrived, RECORD_ORDER, batch, publish)
 
-    return each_batch(topology.read(records, steps), state, handle)
+    return each_batch_with_notes(passed, [decoded.where("reason IS NOT NULL").drop("decoded")], state, handle, "append")
 
 
 def deduplicated_log(
-    records: DataFrame, sink: str, state: str, state_ttl_seconds: float | None = STATE_TTL_SECONDS
+    records: DataFrame,
+    sink: str,
+    state: str,
+    state_ttl_seconds: float | None = STATE_TTL_SECONDS,
+    expected_keys: int = EXPECTED_KEYS,
 ) -> DataStreamWriter:
     """Append the records that aren't repeats within 24 hours of event time to the table at `sink`."""
-    memories = MemoryStore(records.sparkSession, f"{state}/memory", state_ttl_seconds)
-    log = Table(records.sparkSession, sink)
+    events, log = as_events(records), Table(records.sparkSession, sink)
+    run = keyed_state(records.sparkSession, state, state_ttl_seconds, expected_keys)
+    kept = run(events.drop("event_type", "payload"), RECORD_ORDER, dedup()).select(*RECORD_POSITION)
 
-    def handle(events: DataFrame, batch: BatchId) -> None:
-        log.append(dedup(events, {}, memories.open("dedup", batch)), batch)
+    def handle(arrived: DataFrame, positions: DataFrame, batch: BatchId) -> None:
+        wanted = arrived.join(positions, list(RECORD_POSITION), "left_semi")
+        firsts = summarize(wanted, RECORD_POSITION, "min(_row) AS _row")
+        repeats = materialize(arrived.select("_row").join(firsts, "_row", "left_anti"))
+        log.append(arrived.join(repeats, "_row", "left_anti").drop("_row"), batch)
 
-    return each_batch(as_events(records), state, handle)
+    return each_batch_with_notes(events, [kept], state, handle, "append")
 
 
 def closed_window_counts(records: DataFrame, sink: str, state: str, window_minutes: int = 1) -> DataStreamWriter:
@@ -83,9 +148,11 @@ def closed_window_counts(records: DataFrame, sink: str, state: str, window_minut
     closed = Table(records.sparkSession, sink)
 
     def handle(events: DataFrame, batch: BatchId) -> None:
-        changes = open_windows.advance(events, RECORD_ORDER, batch)
-        still_open = summarize(changes, ["event_type"], "max(window_start) AS window_start")
-        closed.append(changes.join(still_open, ["event_type", "window_start"], "left_anti").drop("added"), batch)
+        def append_closed(changes: DataFrame) -> None:
+            still_open = summarize(changes, ["event_type"], "max(window_start) AS window_start")
+            closed.append(changes.join(still_open, ["event_type", "window_start"], "left_anti").drop("added"), batch)
+
+        open_windows.advance(events, RECORD_ORDER, batch, append_closed)
 
     return each_batch(as_events(records).drop("event_id", "payload"), state, handle)
 
@@ -97,6 +164,7 @@ def watermarked_counts(
 
     Whether an event behind that clock still counts depends on the batch that it arrives in.
     """
+    keep_state_on_disk(records.sparkSession)
     timed = records.where(f"occurred_at BETWEEN 1 AND {LAST_MS_OF_YEAR_9999}").selectExpr(
         "coalesce(event_type, '') AS event_type", "timestamp_millis(occurred_at) AS event_time"
     )
@@ -106,4 +174,4 @@ def watermarked_counts(
         "count(*) AS event_count",
     )
     changes = counted.selectExpr("event_type", "unix_millis(window.start) AS window_start", "event_count")
-    return upsert_changes(changes, count_table(records.sparkSession, sink), state)
+    return each_batch(changes, state, count_table(records.sparkSession, sink).upsert).outputMode("update")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.clock import MINUTE_MS, floor_to
 from eventweir.operators import ingest, storage
+from eventweir.operators.firsts import arrival, drop_arrivals
 from eventweir.operators.payloads import PROCESSORS, Processors
-from eventweir.operators.relational import stack
+from eventweir.operators.relational import stack, sum_per_key
 from eventweir.plans.registry import Registry
+from eventweir.plans.rules import RequestRule
 from eventweir.session import side_by_side
 from eventweir.sources.inputs import REQUEST_ORDER
 from eventweir.sources.publisher import Publisher
-from eventweir.sources.scratch import materialize
 from eventweir.sources.table import BatchId, Table
 from eventweir.streaming.counts import OpenWindows, count_table
-from eventweir.streaming.runner import each_batch
-from eventweir.streaming.state import accumulate
+from eventweir.streaming.state import count_claims, each_batch_with_notes, first_claims
 
 
 def ingest_requests(
@@ -27,59 +29,82 @@ def ingest_requests(
     registry: Registry,
     deduplicate: bool = True,
     processors: Processors = PROCESSORS,
+    rules: Sequence[RequestRule] = (),
 ) -> DataStreamWriter:
     """Validate, enrich, deduplicate and publish requests into `topics`, `quarantine` and `tallies` under `sink`.
 
-    The tallies count `published` events and `duplicates` per type. Ids are remembered for as long
-    as their events are kept.
+    The tallies count `published` events and `duplicates` per type. Ids are never forgotten.
     """
-    publisher = Publisher(requests.sparkSession, sink, deduplicate)
-    tallies = Table(requests.sparkSession, f"{sink}/tallies", key=["event_type", "topic"])
+    publisher, tallies = Publisher(requests.sparkSession, sink), Table(requests.sparkSession, f"{sink}/tallies")
+    checked, tallied = ingest.check_requests(requests, registry, processors, rules), ("event_type", "topic")
 
-    def handle(arrived: DataFrame, batch: BatchId) -> None:
-        checked = materialize(ingest.check_requests(arrived, registry, processors))
-        published = publisher.dispatch(checked, batch)
+    def record(arrived: DataFrame, accepted: DataFrame, batch: BatchId) -> None:
+        published = _dispatch(publisher, arrived, accepted, batch)
         # Every valid request counts as a duplicate, less those that were published.
         changes = [
-            ingest.valid_events(checked).selectExpr(*tallies.key, "0L AS published", "1L AS duplicates"),
-            published.selectExpr(*tallies.key, "1L AS published", "-1L AS duplicates"),
+            ingest.valid_events(arrived).selectExpr(*tallied, "0L AS published", "1L AS duplicates"),
+            published.selectExpr(*tallied, "1L AS published", "-1L AS duplicates"),
         ]
-        accumulate(tallies, stack(changes), batch)
+        tallies.replace(sum_per_key(stack([*changes, tallies.read_if_present()]), tallied), batch)
+
+    def record_firsts(arrived: DataFrame, claims: DataFrame, batch: BatchId) -> None:
+        record(arrived, first_claims(arrived.where(ingest.IS_VALID), claims, REQUEST_ORDER), batch)
 
-    return each_batch(requests, state, handle)
+    if not deduplicate:
+        return each_batch_with_notes(checked, [], state, lambda arrived, batch: record(arrived, arrived, batch))
+    published_ids = count_claims(checked.where(ingest.IS_VALID), publisher.topics, f"{state}/published")
+    return each_batch_with_notes(checked, [published_ids], state, record_firsts)
 
 
 def requests_to_tables(
-    requests: DataFrame, sink: str, state: str, registry: Registry, processors: Processors = PROCESSORS
+    requests: DataFrame,
+    sink: str,
+    state: str,
+    registry: Registry,
+    processors: Processors = PROCESSORS,
+    rules: Sequence[RequestRule] = (),
 ) -> DataStreamWriter:
     """The whole path in one query: ingest, store each event once, and count per type and minute.
 
     Under `sink` it keeps `topics`, `quarantine`, `events`, `dead_letters` and `counts`. Each stage
-    reads what the one before it wrote, and commits on its own, so a restart redoes only the rest.
+    commits on its own, so a restart redoes only the rest.
     """
     spark = requests.sparkSession
-    publisher = Publisher(spark, sink)
+    publisher, checked = Publisher(spark, sink), ingest.check_requests(requests, registry, processors, rules)
     events, dead_letters = Table(spark, f"{sink}/events"), Table(spark, f"{sink}/dead_letters")
-    counts = count_table(spark, f"{sink}/counts")
-    open_windows = OpenWindows(spark, state)
-
-    def handle(arrived: DataFrame, batch: BatchId) -> None:
-        checked = materialize(ingest.check_requests(arrived, registry, processors))
-        published = publisher.dispatch(checked, batch)
-        new_events = storage.as_stored(events.unseen(storage.storable(published), ["event_id"], batch))
-        on_time, inserted, _ = side_by_side(
+    counts, open_windows = count_table(spark, f"{sink}/counts"), OpenWindows(spark, state)
+
+    def handle(arrived: DataFrame, claims: DataFrame, batch: BatchId) -> None:
+        accepted = first_claims(arrived.where(ingest.IS_VALID), claims, REQUEST_ORDER)
+        published = _dispatch(publisher, arrived, accepted, batch)
+        stored = published.join(claims.where("is_marked"), "event_id", "left_semi").selectExpr(arrival(REQUEST_ORDER))
+        new_events = drop_arrivals(storage.storable(published), REQUEST_ORDER, stored)
+        inserted, _ = side_by_side(
             spark,
-            lambda: open_windows.advance(published, REQUEST_ORDER, batch),
-            lambda: events.append(new_events, batch),
+            lambda: events.append(storage.as_stored(new_events), batch),
             lambda: dead_letters.append(storage.dead_letters(published), batch),
         )
-        # Every published event counts as late, less those that turned out to be on time.
-        minute = f"{floor_to('occurred_at', MINUTE_MS)} AS window_start"
-        changes = [
-            on_time.selectExpr(*counts.key, "added AS event_count", "-added AS late_count"),
-            published.selectExpr("event_type", minute, "1L AS late_count"),
-            inserted.selectExpr("event_type", minute, "1L AS inserted_count"),
-        ]
-        accumulate(counts, stack(changes), batch)
 
-    return each_batch(requests, state, handle)
+        def add_counts(on_time: DataFrame) -> None:
+            # Every published event counts as late, less those that turned out to be on time.
+            minute = f"{floor_to('occurred_at', MINUTE_MS)} AS window_start"
+            changes = [
+                on_time.where("added > 0").selectExpr(*counts.key, "added AS event_count", "-added AS late_count"),
+                published.selectExpr("event_type", minute, "1L AS late_count"),
+                inserted.selectExpr("event_type", minute, "1L AS inserted_count"),
+            ]
+            counts.add(stack(changes), batch)
+
+        open_windows.advance(published, REQUEST_ORDER, batch, add_counts)
+
+    known_ids = count_claims(checked.where(ingest.IS_VALID), publisher.topics, f"{state}/published", marked_by=events)
+    return each_batch_with_notes(checked, [known_ids], state, handle)
+
+
+def _dispatch(publisher: Publisher, checked: DataFrame, accepted: DataFrame, batch: BatchId) -> DataFrame:
+    """Publish the accepted requests' events and return them, and set the rejected requests aside."""
+    return side_by_side(
+        checked.sparkSession,
+        lambda: publisher.topics.append(ingest.valid_events(accepted), batch),
+        lambda: publisher.quarantine.append(ingest.rejections(checked), batch),
+    )[0]

@@ -3,81 +3,98 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.literals import quoted
 from eventweir.operators import gateway, metrics, monitoring, sharding, traces
-from eventweir.operators.relational import last_per_key
-from eventweir.operators.scans import over_earlier, previous
+from eventweir.operators.processors import Processor, with_increase
+from eventweir.operators.relational import stack, summarize, with_scalar, without
 from eventweir.operators.skew import attach
-from eventweir.session import side_by_side
+from eventweir.sources.daily_table import DailyTable
 from eventweir.sources.scratch import materialize
 from eventweir.sources.table import BatchId, Table
 from eventweir.streaming.runner import each_batch
-from eventweir.streaming.sinks import upsert_changes
-from eventweir.streaming.state import accumulate
+from eventweir.streaming.sinks import dead_letter_table
+from eventweir.streaming.state import each_batch_with_notes, keep_state_on_disk, keyed_state
 
 
 def quota_usage(
-    logs: DataFrame, sink: str, state: str, limit: int = gateway.REQUEST_LIMIT, seconds: int = gateway.LIMIT_SECONDS
+    logs: DataFrame,
+    sink: str,
+    state: str,
+    limit: int = gateway.REQUEST_LIMIT,
+    seconds: int = gateway.LIMIT_SECONDS,
+    grace_seconds: int = 300,
 ) -> DataStreamWriter:
-    """Keep every client's quota windows current in the table at `sink`."""
-    usage = Table(logs.sparkSession, sink, key=["client_ip", "opened_at"])
-    newest = Table(logs.sparkSession, f"{state}/open_windows", key=["client_ip"])
+    """Keep every client's quota windows current in the table at `sink`.
+
+    A window is remembered until `grace_seconds` after its end, so the state holds only the clients
+    of the last minutes. A request that comes later still is counted too, in a window of its own.
+    """
+    usage = DailyTable(logs.sparkSession, sink, ["client_ip", "opened_at"], "unix_millis(opened_at)")
+    recent = Table(logs.sparkSession, f"{state}/open_windows")
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        still_open = newest.lookup(arrived, newest.key, batch)
-        changed = usage.upsert(gateway.quota_windows(arrived, limit, seconds, still_open), batch)
-        newest.upsert(last_per_key(changed, newest.key, ["opened_at"]), batch)
+        if recent.contains(batch):
+            return
+        windows = materialize(gateway.quota_windows(arrived, seconds, recent.read_if_present()))
+        usage.add(windows.where("requests > 0"), batch, gateway.quota_verdicts(limit))
+        newest = summarize(windows, ["client_ip"], "max(opened_at) AS opened_at")
+        horizon = f"max(started_at) - INTERVAL {seconds + grace_seconds} SECONDS"
+        live = with_scalar(newest, arrived, horizon, "horizon").where("horizon IS NULL OR opened_at > horizon")
+        recent.replace(live.drop("horizon"), batch)
 
     return each_batch(logs.select("log_id", "client_ip", "started_at"), state, handle)
 
 
-def breaker_watch(logs: DataFrame, sink: str, state: str, max_delay_seconds: int | None = None) -> DataStreamWriter:
+def breaker_watch(logs: DataFrame, sink: str, state: str) -> DataStreamWriter:
     """Keep the breaker's checks current in the table at `sink`.
 
-    No request is dropped as late unless `max_delay_seconds` is given, which also bounds the state.
+    Counts add up, so this needs no state and drops no request as late.
     """
-    if max_delay_seconds is not None:
-        logs = logs.withWatermark("started_at", f"{max_delay_seconds} seconds")
-    checks = Table(logs.sparkSession, sink, key=["service", "period_start"])
-    return upsert_changes(gateway.breaker_checks(logs), checks, state)
-
-
-def live_request_rates(samples: DataFrame, sink: str, state: str) -> DataStreamWriter:
-    """Keep request rates current in the table at `sink`, remembering each series' last reading."""
-    rates = Table(samples.sparkSession, sink, key=["dimension", "label_value", "tick"])
-    last_readings = Table(samples.sparkSession, f"{state}/last_readings", key=metrics.SERIES)
+    checks = DailyTable(logs.sparkSession, sink, ["service", "period_start"], "unix_millis(period_start)")
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        known = last_readings.lookup(arrived, metrics.SERIES, batch)
-        grown = materialize(metrics.increases(arrived) if known is None else _further_increases(arrived, known))
-        side_by_side(
-            samples.sparkSession,
-            lambda: accumulate(rates, monitoring.request_rates(grown), batch),
-            lambda: last_readings.upsert(last_per_key(grown.drop("increase"), metrics.SERIES, ["scraped_at"]), batch),
-        )
+        checks.add(gateway.breaker_counts(arrived), batch, gateway.breaker_verdicts())
 
-    return each_batch(metrics.of_metrics(samples, *monitoring.RATE_DIMENSIONS.values()), state, handle)
+    return each_batch(logs.select("started_at", "service", "status_code", "network_error"), state, handle)
 
 
-def _further_increases(samples: DataFrame, last_readings: DataFrame) -> DataFrame:
-    """Increases that carry on from each series' last reading.
+def live_request_rates(
+    samples: DataFrame,
+    sink: str,
+    state: str,
+    dead_letters: str | None = None,
+    state_ttl_seconds: float | None = None,
+    expected_keys: int = 100_000,
+) -> DataStreamWriter:
+    """Keep request rates current in the table at `sink`, remembering each series' last reading.
 
-    A sample older than that reading is ignored. One at the same instant may raise it, and then
-    counts only for the difference.
+    A sample older than that reading can't be placed any more and goes to the dead letters.
     """
-    known = last_readings.selectExpr(*metrics.SERIES, "struct(scraped_at, value, previous_value) AS known")
-    restates = "scraped_at = known.scraped_at"
-    compared = attach(metrics.readings(samples), known, metrics.SERIES)
-    raised = compared.where("known IS NULL OR scraped_at >= known.scraped_at").selectExpr(
-        *metrics.SERIES, "scraped_at", "known", f"IF({restates}, greatest(value, known.value), value) AS value"
+    spark, series = samples.sparkSession, samples.select(*metrics.SERIES).schema
+    rates = DailyTable(spark, sink, ["dimension", "label_value", "tick"], "unix_millis(tick)")
+    refused = dead_letter_table(spark, sink, dead_letters)
+    counters = metrics.of_metrics(samples, *monitoring.RATE_DIMENSIONS.values()).where(metrics.IS_FINITE)
+    flat = counters.selectExpr(
+        f"to_json(struct({', '.join(metrics.SERIES)})) AS series",
+        "unix_micros(scraped_at) AS instant",
+        "sample_value AS value",
+        "double(NULL) AS increase",
+        "false AS is_late",
     )
-    linked = over_earlier(raised, metrics.SERIES, metrics.SCRAPE_ORDER, sampled_from=samples, before=previous("value"))
-    counted = f"IF({restates}, {metrics.increase('known.value', 'known.previous_value')}, 0)"
-    return linked.selectExpr(
-        "*", f"IF({restates}, known.previous_value, coalesce(before, known.value)) AS previous_value"
-    ).selectExpr(*last_readings.columns, f"{metrics.increase('value', 'previous_value')} - {counted} AS increase")
+    run = keyed_state(spark, state, state_ttl_seconds, expected_keys)
+    grown = run(flat, ["instant", "-value"], Processor(["series"], with_increase))
+
+    def handle(arrived: DataFrame, batch: BatchId) -> None:
+        named = materialize(arrived).withColumn("series", F.from_json("series", series))
+        judged = named.selectExpr("series.*", "timestamp_micros(instant) AS scraped_at", "*")
+        late = "value AS sample_value", "'older than the last reading' AS reason"
+        refused.append(judged.where("is_late").selectExpr(*metrics.SERIES, "scraped_at", *late), batch)
+        rates.add(monitoring.request_rates(judged), batch)
+
+    return each_batch(grown, state, handle)
 
 
 def hot_user_watch(
@@ -90,25 +107,36 @@ def hot_user_watch(
     counters, hot_list = Table(records.sparkSession, f"{state}/counters"), Table(records.sparkSession, sink)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        merged = counters.replace(sharding.merge_user_counters(counters.read_before(batch), arrived, capacity), batch)
-        hot_list.replace(sharding.frequent_users(merged, share), batch)
-        counters.vacuum(versions_kept=2)
-        hot_list.vacuum(versions_kept=10)
+        counters.replace(sharding.merge_user_counters(counters.read_if_present(), arrived, capacity), batch)
+        hot_list.replace(sharding.frequent_users(counters.read(), share), batch)
 
     return each_batch(records.select("payload"), state, handle)
 
 
 class TraceStore:
-    """Every span once, and one summary per trace, under `path`."""
+    """Every span once, and one summary per trace, under `path`. Both are filed by the `delivery` that wrote them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spans = Table(spark, f"{path}/spans", sort_by=["trace_id"])
-        self.summaries = Table(spark, f"{path}/summaries", key=["trace_id"])
-
-    def add(self, arrived: DataFrame, batch: BatchId | None = None) -> None:
-        """Store the new spans and summarize their traces again, so a late parent mends its orphans."""
-        added = self.spans.append(self.spans.unseen(arrived.distinct(), traces.SPAN_KEY, batch), batch)
-        self.summaries.upsert(traces.trace_summaries(self.spans.lookup(added, ["trace_id"])), batch)
+        self.spans = Table(spark, f"{path}/spans", partition_by="delivery", sort_by=["trace_id"])
+        self._summaries = Table(spark, f"{path}/summaries", partition_by="delivery")
+
+    def add(self, arrived: DataFrame, whereabouts: DataFrame, batch: BatchId) -> None:
+        """Store the new spans and summarize their traces again, so a late parent mends its orphans.
+
+        `whereabouts` has the `deliveries` that hold spans of each of those traces. No others are read.
+        """
+        deliveries = {row[0] for row in whereabouts.selectExpr("explode(deliveries)").distinct().collect()}
+        stored = self.spans.read_if_present(deliveries)
+        self.spans.append(without(arrived.drop("_row").distinct(), stored, traces.SPAN_KEY), batch)
+        whole = attach(self.spans.read_if_present(deliveries), whereabouts, ["trace_id"], "left_semi")
+        homes = whereabouts.selectExpr("trace_id", "array_min(deliveries) AS delivery")
+        parts = [traces.trace_summaries(whole).join(homes, "trace_id")]
+        if self._summaries.exists():
+            parts.append(without(self._summaries.read_if_present(deliveries), whereabouts, ["trace_id"]))
+        self._summaries.replace(stack(parts), batch, partitions=deliveries)
+
+    def summaries(self) -> DataFrame:
+        return self._summaries.read().drop("delivery")
 
     def trace(self, trace_id: str) -> DataFrame:
         """The spans of one trace. Files are sorted by trace id, so the scan skips nearly all pages."""
@@ -117,4 +145,8 @@ class TraceStore:
 
 def trace_collector(spans: DataFrame, sink: str, state: str) -> DataStreamWriter:
     """Feed spans, in any order, into the `TraceStore` at `sink`."""
-    return each_batch(spans, state, TraceStore(spans.sparkSession, sink).add)
+    keep_state_on_disk(spans.sparkSession)
+    # Spark logs the time of a micro-batch, so a replay gets the same one.
+    delivered = spans.selectExpr("*", "string(unix_millis(current_timestamp())) AS delivery")
+    whereabouts = summarize(delivered, ["trace_id"], "collect_set(delivery) AS deliveries")
+    return each_batch_with_notes(delivered, [whereabouts], state, TraceStore(spans.sparkSession, sink).add)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
-from threading import Event, Lock
+from threading import Event
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from eventweir.functions.literals import count_below
+from eventweir.operators.relational import summarize
 from eventweir.operators.skew import rows_per_task
 from eventweir.sources.files import Folder
 from eventweir.sources.scratch import SPLITTABLE, output_folder, scratch_scope
@@ -21,10 +23,10 @@ from eventweir.sources.table import BatchId
 REPLAY_BATCHES_SETTING = "spark.eventweir.replayBatches"
 _MIN_SEGMENTS = 3
 _SAMPLES_PER_SEGMENT = 100
+_MAX_SAMPLES = 100_000
 _STREAM_ID = "stream-id"
 _POLL_SECONDS = 0.2
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
 
 
 def each_batch(rows: DataFrame, state: str, handle: Callable[[DataFrame, BatchId], object]) -> DataStreamWriter:
@@ -34,9 +36,7 @@ def each_batch(rows: DataFrame, state: str, handle: Callable[[DataFrame, BatchId
     for its predecessor.
     """
     folder = Folder(rows.sparkSession, state)
-    if not folder.has(_STREAM_ID):
-        folder.create_text(_STREAM_ID, uuid4().hex)
-    stream_id = folder.read_text(_STREAM_ID)
+    stream_id = folder.settled(_STREAM_ID, lambda: uuid4().hex)
 
     def run_batch(batch_rows: DataFrame, number: int) -> None:
         with scratch_scope(batch_rows.sparkSession):
@@ -75,30 +75,33 @@ def serve(job: DataStreamWriter, stop: Event, interval_seconds: float = 10, grac
         query.stop()
 
 
-def replay(rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(
+    rows: DataFrame, arrival: str, folder: str, *jobs: Callable[[DataFrame], DataStreamWriter], keys: Sequence[str] = ()
+) -> None:
     """Feed a table to streaming jobs in order of `arrival`, an integer expression, as for a backfill.
 
     The rows are cut into consecutive segments of bounded size. These are released one at a time,
     and every job finishes each before the next, so the order doesn't hang on file timestamps. A
-    replay that was interrupted carries on when it is called with the same `folder`.
+    replay that was interrupted carries on when it is called with the same `folder`. If a job
+    takes each value of `keys` in one task, naming them makes the segments small enough for the largest.
     """
     spark = rows.sparkSession
     feed = Folder(spark, folder)
     is_new = not feed.has("waiting")
     if is_new:
         draft = f"draft-{uuid4().hex}"
-        _write_segments(rows, arrival, f"{feed.path}/{draft}")
+        _write_segments(rows, arrival, f"{feed.path}/{draft}", keys)
         feed.make("released")
         feed.move(draft, "waiting")
     segments = [name.removeprefix("waiting/") for name in feed.find("waiting/segment=*")]
     writers = [job(read_folder(spark, f"{feed.path}/released", rows.schema)) for job in jobs]
-    _release_in_turn(spark, feed, segments, writers)
+    _release_in_turn(feed, segments, writers)
     if is_new:
         for segment in segments:
             feed.remove(f"released/{segment}")
 
 
-def _release_in_turn(spark: SparkSession, feed: Folder, segments: list[str], writers: list[DataStreamWriter]) -> None:
+def _release_in_turn(feed: Folder, segments: list[str], writers: list[DataStreamWriter]) -> None:
     """Where a folder doesn't move all at once, the jobs are stopped while it does."""
     queries: list[StreamingQuery] = []
     try:
@@ -106,7 +109,7 @@ def _release_in_turn(spark: SparkSession, feed: Folder, segments: list[str], wri
             if segment:
                 feed.move(f"waiting/{segment}", f"released/{segment}")
             if not queries:
-                queries.extend(_start_with_a_partition_per_core(spark, writer) for writer in writers)
+                queries.extend(writer.start() for writer in writers)
             for query in queries:
                 query.processAllAvailable()
                 if not query.isActive:
@@ -117,43 +120,52 @@ def _release_in_turn(spark: SparkSession, feed: Folder, segments: list[str], wri
         _stop_all(queries)
 
 
-def _start_with_a_partition_per_core(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A segment is one task's worth of rows per core, and Spark never merges surplus partitions of state.
-
-    A query copies the session's settings as it starts, so the session gets its own value back at once.
-    """
-    with _STARTING:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-
-
 def _stop_all(queries: list[StreamingQuery]) -> None:
     while queries:
         queries.pop().stop()
 
 
 def replay_into(
-    rows: DataFrame, arrival: str, output: str | None, job: Callable[..., DataStreamWriter], **options
+    rows: DataFrame,
+    arrival: str,
+    output: str | None,
+    job: Callable[..., DataStreamWriter],
+    keys: Sequence[str] = (),
+    **options,
 ) -> str:
-    """`replay` through one job that takes a `sink` and a `state`, all under `output`. Returns the sink's location."""
+    """`replay` through one job that takes a `sink` and a `state`, all under `output`. Returns the sink's location.
+
+    A job with state per `keys` is told to expect no more of them than there are rows.
+    """
     folder = output_folder(rows.sparkSession, output)
-    replay(rows, arrival, f"{folder}/feed", partial(job, sink=f"{folder}/sink", state=f"{folder}/state", **options))
+    sized = {"expected_keys": rows.count(), **options} if keys else options
+    placed = partial(job, sink=f"{folder}/sink", state=f"{folder}/state", **sized)
+    replay(rows, arrival, f"{folder}/feed", placed, keys=keys)
     return f"{folder}/sink"
 
 
-def _write_segments(rows: DataFrame, arrival: str, path: str) -> None:
-    row_count = rows.count()
-    if not row_count:
+def _write_segments(rows: DataFrame, arrival: str, path: str, keys: Sequence[str]) -> None:
+    """The cuts come from the rows with the lowest hashes, so they depend on the data and not on the machine."""
+    segments = _segment_count(rows, keys)
+    numbers = (F.col(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "double", "timestamp"))
+    drawn = rows.select(F.xxhash64(F.expr(arrival), *numbers).alias("draw"), F.expr(arrival).alias("time"))
+    sample = drawn.orderBy("draw", "time").take(min(segments * _SAMPLES_PER_SEGMENT, _MAX_SAMPLES))
+    if not sample:
         rows.write.parquet(f"{path}/segment=empty")
         return
-    batch_rows = rows_per_task(rows) * rows.sparkSession.sparkContext.defaultParallelism
-    segments = int(rows.sparkSession.conf.get(REPLAY_BATCHES_SETTING, str(max(_MIN_SEGMENTS, row_count // batch_rows))))
-    sample = rows.selectExpr(arrival).sample(min(1.0, segments * _SAMPLES_PER_SEGMENT / row_count), seed=0)
-    times = sorted(row[0] for row in sample.collect())
+    times = sorted(row.time for row in sample)
     ends = [times[(n * len(times) - 1) // segments] for n in range(1, segments)]
     segment = f"lpad({count_below(arrival, ends, 'bigint')}, 9, '0') AS segment"
     rows.selectExpr("*", segment).write.options(**SPLITTABLE).partitionBy("segment").parquet(path)
+
+
+def _segment_count(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Enough that each shuffle partition, and each value of `keys`, has about a task's worth of rows per segment."""
+    settings, task_rows = rows.sparkSession.conf, rows_per_task(rows)
+    if configured := settings.get(REPLAY_BATCHES_SETTING, None):
+        return int(configured)
+    row_count = rows.count()
+    fullest = row_count // int(settings.get(_SHUFFLE_PARTITIONS))
+    if keys and row_count > _MIN_SEGMENTS * task_rows:
+        fullest = max(fullest, summarize(rows, keys, "count(*) AS size").selectExpr("max(size)").first()[0])
+    return max(_MIN_SEGMENTS, fullest // task_rows)

@@ -1,28 +1,25 @@
-"""Streams that keep tables current: the event table, the count table and replayed topics."""
+"""Streams that keep tables current: the event and count tables, as files or in a database, and replayed topics."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.operators import storage
-from eventweir.operators.relational import stack
+from eventweir.operators.firsts import drop_later_copies
 from eventweir.operators.skew import attach
 from eventweir.session import side_by_side
+from eventweir.sources.daily_table import DailyTable
+from eventweir.sources.inputs import RECORD_ORDER, UPDATE_ORDER, read_rows
+from eventweir.sources.jdbc import DatabaseTable
 from eventweir.sources.table import BatchId, Table, seeded
 from eventweir.streaming.runner import each_batch
+from eventweir.streaming.state import count_claims, each_batch_with_notes, first_claims
 
 
-def upsert_changes(aggregated: DataFrame, table: Table, state: str) -> DataStreamWriter:
-    """Upsert the rows that a streaming aggregation changes.
-
-    A replayed batch is written again rather than skipped: the rows are the same, and Spark
-    commits its own state only when they are read.
-    """
-    return each_batch(aggregated, state, lambda changed, batch: table.upsert(changed)).outputMode("update")
-
-
-def _dead_letter_table(spark: SparkSession, sink: str, path: str | None) -> Table:
+def dead_letter_table(spark: SparkSession, sink: str, path: str | None) -> Table:
     """Where a sink sets rows aside: the given location, or else one next to the sink."""
     return Table(spark, path or f"{sink.rstrip('/')}_dead_letters")
 
@@ -32,39 +29,77 @@ def event_sink(
 ) -> DataStreamWriter:
     """Insert each event id's first record into the table at `sink`. Stored rows never change.
 
-    A new table starts empty, or as a copy of the Parquet files at `start_from`.
+    A new table starts empty, or as a copy of the events at `start_from`.
     """
     spark = records.sparkSession
-    events = seeded(spark.read.parquet(start_from), sink) if start_from else Table(spark, sink)
-    refused = _dead_letter_table(spark, sink, dead_letters)
+    events = seeded(read_rows(spark, start_from), sink) if start_from else Table(spark, sink)
+    refused = dead_letter_table(spark, sink, dead_letters)
 
-    def handle(arrived: DataFrame, batch: BatchId) -> None:
-        new_events = events.unseen(storage.first_arrivals(arrived), ["event_id"], batch)
-        side_by_side(
-            spark,
-            lambda: events.append(storage.as_stored(new_events), batch),
-            lambda: refused.append(storage.dead_letters(arrived), batch),
-        )
+    def handle(arrived: DataFrame, claims: DataFrame, batch: BatchId) -> None:
+        def insert() -> None:
+            events.append(storage.as_stored(first_claims(storage.storable(arrived), claims, RECORD_ORDER)), batch)
 
-    return each_batch(records, state, handle)
+        side_by_side(spark, insert, lambda: refused.append(storage.dead_letters(arrived.drop("_row")), batch))
+
+    stored_ids = count_claims(storage.storable(records), events, f"{state}/stored")
+    return each_batch_with_notes(records, [stored_ids], state, handle)
 
 
 def count_sink(updates: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:
     """Upsert count updates into the table at `sink`. The one produced last wins, whenever it is delivered."""
-    counts = Table(updates.sparkSession, sink, key=storage.REGIONAL_COUNT_KEY)
-    refused = _dead_letter_table(updates.sparkSession, sink, dead_letters)
+    counts = DailyTable(updates.sparkSession, sink, storage.REGIONAL_COUNT_KEY, "window_start")
+    refused = dead_letter_table(updates.sparkSession, sink, dead_letters)
 
     def handle(arrived: DataFrame, batch: BatchId) -> None:
-        contenders = stack([arrived, counts.lookup(arrived, counts.key, batch)])
         side_by_side(
             updates.sparkSession,
-            lambda: counts.upsert(storage.latest_updates(contenders), batch),
+            lambda: counts.upsert(storage.complete_updates(arrived), batch, newest_by=UPDATE_ORDER),
             lambda: refused.append(storage.incomplete_updates(arrived), batch),
         )
 
     return each_batch(updates, state, handle)
 
 
+def database_event_sink(
+    records: DataFrame,
+    sink: str,
+    state: str,
+    table: str = "events",
+    more_columns: Sequence[str] = ("source_dc", "source_region"),
+    dead_letters: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataStreamWriter:
+    """Insert each event id's first record into a `table` of the database whose JDBC address is `sink`."""
+    events = DatabaseTable(records.sparkSession, sink, table, ["event_id"], properties)
+    refused = Table(records.sparkSession, dead_letters or f"{state}/dead_letters")
+
+    def handle(arrived: DataFrame, batch: BatchId) -> None:
+        firsts = drop_later_copies(storage.storable(arrived), "event_id", [*RECORD_ORDER, "_row"])
+        events.write(storage.as_stored(firsts, *more_columns), on_conflict="ignore")
+        refused.append(storage.dead_letters(arrived.drop("_row")), batch)
+
+    return each_batch_with_notes(records, [], state, handle)
+
+
+def database_count_sink(
+    updates: DataFrame,
+    sink: str,
+    state: str,
+    table: str = "counts",
+    dead_letters: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataStreamWriter:
+    """Upsert count updates into a `table` of the database whose JDBC address is `sink`. The last delivered wins."""
+    counts = DatabaseTable(updates.sparkSession, sink, table, storage.REGIONAL_COUNT_KEY, properties)
+    refused = Table(updates.sparkSession, dead_letters or f"{state}/dead_letters")
+
+    def handle(arrived: DataFrame, batch: BatchId) -> None:
+        counts.write(storage.latest_updates(arrived), on_conflict="update")
+        refused.append(storage.incomplete_updates(arrived), batch)
+
+    return each_batch(updates, state, handle)
+
+
 def redeliver(
     records: DataFrame, sink: str, state: str, committed: DataFrame | None = None, shift: int = 0
 ) -> DataStreamWriter:

@@ -1,71 +1,95 @@
-"""State that lives in tables: processor memory with expiry, and running totals."""
+"""What streams remember per key, in Spark's state store on RocksDB."""
 
 from __future__ import annotations
 
-import math
-import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventweir.functions.clock import DAY_SECONDS
+from eventweir.operators.firsts import drop_later_copies
+from eventweir.operators.processors import run_on_stream
 from eventweir.operators.relational import stack, summarize
-from eventweir.plans.topology import Memory
+from eventweir.sources.files import Folder
+from eventweir.sources.scratch import materialize
 from eventweir.sources.table import BatchId, Table
+from eventweir.streaming.runner import each_batch, read_folder
 
 STATE_TTL_SECONDS = DAY_SECONDS
+EXPECTED_KEYS = 100_000_000
 
-_REMEMBERED_AT = "remembered_at"
-_PERIODS_PER_TTL = 48
+_KEYS_PER_BUCKET = 256
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-class MemoryStore:
-    """The memories of one stream's processors, each a table under `path`.
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the state store of the session's new streams, unless the session says otherwise."""
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
-    Rows are forgotten soon after `ttl_seconds` of wall-clock time have passed; None keeps them.
+
+def keyed_state(spark: SparkSession, state: str, ttl_seconds: float | None, expected_keys: int) -> Callable:
+    """A function that runs processors on the stream in the folder `state`.
+
+    `expected_keys`, about how many are remembered at a time, sizes the entries of the store. It
+    never changes a result, and the value of the stream's first start stays in force.
+    """
+    keep_state_on_disk(spark)
+    buckets = Folder(spark, state).settled("buckets", lambda: str(expected_keys // _KEYS_PER_BUCKET + 1))
+    return partial(run_on_stream, buckets=int(buckets), ttl_seconds=ttl_seconds)
+
+
+def each_batch_with_notes(
+    rows: DataFrame, notes: Sequence[DataFrame], state: str, handle: Callable[..., object], output_mode: str = "update"
+) -> DataStreamWriter:
+    """Call `handle(rows, *notes, batch)`, where the notes are further streams that derive from the same source.
+
+    A stateful operator can thus work on a few narrow columns while the whole rows pass it by. The
+    rows get a column `_row` that tells even identical ones apart.
+    """
+    names = [f"_note_{n}" for n in range(len(notes))]
+    packed = (note.selectExpr(f"struct(*) AS {name}") for note, name in zip(notes, names))
+
+    def split(mixed: DataFrame, batch: BatchId) -> None:
+        stored = materialize(mixed.selectExpr("*", "monotonically_increasing_id() AS _row"))
+        unpacked = (stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
+        handle(stored.where("_is_row").drop("_is_row", *names), *unpacked, batch)
+
+    return each_batch(stack([rows.selectExpr("*", "true AS _is_row"), *packed]), state, split).outputMode(output_mode)
+
+
+def count_claims(events: DataFrame, table: Table, folder: str, marked_by: Table | None = None) -> DataFrame:
+    """Notes on the ids in each micro-batch: how many `claims` the stream, and the table before it, have made to each.
+
+    An id also `is_marked` if the table `marked_by` holds it. The tables' ids are copied into `folder`
+    when the stream first starts, and enter its state from there. After that, it must be their only writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ttl_seconds: float | None = STATE_TTL_SECONDS):
-        self._spark = spark
-        self._path = path
-        self._ttl_seconds = ttl_seconds
-        self._tables: dict[str, Table] = {}
-
-    def open(self, name: str, batch: BatchId) -> Memory:
-        """The memory of one processor as one micro-batch sees it."""
-        if name not in self._tables:
-            self._tables[name] = Table(self._spark, f"{self._path}/{name}", partition_by=_REMEMBERED_AT)
-        table = self._tables[name]
-        # A replayed batch must see what its first attempt saw, so nothing expires in between.
-        if self._ttl_seconds is not None and not table.contains(batch):
-            oldest = time.time() - self._ttl_seconds
-            table.drop_partitions(lambda remembered_at: float(remembered_at) < oldest)
-            table.vacuum()
-        return _StoredMemory(table, batch, self._period_end())
-
-    def _period_end(self) -> float:
-        """Rows are filed under the end of the present period, so that a whole period expires at once."""
-        length = max((DAY_SECONDS if self._ttl_seconds is None else self._ttl_seconds) / _PERIODS_PER_TTL, 0.001)
-        return math.ceil(time.time() / length) * length
-
-
-@dataclass(frozen=True)
-class _StoredMemory(Memory):
-    table: Table
-    batch: BatchId
-    period_end: float
-
-    def recall(self, events: DataFrame, on: Sequence[str]) -> DataFrame | None:
-        notes = self.table.lookup(events, on, self.batch)
-        return None if notes is None else notes.drop(_REMEMBERED_AT)
-
-    def remember(self, notes: DataFrame) -> None:
-        self.table.append(notes.selectExpr("*", f"'{self.period_end:.3f}' AS {_REMEMBERED_AT}"), self.batch)
-
-
-def accumulate(totals: Table, additions: DataFrame, batch: BatchId) -> None:
-    """Add a micro-batch's figures to those stored under the same keys. Null adds nothing."""
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in additions.columns if name not in totals.key)
-    stored = totals.lookup(additions, totals.key, batch)
-    totals.upsert(summarize(stack([additions, stored]), totals.key, *sums), batch)
+    def entries(rows: DataFrame, is_mark: bool) -> DataFrame:
+        return rows.selectExpr("event_id", f"{is_mark} AS is_mark")
+
+    spark, root, arriving = events.sparkSession, Folder(events.sparkSession, folder), entries(events, False)
+    keep_state_on_disk(spark)
+    if not root.has("ids"):
+        draft = f"draft-{uuid4().hex}"
+        root.make(draft)
+        for stored, is_mark in [(table, False), (marked_by, True)]:
+            if stored and stored.exists():
+                entries(stored.read(), is_mark).write.mode("append").parquet(f"{root.path}/{draft}")
+        root.move(draft, "ids")
+    known = arriving.union(read_folder(spark, f"{root.path}/ids", arriving.schema))
+    return summarize(known, ["event_id"], "count_if(NOT is_mark) AS claims", "bool_or(is_mark) AS is_marked")
+
+
+def first_claims(events: DataFrame, claims: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A micro-batch's first event of each id that nothing had claimed before, going by its `count_claims`."""
+    balance = stack([claims, events.selectExpr("event_id", "-1L AS claims")])
+    taken = summarize(balance, ["event_id"], "sum(claims) AS earlier", "min(claims) < 0 AS is_wanted")
+    return drop_later_copies(events, "event_id", [*order, "_row"], taken.where("is_wanted AND earlier > 0"))

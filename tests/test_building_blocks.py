@@ -7,10 +7,12 @@ from eventweir.operators import scans
 from eventweir.operators.chains import climb, follow
 from eventweir.operators.claims import with_claims
 from eventweir.operators.dedup import drop_repeats
+from eventweir.operators.firsts import drop_later_copies
 from eventweir.operators.percentiles import percentiles
 from eventweir.operators.relational import summarize
 from eventweir.operators.skew import ROWS_PER_TASK_SETTING, attach, split_oversized
-from eventweir.operators.sweeps import split_for_sweep
+from eventweir.operators.sweeps import split_for_sweep, sweep
+from eventweir.sources.scratch import materialize
 from tests.support import frame, physical_plan, rows_of
 
 
@@ -132,6 +134,25 @@ def test_repeats_are_dropped_as_a_loop_would_drop_them(either_spark):
     assert rows_of(kept) == kept_by_loop(events, 9)
 
 
+def test_only_contested_rows_reach_python_and_no_payload_is_shuffled(spark, monkeypatch):
+    swept = []
+
+    def recording_sweep(rows, key, *arguments):
+        swept.append(rows_of(rows, key))
+        return sweep(rows, key, *arguments)
+
+    for module in ("claims", "dedup"):
+        monkeypatch.setattr(f"eventweir.operators.{module}.sweep", recording_sweep)
+    times = [("single", 0), ("retried", 0), ("retried", 5), ("contested", 0), ("contested", 50), ("contested", 55)]
+    rows = [(*row, n, "{}") for n, row in enumerate(times)]
+    events = materialize(frame(spark, "event_id STRING, occurred_at BIGINT, n BIGINT, payload STRING", rows))
+    with_claims(events.selectExpr("event_id", "occurred_at AS instant"), "event_id", 9)
+    kept, firsts = drop_repeats(events, ["n"], 9), drop_later_copies(events, "event_id", ["n"])
+    assert swept == [[("contested",), ("contested",)]] * 2
+    assert (rows_of(kept, "n"), rows_of(firsts, "n")) == ([(0,), (1,), (3,), (4,)], [(0,), (1,), (3,)])
+    assert "hashpartitioning" not in physical_plan(kept) + physical_plan(firsts)
+
+
 def test_the_cramped_session_really_takes_the_plan_for_hot_keys(cramped_spark):
     keys = frame(cramped_spark, "key STRING", [(key,) for key in skewed_keys(Random(0), 600)])
     assert rows_of(split_for_sweep(keys, ["key"]).oversized.distinct()) == [("hot",), ("warm",)]

@@ -6,6 +6,8 @@ import pytest
 
 from eventweir.cli import STREAMS, main
 from eventweir.jobs import all_jobs
+from eventweir.plans.topology import StepRegistry
+from eventweir.sources import topics
 from eventweir.sources.table import load
 from tests.support import frame, record, rows_of
 
@@ -30,3 +32,23 @@ def test_a_stream_takes_source_sink_and_state(spark, tmp_path):
     locations = [f"--{name}={tmp_path}/{name}" for name in ("source", "sink", "state", "topology")]
     main(["stream", "topology_counts", *locations, "--once"])
     assert rows_of(load(spark, tmp_path / "sink"), "event_id", "event_count") == [("e", 3)]
+
+
+OWN_STEPS = StepRegistry().register_step("without", lambda events, event_id: events.where(events.event_id != event_id))
+
+
+def test_a_definition_runs_from_topic_to_topic_with_own_steps_from_given_offsets(spark, tmp_path):
+    records = frame(spark, "topic_records", [record(n, event_id=f"e{n}") for n in range(6)]).drop("headers")
+    # The last message is deliberately corrupted for the test.
+    value = "IF(record_offset = 5, X'01', value) AS value"
+    position = "int(partition_id) AS partition", "record_offset AS offset", "appended_at AS timestamp"
+    topics.encode(records, topics.EVENTS).selectExpr("key", value, *position).write.parquet(f"{tmp_path}/events")
+    steps = [{"type": "without", "config": {"event_id": "e2"}}, {"type": "dedup"}]
+    definition = {"name": "own", "steps": steps, "source": f"{tmp_path}/events", "sink": f"{tmp_path}/counts"}
+    (tmp_path / "topology").write_text(json.dumps(definition))
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("state", "topology")]
+    main(["stream", "topic_to_topic", *locations, f"--steps={__name__}:OWN_STEPS", '--start={"0": 1}', "--once"])
+    main(["compact", f"{tmp_path}/counts"])
+    published = topics.decode(load(spark, tmp_path / "counts"), topics.COUNTS)
+    assert rows_of(published, "string(key)", "decoded.*") == [("click", "click", 0, 3)]
+    assert rows_of(load(spark, tmp_path / "state/dead_letters"), "value", "reason") == [(b"\x01", "no frame")]

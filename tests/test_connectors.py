@@ -1,53 +1,124 @@
-"""The parts of the Kafka and PostgreSQL connectors that need no server."""
+"""Topics and databases, as far as that needs no server."""
 
+import hashlib
 from contextlib import nullcontext
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from eventweir.sources import jdbc
-from eventweir.sources.kafka import decode_records, with_key_and_value
-from tests.support import frame, rows_of
-
-
-def test_events_survive_the_trip_through_a_kafka_record(spark):
-    fields = ["event_id", "event_type", "occurred_at", "payload"]
-    schema = "event_id STRING, event_type STRING, occurred_at BIGINT, payload STRING, traceparent STRING"
-    events = frame(spark, schema, [("a", "click", -1, '{ "é": 1.50 }', "trace"), ("b", "", 0, "", None)])
-    messages = with_key_and_value(events, "event_id", fields).selectExpr(
-        "explode(array(binary(value), binary(key))) AS value",
-        "headers",
-        "3 AS partition",
-        "9L AS offset",
-        "now() AS timestamp",
-    )
-    records = decode_records(messages, "json")
+from eventweir.jobs.topic import republish_stored_events
+from eventweir.sources import topics
+from eventweir.sources.jdbc import DatabaseTable
+from eventweir.sources.table import load
+from eventweir.streaming import sinks
+from eventweir.streaming.runner import drain
+from eventweir.streaming.subscriptions import broker_options, read_records
+from tests.awkward_tables import write_tables
+from tests.support import frame, record, rows_of
+
+EVENT = "event_id STRING, event_type STRING, occurred_at BIGINT, payload STRING"
+CONFLICTS = [("ignore", {"a": 1, "a ": 3}), ("update", {"a": 2, "a ": 3}), ("error", {"a": 1})]
+
+
+def framed_by_avro(spark, *fields):
+    """A frame of schema 1, encoded by the Avro library inside Spark."""
+    output = spark._jvm.java.io.ByteArrayOutputStream()
+    encoder = spark._jvm.org.apache.avro.io.EncoderFactory.get().directBinaryEncoder(output, None)
+    for field in fields:
+        (encoder.writeString if isinstance(field, str) else encoder.writeLong)(field)
+    return b"\0\0\0\0\1" + bytes(output.toByteArray())
+
+
+def test_frames_are_those_of_the_avro_library_and_decode_again(spark):
+    numbers = [-(2**63), -8193, -65, -64, -1, 0, 63, 64, 1_739_045_340_000, 2**62, 2**63 - 1]
+    events = [(f"{n:02}", "é" * n, number, "🙂\0" * 40 * n**2) for n, number in enumerate(numbers)]
+    decoded = topics.decode(topics.encode(frame(spark, EVENT, events), topics.EVENTS), topics.EVENTS)
+    assert rows_of(decoded, "decoded.*", "value") == [(*event, framed_by_avro(spark, *event)) for event in events]
+
+
+def test_every_damaged_frame_gets_a_reason(spark):
+    # The frames are deliberately corrupted for the test.
+    whole = bytes.fromhex("0000000001026104c3a9810100")
+    malformed = [whole + b"\0", whole.replace(b"\xc3", b"\xff"), whole[:5] + b"\x01", whole[:5] + b"\xfe" * 9 + b"\x01"]
+    reasons = {
+        whole: None,
+        b"\1" + whole[1:]: "wrong magic byte",
+        b"\0\0\0\0\x63" + whole[5:]: "unknown schema id",
+        **dict.fromkeys([None, b"", whole[:4]], "no frame"),
+        **dict.fromkeys([*malformed, *(whole[:end] for end in range(5, len(whole)))], "malformed record"),
+    }
+    decoded = topics.decode(frame(spark, "value BINARY", zip(reasons)), topics.EVENTS)
+    assert dict(rows_of(decoded, "value", "reason")) == reasons
+
+
+@pytest.mark.parametrize("value_format", ["avro", "json"])
+def test_events_and_their_trace_context_survive_the_trip_through_a_message(spark, tmp_path, value_format):
+    rows = [("a", "click", -1, '{ "é": 1.50 }', "trace"), ("b", "", 0, "", None)]
+    messages = topics.encode(frame(spark, f"{EVENT}, traceparent STRING", rows), topics.EVENTS, value_format)
+    log = topics.TopicSink(spark, tmp_path).publish(messages)
+    records = topics.as_records(topics.decode(log, topics.EVENTS, value_format))
     assert records.dtypes == frame(spark, "topic_records", []).dtypes
-    undecodable = [(None,) * 5, (None, None, None, None, "trace")]
-    assert rows_of(records, *fields, "headers[0].value") == [*undecodable, *rows_of(events)]
+    assert rows_of(records, *topics.EVENTS.fields, "headers[0].value") == rows
+
+
+def test_stored_events_are_republished_to_their_topics_or_quarantined(spark, tmp_path):
+    events, types = [("a", "é", -65, ""), ("b", "stray", 0, "")], [(1, "é", "old"), (2, "é", "events/new")]
+    data = write_tables(tmp_path / "data", {"raw_events": events, "event_types": types})
+    digest = hashlib.md5(bytes.fromhex("0000000001026104c3a9810100")).hexdigest()
+    assert rows_of(republish_stored_events(spark, data, tmp_path)) == [("a", "events/new", "61", 13, digest)]
+    assert rows_of(load(spark, tmp_path / "quarantine"), "event_id") == [("b",)]
+
+
+def test_the_connector_is_told_the_broker_the_topic_and_the_start(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((writer._df.columns, options)))
+    topics.TopicSink(spark, "kafka://one:1,two:2/counts").publish(topics.encode(frame(spark, EVENT, []), topics.EVENTS))
+    options = {"format": "kafka", "mode": "append", "kafka.bootstrap.servers": "one:1,two:2", "topic": "counts"}
+    assert calls == [(["key", "value", "headers"], options)]
+    assert broker_options("one:1", "events", {0: 17})["startingOffsets"] == '{"events": {"0": 17}}'
+
+
+def test_a_stream_that_starts_at_the_latest_offsets_keeps_that_start(spark, tmp_path):
+    source, sink, state = (f"{tmp_path}/{name}" for name in ("source", "sink", "state"))
+    for offset in range(2):
+        frame(spark, "topic_records", [record(offset)]).write.mode("append").parquet(source)
+        drain(sinks.redeliver(read_records(spark, source, state, "latest"), sink, state))
+    assert rows_of(load(spark, sink), "record_offset") == [(1,)]
+
+
+def write_twice(spark, table, on_conflict, violation):
+    """The second write repeats a key, has one that differs by a trailing space, and brings a new column."""
+    table.write(frame(spark, "k STRING, n INT", [("a", 1)]))
+    with pytest.raises(violation) if on_conflict == "error" else nullcontext():
+        table.write(frame(spark, "k STRING, n INT, note STRING", [("a", 2), ("a ", 3, "é" * 50_000)]), on_conflict)
+
 
+@pytest.mark.parametrize(("on_conflict", "expected"), CONFLICTS)
+def test_an_embedded_database_gains_its_table_and_columns_and_guards_the_key(spark, tmp_path, on_conflict, expected):
+    table = DatabaseTable(spark, f"jdbc:derby:{tmp_path}/database;create=true", "counts", ["k"])
+    write_twice(spark, table, on_conflict, Py4JJavaError)
+    stored = rows_of(table.read(), "k", "n", "length(note)")
+    assert stored == [(key, n, 50_000 if key == "a " else None) for key, n in expected.items()]
 
-@pytest.fixture
-def database(monkeypatch):
-    """An in-process DuckDB in place of the JDBC connection; it speaks the same INSERT ... ON CONFLICT."""
-    with duckdb.connect() as connection:
-        connection.execute("CREATE TABLE counts (k TEXT PRIMARY KEY, n INT); INSERT INTO counts VALUES ('a', 1)")
 
-        def write_table(writer, url, table, properties):
-            connection.from_arrow(writer._df.toArrow()).create(table)
+@pytest.mark.parametrize(("on_conflict", "expected"), CONFLICTS)
+def test_the_postgres_statements_do_the_same_and_leave_no_staging_table(spark, monkeypatch, on_conflict, expected):
+    """An in-process DuckDB stands in for the connection; it speaks the same SQL."""
+    with duckdb.connect() as database:
 
-        monkeypatch.setattr(DataFrameWriter, "jdbc", write_table)
-        monkeypatch.setattr(jdbc, "_execute", lambda spark, url, properties, statement: connection.execute(statement))
-        yield connection
+        def stored_columns(table):
+            return {name for name, in database.sql("SELECT column_name FROM information_schema.columns").fetchall()}
 
+        def load_rows(writer, url, name, mode, properties):
+            places = ", ".join("?" * len(writer._df.columns))
+            database.executemany(f"INSERT INTO {name} VALUES ({places})", rows_of(writer._df))
 
-@pytest.mark.parametrize(
-    ("on_conflict", "expected"), [("ignore", {"a": 1, "b": 3}), ("update", {"a": 2, "b": 3}), ("error", {"a": 1})]
-)
-def test_a_keyed_write_guards_the_primary_key_and_leaves_no_staging_table(spark, database, on_conflict, expected):
-    rows = frame(spark, "k STRING, n INT", [("a", 2), ("b", 3)])
-    with pytest.raises(duckdb.ConstraintException) if on_conflict == "error" else nullcontext():
-        jdbc.write_keyed(rows, "unused", "counts", ["k"], on_conflict)
-    assert dict(database.sql("FROM counts").fetchall()) == expected
-    assert database.sql("SHOW TABLES").fetchall() == [("counts",)]
+        monkeypatch.setattr(DataFrameWriter, "jdbc", load_rows)
+        monkeypatch.setattr(DatabaseTable, "_stored_columns", stored_columns)
+        monkeypatch.setattr(DatabaseTable, "_execute", lambda table, *statements: database.execute(";".join(statements)))
+        table = DatabaseTable(spark, "jdbc:postgresql:unused", "counts", ["k"])
+        write_twice(spark, table, on_conflict, duckdb.ConstraintException)
+        assert dict(database.sql("SELECT k, n FROM counts").fetchall()) == expected
+        assert database.sql("SHOW TABLES").fetchall() == [("counts",)]

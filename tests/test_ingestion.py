@@ -9,13 +9,14 @@ from eventweir.jobs.ingestion import (
     dead_letter_redrive,
     ingest_publish_events,
     ingest_request_outcomes,
+    ingest_with_user_rules,
     parse_envelopes,
     stream_ingest_events,
 )
 from eventweir.operators.ingest import MAX_BODY_BYTES, check_requests
 from eventweir.operators.payloads import PROCESSORS
 from eventweir.plans.registry import Registry, RegistryError
-from eventweir.plans.rules import Rule, RuleChain
+from eventweir.plans.rules import RequestRule, Rule, RuleChain
 from eventweir.sources.publisher import Publisher
 from tests.awkward_tables import event_types, write_tables
 from tests.support import at, frame, physical_plan, rows_of
@@ -159,6 +160,34 @@ def test_the_registry_picks_a_processor_by_name(spark):
     assert rows_of(checked, "event_id", "payload") == [("a", "{}"), ("b", "text")]
 
 
+def test_user_rules_take_their_places_among_the_checks(spark, inputs, tmp_path):
+    a_day_ago = int(at(-86_400).timestamp()) * 1000
+    cases = [
+        (body("a", " Page_VIEW ", {"url": "/"}, occurred_at=a_day_ago), 202, None, True, "page_view", "events.raw"),
+        (body("b", "page_view", {"url": "/"}, occurred_at=a_day_ago), 422, "event too old", False, None, None),
+        (body("b", "page_view", {}, occurred_at=1), 422, "payload.url is required", False, None, None),
+        (body("b", "HEARTBEAT"), 202, None, False, None, None),
+        (body("b", "page_view", {"url": "/"}), 202, None, True, "page_view", "events.raw"),
+        (body("b", "page_view", {"url": "/"}), 200, None, False, None, None),
+        (body("b", "heartbeat"), 202, None, False, None, None),
+        (body("c", " "), 422, "unregistered event_type", False, None, None),
+        (body("c", "heartbeat", occurred_at=-(2**63)), 422, "event too old", False, None, None),
+    ]
+    data = inputs(ingest_requests=requests(case[0] for case in cases))
+    answers = ingest_with_user_rules(spark, data, tmp_path / "out")
+    assert rows_of(answers) == [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert rows_of(Publisher(spark, f"{tmp_path}/out").quarantine.read(), "request_id") == [(1,), (2,), (7,), (8,)]
+    with pytest.raises(ValueError, match="before deduplication"):
+        RequestRule("too late", 55, status=202)
+
+
+def test_a_rewritten_payload_is_what_gets_enriched(spark, inputs):
+    rule = RequestRule("rename", 35, rewrite={"payload": "replace(payload, 'ccy', 'currency')"})
+    sent = frame(spark, "ingest_requests", requests([body("a", "purchase", {"amount_cents": 1, "ccy": "usd"})]))
+    checked = check_requests(sent, Registry.load(spark, inputs()), rules=[rule])
+    assert rows_of(checked, "payload") == [('{"amount_cents": 1, "currency": "USD"}',)]
+
+
 def test_rules_run_by_priority_and_the_first_match_ends_the_chain(spark):
     costly = Rule("costly", 30, "IF(id < 3, raise_error('reached'), boolean(NULL))")
     chain = RuleChain([costly, Rule("early", 20, "id < 2")])

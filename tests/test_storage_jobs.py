@@ -5,9 +5,11 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from eventweir.jobs import counting, gateway, load_tests, storage
+from eventweir.functions.clock import epoch_millis
+from eventweir.jobs import counting, gateway, load_tests, storage, topic
 from eventweir.operators.claim_check import restore_payloads, split_payloads
-from eventweir.sources.shards import gather_type_counts, spread_events
+from eventweir.sources.inputs import SCHEMAS
+from eventweir.sources.shards import spread_events
 from eventweir.sources.table import IntegrityError, Table
 from tests.awkward_tables import write_tables
 from tests.support import at, frame, record, rows_of
@@ -40,6 +42,30 @@ def test_an_upsert_keeps_creation_times_and_a_second_one_changes_nothing(run):
     assert run(storage.raw_events_upsert, **tables)("events") == [(*row[:-1], "unchanged") for row in first]
 
 
+def test_a_job_sees_each_event_of_another_jobs_table_once(spark, run, tmp_path):
+    for _ in range(2):
+        run(storage.raw_events_upsert, raw_events=[STORED], topic_records=[record(0), record(1, event_id="f")])
+    data = {name: f"{tmp_path}/data/{name}.parquet" for name in SCHEMAS} | {"raw_events": f"{tmp_path}/out/events"}
+    assert rows_of(counting.rebuild_window_counts(spark, data)) == [("click", 0, 3)]
+    assert rows_of(storage.sink_reconciliation(spark, data)) == []
+
+
+def test_expiring_again_rewrites_nothing_and_a_later_cutoff_lists_what_it_frees(spark, tmp_path):
+    events = [(month, "click", epoch_millis(f"2024-{month}-05"), "{}") for month in ("10", "11", "12")]
+    data = write_tables(tmp_path / "data", {"raw_events": events})
+
+    def expire(cutoff):
+        report = rows_of(storage.expire_old_months(spark, data, tmp_path / "out", cutoff))
+        return report, {file: file.stat().st_mtime_ns for file in tmp_path.glob("out/events/*/*/*.parquet")}
+
+    report, files = expire("2024-11-15")
+    assert report == [("2024-10", 1, 0, True), ("2024-11", 1, 1, False), ("2024-12", 1, 1, False)] and len(files) == 2
+    assert expire("2024-11-15") == (report, files)
+    assert expire("2024-12-15") == ([report[0], ("2024-11", 1, 0, True), report[2]], files)
+    [(freed,)] = rows_of(Table(spark, tmp_path / "out/unused_folders").read())
+    assert "/event_month=2024-11/" in freed
+
+
 def test_the_event_table_gains_only_the_columns_that_have_appeared(run):
     records = [record(0, schema_version=2, source_dc="east", source_region="ignored")]
     new, old = run(storage.sink_schema_evolution, raw_events=[STORED], topic_records=records)("events")
@@ -93,7 +119,7 @@ def test_shards_that_are_gone_or_unreadable_are_recorded_and_empty_ones_answer(s
     # A deliberately corrupted store, which fails only while it is being read.
     (tmp_path / "corrupt.parquet").write_text("not parquet")
     stores |= {9: f"{tmp_path}/gone", 10: f"{tmp_path}/corrupt.parquet"}
-    counts = gather_type_counts(spark, stores, f"{tmp_path}/failures")
+    counts = topic.scatter_gather_counts(spark, {}, tmp_path, stores)
     assert rows_of(counts, "events", "latest_occurred_at", "failed_shards") == [(3, 2, "9,10")]
     (_, gone), (_, corrupt) = rows_of(Table(spark, tmp_path / "failures").read())
     assert "PATH_NOT_FOUND" in gone and "corrupt.parquet" in corrupt

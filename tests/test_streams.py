@@ -14,11 +14,19 @@ from eventweir.sources.files import Folder
 from eventweir.sources.inputs import SCHEMAS
 from eventweir.sources.table import IntegrityError, Table, load
 from eventweir.streaming import counts, monitors, sinks
-from eventweir.streaming.runner import drain, each_batch, read_folder, replay, serve
+from eventweir.streaming.runner import (
+    REPLAY_BATCHES_SETTING,
+    drain,
+    each_batch,
+    read_folder,
+    replay,
+    replay_into,
+    serve,
+)
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_same_rows, at, frame, record, rows_of, run_sql
 
-STREAM_JOBS = {name: job for name, job in all_jobs().items() if "stream" in name and has_sql(name)}
+STREAM_JOBS = {name: job for name, job in all_jobs().items() if "stream" in name}
 
 
 @pytest.fixture
@@ -57,7 +65,8 @@ def test_every_stream_recovers_from_a_crash_after_each_of_its_commits(spark, tmp
     with ThreadPoolExecutor(6) as pool:
         for name, (crashes, result) in zip(STREAM_JOBS, pool.map(run_until_done, STREAM_JOBS)):
             assert crashes > 0, name
-            assert_same_rows(result, run_sql(data, load_sql(name)))
+            expected = run_sql(data, load_sql(name)) if has_sql(name) else STREAM_JOBS[name](spark, data).toArrow()
+            assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("moves_atomically", [True, False])
@@ -74,7 +83,7 @@ def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, tmp_path, mo
     assert [row for batch in batches for row in batch] == [(n,) for n in range(90)]
 
 
-def test_a_replay_uses_no_more_partitions_than_cores_and_leaves_the_session_alone(spark, tmp_path):
+def test_a_replay_uses_the_partitions_that_it_is_given(spark, tmp_path):
     session, setting, seen = spark.newSession(), "spark.sql.shuffle.partitions", set()
     session.conf.set(setting, "2000")
 
@@ -82,7 +91,7 @@ def test_a_replay_uses_no_more_partitions_than_cores_and_leaves_the_session_alon
         return each_batch(rows, f"{tmp_path}/state", lambda batch, _: seen.add(batch.sparkSession.conf.get(setting)))
 
     replay(session.range(9), "id", f"{tmp_path}/feed", job)
-    assert (seen, session.conf.get(setting)) == ({str(spark.sparkContext.defaultParallelism)}, "2000")
+    assert seen == {"2000"}
 
 
 def test_a_stop_request_lets_the_running_batch_finish(spark, tmp_path):
@@ -110,8 +119,10 @@ def test_rates_are_the_same_when_a_batch_ends_inside_an_instant(spark, feed):
 
     first = [sample(0, 30.0), sample(15, 15.0)]
     second = [sample(15, 90.0), sample(30, 120.0), sample(1, 999.0)]
-    rates = load(spark, feed(monitors.live_request_rates, "metric_samples", first, second))
-    assert rows_of(rates, "tick", "requests_per_second") == [(at(15), 2.0), (at(30), 3.0), (at(45), 1.0)]
+    sink = feed(monitors.live_request_rates, "metric_samples", first, second)
+    rates = rows_of(load(spark, sink), "tick", "requests_per_second")
+    assert rates == [(at(15), 2.0), (at(30), 3.0), (at(45), 1.0)]
+    assert rows_of(load(spark, f"{sink}_dead_letters"), "scraped_at", "sample_value") == [(at(1), 999.0)]
 
 
 def test_a_straggler_counts_in_its_clients_open_quota_window(spark, feed):
@@ -123,6 +134,33 @@ def test_a_straggler_counts_in_its_clients_open_quota_window(spark, feed):
     assert rows_of(usage, "opened_at", "allowed", "rejected") == [(at(10), 2, 1), (at(70), 1, 0)]
 
 
+def test_quota_state_holds_only_recent_clients_and_the_breaker_has_none(spark, tmp_path):
+    session, held = spark.newSession(), []
+    session.conf.set(REPLAY_BATCHES_SETTING, "5")
+    rows = [(n, at(10 * n), "web", "api", f"client{n}", "/", 200) for n in range(300)]
+    logs = frame(session, "access_logs", rows)
+    for job in (monitors.quota_usage, monitors.breaker_watch):
+        sink = replay_into(logs, "log_id", tmp_path / job.__name__, job)
+        assert rows_of(load(spark, sink), "sum(requests)") == [(300,)]
+        assert not (tmp_path / job.__name__ / "state/checkpoint/state").exists()
+    for snapshot in tmp_path.glob("quota_usage/state/open_windows/commit=*"):
+        held.append(spark.read.parquet(str(snapshot)).count())
+    assert held == [36] * 5
+
+
+@pytest.mark.parametrize("job", [sinks.event_sink, counts.deduplicated_log])
+def test_a_batch_reads_nothing_that_was_stored_before_and_knows_a_redelivery(spark, feed, tmp_path, job):
+    feed(job, "topic_records", [record(0, event_id="a"), record(1, event_id="b")])
+    intact = {file: file.read_bytes() for file in tmp_path.glob("s[it]*/**/*.parquet")}
+    # The stored files are corrupted on purpose: the next batch would fail if it opened one.
+    for file in intact:
+        file.write_bytes(b"not parquet")
+    sink = feed(job, "topic_records", [record(0, event_id="a"), record(2, event_id="c"), record(2, event_id="c")])
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert intact and rows_of(load(spark, sink), "event_id") == [("a",), ("b",), ("c",)]
+
+
 def test_a_redelivered_old_update_does_not_undo_a_newer_one(spark, feed):
     old, new, incomplete = (1, at(0), "east", "click", 0, 9), (2, at(1), "east", "click", 0, 4), (3, at(2), "east")
     sink = feed(sinks.count_sink, "count_updates", [old, new], [old, incomplete])
@@ -147,7 +185,7 @@ def test_the_event_sink_takes_over_plain_files_only_as_a_copy(spark, feed, tmp_p
 def test_a_late_parent_mends_its_orphan(spark, feed):
     child, parent = ("t", "child", "parent", "api", "call", 5, 1), ("t", "parent", None, "api", "call", 0, 9)
     store = monitors.TraceStore(spark, feed(monitors.trace_collector, "trace_spans", [child]))
-    assert rows_of(store.summaries.read(), "span_count", "orphan_count") == [(1, 1)]
+    assert rows_of(store.summaries(), "span_count", "orphan_count") == [(1, 1)]
     feed(monitors.trace_collector, "trace_spans", [parent, child])
-    assert rows_of(store.summaries.read(), "span_count", "orphan_count") == [(2, 0)]
+    assert rows_of(store.summaries(), "span_count", "orphan_count") == [(2, 0)]
     assert rows_of(store.trace("t"), "span_id") == [("child",), ("parent",)]

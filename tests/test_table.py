@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from eventweir.functions.clock import epoch_millis
+from eventweir.sources.daily_table import DailyTable, load_daily
 from eventweir.sources.monthly_events import MonthlyEvents
 from eventweir.sources.scratch import materialize, scratch_scope, shared_folder
 from eventweir.sources.table import BatchId, IntegrityError, Table
@@ -31,28 +32,37 @@ def test_a_failed_or_refused_write_leaves_the_old_rows(spark, tmp_path):
     assert rows_of(Table(spark, tmp_path).read()) == [("a", 1)]
 
 
-def test_a_replayed_batch_sees_the_same_past_and_changes_nothing(spark, tmp_path):
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     for number in range(2):
         Table(spark, tmp_path).append(pairs(spark, ("a", number)), BatchId("stream", number))
-    table, replayed = Table(spark, tmp_path), BatchId("stream", 1)
-    assert rows_of(table.append(pairs(spark, ("ignored", 9)), replayed)) == [("a", 1)]
-    assert rows_of(table.read_before(replayed)) == [("a", 0)]
-    assert table.read_before(BatchId("stream", 0)) is None
+    table = Table(spark, tmp_path)
+    table.append(pairs(spark, ("ignored", 9)), BatchId("stream", 1))
+    table.replace(pairs(spark, ("ignored", 9)), BatchId("stream", 1))
     table.append(pairs(spark, ("b", 0)), BatchId("another stream", 0))
     assert rows_of(table.read()) == [("a", 0), ("a", 1), ("b", 0)]
 
 
-def test_upserts_replace_by_key_while_small_commits_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("eventweir.sources.table._COMMITS_PER_MERGE", 2)
-    table = Table(spark, tmp_path, key=["k"])
-    base_files = table.replace(pairs(spark, ("base", 0), ("same", 9))).inputFiles()
-    for number in range(4):
-        written = table.upsert(pairs(spark, ("same", -number), (f"own{number}", 0)), BatchId("stream", number))
-    assert rows_of(written) == rows_of(table.upsert(pairs(spark), BatchId("stream", 3))) == [("own3", 0), ("same", -3)]
-    assert rows_of(table.read()) == [("base", 0), *((f"own{number}", 0) for number in range(4)), ("same", -3)]
-    assert rows_of(table.lookup(pairs(spark, ("same", 0)), ["k"], BatchId("stream", 3))) == [("same", -2)]
-    assert len(set(table.read().inputFiles()) - set(base_files)) == 1
-    assert set(base_files) < set(table.read().inputFiles())
+def test_an_upsert_neither_reads_nor_rewrites_other_days(spark, tmp_path):
+    table = DailyTable(spark, tmp_path, ["k"], "length(k) * 86400000L")
+    table.upsert(pairs(spark, ("a", 1), ("bb", 1), ("cc", 1)), BatchId("stream", 0))
+    [other_day] = tmp_path.glob("epoch_day=1/*/*.parquet")
+    intact = other_day.read_bytes()
+    # That day's file is corrupted on purpose: the upsert would fail if it opened it.
+    other_day.write_bytes(b"not parquet")
+    table.upsert(pairs(spark, ("bb", 0), ("ddd", 2)), BatchId("stream", 1))
+    other_day.write_bytes(intact)
+    assert rows_of(load_daily(spark, tmp_path)) == [("a", 1), ("bb", 0), ("cc", 1), ("ddd", 2)]
+
+
+def test_a_writer_keeps_only_its_last_few_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventweir.sources.table._VERSIONS_KEPT_FOR_READERS", 2)
+    writer, reader = Table(spark, tmp_path), Table(spark, tmp_path)
+    writer.replace(pairs(spark, ("a", 0)))
+    assert rows_of(reader.read()) == [("a", 0)]
+    for number in range(1, 5):
+        writer.replace(pairs(spark, ("a", number)))
+    assert len(list(tmp_path.glob("_versions/*.json"))) == len(list(tmp_path.glob("commit=*"))) == 2
+    assert rows_of(reader.read()) == [("a", 4)]
 
 
 def test_columns_are_added_but_never_dropped_or_retyped(spark, tmp_path):

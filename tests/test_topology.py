@@ -2,10 +2,11 @@
 
 import pytest
 
+from eventweir.operators.processors import Processor
 from eventweir.operators.windows import as_events, late_events
 from eventweir.plans.topology import Step, StepRegistry, Topology, UnknownStepError, checked_topologies
+from eventweir.sources.daily_table import load_daily
 from eventweir.sources.inputs import RECORD_ORDER
-from eventweir.sources.table import load
 from eventweir.streaming.counts import topology_counts
 from eventweir.streaming.runner import replay_into
 from tests.awkward_tables import awkward_rows
@@ -33,13 +34,31 @@ def test_an_unknown_step_fails_by_name_before_any_reading():
         checked_topologies([{"name": "fine"}, {"name": "broken", "steps": [{"type": "enrich"}]}])
 
 
+@pytest.mark.parametrize("step", [Step("filter_by_type", {"allowedTypes": ["a"]}), Step("dedup", {"hours": 1})])
+def test_a_misspelt_setting_is_refused(step):
+    with pytest.raises(ValueError, match=f"'{step.type}'.*'{next(iter(step.config))}'"):
+        Topology("misspelt", [step]).resolve()
+
+
+def test_a_users_processor_has_a_memory_per_key_on_a_table_and_on_a_stream(cramped_spark, tmp_path):
+    def every(nth):
+        return Processor(["event_id"], lambda event, seen: (None if (seen or 0) % nth else event, (seen or 0) + 1))
+
+    steps = StepRegistry().register_processor("every", every)
+    topology = Topology("thinned", [Step("every", {"nth": 4})], group_by="event_id")
+    records = frame(cramped_spark, "topic_records", [record(n, event_id="ab"[n % 3 == 0]) for n in range(30)])
+    sink = replay_into(records, RECORD_ORDER[0], tmp_path, topology_counts, topology=topology, steps=steps)
+    streamed = load_daily(cramped_spark, sink).drop("updated_at")
+    assert rows_of(topology.count(records, steps)) == rows_of(streamed) == [("a", 0, 5), ("b", 0, 3)]
+
+
 def test_definitions_that_would_share_a_sink_are_refused():
     with pytest.raises(ValueError, match="'twin'"):
         checked_topologies([{"name": "twin"}, {"name": "twin", "window_minutes": 5}])
 
 
 def test_the_last_registration_of_a_step_wins(spark):
-    steps = StepRegistry().register_step("dedup", lambda events, config: events.where(config["keep"]))
+    steps = StepRegistry().register_step("dedup", lambda events, keep: events.where(keep))
     topology = Topology("own", [Step("dedup", {"keep": "record_offset > 0"})])
     assert rows_of(topology.count(frame(spark, "topic_records", map(record, range(3))), steps)) == [("click", 0, 2)]
 
@@ -49,4 +68,4 @@ def test_a_definition_gives_the_same_counts_on_a_table_and_on_a_stream(spark, tm
     topology = Topology.from_document({"name": "views", "steps": steps, "group_by": "payload", "window_minutes": 4320})
     records = frame(spark, "topic_records", awkward_rows()["topic_records"])
     sink = replay_into(records, RECORD_ORDER[0], tmp_path, topology_counts, topology=topology)
-    assert rows_of(load(spark, sink).drop("updated_at")) == rows_of(topology.count(records))
+    assert rows_of(load_daily(spark, sink).drop("updated_at")) == rows_of(topology.count(records))
