@@ -2,7 +2,7 @@
 
 Operators take and return DataFrames. Unless one says otherwise, it returns a row for every input
 row, repeated ones included, reads a null text as empty, and keeps all input columns except those
-named like its own results, which it replaces. `queries` applies the operators to a folder of tables.
+named like its own results, which it replaces. `jobs` applies the operators to a folder of tables.
 
 The code that runs inside tasks travels with them, so executors need the third-party libraries but
 not this package.

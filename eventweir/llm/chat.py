@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.literals import quoted
+from eventweir.functions.literals import let, quoted
 from eventweir.llm.frames import column, text_of
-from eventweir.llm.spans import let, running
+from eventweir.llm.spans import running
 from eventweir.operators.relational import summarize
 
 _OPEN, _ROLE_END, _ALSO, _CLOSE = map(quoted, ("<turn ", ">", "<also/>", "</turn>\n"))

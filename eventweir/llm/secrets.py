@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.literals import quoted
+from eventweir.functions.literals import let, quoted
 from eventweir.llm.frames import identifier
-from eventweir.llm.spans import let, merged, running
+from eventweir.llm.spans import merged, running
 
 # Entropy is kept in whole multiples of a millionth of a bit, so that sliding adds no rounding errors.
 _UNITS_PER_BIT = 10**6
