@@ -79,9 +79,8 @@ def test_only_folders_of_the_same_run_are_deleted(spark, tmp_path):
     table = Table(spark, tmp_path, partition_by="k")
     table.append(pairs(spark, ("old 1/*", 3)))
     table.drop_partitions(lambda value: value == "old 1/*")
-    assert len(table.unused_folders()) == 2
-    table.vacuum()
-    assert len(table.unused_folders()) == 1
+    [left_behind] = table.unused_folders()
+    assert "commit=v0000000001" in left_behind
     assert rows_of(table.read()) == [("007", 2)]
 
 
