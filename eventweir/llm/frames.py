@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.llm.arrays import slices
+from eventweir.sources.scratch import materialize_and_measure
 
 _BYTES_WORTH_A_TASK = 512 * 1024
+_MAX_BROADCAST_IDS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Kernel = Callable[[pa.Array], Sequence]
@@ -63,6 +65,12 @@ def with_computed(rows: DataFrame, values: Column, make_kernel: Callable[[], Ker
     return with_fields(rows, vectorized(values, make_kernel, fields), fields.names)
 
 
+def with_id_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose integer id is among `ids`. These are broadcast if few enough, so that no text has to move."""
+    stored, count = materialize_and_measure(ids.select(column(id_col)))
+    return rows.join(F.broadcast(stored) if count <= _MAX_BROADCAST_IDS else stored, id_col, "semi")
+
+
 def part_count(rows: DataFrame, row_bytes: Column, part_bytes: int) -> int:
     """How many parts of about `part_bytes` the rows fill. Smaller parts are made if cores would stay idle."""
     total = rows.agg(F.sum(row_bytes)).first()[0] or 0
