@@ -112,7 +112,8 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
 
 def _seams(keyed: DataFrame) -> DataFrame:
     """For each segment, whether a message runs into it or out of it. No text is read for this."""
-    edges = summarize(keyed, ["key"], "min(struct(turn, role)).role AS opener", "max(struct(turn, role)).role AS closer")
+    roles = "min(struct(turn, role)).role AS opener", "max(struct(turn, role)).role AS closer"
+    edges = summarize(keyed, ["key"], *roles)
     in_order = "OVER (PARTITION BY key.conv_id ORDER BY key.segment)"
     return edges.selectExpr(
         "key",

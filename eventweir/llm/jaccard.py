@@ -174,7 +174,8 @@ class _Join:
         is_useful = "count(*) > 1 AND bool_or(place < n_indexed) AS is_useful"
         hubs = summarize(postings, ["token"], "min(doc_id) AS hub", is_useful).where("is_useful").drop("is_useful")
         routed = attach(postings.select("token", "doc_id", "weight"), hubs, ["token"], "inner")
-        seats = materialize(summarize(routed, ["hub", "doc_id"], "max(weight) AS weight", "collect_list(token) AS owned"))
+        per_seat = "max(weight) AS weight", "collect_list(token) AS owned"
+        seats = materialize(summarize(routed, ["hub", "doc_id"], *per_seat))
         groups = summarize(seats, ["hub"], f"ceil(sum(weight) / {self.tile_weight}) AS tiles")
         return attach(seats, groups, ["hub"], "inner").selectExpr("*", "pmod(xxhash64(hub, doc_id), tiles) AS tile")
 

@@ -58,7 +58,7 @@ class TextEncoder:
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        [splitter.get(key) for key in ("type", "add_prefix_space", "use_regex")] == ["ByteLevel", False, True]
         and not definition.get("normalizer")
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256

@@ -56,8 +56,9 @@ def write_token_store(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = per_worker(model, TextEncoder), TaskContext.get().partitionId()
+        layout = Layout(block_ids, max(encode.highest_id, end_id).bit_length(), plane_bits)
         with NewFile(location) as file:
-            writer = PlaneWriter(file, Layout(block_ids, max(encode.highest_id, end_id).bit_length(), plane_bits), level)
+            writer = PlaneWriter(file, layout, level)
             for batch in batches:
                 doc_ids = batch["doc_id"]
                 for texts in slices(batch["text"], _BYTES_PER_LOOKUP):

@@ -51,7 +51,8 @@ def test_shares_average_to_one_model_however_the_input_is_split(spark, examples)
     docs, labels = examples
     training = Training(examples_per_task=15)
     fitted = train_classifier(docs, labels, training)
-    assert np.array_equal(fitted.weights, train_classifier(docs.repartition(7), labels.repartition(3), training).weights)
+    refitted = train_classifier(docs.repartition(7), labels.repartition(3), training)
+    assert np.array_equal(fitted.weights, refitted.weights)
     unseen = frame(spark, [(0, junk(100, 80)), (1, prose(101, 80))])
     assert rows_in(score_quality(unseen, fitted), "doc_id", "predicted") == [(0, 0), (1, 1)]
 

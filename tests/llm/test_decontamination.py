@@ -29,7 +29,7 @@ def searched_plainly(docs, items, window=13):
 
 def test_the_sample_matches_a_plain_search(spark, data_root):
     plain = searched_plainly(sample(data_root, "documents"), sample(data_root, "benchmark"))
-    expected = [(*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bad) for *counts, ids, bad in plain]
+    expected = [(*n, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bad) for *n, ids, bad in plain]
     assert any(row[-1] for row in expected)
     assert rows_in(benchmark_contamination(spark, str(data_root / "sf0.01")).drop("spans")) == in_order(expected)
 
@@ -37,7 +37,8 @@ def test_the_sample_matches_a_plain_search(spark, data_root):
 @pytest.mark.parametrize("automaton_bytes", [10**6, 200])
 def test_awkward_rows_match_a_plain_search_with_one_automaton_or_several(spark, automaton_bytes):
     alphabet = ["a ", "B-", "é ", "c\n", "d_", "É ", "1."]
-    odd_items = [(None, "no ID"), (10, None), (10, "one"), (9, "one"), (9, "one"), (3, "?!"), (4, prose(0, 250_000)[-90:])]
+    odd_items = [(None, "no ID"), (10, None), (10, "one"), (9, "one"), (9, "one"), (3, "?!")]
+    odd_items.append((4, prose(0, 250_000)[-90:]))
     rows, items = awkward_documents(*scrambles(alphabet, 150)), [*enumerate(scrambles(alphabet, 20, 12)), *odd_items]
     docs = frame(spark, rows).selectExpr("*", "'x' AS n_hit", "1 AS item_id", "2 AS spans")
     found = find_contamination(docs, frame(spark, items, "benchmark"), window=4, automaton_bytes=automaton_bytes)

@@ -59,7 +59,8 @@ def test_sample_classes_match_brute_force(spark, data_root):
 
 def test_crowds_cut_into_tiles_match_brute_force(spark):
     similarity = Similarity(3, 0.85, block_bytes=10_000, tile_shingles=5_000)
-    assert rows_in(similarity_classes(frame(spark, crowds(1)), similarity)) == classes_by_brute_force(crowds(1), 3, 0.85)
+    classes = similarity_classes(frame(spark, crowds(1)), similarity)
+    assert rows_in(classes) == classes_by_brute_force(crowds(1), 3, 0.85)
 
 
 def test_every_link_between_distinct_sets_is_listed_exactly_once(spark):

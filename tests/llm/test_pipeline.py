@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         63: prose(63, 200) + ' password = "hunter22" was it',
     }
     labels = [(n, int(n in clean)) for n in range(0, 60, 2)]
-    folder = write_corpus(tmp_path, documents=(clean | junk | planted).items(), labels=labels, benchmark=[(0, prose(99, 20))])
+    documents = (clean | junk | planted).items()
+    folder = write_corpus(tmp_path, documents=documents, labels=labels, benchmark=[(0, prose(99, 20))])
     result = rows_in(corpus_pipeline.run(spark, folder), "doc_id", "text", "ids")
     library = SentencePieceProcessor(tokenizer_file(PIECE_MODEL), add_bos=True, add_eos=True)
     expected = clean | {63: planted[63].replace("hunter22", "[REDACTED]")}

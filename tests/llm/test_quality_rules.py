@@ -31,7 +31,9 @@ def test_counts_match_a_plain_count_on_awkward_rows(either_spark):
     assert set(rows_in(judged, "log_ratio", "base_failed", "kept")) == {(0.0, True, False), (0.0, False, True)}
 
 
-def test_sample_junk_goes_and_clean_documents_stay(spark, data_root):
+@pytest.mark.parametrize("max_broadcast_ids", [0, 10**6])
+def test_sample_junk_goes_and_clean_documents_stay(spark, data_root, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr("eventweir.llm.frames._MAX_BROADCAST_IDS", max_broadcast_ids)
     judged = quality_verdicts(spark, str(data_root / "sf0.01"))
     assert rows_in(judged, *COUNTS) == in_order(counted_plainly(*row) for row in sample(data_root, "documents"))
     labels = dict(sample(data_root, "labels"))

@@ -43,7 +43,8 @@ def scanned_plainly(doc_id, text):
 
 
 def test_sample_and_awkward_rows_match_a_plain_scan_without_python(spark, data_root, tmp_path):
-    parts = ["Token", "API_key", "toKen=", "ſecret=", "=", ": ", '"', " ", "😀", "AKIA", "Z9Y8X7W6", "c0ffee12", "9d3b7a54"]
+    parts = ["Token", "API_key", "toKen=", "ſecret=", "=", ": ", '"', " ", "😀"]
+    parts += ["AKIA", "Z9Y8X7W6", "c0ffee12", "9d3b7a54"]
     texts = [*scrambles([*parts, RANDOM_KEY], 1_500, 14), "token=token:abcdefgh", "é passwd=hunter22 " * 20_000]
     rows = [*sample(data_root, "documents"), *awkward_documents(*texts)]
     found = secret_findings(spark, write_corpus(tmp_path, documents=rows))

@@ -20,8 +20,8 @@ def archived_plainly(pages, min_revisit_bytes=0):
         yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
 
 
-def record(block, more_fields=b""):
-    return b"WARC/1.0\r\nWARC-Type: resource\r\n%scontent-length: %d\r\n\r\n%s\r\n\r\n" % (more_fields, len(block), block)
+def record(block, fields=b""):
+    return b"WARC/1.0\r\nWARC-Type: resource\r\n%scontent-length: %d\r\n\r\n%s\r\n\r\n" % (fields, len(block), block)
 
 
 def test_sample_pages_and_their_copies_read_back(spark, data_root, tmp_path):
