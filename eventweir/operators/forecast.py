@@ -87,7 +87,7 @@ def _forecast_totals(history: DataFrame, week_start: int) -> DataFrame:
 
     level = "avg(IF(events IS NULL, guess, NULL)) OVER ()"
     lowest, highest = (f"{limit} * avg(events) OVER ()" for limit in _PLANNING_RANGE)
-    planned = f"guess * least(try_divide({highest}, {level}), 1) + greatest({lowest} - {level}, 0)"
+    planned = f"coalesce(guess * try_divide(least(greatest({level}, {lowest}), {highest}), {level}), {lowest})"
     return best.selectExpr("hour", f"round({planned}, 9) AS expected").where(f"hour >= {week_start}")
 
 

@@ -45,7 +45,8 @@ def read_records(
 
 def broker_options(servers: str, topic: str, start: Start) -> dict[str, str]:
     offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "includeHeaders": "true", "startingOffsets": offsets}
+    subscription = {"subscribe": topic, "startingOffsets": offsets, "includeHeaders": "true"}
+    return {"kafka.bootstrap.servers": servers, **subscription}
 
 
 def _from_start(rows: DataFrame, source: str, state: str, start: Start, partition: str, offset: str) -> DataFrame:

@@ -117,7 +117,7 @@ def test_the_postgres_statements_do_the_same_and_leave_no_staging_table(spark, m
 
         monkeypatch.setattr(DataFrameWriter, "jdbc", load_rows)
         monkeypatch.setattr(DatabaseTable, "_stored_columns", stored_columns)
-        monkeypatch.setattr(DatabaseTable, "_execute", lambda table, *statements: database.execute(";".join(statements)))
+        monkeypatch.setattr(DatabaseTable, "_execute", lambda table, *sql: database.execute(";".join(sql)))
         table = DatabaseTable(spark, "jdbc:postgresql:unused", "counts", ["k"])
         write_twice(spark, table, on_conflict, duckdb.ConstraintException)
         assert dict(database.sql("SELECT k, n FROM counts").fetchall()) == expected

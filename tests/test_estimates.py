@@ -74,17 +74,21 @@ def test_latency_estimates_lie_within_half_a_percent_in_rank(spark, data):
     assert not truth
 
 
-def test_watermarked_counts_include_every_event_that_is_ahead_of_the_clock(spark, data):
+def assert_between_safe_and_all_events(counts, data):
     statement = f"""SELECT event_type, window_start, count(*) FILTER (window_start + 60000 > clock), count(*)
         FROM (SELECT *, occurred_at // 60000 * 60000 AS window_start, max(occurred_at) OVER (ORDER BY arrival) AS clock
               FROM ({load_sql("arrived_events")}) WHERE occurred_at BETWEEN 1 AND 253402300799999)
         GROUP BY ALL"""
-    counted = {row[:2]: row[2] for row in rows_of(counting.stream_watermarked_counts(spark, data))}
+    counted = {row[:2]: row[2] for row in rows_of(counts)}
     for window, (safe, everything) in exact(data, statement, 2).items():
         assert safe <= counted.pop(window, 0) <= everything
     assert not counted
 
 
+def test_watermarked_counts_include_every_event_that_is_ahead_of_the_clock(spark, data):
+    assert_between_safe_and_all_events(counting.stream_watermarked_counts(spark, data), data)
+
+
 def test_hot_users_are_reported_with_tight_estimates(spark, data):
     truth = Counter(run_sql(data, load_sql("user_records"))["user_id"].to_pylist())
     reported = rows_of(topic.stream_heavy_users(spark, data))

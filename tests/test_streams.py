@@ -25,6 +25,7 @@ from eventweir.streaming.runner import (
 )
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import assert_same_rows, at, frame, record, rows_of, run_sql
+from tests.test_estimates import assert_between_safe_and_all_events
 
 STREAM_JOBS = {name: job for name, job in all_jobs().items() if "stream" in name}
 
@@ -47,6 +48,7 @@ def test_every_stream_recovers_from_a_crash_after_each_of_its_commits(spark, tmp
     """Each table fails once, right after its second version is published, so batches are left half applied."""
     data = write_tables(tmp_path / "data", awkward_rows(seed=11))
     create_text = Folder.create_text
+    uninterrupted = {"stream_heavy_users": STREAM_JOBS["stream_heavy_users"](spark, data).toArrow()}
 
     def create_then_crash(folder, name, text):
         create_text(folder, name, text)
@@ -65,8 +67,13 @@ def test_every_stream_recovers_from_a_crash_after_each_of_its_commits(spark, tmp
     with ThreadPoolExecutor(6) as pool:
         for name, (crashes, result) in zip(STREAM_JOBS, pool.map(run_until_done, STREAM_JOBS)):
             assert crashes > 0, name
-            expected = run_sql(data, load_sql(name)) if has_sql(name) else STREAM_JOBS[name](spark, data).toArrow()
-            assert_same_rows(result, expected)
+            if has_sql(name):
+                assert_same_rows(result, run_sql(data, load_sql(name)))
+            elif name == "stream_watermarked_counts":
+                # A restart may move the watermark at other moments, and so let other late events in.
+                assert_between_safe_and_all_events(spark.createDataFrame(result), data)
+            else:
+                assert_same_rows(result, uninterrupted[name])
 
 
 @pytest.mark.parametrize("moves_atomically", [True, False])

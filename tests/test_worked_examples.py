@@ -37,7 +37,8 @@ def test_a_shadow_passes_at_a_fifth_more_latency_and_a_refusal_counts_for_two_da
 def test_retention_takes_only_unread_records_that_are_over_a_week_old(run):
     times = {(0, 10): 0, (0, 50): 0.5, (0, 51): 1, (1, 7): 0, (1, 9): 7 * DAY + 1}
     records = [record(offset, partition_id=place, appended_at=at(time)) for (place, offset), time in times.items()]
-    commits = [(1, at(0), "slow", 0, 99), (2, at(0), "slow", 0, 50), (3, at(0), "done", 0, 52), (4, at(0), "done", 1, 10)]
+    commits = [(1, at(0), "slow", 0, 99), (2, at(0), "slow", 0, 50)]
+    commits += [(3, at(0), "done", 0, 52), (4, at(0), "done", 1, 10)]
     losses = run(topic.retention_loss, topic_records=records, offset_commits=commits)
     assert losses == [("done", 0, 0, 0, None), ("slow", 4, 2, 2, at(0))]
 
