@@ -23,11 +23,18 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Without Hadoop's native library, Spark's default manager starts several processes for each local checkpoint file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("eventweir").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    defaults = RECOMMENDED_SETTINGS | (_LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("eventweir").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
