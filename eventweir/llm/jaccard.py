@@ -38,6 +38,8 @@ from eventweir.sources.scratch import materialize, materialize_and_measure
 
 # In a tile, a set weighs as much as its shingles and this many more, which bounds the number of short sets.
 _SET_WEIGHT = 512
+# Tiles with fewer sets than this would often fail to connect a crowd, and leave the work to the second pass.
+_LEAST_TILE_SETS = 32
 _MEETING = ("hub", "low_tile", "high_tile")
 _LINK = ("left_id", "right_id", "n_common", "n_union")
 _ROWS_PER_BATCH = 8192
@@ -136,9 +138,10 @@ class _Join:
         self.seats, self.has_cut_groups = materialize_and_measure(self._seats(), "bool_or(tiles > 1)")
 
     def copies(self) -> DataFrame:
+        """Stored on their own, because Spark doesn't split a large group's join in a stage that also holds meetings."""
         representatives = self.distinct.selectExpr("fingerprint", "doc_id AS representative")
         members = attach(self.linkable.select("doc_id", "fingerprint"), representatives, ["fingerprint"], "inner")
-        return members.where("doc_id != representative").select("doc_id", "representative")
+        return materialize(members.where("doc_id != representative").select("doc_id", "representative"))
 
     def first_meetings(self) -> DataFrame:
         partners = "filter(array_distinct(array(tile, tile DIV 2, 2 * tile, 2 * tile + 1)), other -> other < tiles)"
@@ -176,8 +179,8 @@ class _Join:
         routed = attach(postings.select("token", "doc_id", "weight"), hubs, ["token"], "inner")
         per_seat = "max(weight) AS weight", "collect_list(token) AS owned"
         seats = materialize(summarize(routed, ["hub", "doc_id"], *per_seat))
-        groups = summarize(seats, ["hub"], f"ceil(sum(weight) / {self.tile_weight}) AS tiles")
-        return attach(seats, groups, ["hub"], "inner").selectExpr("*", "pmod(xxhash64(hub, doc_id), tiles) AS tile")
+        tiled = attach(seats, tile_counts(seats, self.tile_weight), ["hub"], "inner")
+        return tiled.selectExpr("*", "pmod(xxhash64(hub, doc_id), tiles) AS tile")
 
     def _hold(self, meetings: DataFrame, outcome, names: tuple[str, ...]) -> DataFrame:
         loaded = meetings.join(self.distinct.select("doc_id", "fingerprint", "n_shingles", "tokens"), "doc_id")
@@ -186,6 +189,14 @@ class _Join:
         return in_order.drop("fingerprint").mapInArrow(kernel, ", ".join(f"{name} BIGINT" for name in names))
 
 
+def tile_counts(seats: DataFrame, tile_weight: int) -> DataFrame:
+    """The `tiles` of each `hub`. A group whose `weight` overfills one is spread over all shuffle partitions."""
+    partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = f"ceil(sum(weight) / {tile_weight})"
+    spread = f"least(count(*) DIV {_LEAST_TILE_SETS}, {partitions})"
+    return summarize(seats, ["hub"], f"IF({needed} > 1, greatest({needed}, {spread}), 1) AS tiles")
+
+
 def _meetings(seats: DataFrame, partner_tiles: str) -> DataFrame:
     paired = seats.selectExpr("*", f"explode({partner_tiles}) AS partner")
     tiles = "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile"

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from eventweir.llm.components import connected_components
-from eventweir.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
+from eventweir.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes, tile_counts
 from eventweir.llm.jobs import near_duplicate_classes
 from eventweir.llm.prefix_filter import Tile
 from tests.llm.corpus import ascii_lower, awkward_documents, frame, in_order, prose, rows_in, sample, words_of
@@ -63,6 +63,21 @@ def test_crowds_cut_into_tiles_match_brute_force(spark):
     assert rows_in(classes) == classes_by_brute_force(crowds(1), 3, 0.85)
 
 
+def test_a_crowd_spread_over_more_tiles_than_it_fills_matches_brute_force(spark):
+    rng, words = random.Random(3), [f"w{n}" for n in range(60)]
+    changed = (rng.sample(words, rng.randrange(1, 4)) for _ in range(400))
+    rows = [(n, " ".join(f"x{n}" if word in gone else word for word in words)) for n, gone in enumerate(changed)]
+    classes = similarity_classes(frame(spark, rows), Similarity(3, 0.8, tile_shingles=80_000))
+    assert rows_in(classes) == classes_by_brute_force(rows, 3, 0.8)
+
+
+def test_a_group_that_is_cut_uses_all_partitions_but_keeps_its_tiles_filled(spark):
+    sets_and_weights = {1: (100, 10), 2: (101, 10), 3: (500, 10), 4: (2000, 10), 5: (6, 1000)}
+    seats = [(hub, weight) for hub, (sets, weight) in sets_and_weights.items() for _ in range(sets)]
+    counts = tile_counts(spark.createDataFrame(seats, "hub BIGINT, weight BIGINT"), tile_weight=1000)
+    assert rows_in(counts) == in_order([(1, 1), (2, 3), (3, 8), (4, 20), (5, 6)])
+
+
 def test_every_link_between_distinct_sets_is_listed_exactly_once(spark):
     rows, representatives = sorted(crowds(2)), {}
     for doc_id, text in rows:
