@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.llm.arrays import binary_array, byte_set, bytes_of, list_array, offsets_of
 from eventweir.llm.frames import column, text_of, vectorized
 from eventweir.llm.spans import merged
+from eventweir.operators.relational import stack, summarize
 from eventweir.sources.scratch import materialize
 
 _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(128, 256)])
@@ -54,18 +55,17 @@ def find_contamination(
 
     The documents are scanned once and not shuffled. An automaton takes some 200 times the memory of
     its text, so a benchmark of over `automaton_bytes` is dealt into several, with a scan for each.
+    Those further scans store only their hits, which are joined to the documents once.
     """
-    held, fields = f"_{uuid4().hex}", StructType.fromDDL(_FINDINGS)
+    held, text = f"_{uuid4().hex}", text_of(text_col)
     texts = F.explode(F.array(*map(text_of, item_text_cols))).alias("text")
     items = benchmark.select(column(item_id_col).cast("string").alias("item_id"), texts).distinct()
-    found = None
-    for share in _shares(items, automaton_bytes):
-        findings = vectorized(text_of(text_col), partial(_Scanner, share, window), fields)
-        if found is None:
-            found = docs.withColumn(held, findings)
-        else:
-            both = materialize(found).withColumn(held, F.array(held, findings))
-            found = both.withColumn(held, F.expr(_combined(held)))
+    fields = StructType.fromDDL(_FINDINGS)
+    scans = (vectorized(text, partial(_Scanner, share, window), fields) for share in _shares(items, automaton_bytes))
+    found = docs.withColumn(held, next(scans))
+    digest = F.unhex(F.sha2(text, 256))
+    if further := [_stored_hits(docs, digest, scan) for scan in scans]:
+        found = _with_hits(found, held, digest, stack(further))
     added = {
         "n_words": f"{held}.n_words",
         "n_hit": f"aggregate({held}.word_spans, 0L, (_words, _span) -> _words + _span.end - _span.start)",
@@ -85,6 +85,21 @@ def _shares(items: DataFrame, share_bytes: int) -> Iterator[Broadcast]:
         yield items.sparkSession.sparkContext.broadcast(table)
 
 
+def _stored_hits(docs: DataFrame, digest: Column, scan: Column) -> DataFrame:
+    """One row for each distinct text in which a scan finds something."""
+    hits = docs.select(digest.alias("digest"), scan.alias("findings")).where("size(findings.spans) > 0")
+    return materialize(hits.dropDuplicates(["digest"]))
+
+
+def _with_hits(found: DataFrame, held: str, digest: Column, hits: DataFrame) -> DataFrame:
+    """Merge hits into the findings in the column `held`. A text has at most one row of them per scan."""
+    key, scans = f"{held}_digest", f"{held}_scans"
+    per_text = materialize(summarize(hits, [f"digest AS {key}"], f"collect_list(findings) AS {scans}"))
+    joined = found.join(per_text, digest == F.col(key), "left")
+    gathered = joined.withColumn(scans, F.expr(f"array({held}) || coalesce({scans}, array())"))
+    return gathered.withColumn(held, F.expr(_combined(scans))).drop(key, scans)
+
+
 def _combined(scans: str) -> str:
     return f"""named_struct('n_words', {scans}[0].n_words, 'item_ids', array_distinct(flatten({scans}.item_ids)),
         'spans', {merged(f"flatten({scans}.spans)")}, 'word_spans', {merged(f"flatten({scans}.word_spans)")})"""

@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import pytest
 
+from eventweir.llm import decontamination
 from eventweir.llm.decontamination import find_contamination
 from eventweir.llm.jobs import benchmark_contamination
+from eventweir.sources.scratch import materialize
 from tests.llm.corpus import ascii_lower, awkward_documents, frame, in_order, plan_of, prose, rows_in, sample, scrambles
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -46,6 +48,17 @@ def test_awkward_rows_match_a_plain_search_with_one_automaton_or_several(spark,
     assert rows_in(found, *columns) == in_order(searched_plainly(rows, items, 4))
 
 
+def test_further_automata_store_each_hit_text_once_and_never_the_corpus(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    items = [(n, f"item {n}") for n in range(6)]
+    rows = [(n, " ".join(text for _, text in items) if n % 3 == 0 else f"clean {n}") for n in range(90)]
+    found = find_contamination(frame(spark, rows), frame(spark, items, "benchmark"), automaton_bytes=15)
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert rows_in(found, *columns) == in_order(searched_plainly(rows, items))
+    assert stored and all(table.count() <= 1 and "text" not in table.columns for table in stored)
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 Née: WHAT  is...\nthe answer? It is forty-two."
     items = spark.sql("SELECT 'q1' AS item_id, 'What is the answer' AS question, 'Forty two' AS answer")
