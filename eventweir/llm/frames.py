@@ -65,10 +65,24 @@ def with_computed(rows: DataFrame, values: Column, make_kernel: Callable[[], Ker
     return with_fields(rows, vectorized(values, make_kernel, fields), fields.names)
 
 
+class KeySet:
+    """A stored column of integers to pick rows by. It is broadcast if small enough, so that no text has to move."""
+
+    def __init__(self, keys: DataFrame):
+        self._name = f"_{uuid4().hex}"
+        stored, self.size = materialize_and_measure(keys.toDF(self._name))
+        self._keys = F.broadcast(stored) if self.size <= _MAX_BROADCAST_IDS else stored
+
+    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
+        return rows.join(self._keys, key == F.col(self._name), "semi")
+
+    def drop(self, rows: DataFrame, key: Column) -> DataFrame:
+        return rows.join(self._keys, key == F.col(self._name), "anti") if self.size else rows
+
+
 def with_id_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows whose integer id is among `ids`. These are broadcast if few enough, so that no text has to move."""
-    stored, count = materialize_and_measure(ids.select(column(id_col)))
-    return rows.join(F.broadcast(stored) if count <= _MAX_BROADCAST_IDS else stored, id_col, "semi")
+    """The rows whose integer id is among `ids`."""
+    return KeySet(ids.select(column(id_col))).keep(rows, column(id_col))
 
 
 def part_count(rows: DataFrame, row_bytes: Column, part_bytes: int) -> int:

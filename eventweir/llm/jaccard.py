@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import rows_of
 from eventweir.llm.components import connected_components
-from eventweir.llm.frames import column, freeing_shuffles, text_of
+from eventweir.llm.frames import KeySet, column, freeing_shuffles, text_of
 from eventweir.llm.prefix_filter import Candidates, Tile
-from eventweir.llm.shingle_ranks import ranked_sets
+from eventweir.llm.shingle_ranks import ranked_sets, set_sizes
 from eventweir.operators.relational import first_per_key, summarize
 from eventweir.operators.skew import attach
 from eventweir.sources.scratch import materialize, materialize_and_measure
@@ -89,7 +89,7 @@ def similarity_classes(
         if join.has_cut_groups:
             merges, count = materialize_and_measure(join.merges(join.remaining_meetings(classes)))
             classes = connected_components(classes.union(merges)) if count else classes
-    placed = join.sets.select("doc_id", "n_shingles").join(classes.toDF("doc_id", "component"), "doc_id", "left")
+    placed = join.sizes.join(classes.toDF("doc_id", "component"), "doc_id", "left")
     return placed.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
 
@@ -127,13 +127,13 @@ def drop_near_duplicates(
 
 
 class _Join:
-    """The stored steps of one join: all `sets`, the `distinct` ones that may link, and their `seats` in groups."""
+    """The steps of one join: all rows' `sizes`, the `distinct` sets that may link, and their `seats` in groups."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str):
         self.threshold, self.tile_weight = similarity.fraction, similarity.tile_shingles
         plain = docs.select(column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
-        self.sets = materialize(ranked_sets(plain, similarity.shingle_words, self.threshold, similarity.block_bytes))
-        self.linkable = self.sets.where("fingerprint IS NOT NULL")
+        sets, self.sizes = _sets_and_sizes(plain, similarity)
+        self.linkable = sets.where("fingerprint IS NOT NULL")
         self.distinct = materialize(first_per_key(self.linkable, ["fingerprint"], ["doc_id"]))
         self.seats, self.has_cut_groups = materialize_and_measure(self._seats(), "bool_or(tiles > 1)")
 
@@ -189,6 +189,27 @@ class _Join:
         return in_order.drop("fingerprint").mapInArrow(kernel, ", ".join(f"{name} BIGINT" for name in names))
 
 
+def _sets_and_sizes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The stored sets of the distinct rows, and the size of every row's set.
+
+    No hash can part identical rows, so they would overfill a block. They are sought on the ids
+    alone, hashed to let null match itself, and thinned out before they are shuffled.
+    """
+
+    def rank(rows: DataFrame) -> DataFrame:
+        return materialize(ranked_sets(rows, similarity.shingle_words, similarity.fraction, similarity.block_bytes))
+
+    key = F.xxhash64("doc_id")
+    repeated = KeySet(docs.groupBy(key).count().where("count > 1").drop("count"))
+    if not repeated.size:
+        sets = rank(docs)
+        return sets, sets.select("doc_id", "n_shingles")
+    suspects = repeated.keep(docs, key)
+    sets = rank(repeated.drop(docs, key).union(materialize(suspects.distinct())))
+    sizes = repeated.drop(sets.select("doc_id", "n_shingles"), key)
+    return sets, sizes.union(set_sizes(suspects, similarity.shingle_words))
+
+
 def tile_counts(seats: DataFrame, tile_weight: int) -> DataFrame:
     """The `tiles` of each `hub`. A group whose `weight` overfills one is spread over all shuffle partitions."""
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))

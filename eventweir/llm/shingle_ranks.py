@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventweir.llm.arrays import binary_array, bytes_of, run_starts, slices, tally
-from eventweir.llm.frames import part_count
+from eventweir.llm.frames import part_count, with_computed
 from eventweir.llm.prefix_filter import prefix_lengths
 from eventweir.llm.words import shingle_sets
 
@@ -60,6 +60,15 @@ def ranked_sets(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
     return dealt().cogroup(grades.groupBy("sender")).applyInArrow(rank, from_arrow_schema(_SETS))
 
 
+def set_sizes(docs: DataFrame, n: int) -> DataFrame:
+    """For each row of `doc_id` and `text`, only `n_shingles`. Nothing is shuffled."""
+
+    def count(texts: pa.Array) -> list[np.ndarray]:
+        return [np.fromiter(map(len, shingle_sets(texts, n)), np.int64)]
+
+    return with_computed(docs, F.col("text"), lambda: count, "n_shingles BIGINT").select("doc_id", "n_shingles")
+
+
 def _sets_of(block: pa.Table, n: int) -> list[np.ndarray]:
     return [shingles for texts in slices(block["text"]) for shingles in shingle_sets(texts, n)]
 

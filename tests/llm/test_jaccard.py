@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from eventweir.llm import jaccard
 from eventweir.llm.components import connected_components
 from eventweir.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes, tile_counts
 from eventweir.llm.jobs import near_duplicate_classes
 from eventweir.llm.prefix_filter import Tile
+from eventweir.llm.shingle_ranks import ranked_sets
 from tests.llm.corpus import ascii_lower, awkward_documents, frame, in_order, prose, rows_in, sample, words_of
 
 
@@ -98,6 +100,15 @@ def test_awkward_rows_and_a_pair_exactly_on_the_threshold(spark):
     assert rows_in(similarity_classes(docs, Similarity(4, 0.85))) == classes_by_brute_force(rows, 4, 0.85)
 
 
+def test_identical_rows_enter_a_block_once_and_all_get_their_class(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(jaccard, "ranked_sets", lambda docs, *rest: ranked.append(docs) or ranked_sets(docs, *rest))
+    distinct = [(1, "a b c d e f"), (2, "A b c d e f"), (2, "other"), (None, "a b c d e f"), (None, "")]
+    classes = similarity_classes(frame(spark, distinct[:1] + 500 * distinct[1:]))
+    assert rows_in(ranked[0]) == in_order(distinct)
+    assert rows_in(classes) == in_order([(1, 2, 1)] + 500 * [(2, 2, 1), (2, 1, 1), (None, 2, None), (None, 0, None)])
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     rows = [(2, prose(1, 99)), (1, prose(1, 100)), (1, prose(1, 100)), (3, None), (4, ""), (None, prose(2, 9))]
     kept = drop_near_duplicates(frame(spark, rows).selectExpr("*", "7 AS copy", "8 AS original"))
