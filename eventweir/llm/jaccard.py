@@ -118,12 +118,16 @@ def drop_near_duplicates(
 
     Rows that repeat both id and text stay once. Otherwise blank texts and null ids stay, having no links.
     """
-    classes = similarity_classes(docs, similarity, id_col, text_col)
-    losers = classes.where("component_id < doc_id").select("doc_id")
-    keys = column(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_of(text_col)).alias("text_hash")
-    kept = docs.select(F.struct(*map(column, docs.columns)).alias("original"), *keys).join(losers, "doc_id", "anti")
+    classes, doc_id = similarity_classes(docs, similarity, id_col, text_col), column(id_col).cast("bigint")
+    kept = KeySet(classes.where("component_id < doc_id").select("doc_id").distinct()).drop(docs, doc_id)
+    repeated, key = _repeated_ids(docs, doc_id)
+    if not repeated.size:
+        return kept
+    identity = doc_id.alias("doc_id"), F.xxhash64(text_of(text_col)).alias("text_hash")
+    suspects = repeated.keep(kept, key).select(F.struct(*map(column, docs.columns)).alias("original"), *identity)
     repeats = Window.partitionBy("doc_id", "text_hash").orderBy(F.xxhash64(F.col("original").cast("string")))
-    return kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("original.*")
+    once = suspects.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("original.*")
+    return repeated.drop(kept, key).union(once)
 
 
 class _Join:
@@ -189,18 +193,22 @@ class _Join:
         return in_order.drop("fingerprint").mapInArrow(kernel, ", ".join(f"{name} BIGINT" for name in names))
 
 
+def _repeated_ids(docs: DataFrame, doc_id: Column) -> tuple[KeySet, Column]:
+    """The ids that several rows have, and the key to look them up by: a hash, so that null matches itself."""
+    key = F.xxhash64(doc_id)
+    return KeySet(docs.groupBy(key).count().where("count > 1").drop("count")), key
+
+
 def _sets_and_sizes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The stored sets of the distinct rows, and the size of every row's set.
 
-    No hash can part identical rows, so they would overfill a block. They are sought on the ids
-    alone, hashed to let null match itself, and thinned out before they are shuffled.
+    No hash can part identical rows, so they would overfill a block. They are thinned out before the shuffle.
     """
 
     def rank(rows: DataFrame) -> DataFrame:
         return materialize(ranked_sets(rows, similarity.shingle_words, similarity.fraction, similarity.block_bytes))
 
-    key = F.xxhash64("doc_id")
-    repeated = KeySet(docs.groupBy(key).count().where("count > 1").drop("count"))
+    repeated, key = _repeated_ids(docs, F.col("doc_id"))
     if not repeated.size:
         sets = rank(docs)
         return sets, sets.select("doc_id", "n_shingles")

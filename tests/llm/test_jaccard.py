@@ -5,13 +5,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from eventweir.llm import jaccard
+from eventweir.llm import frames, jaccard
 from eventweir.llm.components import connected_components
 from eventweir.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes, tile_counts
 from eventweir.llm.jobs import near_duplicate_classes
 from eventweir.llm.prefix_filter import Tile
 from eventweir.llm.shingle_ranks import ranked_sets
-from tests.llm.corpus import ascii_lower, awkward_documents, frame, in_order, prose, rows_in, sample, words_of
+from tests.llm.corpus import ascii_lower, awkward_documents, frame, in_order, plan_of, prose, rows_in, sample, words_of
 
 
 def shingles(text, n):
@@ -109,7 +109,15 @@ def test_identical_rows_enter_a_block_once_and_all_get_their_class(spark, monkey
     assert rows_in(classes) == in_order([(1, 2, 1)] + 500 * [(2, 2, 1), (2, 1, 1), (None, 2, None), (None, 0, None)])
 
 
-def test_one_document_of_each_class_stays_with_its_columns(spark):
+def test_dropping_documents_with_ids_of_their_own_shuffles_no_text(spark):
+    kept = drop_near_duplicates(frame(spark, [(1, "a b"), (2, "A b"), (None, "a b")]))
+    assert rows_in(kept) == in_order([(1, "a b"), (None, "a b")])
+    assert "hashpartitioning" not in plan_of(kept)
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_one_document_of_each_class_stays_with_its_columns(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_IDS", broadcast_ids)
     rows = [(2, prose(1, 99)), (1, prose(1, 100)), (1, prose(1, 100)), (3, None), (4, ""), (None, prose(2, 9))]
     kept = drop_near_duplicates(frame(spark, rows).selectExpr("*", "7 AS copy", "8 AS original"))
     assert rows_in(kept) == in_order((*row, 7, 8) for row in rows[2:])
