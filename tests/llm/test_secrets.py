@@ -27,7 +27,7 @@ def scanned_plainly(doc_id, text):
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
 
     by_form = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, regex, group, shortest in FORMS
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,21 @@ def test_sample_and_awkward_rows_match_a_plain_scan_without_python(spark, data_r
     assert not runs_python(found)
 
 
+def test_a_reported_assignment_runs_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        '😀 Token = "hunter22" passwd:hunter': (2, 0, 0, "assign:2:19,assign:21:34"),
+        f"api_key=AKIA{'Z' * 16}": (1, 1, 0, "assign:0:28,access:8:28"),
+        f"{'a' * 24} secret: {'b' * 24}": (1, 0, 2, "hex:0:24,assign:25:57,hex:33:57"),
+        "password = short": (0, 0, 0, ""),
+    }
+    found = secret_findings(spark, write_corpus(tmp_path, documents=enumerate(cases)))
+    assert rows_in(found) == [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 @pytest.mark.parametrize("each", CHARACTER_CLASSES, ids=lambda each: each.kind)
 def test_sliding_counts_give_the_entropy_of_recounted_windows(spark, each):
     rng = random.Random(1)
