@@ -44,6 +44,14 @@ def _monthly_copy(spark: SparkSession, data: Inputs, output: str | None) -> Mont
     return MonthlyEvents(spark, f"{output_folder(spark, output)}/events").store(read_table(spark, data, "raw_events"))
 
 
+def _embedded_database(folder: Folder) -> str:
+    """The address of the database in `folder`. Streams that began to fill a Derby database there carry on with it."""
+    if not folder.path.startswith("file:"):
+        raise ValueError(f"a database file can't be kept in {folder.path}; give a url, or an output on a shared mount")
+    path = folder.path.removeprefix("file:")
+    return f"jdbc:derby:{path}/database" if folder.has("database/seg0") else f"sqlite:{path}/database.sqlite"
+
+
 def stream_raw_sink(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Stream the topic into the event table, each id once, and return the table with the `inserted` rows marked."""
     folder = output_folder(spark, output)
@@ -66,13 +74,13 @@ def stream_database_sink(
     event_table: str = "events",
     count_table: str = "counts",
 ) -> DataFrame:
-    """Stream events and count updates into the database at the JDBC `url`, and report what it holds per type.
+    """Stream events and count updates into the database at `url`, and report what it holds per type.
 
-    Without a `url`, a Derby database is made under `output`. Only its own process sees that one,
-    so it serves for trials in a local session and not on a cluster.
+    The `url` is a JDBC address or `sqlite:PATH`. Without one, the file `database.sqlite` is made
+    under `output`, which must then be on a mount that all executors share.
     """
     folder = output_folder(spark, output)
-    url = url or f"jdbc:derby:{Folder(spark, folder).path.removeprefix('file:')}/database;create=true"
+    url = url or _embedded_database(Folder(spark, folder))
     for source, order, sink, table in [
         ("topic_records", RECORD_ORDER, sinks.database_event_sink, event_table),
         ("count_updates", UPDATE_ORDER, sinks.database_count_sink, count_table),

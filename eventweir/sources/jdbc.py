@@ -5,6 +5,7 @@ and moved from there in one transaction, which also makes a write atomic and saf
 
 The statements are PostgreSQL's. Derby, which comes with Spark, gets its own for trials on one
 machine. It ignores trailing spaces and can't index long texts, so its primary key is a digest of the key.
+The address `sqlite:PATH` names a database file, which tasks reach without JDBC or staging; see `sqlite`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.sources import sqlite
+
 # Rows per INSERT, and the most connections that write at once.
 BATCH_ROWS = 5000
 CONNECTIONS = 12
@@ -35,11 +38,15 @@ class DatabaseTable:
         self._spark, self._url, self._name, self._key = spark, url, name, list(key)
         self._is_derby = url.startswith("jdbc:derby:")
         self._properties = ({"driver": _DERBY_DRIVER} if self._is_derby else {}) | dict(properties or {})
+        self._in_file = sqlite.SqliteTable(spark, url, name, key) if url.startswith(sqlite.SCHEME) else None
 
     def write(self, rows: DataFrame, on_conflict: str = "ignore") -> None:
         """Write rows that hold each key once. A stored key is an 'error', or is met by 'ignore' or 'update'."""
         if on_conflict not in ("error", "ignore", "update"):
             raise ValueError(f"on_conflict is 'error', 'ignore' or 'update', not {on_conflict!r}")
+        if self._in_file:
+            self._in_file.write(rows, on_conflict)
+            return
         types = {name: (_DERBY_TYPES if self._is_derby else _POSTGRES_TYPES)[kind] for name, kind in rows.dtypes}
         if self._is_derby:
             rows = rows.selectExpr("*", f"sha2(to_json(struct({', '.join(self._key)})), 256) AS {_DIGEST}")
@@ -54,7 +61,9 @@ class DatabaseTable:
             self._execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
-        """All rows, fetched in sixteen parts by a hash of the key."""
+        """All rows. Over JDBC they are fetched in sixteen parts by a hash of the key."""
+        if self._in_file:
+            return self._in_file.read()
         key_text = f"concat({', '.join(map(_identifier, self._key))})"
         digest = _identifier(_DIGEST) if self._is_derby else f"md5({key_text})"
         parts = [f"{digest} LIKE '{digit:x}%'" for digit in range(16)]

@@ -69,7 +69,7 @@ def database_event_sink(
     dead_letters: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataStreamWriter:
-    """Insert each event id's first record into a `table` of the database whose JDBC address is `sink`."""
+    """Insert each event id's first record into a `table` of the database whose address is `sink`."""
     events = DatabaseTable(records.sparkSession, sink, table, ["event_id"], properties)
     refused = Table(records.sparkSession, dead_letters or f"{state}/dead_letters")
 
@@ -89,7 +89,7 @@ def database_count_sink(
     dead_letters: str | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataStreamWriter:
-    """Upsert count updates into a `table` of the database whose JDBC address is `sink`. The last delivered wins."""
+    """Upsert count updates into a `table` of the database whose address is `sink`. The last delivered wins."""
     counts = DatabaseTable(updates.sparkSession, sink, table, storage.REGIONAL_COUNT_KEY, properties)
     refused = Table(updates.sparkSession, dead_letters or f"{state}/dead_letters")
 

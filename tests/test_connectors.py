@@ -1,22 +1,24 @@
 """Topics and databases, as far as that needs no server."""
 
 import hashlib
-from contextlib import nullcontext
+import sqlite3
+from contextlib import closing, nullcontext
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from eventweir.jobs.storage import stream_database_sink
 from eventweir.jobs.topic import republish_stored_events
 from eventweir.sources import topics
 from eventweir.sources.jdbc import DatabaseTable
-from eventweir.sources.table import load
+from eventweir.sources.table import IntegrityError, load
 from eventweir.streaming import sinks
 from eventweir.streaming.runner import drain
 from eventweir.streaming.subscriptions import broker_options, read_records
 from tests.awkward_tables import write_tables
-from tests.support import frame, record, rows_of
+from tests.support import at, frame, record, rows_of
 
 EVENT = "event_id STRING, event_type STRING, occurred_at BIGINT, payload STRING"
 CONFLICTS = [("ignore", {"a": 1, "a ": 3}), ("update", {"a": 2, "a ": 3}), ("error", {"a": 1})]
@@ -122,3 +124,58 @@ def test_the_postgres_statements_do_the_same_and_leave_no_staging_table(spark, m
         write_twice(spark, table, on_conflict, duckdb.ConstraintException)
         assert dict(database.sql("SELECT k, n FROM counts").fetchall()) == expected
         assert database.sql("SHOW TABLES").fetchall() == [("counts",)]
+
+
+def deliveries(folder):
+    """One event that comes twice, and two updates of one count."""
+    records = [record(0, payload="é", source_dc="dc"), record(1, payload="later")]
+    updates = [(n, at(n), "eu", "click", 0, 5 + n) for n in range(2)]
+    return write_tables(folder / "data", {"topic_records": records, "count_updates": updates})
+
+
+def test_the_default_database_is_open_to_other_processes_while_spark_runs(spark, tmp_path):
+    data, output = deliveries(tmp_path), tmp_path / "out"
+    assert rows_of(stream_database_sink(spark, data, output)) == [("click", 1, 2, 1, 0, 1, 6)]
+    with closing(sqlite3.connect(output / "database.sqlite")) as database, database:
+        assert database.execute("SELECT event_id, payload, created_at > 0 FROM events").fetchall() == [("e", "é", 1)]
+        with pytest.raises(sqlite3.IntegrityError):
+            database.execute("INSERT INTO events (event_id) VALUES ('e')")
+        database.execute("INSERT INTO events (event_id, event_type, payload) VALUES ('E', 'click', '{}')")
+    assert rows_of(stream_database_sink(spark, data, output)) == [("click", 2, 4, 1, 0, 1, 6)]
+
+
+def test_streams_that_began_with_derby_carry_on_with_it(spark, tmp_path):
+    data, output = deliveries(tmp_path), tmp_path / "out"
+    stream_database_sink(spark, data, output, f"jdbc:derby:{output}/database;create=true")
+    assert rows_of(stream_database_sink(spark, data, output)) == [("click", 1, 2, 1, 0, 1, 6)]
+
+
+@pytest.mark.parametrize(("on_conflict", "expected"), CONFLICTS)
+def test_a_database_file_gains_its_table_and_columns_and_guards_the_key(spark, tmp_path, on_conflict, expected):
+    table = DatabaseTable(spark, f"sqlite:{tmp_path}/database", "counts", ["k"])
+    write_twice(spark, table, on_conflict, IntegrityError)
+    stored = rows_of(table.read(), "k", "n", "length(note)")
+    assert stored == [(key, n, 50_000 if key == "a " else None) for key, n in expected.items()]
+
+
+def test_a_database_file_keeps_values_exact_and_takes_null_for_one_key(cramped_spark, tmp_path):
+    schema = "k STRING, part BIGINT, n INT, share DOUBLE, flag BOOLEAN, seen TIMESTAMP"
+    texts = [None, "", " ", "a", "A", "a\0", "a\0b", "1", "01", "🙂" * 9000]
+    keys = [(text, part) for text in texts for part in (None, 0, 2**63 - 1)]
+    table = DatabaseTable(cramped_spark, f"sqlite:{tmp_path}/odd ?#%20 name", "odd `name`", ["k", "part"])
+    for values in [(None, None, None, None), (-1, 0.1, True, at(0.000001))]:
+        rows = frame(cramped_spark, schema, [(*key, *values) for key in keys])
+        table.write(rows, "update")
+        assert table.read().dtypes == rows.dtypes
+        assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_many_tasks_fill_one_database_file_and_a_repeat_completes_a_partial_write(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    rows = session.range(10_000).selectExpr("md5(string(id)) AS k", "id")
+    table = DatabaseTable(session, f"sqlite:{tmp_path}/database", "events", ["k"])
+    for part in (rows.where("id % 3 = 0"), rows, rows):
+        table.write(part)
+    assert rows_of(table.read()) == rows_of(rows)
