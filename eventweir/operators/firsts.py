@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,23 @@ def drop_arrivals(rows: DataFrame, order: Sequence[str], dropped: DataFrame) ->
     return rows.selectExpr("*", arrival(order)).join(stored, "_arrival", "left_anti").drop("_arrival")
 
 
-def drop_later_copies(rows: DataFrame, key: str, order: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
-    """Keep the first row of each key that `taken` doesn't hold. `order` must tell any two rows apart."""
+def drop_later_copies(
+    rows: DataFrame, key: str, order: Sequence[str], taken: DataFrame | None = None, counted: DataFrame | None = None
+) -> DataFrame:
+    """Keep the first row of each key that `taken` doesn't hold. `order` must tell any two rows apart.
+
+    A caller that has already `counted` the `claims` to each key, by these rows and earlier ones
+    together, passes that instead of `taken`. It need only hold the keys with more than one claim.
+    """
+    if taken is not None and counted is not None:
+        raise ValueError("give either the keys that are taken or their counted claims")
     sightings = rows.selectExpr(key, arrival(order))
-    claims = stack([sightings, None if taken is None else taken.select(key)])
-    first = "IF(count(_arrival) = count(*), min(_arrival), NULL) AS _first"
-    contested = summarize(claims, [key], first, "count(*) AS _claims").where("_claims > 1")
-    return drop_arrivals(rows, order, attach(sightings, contested, [key], "inner").where("NOT _arrival <=> _first"))
+    sightings_of = partial(attach, sightings, keys=[key], how="inner", keys_first=counted is not None)
+    if counted is None:
+        claims, total = stack([sightings, None if taken is None else taken.select(key)]), "count(*)"
+    else:
+        # This join and the last one share one scan and one shuffle of the sightings.
+        claims, total = sightings_of(counted.select(key, "claims")), "max(claims)"
+    first = f"IF(count(_arrival) >= {total}, min(_arrival), NULL) AS _first"
+    contested = summarize(claims, [key], first, f"{total} AS _claims").where("_claims > 1")
+    return drop_arrivals(rows, order, sightings_of(contested).where("NOT _arrival <=> _first"))

@@ -54,13 +54,17 @@ def split_oversized(
     return SplitRows(rows.where(f"NOT {is_oversized}"), rows.where(is_oversized), total)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", keys_first: bool = False
+) -> DataFrame:
     """Join many rows to one `lookup` row per key, letting adaptive execution split the hot keys.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it
     relies on its partitioning. Neither holds next to an aggregate on the same keys. Joining on the
-    keys' hash as well gives the join shuffles of its own.
+    keys' hash as well gives the join shuffles of its own. With `keys_first` it sorts by the keys
+    rather than by their hash, so that an aggregate on them needn't sort again.
     """
     hashed = f"{key_hash(keys)} AS _key_hash"
-    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *keys], how)
+    on = [*keys, "_key_hash"] if keys_first else ["_key_hash", *keys]
+    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), on, how)
     return joined.drop("_key_hash")

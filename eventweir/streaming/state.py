@@ -68,7 +68,8 @@ def each_batch_with_notes(
 def count_claims(events: DataFrame, table: Table, folder: str, marked_by: Table | None = None) -> DataFrame:
     """Notes on the ids in each micro-batch: how many `claims` the stream, and the table before it, have made to each.
 
-    An id also `is_marked` if the table `marked_by` holds it. The tables' ids are copied into `folder`
+    An id also `is_marked` if the table `marked_by` holds it. Only ids that are claimed more than
+    once, or are both claimed and marked, get a note. The tables' ids are copied into `folder`
     when the stream first starts, and enter its state from there. After that, it must be their only writer.
     """
 
@@ -85,11 +86,10 @@ def count_claims(events: DataFrame, table: Table, folder: str, marked_by: Table
                 entries(stored.read(), is_mark).write.mode("append").parquet(f"{root.path}/{draft}")
         root.move(draft, "ids")
     known = arriving.union(read_folder(spark, f"{root.path}/ids", arriving.schema))
-    return summarize(known, ["event_id"], "count_if(NOT is_mark) AS claims", "bool_or(is_mark) AS is_marked")
+    counted = summarize(known, ["event_id"], "count_if(NOT is_mark) AS claims", "bool_or(is_mark) AS is_marked")
+    return counted.where("claims > 1 OR (claims = 1 AND is_marked)")
 
 
 def first_claims(events: DataFrame, claims: DataFrame, order: Sequence[str]) -> DataFrame:
     """A micro-batch's first event of each id that nothing had claimed before, going by its `count_claims`."""
-    balance = stack([claims, events.selectExpr("event_id", "-1L AS claims")])
-    taken = summarize(balance, ["event_id"], "sum(claims) AS earlier", "min(claims) < 0 AS is_wanted")
-    return drop_later_copies(events, "event_id", [*order, "_row"], taken.where("is_wanted AND earlier > 0"))
+    return drop_later_copies(events, "event_id", [*order, "_row"], counted=claims)
