@@ -13,6 +13,7 @@ from eventweir.sources.inputs import EVENT_FIELDS, RECORD_ORDER, RECORD_POSITION
 MAX_KEY_CHARACTERS = 255
 COUNT_FIELDS = ("event_type", "window_start", "event_count")
 REGIONAL_COUNT_KEY = ("region_name", "event_type", "window_start")
+IS_STORABLE = "_is_storable"
 
 _CONTENT = "struct(event_type, occurred_at, payload)"
 # Stands in for the content where it is only compared, so that payloads aren't shuffled.
@@ -29,13 +30,22 @@ _RECORD_DEFECT = f"""CASE {_missing(EVENT_FIELDS)}
 _UPDATE_DEFECT = f"CASE {_missing(COUNT_FIELDS)} END"
 
 
+def mark_storable(records: DataFrame) -> DataFrame:
+    """Add the column `IS_STORABLE`. `storable` and `dead_letters` go by it instead of reading every payload again."""
+    return records.selectExpr("*", f"{_RECORD_DEFECT} IS NULL AS {IS_STORABLE}")
+
+
 def storable(records: DataFrame) -> DataFrame:
     """The records that the event table can take."""
+    if IS_STORABLE in records.columns:
+        return records.where(IS_STORABLE).drop(IS_STORABLE)
     return records.where(f"{_RECORD_DEFECT} IS NULL")
 
 
 def dead_letters(records: DataFrame) -> DataFrame:
     """All other records, whole, with the `reason`."""
+    if IS_STORABLE in records.columns:
+        records = records.where(f"NOT {IS_STORABLE}").drop(IS_STORABLE)
     return records.selectExpr("*", f"{_RECORD_DEFECT} AS reason").where("reason IS NOT NULL")
 
 

@@ -15,6 +15,9 @@ from eventweir.sources.files import Folder
 
 # Small row groups, so that the next step can spread a file over tasks however few tasks wrote it.
 SPLITTABLE = {"parquet.block.row.count.limit": "32768"}
+# Half of that, so that a task with two open files buffers no more rows than a task with one.
+_HALF_ROW_GROUPS = {"parquet.block.row.count.limit": "16384"}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,18 +44,33 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute rows once into shared storage.
 
     This cuts their lineage in a way that survives the loss of executors. Spark also learns their
-    real size, so a later join broadcasts them only if they are small.
+    real size, so a later join broadcasts them only if they are small. Each value of the boolean
+    column `split_by` gets its own folder, so a filter on it reads only the rows that it keeps.
     """
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(rows.sparkSession, "rows")
+    if split_by:
+        return _store_split(rows, path, split_by)
     rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _store_split(rows: DataFrame, path: str, flag: str) -> DataFrame:
+    spark = rows.sparkSession
+    open_files = spark.conf.get(_OPEN_FILES_SETTING)
+    # A task sorts its rows by folder unless it may open more files than there are values: true, false and null.
+    spark.conf.set(_OPEN_FILES_SETTING, "4")
+    try:
+        rows.write.options(**_HALF_ROW_GROUPS).partitionBy(flag).parquet(path)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, open_files)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*(f"`{name}`" for name in rows.columns))
+
+
 def materialize_and_measure(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, object]:
     """`materialize`, with one aggregate of the rows taken in the same pass."""
     observation = Observation()

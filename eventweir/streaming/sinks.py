@@ -78,7 +78,7 @@ def database_event_sink(
         events.write(storage.as_stored(firsts, *more_columns), on_conflict="ignore")
         refused.append(storage.dead_letters(arrived.drop("_row")), batch)
 
-    return each_batch_with_notes(records, [], state, handle)
+    return each_batch_with_notes(storage.mark_storable(records), [], state, handle, split_by=storage.IS_STORABLE)
 
 
 def database_count_sink(

@@ -47,18 +47,23 @@ def keyed_state(spark: SparkSession, state: str, ttl_seconds: float | None, expe
 
 
 def each_batch_with_notes(
-    rows: DataFrame, notes: Sequence[DataFrame], state: str, handle: Callable[..., object], output_mode: str = "update"
+    rows: DataFrame,
+    notes: Sequence[DataFrame],
+    state: str,
+    handle: Callable[..., object],
+    output_mode: str = "update",
+    split_by: str | None = None,
 ) -> DataStreamWriter:
     """Call `handle(rows, *notes, batch)`, where the notes are further streams that derive from the same source.
 
     A stateful operator can thus work on a few narrow columns while the whole rows pass it by. The
-    rows get a column `_row` that tells even identical ones apart.
+    rows get a column `_row` that tells even identical ones apart. For `split_by`, see `materialize`.
     """
     names = [f"_note_{n}" for n in range(len(notes))]
     packed = (note.selectExpr(f"struct(*) AS {name}") for note, name in zip(notes, names))
 
     def split(mixed: DataFrame, batch: BatchId) -> None:
-        stored = materialize(mixed.selectExpr("*", "monotonically_increasing_id() AS _row"))
+        stored = materialize(mixed.selectExpr("*", "monotonically_increasing_id() AS _row"), split_by)
         unpacked = (stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
         handle(stored.where("_is_row").drop("_is_row", *names), *unpacked, batch)
 

@@ -3,16 +3,27 @@
 import pytest
 
 from eventweir.jobs.ingestion import stream_requests_to_tables
+from eventweir.sources.inputs import SCHEMAS
+from eventweir.sources.jdbc import DatabaseTable
 from eventweir.sources.scratch import materialize
-from eventweir.sources.table import load, seeded
+from eventweir.sources.table import Table, load, seeded
+from eventweir.streaming import sinks
 from eventweir.streaming.runner import drain, each_batch, read_folder
 from eventweir.streaming.state import count_claims, first_claims
 from tests.awkward_tables import event_types, write_tables
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, record, rows_of
 from tests.test_ingestion import body
 
 IDS = "event_id STRING"
 CLAIMS = "event_id STRING, claims BIGINT"
+HEADERS = [{"name": "origin", "value": "web"}]
+# Micro-batches of good and bad records, of none, of only bad ones and of only good ones.
+ODD_BATCHES = [
+    [record(0, payload=None, headers=HEADERS), *[record(1, payload="first")] * 2, record(2), record(3, event_id="")],
+    [],
+    [record(4, event_id=None), record(4, event_id=None), record(5, event_id="E", event_type="x" * 256)],
+    [record(6), record(7, event_id="E", payload=""), record(8, event_id="e ")],
+]
 
 
 @pytest.fixture
@@ -25,6 +36,26 @@ def shuffling_spark(spark):
     return session
 
 
+@pytest.fixture
+def read_for_dead_letters(monkeypatch):
+    """Gathers how many rows each write of dead letters has to read."""
+    counts, append = [], Table.append
+
+    def recording_append(table, rows, batch=None):
+        if "reason" in rows.columns:
+            counts.append(rows_scanned(rows))
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", recording_append)
+    return counts
+
+
+def rows_scanned(rows):
+    """How many rows the one scan of a plan without shuffles yields."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+
 def final_plan(rows):
     """The plan as it ran, after adaptive execution."""
     rows.collect()
@@ -35,6 +66,24 @@ def request(number, *event, **fields):
     return (number, at(number), "10.0.0.1", "POST", None, body(*event, **fields))
 
 
+def deliver_odd_batches(spark, folder, job, sink):
+    for batch in ODD_BATCHES:
+        frame(spark, "topic_records", batch).coalesce(1).write.mode("append").parquet(f"{folder}/source")
+        source = read_folder(spark, f"{folder}/source", SCHEMAS["topic_records"])
+        drain(job(source, sink, f"{folder}/state", dead_letters=f"{folder}/refused"))
+
+
+def assert_odd_batches_arrived(events, refused):
+    assert rows_of(events, "event_id", "payload") == [("", "{}"), ("E", ""), ("e", "first"), ("e ", "{}")]
+    assert refused.columns == [*frame(events.sparkSession, "topic_records", []).columns, "reason"]
+    assert rows_of(refused, "record_offset", "reason", "headers[0].value") == [
+        (0, "missing payload", "web"),
+        (4, "missing event_id", None),
+        (4, "missing event_id", None),
+        (5, "event_type too long", None),
+    ]
+
+
 def test_only_contested_and_marked_ids_get_a_note(spark, tmp_path):
     table = seeded(frame(spark, IDS, [("held",), ("held, not sent",)]), tmp_path / "table")
     marks = seeded(frame(spark, IDS, [("marked",), ("marked, not sent",)]), tmp_path / "marks")
@@ -91,3 +140,19 @@ def test_requests_reach_every_table_once_whether_repeated_stored_late_or_rejecte
     assert figures == [(0, 0, 1, 1), (120_000, 2, 1, 2), (180_000, 1, 0, 0)]
     for table, request_ids in {"topics": [1, 2, 3, 4, 7], "quarantine": [0, 5], "dead_letters": [4]}.items():
         assert rows_of(load(either_spark, tmp_path / "sink" / table), "request_id") == list(zip(request_ids))
+
+
+def test_the_database_sink_reads_only_bad_records_for_its_dead_letters(spark, tmp_path, read_for_dead_letters):
+    url = f"sqlite:{tmp_path}/database"
+    deliver_odd_batches(spark, tmp_path, sinks.database_event_sink, url)
+    events = DatabaseTable(spark, url, "events", ["event_id"])
+    assert_odd_batches_arrived(events.read(), load(spark, tmp_path / "refused"))
+    assert read_for_dead_letters == [1, 0, 3, 0]
+
+
+def test_a_split_copy_has_the_same_rows_and_leaves_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.set(setting, "1")
+    rows = frame(session, "flag BOOLEAN, n INT", [(True, 1), (False, 2), (None, 3), (True, 1)])
+    assert rows_of(materialize(rows, split_by="flag")) == rows_of(rows)
+    assert session.conf.get(setting) == "1"
