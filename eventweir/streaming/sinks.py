@@ -41,8 +41,9 @@ def event_sink(
 
         side_by_side(spark, insert, lambda: refused.append(storage.dead_letters(arrived.drop("_row")), batch))
 
-    stored_ids = count_claims(storage.storable(records), events, f"{state}/stored")
-    return each_batch_with_notes(records, [stored_ids], state, handle)
+    marked = storage.mark_storable(records)
+    stored_ids = count_claims(storage.storable(marked), events, f"{state}/stored")
+    return each_batch_with_notes(marked, [stored_ids], state, handle, split_by=storage.IS_STORABLE)
 
 
 def count_sink(updates: DataFrame, sink: str, state: str, dead_letters: str | None = None) -> DataStreamWriter:

@@ -150,6 +150,12 @@ def test_the_database_sink_reads_only_bad_records_for_its_dead_letters(spark, tm
     assert read_for_dead_letters == [1, 0, 3, 0]
 
 
+def test_the_event_sink_reads_only_bad_records_for_its_dead_letters(spark, tmp_path, read_for_dead_letters):
+    deliver_odd_batches(spark, tmp_path, sinks.event_sink, f"{tmp_path}/sink")
+    assert_odd_batches_arrived(load(spark, tmp_path / "sink"), load(spark, tmp_path / "refused"))
+    assert read_for_dead_letters == [1, 0, 3, 0]
+
+
 def test_a_split_copy_has_the_same_rows_and_leaves_the_session_as_it_was(spark):
     session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
     session.conf.set(setting, "1")
